@@ -1,0 +1,151 @@
+"""The keyed record store: a row-key table with one column family.
+
+A store is a folder of cell files, one sub-folder per write:
+``<path>/cells/batch_id=<n>/``.  Each cell is ``row_key, family, qualifier,
+value`` with the ``version`` of the write that made it.  A write replaces only
+its own batch folder, so replaying a batch leaves the store unchanged, and its
+cost follows the batch, not the table.  Reading takes the newest cell of every
+(row key, qualifier) — greatest version, then greatest batch — and pivots the
+cells back into records: one aggregation keyed by row key.
+
+A NULL field writes no cell, so (as in a wide-column store) it does not erase
+an older value.  Rows with an empty key are not stored.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aidledger.operators.keyed import FAMILY, QUALIFIERS
+
+# Every stored row also has a cell holding its key, as the row-key column
+# of the wide-column mapping.
+ROW_KEY_FAMILY = "rowkey"
+ROW_KEY_QUALIFIER = "key"
+
+# Ordering of competing writes: loads (source 0) rank below messages
+# (source 1), which rank by timestamp, topic, partition and offset.
+VERSION_TYPE = (
+    "struct<source: int, msg_ts: timestamp, topic: string, topic_partition: int, msg_offset: bigint>"
+)
+
+
+def load_version() -> Column:
+    """The version of rows loaded as they are (ranked below any message)."""
+    return F.struct(
+        F.lit(0).alias("source"),
+        F.lit(None).cast("timestamp").alias("msg_ts"),
+        F.lit(None).cast("string").alias("topic"),
+        F.lit(None).cast("int").alias("topic_partition"),
+        F.lit(None).cast("bigint").alias("msg_offset"),
+    )
+
+
+def message_version() -> Column:
+    """The version of a decoded message: its timestamp and topic position."""
+    return F.struct(
+        F.lit(1).alias("source"),
+        F.col("msg_ts").cast("timestamp").alias("msg_ts"),
+        F.col("topic").cast("string").alias("topic"),
+        F.col("topic_partition").cast("int").alias("topic_partition"),
+        F.col("msg_offset").cast("bigint").alias("msg_offset"),
+    )
+
+
+class KeyedStore:
+    """A keyed record table kept as versioned cells below ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        if not path:
+            raise ValueError("a store path is required")
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    @property
+    def cells_path(self) -> str:
+        return f"{self.path}/cells"
+
+    def batch_path(self, batch_id: int) -> str:
+        return f"{self.cells_path}/batch_id={batch_id}"
+
+    def put(self, records: DataFrame, batch_id: int, version: Column | None = None) -> None:
+        """Write ``records`` (one row per key) as the cells of write ``batch_id``.
+
+        ``version`` orders this write's rows against others for the same key
+        (default: a load, below any message).  Rewriting a batch id replaces
+        that batch's cells only.
+        """
+        version = load_version() if version is None else version
+        keyed = records.where(F.col("key").isNotNull() & (F.col("key") != "")).withColumn(
+            "__version", version.cast(VERSION_TYPE)
+        )
+        self._cells_with_version(keyed).write.mode("overwrite").parquet(self.batch_path(batch_id))
+
+    @staticmethod
+    def _cells_with_version(keyed: DataFrame) -> DataFrame:
+        # The row-key cell keeps a key whose other fields are all NULL.
+        entries = [f"'{ROW_KEY_FAMILY}', '{ROW_KEY_QUALIFIER}', key"] + [
+            f"'{FAMILY}', '{qualifier}', CAST(`{field}` AS STRING)"
+            for field, qualifier in QUALIFIERS.items()
+        ]
+        cells = keyed.selectExpr(
+            "key AS row_key",
+            "__version AS version",
+            f"stack({len(entries)}, {', '.join(entries)}) AS (family, qualifier, value)",
+        )
+        return cells.where(F.col("value").isNotNull()).select(
+            "row_key", "family", "qualifier", "value", "version"
+        )
+
+    def cells(self) -> DataFrame:
+        """Every stored cell with its version and batch id."""
+        return self.spark.read.parquet(self.cells_path)
+
+    def current_cells(self) -> DataFrame:
+        """The newest cell of every (row key, family, qualifier)."""
+        order = F.struct(F.col("version"), F.col("batch_id"))
+        return (
+            self.cells()
+            .groupBy("row_key", "family", "qualifier")
+            .agg(F.max_by("value", order).alias("value"))
+        )
+
+    def read(self) -> DataFrame:
+        """Current records, ``key, commune, amount, beneficiary``, typed.
+
+        One aggregation by row key: for each qualifier, the value with the
+        greatest (version, batch) among that key's cells.
+        """
+        cells = self.cells()
+        order = F.struct(F.col("version"), F.col("batch_id"))
+        picks = [
+            F.max_by(
+                F.when(is_field, F.col("value")),
+                F.when(is_field, order),
+            ).alias(field)
+            for field, qualifier in QUALIFIERS.items()
+            for is_field in [(F.col("family") == FAMILY) & (F.col("qualifier") == qualifier)]
+        ]
+        records = cells.groupBy(F.col("row_key").alias("key")).agg(*picks)
+        return records.select(
+            "key",
+            "commune",
+            F.col("amount").cast("double").alias("amount"),
+            "beneficiary",
+        )
+
+    def read_ordered(self) -> DataFrame:
+        """:meth:`read`, sorted by key (binary, that is code-point, order)."""
+        return self.read().orderBy("key")
+
+    def compact(self, path: str) -> KeyedStore:
+        """Write the current records as the single load of a new store at ``path``."""
+        if path.rstrip("/") == self.path:
+            raise ValueError("compaction must write to a new path")
+        target = KeyedStore(self.spark, path)
+        target.put(self.read(), 0)
+        return target
+
+
+__all__ = ["KeyedStore", "load_version", "message_version"]
