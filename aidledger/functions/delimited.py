@@ -25,9 +25,11 @@ def _field_pattern(separator: str) -> str:
     if len(separator) != 1:
         raise ValueError("the separator must be one character")
     sep = f"\\x{{{ord(separator):x}}}"
-    # A field begins at the start of the line or right after a separator.  The
-    # quoted form is tried first; its body is possessive, so no backtracking.
-    return f'(?s)(?<=^|{sep})("(?:[^"]|"")*+(?:"|\\z)[^{sep}]*|[^{sep}]*)'
+    # Each match is a separator and the field after it (the line is scanned
+    # with one separator put in front).  The quoted form is tried first; its
+    # body is possessive, so nothing backtracks, and a separator inside quotes
+    # is consumed with the field, never taken for a field start.
+    return f'(?s){sep}("(?:[^"]|"")*+(?:"|\\z)[^{sep}]*|[^{sep}]*)'
 
 
 def strip_line_end(line: Column | str) -> Column:
@@ -42,7 +44,8 @@ def strip_byte_order_mark(line: Column | str) -> Column:
 
 def raw_fields(line: Column | str, separator: str = ";") -> Column:
     """ARRAY<STRING> of the raw field texts of a line, quotes still in place."""
-    return F.regexp_extract_all(as_column(line), F.lit(_field_pattern(separator)), 1)
+    pattern = _field_pattern(separator)
+    return F.regexp_extract_all(F.concat(F.lit(separator), as_column(line)), F.lit(pattern), 1)
 
 
 def unquote_field(field: Column) -> Column:

@@ -26,7 +26,7 @@ def write_ranking(ranked: DataFrame, work_dir: str, output_path: str | None = No
     read the stored table.
     """
     spark = ranked.sparkSession
-    table = f"{work_dir}/ranking"
+    table = f"{work_dir}/ranking_table"
     ranked.select("commune", "total", "position").write.mode("overwrite").parquet(table)
     result = spark.read.parquet(table)
     if output_path is not None:
