@@ -28,6 +28,12 @@ DECIMAL_NUMBER_PATTERN = (
     r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
 )
 
+# The decimal-number rule with the surrounding white space allowed, so one
+# match tests trimmed text without first building the trimmed copy.
+PADDED_DECIMAL_NUMBER_PATTERN = (
+    r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*\z"
+)
+
 # The same without NaN and Infinity, for profiling text columns.
 PLAIN_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
@@ -66,13 +72,16 @@ def exact_amount(amount: Column | str) -> Column:
 
 def is_decimal_number(text: Column | str) -> Column:
     """True when the trimmed text is a decimal number, NaN or [+-]Infinity."""
-    return trim_space(text).rlike(DECIMAL_NUMBER_PATTERN)
+    return as_column(text).rlike(PADDED_DECIMAL_NUMBER_PATTERN)
 
 
 def parse_decimal_number(text: Column | str) -> Column:
-    """The trimmed text read as DOUBLE when :func:`is_decimal_number` holds, else NULL."""
-    trimmed = trim_space(text)
-    return F.when(trimmed.rlike(DECIMAL_NUMBER_PATTERN), trimmed.try_cast("double"))
+    """The trimmed text read as DOUBLE when :func:`is_decimal_number` holds, else NULL.
+
+    Spark's cast to DOUBLE trims white space itself.
+    """
+    text = as_column(text)
+    return F.when(text.rlike(PADDED_DECIMAL_NUMBER_PATTERN), text.try_cast("double"))
 
 
 def plain_number(text: Column | str) -> Column:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from aidledger.functions.amounts import amount_text, is_decimal_number, trim_space
+from aidledger.functions.amounts import amount_text, is_decimal_number
 from aidledger.functions.columns import as_column, regex_literal
 
 RECORD_FIELDS = ("key", "commune", "amount", "beneficiary")
@@ -62,18 +62,23 @@ def decode_message(
     value = as_column(value)
     parts = F.split(value, regex_literal(separator), len(order))
     fields = {name: F.get(parts, i) for i, name in enumerate(order)}
-    amount = trim_space(fields["amount"])
     error = (
         F.when(value.isNull(), F.lit(NULL_MESSAGE))
         .when(F.size(parts) < len(order), F.lit(FIELD_COUNT))
         .when(~is_decimal_number(fields["amount"]), F.lit(BAD_AMOUNT))
     )
-    ok = error.isNull()
+    record = F.struct(
+        fields["key"].alias("key"),
+        fields["commune"].alias("commune"),
+        fields["amount"].try_cast("double").alias("amount"),
+        fields["beneficiary"].alias("beneficiary"),
+    )
+    decoded = F.when(error.isNull(), record)
     return F.struct(
-        F.when(ok, fields["key"]).alias("key"),
-        F.when(ok, fields["commune"]).alias("commune"),
-        F.when(ok, amount.try_cast("double")).alias("amount"),
-        F.when(ok, fields["beneficiary"]).alias("beneficiary"),
+        decoded.getField("key").alias("key"),
+        decoded.getField("commune").alias("commune"),
+        decoded.getField("amount").alias("amount"),
+        decoded.getField("beneficiary").alias("beneficiary"),
         error.alias("error"),
     )
 

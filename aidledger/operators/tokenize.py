@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidledger.functions.tokens import word_tokens
+from aidledger.functions.tokens import word_runs, word_tokens
 
 
 def tokenize(
@@ -37,7 +37,7 @@ def tokenize(
 
 def token_counts(df: DataFrame, text: str, name: str = "n") -> DataFrame:
     """Occurrences of each non-empty token over all rows (case matters)."""
-    tokens = df.select(F.explode(word_tokens(text)).alias("token")).where(F.col("token") != "")
+    tokens = df.select(F.explode(word_runs(text)).alias("token"))
     return tokens.groupBy("token").agg(F.count(F.lit(1)).alias(name))
 
 
@@ -48,9 +48,7 @@ def token_document_counts(df: DataFrame, doc_id: str, text: str) -> DataFrame:
     aggregate already shrinks inside each task; the second aggregation then
     sums those counts and counts the documents.
     """
-    tokens = df.select(F.col(doc_id), F.explode(word_tokens(text)).alias("token")).where(
-        F.col("token") != ""
-    )
+    tokens = df.select(F.col(doc_id), F.explode(word_runs(text)).alias("token"))
     per_doc = tokens.groupBy(doc_id, "token").agg(F.count(F.lit(1)).alias("__n"))
     return per_doc.groupBy("token").agg(
         F.sum("__n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_docs")

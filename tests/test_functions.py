@@ -15,7 +15,7 @@ from aidledger.functions.messages import (
     decode_message,
     encode_message,
 )
-from aidledger.functions.tokens import word_tokens
+from aidledger.functions.tokens import word_runs, word_tokens
 from tests import brute_force
 
 WHOLE_UNIT_CASES = [
@@ -84,8 +84,9 @@ def test_tokens(spark):
 @given(st.lists(st.text(alphabet="ab_1 ,é!\n", max_size=12), max_size=30))
 @settings(max_examples=20, deadline=None)
 def test_tokens_match_rule(spark, texts):
-    got = [r[0] for r in _one_column(spark, texts).select(word_tokens("v")).collect()]
-    assert got == [brute_force.tokens(t) for t in texts]
+    rows = _one_column(spark, texts).select(word_tokens("v"), word_runs("v")).collect()
+    assert [r[0] for r in rows] == [brute_force.tokens(t) for t in texts]
+    assert [r[1] for r in rows] == [[x for x in brute_force.tokens(t) if x] for t in texts]
 
 
 DECODE_CASES = [
