@@ -54,9 +54,10 @@ def whole_units(amount: Column | str) -> Column:
     ``2147483648``, ``12,5``, ``1e3`` and `` 7 `` give NULL.
     """
     text = as_column(amount)
-    integer_part = F.regexp_extract(text, r"^([+-]?[0-9]*)", 1)
-    units = F.when(integer_part.rlike("[0-9]"), integer_part.try_cast("int")).otherwise(
-        F.lit(0)
+    # Once the pattern holds, the whole part is the text before the point.
+    integer_part = F.substring_index(text, ".", 1)
+    units = F.when(integer_part.isin("", "+", "-"), F.lit(0)).otherwise(
+        integer_part.try_cast("int")
     )
     return F.when(text.rlike(WHOLE_UNITS_PATTERN), units).cast("int")
 

@@ -91,6 +91,16 @@ def classify_lines(lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROW
     )
 
 
+def _payment_values() -> list:
+    """Each payment column: the field at its header's position, NULL past the line's end."""
+    return [
+        F.when(F.col(f"pos_{c}") > 0, F.get(F.col("fields"), F.col(f"pos_{c}") - 1))
+        .cast("string")
+        .alias(c)
+        for c in EXPORT_HEADERS
+    ]
+
+
 def export_rows(classified: DataFrame) -> DataFrame:
     """One row per data line: file_name, line_no and the four payment columns as text.
 
@@ -98,13 +108,28 @@ def export_rows(classified: DataFrame) -> DataFrame:
     line's end, or a column the header lacks, is NULL; surplus fields are ignored.
     """
     data = classified.where(F.col("kind") == DATA)
-    values = [
-        F.when(F.col(f"pos_{c}") > 0, F.get(F.col("fields"), F.col(f"pos_{c}") - 1))
-        .cast("string")
-        .alias(c)
-        for c in EXPORT_HEADERS
-    ]
-    return data.select("file_name", F.col("line_no").cast("bigint"), *values)
+    return data.select("file_name", F.col("line_no").cast("bigint"), *_payment_values())
+
+
+def export_rows_with_rejects(classified: DataFrame) -> DataFrame:
+    """:func:`export_rows` plus, for lines whose field count differs from the
+    header's, the raw ``line``, ``reason`` and ``n_fields`` (NULL otherwise).
+
+    One pass over the parsed lines yields both the payment rows and the
+    quarantine, so a job can write them as one table.
+    """
+    data = classified.where(F.col("kind") == DATA)
+    bad = F.col("n_fields") != F.col("header_fields")
+    shorter = F.col("n_fields") < F.col("header_fields")
+    reason = F.when(bad, F.when(shorter, F.lit("short")).otherwise(F.lit("long")))
+    return data.select(
+        "file_name",
+        F.col("line_no").cast("bigint"),
+        *_payment_values(),
+        F.when(bad, F.col("line")).alias("line"),
+        reason.alias("reason"),
+        F.when(bad, F.col("n_fields")).cast("int").alias("n_fields"),
+    )
 
 
 def file_report(classified: DataFrame) -> DataFrame:

@@ -34,7 +34,9 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     """Add ``name`` (INT), the 1-based place of each row in ``order``.
 
     ``order`` must be a total order (end it with a unique key), so the places
-    are deterministic.  The result is returned sorted by ``name``.
+    are deterministic.  The rows stay in their sorted partitions (the
+    broadcast join keeps the order of its streamed side), so no second sort
+    is spent here; sort by ``name`` where an ordered result is required.
     """
     order = list(order)
     row_id = "__row_id"
@@ -57,7 +59,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     numbered = with_part.join(F.broadcast(offsets), part).withColumn(
         name, (F.col(start) + local + F.lit(1)).cast("int")
     )
-    return numbered.drop(row_id, part, start).orderBy(name)
+    return numbered.drop(row_id, part, start)
 
 
 def ranked(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:

@@ -7,6 +7,7 @@ orders, letter case or byte order marks are read correctly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aidledger.operators import aggregates, exports, ranking
 from aidledger.plans.ranking_job import write_ranking
@@ -37,18 +38,22 @@ def rank_exports(
 ) -> DataFrame:
     """Quarantine bad lines, then rank communes by whole-euro total over all data rows.
 
-    ``classified`` is computed once: it is written as a table below
-    ``work_dir`` (cutting lineage), and both the quarantine and the ranking
-    read from it.  With ``output_path`` the ranking is also written there as
-    one headerless comma-delimited file.
+    The lines are parsed once: the payment rows, with the reject reason of
+    lines whose field count differs from the header's, are written as one
+    table below ``work_dir``.  The quarantine and the ranking both read that
+    table (the ranking reads only its commune and amount columns).  With
+    ``output_path`` the ranking is also written there as one headerless
+    comma-delimited file.
     """
-    staged = f"{work_dir}/classified"
-    classified.write.mode("overwrite").parquet(staged)
     spark = classified.sparkSession
-    lines = spark.read.parquet(staged)
-    exports.line_rejects(lines).write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    rows = exports.export_rows(lines)
-    totals = aggregates.group_totals(rows, ["commune"])
+    parsed_path = f"{work_dir}/payments"
+    exports.export_rows_with_rejects(classified).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    rejects = parsed.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "line", "reason", "n_fields"
+    )
+    rejects.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+    totals = aggregates.group_totals(parsed, ["commune"])
     ranked = ranking.ranked(totals, ranking.descending_totals_order("total", "commune"))
     return write_ranking(ranked, work_dir, output_path)
 

@@ -198,3 +198,14 @@ def test_cells_round_trip(spark):
     ]
     back = sorted(tuple(r) for r in keyed.cells_to_records(cells).collect())
     assert back == [("k1", "PREMONT", 56.0, "GAEC"), ("k2", "", 1.2345678e7, None)]
+
+
+def test_export_rows_with_rejects_is_rows_plus_quarantine(spark):
+    lines = spark.createDataFrame(EXPORT_LINES, "file_name string, line_no bigint, line string")
+    classified = exports.classify_lines(lines)
+    both = exports.export_rows_with_rejects(classified)
+    rows = {tuple(r)[:6] for r in both.collect()}
+    assert rows == {tuple(r) for r in exports.export_rows(classified).collect()}
+    quarantined = {tuple(r) for r in both.where("reason IS NOT NULL").select(
+        "file_name", "line_no", "line", "reason", "n_fields").collect()}
+    assert quarantined == {tuple(r) for r in exports.line_rejects(classified).collect()}
