@@ -7,7 +7,8 @@ carriage return; blank lines and copies of the header are not data.
 
 The headers (one row per file) are parsed once and joined back to the lines
 on ``file_name``; the join broadcasts them only when their count is proven
-small.  Line parsing is built-in expressions (see
+small, and otherwise salts the lines of each file by line number, so a file
+holding a large share of all lines still spreads over many tasks.  Line parsing is built-in expressions (see
 :mod:`aidledger.functions.delimited`).
 """
 
@@ -67,7 +68,9 @@ def classify_lines(lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROW
         "file_name", "line_no", "line", strip_line_end("line").alias("__text")
     )
     headers = _file_headers(clean)
-    joined = lookup_join(clean, headers, "file_name", "inner", max_broadcast_rows)
+    joined = lookup_join(
+        clean, headers, "file_name", "inner", max_broadcast_rows, salt_by=["line_no"]
+    )
     kind = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
         .when(F.col("__text") == "", F.lit(BLANK))

@@ -61,3 +61,16 @@ def validate_payments(df: DataFrame, amount: str = "amount", commune: str = "com
     blank = F.col(commune).isNull() | (F.regexp_replace(F.col(commune), r"^\s+|\s+\z", "") == "")
     reason = F.when(blank, F.lit(MISSING_COMMUNE)).when(units.isNull(), F.lit(BAD_AMOUNT))
     return df.withColumn("units", units).withColumn("reason", reason)
+
+
+def write_validated(validated: DataFrame, path: str) -> tuple[str, str]:
+    """Write usable rows and rejected rows as two tables in one pass.
+
+    The rows go to ``<path>/outcome=clean`` and ``<path>/outcome=quarantine``
+    (a partitioned write, so the input is read once).  Returns both paths.
+    """
+    outcome = F.when(F.col("reason").isNull(), F.lit("clean")).otherwise(F.lit("quarantine"))
+    validated.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(
+        path
+    )
+    return f"{path}/outcome=clean", f"{path}/outcome=quarantine"

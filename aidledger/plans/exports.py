@@ -29,8 +29,11 @@ def export_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def export_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Data lines whose field count differs from their header's, with the reason."""
-    return exports.line_rejects(exports.classify_lines(export_lines(spark, tables_dir)))
+    """Data lines whose field count differs from their header's, written to a quarantine table."""
+    quarantine = f"{new_work_dir(spark, 'export-quarantine')}/rejects"
+    rejects = exports.line_rejects(exports.classify_lines(export_lines(spark, tables_dir)))
+    rejects.write.mode("overwrite").parquet(quarantine)
+    return spark.read.parquet(quarantine)
 
 
 def rank_exports(

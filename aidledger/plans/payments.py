@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from aidledger.functions.amounts import whole_units
 from aidledger.operators import aggregates, filters, ranking, tokenize
-from aidledger.sources.tables import PAYMENTS, read_table
+from aidledger.sources.tables import PAYMENTS, new_work_dir, read_table
 
 TOP_K = 10
 LARGE_PAYMENT_THRESHOLD = 1000
@@ -170,8 +170,15 @@ def unreadable_amounts_by_commune(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def payment_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every payment row with ``units`` and a rejection ``reason`` (NULL when usable)."""
-    return filters.validate_payments(payments(spark, tables_dir))
+    """Every payment row with ``units`` and a rejection ``reason`` (NULL when usable).
+
+    Usable rows are written to a clean table and rejected rows, with their
+    reason, to a quarantine table; the result reads both back.
+    """
+    validated = filters.validate_payments(payments(spark, tables_dir))
+    target = f"{new_work_dir(spark, 'payment-validation')}/payments"
+    filters.write_validated(validated, target)
+    return spark.read.parquet(target).drop("outcome")
 
 
 def tokenize_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFrame:

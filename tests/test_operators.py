@@ -209,3 +209,10 @@ def test_export_rows_with_rejects_is_rows_plus_quarantine(spark):
     quarantined = {tuple(r) for r in both.where("reason IS NOT NULL").select(
         "file_name", "line_no", "line", "reason", "n_fields").collect()}
     assert quarantined == {tuple(r) for r in exports.line_rejects(classified).collect()}
+
+
+def test_write_validated_splits_clean_and_quarantine(spark, work_dir):
+    df = _payments(spark, [("1", "b", "c", "5", None), ("1", "b", "", "5", None), ("1", "b", "c", "x", None)])
+    clean, quarantine = filters.write_validated(filters.validate_payments(df), work_dir + "/v")
+    assert [r.units for r in spark.read.parquet(clean).collect()] == [5]
+    assert sorted(r.reason for r in spark.read.parquet(quarantine).collect()) == ["bad_amount", "missing_commune"]
