@@ -23,13 +23,8 @@ EXACT_AMOUNT_PATTERN = r"^[+-]?([0-9]{1,20}(\.[0-9]{0,4})?|\.[0-9]{1,4})\z"
 
 # A decimal number as printed by a producing service: optional sign, digits
 # with an optional fraction or a fraction alone, optional exponent; also NaN
-# and signed or unsigned Infinity.  Applied after trimming white space.
-DECIMAL_NUMBER_PATTERN = (
-    r"^([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
-)
-
-# The decimal-number rule with the surrounding white space allowed, so one
-# match tests trimmed text without first building the trimmed copy.
+# and signed or unsigned Infinity.  White space around it is allowed, so one
+# match tests the trimmed text without first building a trimmed copy.
 PADDED_DECIMAL_NUMBER_PATTERN = (
     r"^\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*\z"
 )

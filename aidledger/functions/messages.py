@@ -32,11 +32,6 @@ NULL_MESSAGE = "null_message"
 FIELD_COUNT = "field_count"
 BAD_AMOUNT = "bad_amount"
 
-DECODED_TYPE = (
-    "struct<key: string, commune: string, amount: double, beneficiary: string, error: string>"
-)
-
-
 def _check_order(order: Sequence[str]) -> tuple[str, ...]:
     order = tuple(order)
     if sorted(order) != sorted(RECORD_FIELDS):

@@ -14,8 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidledger.functions.amounts import EXACT_AMOUNT_TYPE, exact_amount, plain_number, whole_units
-from aidledger.functions.columns import as_column
+from aidledger.functions.amounts import exact_amount, plain_number, whole_units
 
 
 def with_units(df: DataFrame, amount: str = "amount", name: str = "units") -> DataFrame:
@@ -156,23 +155,3 @@ def describe_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("max_text").cast("string"),
     )
 
-
-def count_by(df: DataFrame, column: Column | str, name: str = "n") -> DataFrame:
-    """Occurrences of each value of ``column``."""
-    return df.groupBy(as_column(column)).agg(F.count(F.lit(1)).alias(name))
-
-
-__all__ = [
-    "EXACT_AMOUNT_TYPE",
-    "approx_distinct_per_group",
-    "approx_table_counts",
-    "count_by",
-    "describe_columns",
-    "distinct_rows",
-    "exact_group_totals",
-    "group_totals",
-    "group_totals_with_count",
-    "repeated_rows",
-    "table_counts",
-    "with_units",
-]

@@ -26,7 +26,6 @@ QUALIFIERS = {
     "amount": "MONTANT_TOTAL",
     "beneficiary": "NOM_PRENOM_OU_RAISON_SOCIALE",
 }
-CELL_SCHEMA = "row_key string, family string, qualifier string, value string"
 
 
 def message_version(*order: str) -> Column:

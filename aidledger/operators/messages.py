@@ -18,6 +18,7 @@ from aidledger.functions.messages import (
     encode_message,
     is_encodable,
 )
+from aidledger.operators.filters import require_key
 
 POSITION = ("topic", "topic_partition", "msg_offset")
 RECORD = ("key", "commune", "amount", "beneficiary")
@@ -47,7 +48,7 @@ def message_rejects(messages: DataFrame, value: str = "value") -> DataFrame:
 
 def decoded_records(decoded: DataFrame) -> DataFrame:
     """Decoded messages with no error and a non-NULL key (empty keys pass)."""
-    return decoded.where(F.col("error").isNull() & F.col("key").isNotNull()).drop("error")
+    return require_key(decoded.where(F.col("error").isNull())).drop("error")
 
 
 def accepted_records(decoded: DataFrame) -> DataFrame:

@@ -18,12 +18,10 @@ from aidledger.functions.amounts import whole_units
 from aidledger.functions.messages import BAD_AMOUNT, FIELD_COUNT, NULL_MESSAGE
 from aidledger.operators import exports, ranking
 from aidledger.operators import messages as msg
+from aidledger.sources.topic import topic_values
 from aidledger.streaming.batches import write_batch
 from aidledger.streaming.ingest import DEFAULT_TRIGGER
 
-POSITION = ("topic", "topic_partition", "msg_offset")
-
-
 def _start(writer, checkpoint: str, trigger_interval: str) -> StreamingQuery:
     return (
         writer.option("checkpointLocation", checkpoint)
@@ -153,6 +151,5 @@ def start_value_sink(
 
     The file sink's own log makes the output exactly once.
     """
-    values = messages.select(*POSITION, "msg_ts", F.col("value").cast("string"))
-    writer = values.writeStream.format("parquet").option("path", output)
+    writer = topic_values(messages).writeStream.format("parquet").option("path", output)
     return _start(writer, checkpoint, trigger_interval)

@@ -216,3 +216,10 @@ def test_write_validated_splits_clean_and_quarantine(spark, work_dir):
     clean, quarantine = filters.write_validated(filters.validate_payments(df), work_dir + "/v")
     assert [r.units for r in spark.read.parquet(clean).collect()] == [5]
     assert sorted(r.reason for r in spark.read.parquet(quarantine).collect()) == ["bad_amount", "missing_commune"]
+
+
+def test_rename_and_require_key(spark):
+    df = spark.createDataFrame([("k", 1), (None, 2), ("", 3)], "KEY string, n int")
+    renamed = filters.rename_columns(df, {"key": "record_key"})
+    assert renamed.columns == ["record_key", "n"]
+    assert [r.n for r in filters.require_key(df, "KEY").collect()] == [1, 3]

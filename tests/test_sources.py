@@ -108,3 +108,17 @@ def test_topic_publish_offline(spark, work_dir):
     assert sorted(r.value for r in spark.read.text(target).collect()) == ["k1:P:1.0:G", "k2:Q:2.0:H"]
     with pytest.raises(ValueError):
         topic.publish(df, "aid.payments")
+
+
+def test_keyed_store_current_cells(spark, work_dir):
+    store = KeyedStore(spark, os.path.join(work_dir, "store"))
+    store.put(spark.createDataFrame([("k1", "A", 1.0, None)], RECORD_SCHEMA), 0)
+    store.put(spark.createDataFrame([("k1", "B", None, "x")], RECORD_SCHEMA), 1)
+    cells = {(r.family, r.qualifier): r.value for r in store.current_cells().collect()}
+    assert cells == {
+        ("rowkey", "key"): "k1",
+        ("commune", "LIBELLE_DE_LA_COMMUNE_DE_RESIDENCE"): "B",
+        ("commune", "MONTANT_TOTAL"): "1.0",
+        ("commune", "NOM_PRENOM_OU_RAISON_SOCIALE"): "x",
+    }
+    assert [tuple(r) for r in store.read().collect()] == [("k1", "B", 1.0, "x")]
