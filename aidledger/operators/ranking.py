@@ -2,9 +2,9 @@
 
 ``number_rows`` gives every row its 1-based place in a total order without a
 window over the whole table (which Spark runs as a single task).  The rows are
-range-partitioned and sorted by Spark's ``orderBy``; each row's id from
-``monotonically_increasing_id`` encodes its partition and its index inside
-the partition.  A per-partition row count, one row per partition and so
+range-partitioned into a fixed number of partitions and sorted inside each;
+each row's id from ``monotonically_increasing_id`` encodes its partition and
+its index inside the partition.  A per-partition row count, one row per partition and so
 bounded by the shuffle width, is turned into start offsets and broadcast back.
 Both uses of the sorted rows share one range exchange.
 """
@@ -42,7 +42,14 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
     row_id = "__row_id"
     part = "__part"
     start = "__start"
-    ordered = df.orderBy(*order).withColumn(row_id, F.monotonically_increasing_id())
+    # An explicit partition count: adaptive execution leaves such a shuffle
+    # as it is, so both readers of it see the same partitions and ids.
+    n_parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = (
+        df.repartitionByRange(max(1, n_parts), *order)
+        .sortWithinPartitions(*order)
+        .withColumn(row_id, F.monotonically_increasing_id())
+    )
     with_part = ordered.withColumn(part, F.shiftright(F.col(row_id), _PARTITION_SHIFT))
     counts = with_part.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
     # One row per sort partition: the window below is over a bounded table.
