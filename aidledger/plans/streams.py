@@ -22,7 +22,7 @@ from aidledger.sources.tables import (
 )
 from aidledger.sources.topic import EARLIEST, read_topic
 from aidledger.streaming import jobs
-from aidledger.streaming.batches import drain, latest_rows, latest_snapshot, read_batches
+from aidledger.streaming.batches import drain, latest_snapshot, read_batches
 from aidledger.streaming.ingest import start_keyed_ingest
 
 EXPORT_LINES_SCHEMA = "file_name string, line_no bigint, line string"
@@ -87,8 +87,8 @@ def stream_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_dir = new_work_dir(spark, "commune-stream-totals")
     output = f"{work_dir}/totals"
     totals = jobs.commune_message_totals(message_stream(spark, tables_dir))
-    drain(jobs.start_update_sink(totals, output, f"{work_dir}/_checkpoint"))
-    return latest_rows(spark, output, ["commune"], ["n_messages", "amount_sum"])
+    drain(jobs.start_snapshot_sink(totals, output, f"{work_dir}/_checkpoint"))
+    return latest_snapshot(spark, output)
 
 
 def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,9 +96,8 @@ def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_dir = new_work_dir(spark, "ingest-counts")
     output = f"{work_dir}/counts"
     counts = jobs.ingest_counts(message_stream(spark, tables_dir))
-    drain(jobs.start_update_sink(counts, output, f"{work_dir}/_checkpoint"))
-    values = ["n_messages", "n_accepted", "n_empty_key", "n_null_message", "n_field_count", "n_bad_amount"]
-    return latest_rows(spark, output, ["topic"], values)
+    drain(jobs.start_snapshot_sink(counts, output, f"{work_dir}/_checkpoint"))
+    return latest_snapshot(spark, output)
 
 
 def stream_commune_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:

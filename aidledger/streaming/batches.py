@@ -7,8 +7,6 @@ folder and nothing else, so outputs hold every record exactly once.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -33,17 +31,6 @@ def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> D
     return reader.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
 
 
-def latest_rows(
-    spark: SparkSession, path: str, keys: Sequence[str], values: Sequence[str]
-) -> DataFrame:
-    """Per key, the values written by the latest batch (for update-mode aggregates)."""
-    rows = read_batches(spark, path)
-    picked = rows.groupBy(*keys).agg(
-        F.max_by(F.struct(*[F.col(v) for v in values]), F.col(BATCH_COLUMN)).alias("__v")
-    )
-    return picked.select(*keys, *[F.col(f"__v.{v}").alias(v) for v in values])
-
-
 def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     """The rows of the newest batch folder (for complete-mode results)."""
     rows = read_batches(spark, path)
@@ -51,6 +38,41 @@ def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return rows.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete ``path`` and everything below it through the cluster's file system."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(
+        hadoop_path, True
+    )
+
+
+class SnapshotWriter:
+    """Writes each micro-batch's complete result as its own snapshot folder.
+
+    Only the newest ``keep`` snapshots written by this writer are kept: once a
+    newer one is complete, older folders that this writer itself made are
+    deleted, so storage stays bounded however long the stream runs, and a
+    reader that picked the previous snapshot still finds it.
+    """
+
+    def __init__(self, path: str, keep: int = 2):
+        if keep < 1:
+            raise ValueError("keep at least one snapshot")
+        self.path = path
+        self.keep = keep
+        self._written: list[int] = []
+
+    def write(self, df: DataFrame, batch_id: int) -> None:
+        write_batch(df, self.path, batch_id)
+        if batch_id not in self._written:
+            self._written.append(batch_id)
+        newest = sorted(self._written)
+        for old in newest[: -self.keep]:
+            delete_folder(df.sparkSession, batch_folder(self.path, old))
+            self._written.remove(old)
+
+
 def drain(query: StreamingQuery) -> None:
     """Process everything available to ``query``, then stop it; re-raise its failure."""
     try:

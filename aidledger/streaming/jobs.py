@@ -19,7 +19,7 @@ from aidledger.functions.messages import BAD_AMOUNT, FIELD_COUNT, NULL_MESSAGE
 from aidledger.operators import exports, ranking
 from aidledger.operators import messages as msg
 from aidledger.sources.topic import topic_values
-from aidledger.streaming.batches import write_batch
+from aidledger.streaming.batches import SnapshotWriter, write_batch
 from aidledger.streaming.ingest import DEFAULT_TRIGGER
 
 def _start(writer, checkpoint: str, trigger_interval: str) -> StreamingQuery:
@@ -93,22 +93,34 @@ def ingest_counts(messages: DataFrame) -> DataFrame:
     )
 
 
-def start_update_sink(
-    aggregate: DataFrame, output: str, checkpoint: str, trigger_interval: str = DEFAULT_TRIGGER
+def start_snapshot_sink(
+    aggregate: DataFrame,
+    output: str,
+    checkpoint: str,
+    trigger_interval: str = DEFAULT_TRIGGER,
+    finish=None,
 ) -> StreamingQuery:
-    """Write the groups each batch changed; readers take each group's latest batch.
+    """Write the complete result of a streaming aggregate after each batch.
 
-    Update mode: the state store holds one row per group, and each batch
-    writes only the groups it touched.
+    The aggregate's state (one row per group) lives in the checkpoint, so the
+    totals survive a restart.  Each batch's complete result, passed through
+    ``finish`` when given, becomes that batch's snapshot; superseded
+    snapshots are pruned (see :class:`SnapshotWriter`).
     """
+    snapshots = SnapshotWriter(output)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output, batch_id)
+        snapshots.write(finish(batch) if finish else batch, batch_id)
 
-    writer = aggregate.writeStream.outputMode("update").foreachBatch(_per_batch(write))
+    writer = aggregate.writeStream.outputMode("complete").foreachBatch(_per_batch(write))
     return _start(writer, checkpoint, trigger_interval)
 
 
+def commune_totals_stream(payments: DataFrame) -> DataFrame:
+    """Streaming whole-euro totals per commune text."""
+    return payments.groupBy("commune").agg(F.sum(whole_units("amount")).alias("total"))
+
+
 def start_commune_ranking(
     payments: DataFrame, output: str, checkpoint: str, trigger_interval: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:
@@ -118,14 +130,13 @@ def start_commune_ranking(
     ranking (one row per commune, with places) is written as that batch's
     snapshot.
     """
-    totals = payments.groupBy("commune").agg(F.sum(whole_units("amount")).alias("total"))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        ranked = ranking.ranked(batch, ranking.descending_totals_order("total", "commune"))
-        write_batch(ranked, output, batch_id)
+    def rank(totals: DataFrame) -> DataFrame:
+        return ranking.ranked(totals, ranking.descending_totals_order("total", "commune"))
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(_per_batch(write))
-    return _start(writer, checkpoint, trigger_interval)
+    return start_snapshot_sink(
+        commune_totals_stream(payments), output, checkpoint, trigger_interval, finish=rank
+    )
 
 
 def start_export_ingest(

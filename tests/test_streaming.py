@@ -10,7 +10,7 @@ from aidledger.sources.keyed_store import KeyedStore
 from aidledger.sources.tables import MESSAGE_SCHEMA, MESSAGES, PAYMENTS, RECORDS, read_table
 from aidledger.sources.topic import EARLIEST, read_topic
 from aidledger.streaming import jobs
-from aidledger.streaming.batches import drain, latest_rows, latest_snapshot, read_batches
+from aidledger.streaming.batches import drain, latest_snapshot, read_batches
 from aidledger.streaming.ingest import start_keyed_ingest
 from aidledger.operators import aggregates, ranking
 
@@ -88,9 +88,10 @@ def test_running_totals_survive_restart(spark, small_tables_dir, work_dir):
     landing = _landing(spark, small_tables_dir, work_dir)
     output, checkpoint = os.path.join(work_dir, "totals"), os.path.join(work_dir, "_checkpoint")
     for _ in range(2):
-        stream = read_topic(spark, landing_path=landing, starting_offsets=EARLIEST, max_files_per_trigger=2)
-        drain(jobs.start_update_sink(jobs.commune_message_totals(stream), output, checkpoint, FAST))
-    rows = latest_rows(spark, output, ["commune"], ["n_messages", "amount_sum"]).collect()
+        stream = read_topic(spark, landing_path=landing, starting_offsets=EARLIEST, max_files_per_trigger=1)
+        drain(jobs.start_snapshot_sink(jobs.commune_message_totals(stream), output, checkpoint, FAST))
+    assert len([d for d in os.listdir(output) if d.startswith("batch_id=")]) <= 2
+    rows = latest_snapshot(spark, output).collect()
     got = sorted((c, n, round(s, 6)) for c, n, s in rows)
     messages = read_table(spark, small_tables_dir, MESSAGES)
     accepted = msg.accepted_records(msg.decode_messages(messages))
