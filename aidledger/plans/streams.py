@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aidledger.sources.keyed_store import KeyedStore
+from aidledger.sources.keyed_store import OVERWRITE, KeyedStore
 from aidledger.sources.tables import (
     EXPORT_LINES,
     MESSAGES,
@@ -44,7 +44,7 @@ def run_keyed_ingest(
 ) -> tuple[KeyedStore, str, str]:
     """Load ``records`` as the keyed table's starting state, then ingest ``stream`` until drained."""
     store = KeyedStore(spark, f"{work_dir}/keyed")
-    store.put(records, -1)
+    store.put(records, -1, mode=OVERWRITE)
     audit, quarantine = f"{work_dir}/audit", f"{work_dir}/quarantine"
     drain(start_keyed_ingest(stream, store, audit, quarantine))
     return store, audit, quarantine

@@ -1,15 +1,24 @@
 """The keyed record store: a row-key table with one column family.
 
-A store is a folder of cell files, one sub-folder per write:
-``<path>/cells/batch_id=<n>/``.  Each cell is ``row_key, family, qualifier,
-value`` with the ``version`` of the write that made it.  A write replaces only
-its own batch folder, so replaying a batch leaves the store unchanged, and its
-cost follows the batch, not the table.  Reading takes the newest cell of every
-(row key, qualifier) — greatest version, then greatest batch — and pivots the
-cells back into records: one aggregation keyed by row key.
-
-A NULL field writes no cell, so (as in a wide-column store) it does not erase
-an older value.  Rows with an empty key are not stored.
+A store is a folder of cell files:
+
+* ``<path>/cells/batch_id=<n>/`` holds the cells one write (one micro-batch)
+  changed;
+* ``<path>/base/batch_id=<n>/`` holds a complete copy of the store as of
+  write ``n``, made by an overwriting write or by compaction.
+
+Each cell is ``row_key, family, qualifier, value`` with the ``version`` of the
+write that made it.  A read takes the newest complete base and the change
+folders after it (partition pruning skips the older ones, so reads stay
+bounded however long a stream has written, as long as it compacts), keeps
+the newest cell of every (row key, family, qualifier) — greatest version,
+then greatest write — and pivots the cells back into records: one
+aggregation keyed by row key.
+
+A write replaces only its own folder, so replaying it leaves the store
+unchanged, and its cost follows the write, not the table.  A NULL field
+writes no cell, so (as in a wide-column store) it does not erase an older
+value.  Rows with an empty key are not stored.
 """
 
 from __future__ import annotations
@@ -29,6 +38,12 @@ ROW_KEY_QUALIFIER = "key"
 VERSION_TYPE = (
     "struct<source: int, msg_ts: timestamp, topic: string, topic_partition: int, msg_offset: bigint>"
 )
+CELL_SCHEMA = (
+    f"row_key string, family string, qualifier string, value string, version {VERSION_TYPE}"
+)
+
+UPSERT = "upsert"
+OVERWRITE = "overwrite"
 
 
 def load_version() -> Column:
@@ -53,6 +68,22 @@ def message_version() -> Column:
     )
 
 
+def _cells(keyed: DataFrame) -> DataFrame:
+    """Cells of records that carry a ``__version`` column."""
+    entries = [f"'{ROW_KEY_FAMILY}', '{ROW_KEY_QUALIFIER}', key"] + [
+        f"'{FAMILY}', '{qualifier}', CAST(`{field}` AS STRING)"
+        for field, qualifier in QUALIFIERS.items()
+    ]
+    cells = keyed.selectExpr(
+        "key AS row_key",
+        "__version AS version",
+        f"stack({len(entries)}, {', '.join(entries)}) AS (family, qualifier, value)",
+    )
+    return cells.where(F.col("value").isNotNull()).select(
+        "row_key", "family", "qualifier", "value", "version"
+    )
+
+
 class KeyedStore:
     """A keyed record table kept as versioned cells below ``path``."""
 
@@ -66,68 +97,129 @@ class KeyedStore:
     def cells_path(self) -> str:
         return f"{self.path}/cells"
 
+    @property
+    def base_path(self) -> str:
+        return f"{self.path}/base"
+
     def batch_path(self, batch_id: int) -> str:
         return f"{self.cells_path}/batch_id={batch_id}"
 
-    def put(self, records: DataFrame, batch_id: int, version: Column | None = None) -> None:
-        """Write ``records`` (one row per key) as the cells of write ``batch_id``.
+    def base_folder(self, batch_id: int) -> str:
+        return f"{self.base_path}/batch_id={batch_id}"
 
-        ``version`` orders this write's rows against others for the same key
-        (default: a load, below any message).  Rewriting a batch id replaces
-        that batch's cells only.
+    # Writing
+
+    def put(
+        self,
+        records: DataFrame,
+        batch_id: int,
+        version: Column | None = None,
+        mode: str = UPSERT,
+    ) -> None:
+        """Write ``records`` (one row per key) as write ``batch_id``.
+
+        ``upsert`` merges them into the store; ``overwrite`` makes them the
+        whole store, dropping keys they lack.  ``version`` orders this write's
+        rows against others for the same key (default: a load, below any
+        message).  Rewriting a batch id replaces that write only.
         """
+        if mode not in (UPSERT, OVERWRITE):
+            raise ValueError(f"unknown mode {mode!r}")
         version = load_version() if version is None else version
         keyed = records.where(F.col("key").isNotNull() & (F.col("key") != "")).withColumn(
             "__version", version.cast(VERSION_TYPE)
         )
-        self._cells_with_version(keyed).write.mode("overwrite").parquet(self.batch_path(batch_id))
+        target = self.base_folder(batch_id) if mode == OVERWRITE else self.batch_path(batch_id)
+        _cells(keyed).write.mode("overwrite").parquet(target)
 
-    @staticmethod
-    def _cells_with_version(keyed: DataFrame) -> DataFrame:
-        # The row-key cell keeps a key whose other fields are all NULL.
-        entries = [f"'{ROW_KEY_FAMILY}', '{ROW_KEY_QUALIFIER}', key"] + [
-            f"'{FAMILY}', '{qualifier}', CAST(`{field}` AS STRING)"
-            for field, qualifier in QUALIFIERS.items()
-        ]
-        cells = keyed.selectExpr(
-            "key AS row_key",
-            "__version AS version",
-            f"stack({len(entries)}, {', '.join(entries)}) AS (family, qualifier, value)",
-        )
-        return cells.where(F.col("value").isNotNull()).select(
-            "row_key", "family", "qualifier", "value", "version"
-        )
+    def compact(self, upto: int) -> None:
+        """Fold every write up to ``upto`` into a new base at ``upto``.
 
-    def cells(self) -> DataFrame:
-        """Every stored cell with its version and batch id."""
-        return self.spark.read.parquet(self.cells_path)
+        Built from the newest complete base below ``upto`` and the change
+        folders after it, so re-running it after a failure gives the same base.
+        """
+        newest = self._newest_cells(self._live_cells(upto=upto, base_below=upto))
+        newest.write.mode("overwrite").parquet(self.base_folder(upto))
 
-    def current_cells(self) -> DataFrame:
-        """The newest cell of every (row key, family, qualifier)."""
+    def compact_to(self, path: str) -> KeyedStore:
+        """Write the current store as the single base of a new store at ``path``."""
+        if path.rstrip("/") == self.path:
+            raise ValueError("use compact() to compact in place")
+        target = KeyedStore(self.spark, path)
+        self.current_cells().write.mode("overwrite").parquet(target.base_folder(0))
+        return target
+
+    # Reading
+
+    def _hadoop(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        return jvm, fs, hadoop_path
+
+    def complete_bases(self) -> list[int]:
+        """Ids of the bases whose write finished (their folder holds the success marker)."""
+        jvm, fs, root = self._hadoop(self.base_path)
+        if not fs.exists(root):
+            return []
+        ids = []
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if status.isDirectory() and name.startswith("batch_id="):
+                if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                    ids.append(int(name.split("=", 1)[1]))
+        return sorted(ids)
+
+    def _live_cells(self, upto: int | None = None, base_below: int | None = None) -> DataFrame:
+        """The newest complete base and the change folders after it, with ``batch_id``."""
+        bases = [b for b in self.complete_bases() if base_below is None or b < base_below]
+        base = bases[-1] if bases else None
+        parts = []
+        if base is not None:
+            cells = self.spark.read.schema(CELL_SCHEMA).parquet(self.base_folder(base))
+            parts.append(cells.withColumn("batch_id", F.lit(base).cast("bigint")))
+        _, fs, changes_root = self._hadoop(self.cells_path)
+        if fs.exists(changes_root):
+            changes = self.spark.read.schema(f"{CELL_SCHEMA}, batch_id bigint").parquet(
+                self.cells_path
+            )
+            if base is not None:
+                changes = changes.where(F.col("batch_id") > F.lit(base))
+            if upto is not None:
+                changes = changes.where(F.col("batch_id") <= F.lit(upto))
+            parts.append(changes)
+        if not parts:
+            return self.spark.createDataFrame([], f"{CELL_SCHEMA}, batch_id bigint")
+        live = parts[0]
+        for more in parts[1:]:
+            live = live.unionByName(more)
+        return live
+
+    @staticmethod
+    def _newest_cells(live: DataFrame) -> DataFrame:
         order = F.struct(F.col("version"), F.col("batch_id"))
-        return (
-            self.cells()
-            .groupBy("row_key", "family", "qualifier")
-            .agg(F.max_by("value", order).alias("value"))
+        newest = live.groupBy("row_key", "family", "qualifier").agg(
+            F.max_by(F.struct(F.col("value"), F.col("version")), order).alias("__c")
         )
+        return newest.select("row_key", "family", "qualifier", "__c.value", "__c.version")
+
+    def current_cells(self) -> DataFrame:
+        """The newest cell of every (row key, family, qualifier), with its version."""
+        return self._newest_cells(self._live_cells())
 
     def read(self) -> DataFrame:
         """Current records, ``key, commune, amount, beneficiary``, typed.
 
         One aggregation by row key: for each qualifier, the value with the
-        greatest (version, batch) among that key's cells.
+        greatest (version, write) among that key's live cells.
         """
-        cells = self.cells()
         order = F.struct(F.col("version"), F.col("batch_id"))
         picks = [
-            F.max_by(
-                F.when(is_field, F.col("value")),
-                F.when(is_field, order),
-            ).alias(field)
+            F.max_by(F.when(is_field, F.col("value")), F.when(is_field, order)).alias(field)
             for field, qualifier in QUALIFIERS.items()
             for is_field in [(F.col("family") == FAMILY) & (F.col("qualifier") == qualifier)]
         ]
-        records = cells.groupBy(F.col("row_key").alias("key")).agg(*picks)
+        records = self._live_cells().groupBy(F.col("row_key").alias("key")).agg(*picks)
         return records.select(
             "key",
             "commune",
@@ -139,13 +231,5 @@ class KeyedStore:
         """:meth:`read`, sorted by key (binary, that is code-point, order)."""
         return self.read().orderBy("key")
 
-    def compact(self, path: str) -> KeyedStore:
-        """Write the current records as the single load of a new store at ``path``."""
-        if path.rstrip("/") == self.path:
-            raise ValueError("compaction must write to a new path")
-        target = KeyedStore(self.spark, path)
-        target.put(self.read(), 0)
-        return target
-
 
-__all__ = ["KeyedStore", "load_version", "message_version"]
+__all__ = ["KeyedStore", "OVERWRITE", "UPSERT", "load_version", "message_version"]

@@ -27,6 +27,7 @@ from aidledger.sources.keyed_store import KeyedStore, message_version
 from aidledger.streaming.batches import write_batch
 
 DEFAULT_TRIGGER = "10 seconds"
+DEFAULT_COMPACT_EVERY = 100
 ORDER_COLUMNS = ("topic", "topic_partition", "msg_offset", "msg_ts")
 
 
@@ -40,8 +41,14 @@ def ingest_batch(
     store: KeyedStore,
     audit_path: str | None,
     quarantine_path: str | None,
+    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> None:
-    """Apply one micro-batch of messages: quarantine, audit and keyed-store write."""
+    """Apply one micro-batch of messages: quarantine, audit and keyed-store write.
+
+    Every ``compact_every`` batches the store's changes are folded into a new
+    base, so reading the table never has to go through more than that many
+    change folders.
+    """
     batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if batch.isEmpty():
@@ -55,6 +62,8 @@ def ingest_batch(
         fields = (*msg.RECORD[1:], *keyed.MESSAGE_ORDER)
         latest = keyed.latest_per_key(accepted, keyed.message_version(), "key", fields)
         store.put(latest, batch_id, version=message_version())
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            store.compact(batch_id)
     finally:
         batch.unpersist()
 
@@ -67,6 +76,7 @@ def start_keyed_ingest(
     checkpoint: str | None = None,
     trigger_interval: str = DEFAULT_TRIGGER,
     query_name: str | None = None,
+    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
     """Start the ingest of the streaming ``messages`` into ``store``.
 
@@ -76,7 +86,7 @@ def start_keyed_ingest(
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, store, audit_path, quarantine_path)
+        ingest_batch(batch, batch_id, store, audit_path, quarantine_path, compact_every)
 
     writer = (
         messages.writeStream.foreachBatch(handle)

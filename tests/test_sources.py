@@ -95,10 +95,10 @@ def test_keyed_store_put_read_replay(spark, work_dir):
     older = newer.withColumn("commune", F.lit("OLD")).withColumn("msg_ts", F.col("msg_ts") - F.expr("INTERVAL 1 DAY"))
     store.put(older, 1, version=message_version())
     assert [tuple(r) for r in store.read_ordered().collect()] == expected
-    compacted = store.compact(os.path.join(work_dir, "compacted"))
+    compacted = store.compact_to(os.path.join(work_dir, "compacted"))
     assert [tuple(r) for r in compacted.read_ordered().collect()] == expected
     with pytest.raises(ValueError):
-        store.compact(store.path)
+        store.compact_to(store.path)
 
 
 def test_topic_publish_offline(spark, work_dir):
@@ -122,3 +122,45 @@ def test_keyed_store_current_cells(spark, work_dir):
         ("commune", "NOM_PRENOM_OU_RAISON_SOCIALE"): "x",
     }
     assert [tuple(r) for r in store.read().collect()] == [("k1", "B", 1.0, "x")]
+
+
+def _records(spark, rows):
+    return spark.createDataFrame(rows, RECORD_SCHEMA)
+
+
+def test_keyed_store_upsert_versus_overwrite(spark, work_dir):
+    first = [("k1", "A", 1.0, "x"), ("k2", "B", 2.0, "y")]
+    newer = [("k2", "B2", 2.5, "y2"), ("k3", "C", 3.0, "z")]
+    upserted = KeyedStore(spark, os.path.join(work_dir, "upsert"))
+    upserted.put(_records(spark, first), 0)
+    upserted.put(_records(spark, newer), 1)
+    assert [tuple(r) for r in upserted.read_ordered().collect()] == [
+        ("k1", "A", 1.0, "x"), ("k2", "B2", 2.5, "y2"), ("k3", "C", 3.0, "z")
+    ]
+    replaced = KeyedStore(spark, os.path.join(work_dir, "overwrite"))
+    replaced.put(_records(spark, first), 0)
+    replaced.put(_records(spark, newer), 1, mode="overwrite")
+    assert [tuple(r) for r in replaced.read_ordered().collect()] == [
+        ("k2", "B2", 2.5, "y2"), ("k3", "C", 3.0, "z")
+    ]
+    with pytest.raises(ValueError):
+        replaced.put(_records(spark, newer), 2, mode="replace")
+
+
+def test_keyed_store_compaction_keeps_the_answer(spark, work_dir):
+    store = KeyedStore(spark, os.path.join(work_dir, "store"))
+    store.put(_records(spark, [("k1", "A", 1.0, None), ("k2", "B", 2.0, "y")]), -1, mode="overwrite")
+    for batch_id in range(4):
+        store.put(_records(spark, [(f"k{batch_id % 3}", f"C{batch_id}", float(batch_id), None)]), batch_id)
+    before = [tuple(r) for r in store.read_ordered().collect()]
+    store.compact(2)
+    store.compact(2)
+    assert store.complete_bases() == [-1, 2]
+    assert [tuple(r) for r in store.read_ordered().collect()] == before
+    store.put(_records(spark, [("k9", "N", 9.0, "n")]), 4)
+    after = [tuple(r) for r in store.read_ordered().collect()]
+    assert after == sorted(before + [("k9", "N", 9.0, "n")])
+    # A base whose write did not finish (no success marker) is ignored.
+    os.remove(os.path.join(store.base_folder(2), "_SUCCESS"))
+    assert store.complete_bases() == [-1]
+    assert [tuple(r) for r in store.read_ordered().collect()] == after

@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from aidledger.operators import keyed
@@ -33,15 +34,20 @@ def _batch_answer(spark, tables_dir):
     return sorted(tuple(r) for r in merged.collect())
 
 
-def test_stream_ingest_equals_batch_merge(spark, small_tables_dir, work_dir):
+@pytest.mark.parametrize("compact_every", [None, 2])
+def test_stream_ingest_equals_batch_merge(spark, small_tables_dir, work_dir, compact_every):
     landing = _landing(spark, small_tables_dir, work_dir)
     store = KeyedStore(spark, os.path.join(work_dir, "keyed"))
-    store.put(read_table(spark, small_tables_dir, RECORDS), -1)
+    store.put(read_table(spark, small_tables_dir, RECORDS), -1, mode="overwrite")
     stream = read_topic(spark, landing_path=landing, starting_offsets=EARLIEST, max_files_per_trigger=1)
     audit, quarantine = os.path.join(work_dir, "audit"), os.path.join(work_dir, "quarantine")
-    query = start_keyed_ingest(stream, store, audit, quarantine, trigger_interval=FAST)
+    query = start_keyed_ingest(
+        stream, store, audit, quarantine, trigger_interval=FAST, compact_every=compact_every
+    )
     drain(query)
     assert query.lastProgress["batchId"] >= 3
+    if compact_every:
+        assert store.complete_bases()[-1] >= 1
     assert sorted(tuple(r) for r in store.read().collect()) == _batch_answer(spark, small_tables_dir)
     messages = read_table(spark, small_tables_dir, MESSAGES)
     decoded = msg.decode_messages(messages)
