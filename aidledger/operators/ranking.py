@@ -93,3 +93,18 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, name: str = "position"
 def first_row(df: DataFrame, order: Sequence[Column]) -> DataFrame:
     """At most one row: the first in ``order``; empty input gives zero rows."""
     return df.orderBy(*list(order)).limit(1)
+
+
+def highest(df: DataFrame, total: str, key: str) -> DataFrame:
+    """At most one row: the largest total (NULL totals last), ties by key."""
+    return first_row(df, descending_totals_order(total, key))
+
+
+def lowest(df: DataFrame, total: str, key: str, skip_null: bool = False) -> DataFrame:
+    """At most one row: the first in ascending order of total, NULL totals first.
+
+    With ``skip_null`` a NULL total is never chosen.
+    """
+    if skip_null:
+        df = df.where(F.col(total).isNotNull())
+    return first_row(df, ascending_totals_order(total, key))

@@ -55,14 +55,12 @@ def bottom_communes(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> Dat
 
 def highest_total_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most one row: the commune first in the descending ranking, and its total."""
-    totals = _commune_totals(payments(spark, tables_dir))
-    return ranking.first_row(totals, ranking.descending_totals_order("total", "commune"))
+    return ranking.highest(_commune_totals(payments(spark, tables_dir)), "total", "commune")
 
 
 def lowest_total_commune(spark: SparkSession, tables_dir: str) -> DataFrame:
     """At most one row: the commune first in ascending order (NULL totals first)."""
-    totals = _commune_totals(payments(spark, tables_dir))
-    return ranking.first_row(totals, ranking.ascending_totals_order("total", "commune"))
+    return ranking.lowest(_commune_totals(payments(spark, tables_dir)), "total", "commune")
 
 
 def large_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
