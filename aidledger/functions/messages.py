@@ -39,6 +39,42 @@ def _check_order(order: Sequence[str]) -> tuple[str, ...]:
     return order
 
 
+def message_parts(value: Column | str, separator: str = STREAM_SEPARATOR, n: int = 4) -> Column:
+    """ARRAY<STRING>: the value split at its first ``n - 1`` separators."""
+    if not separator:
+        raise ValueError("separator must not be empty")
+    return F.split(as_column(value), regex_literal(separator), n)
+
+
+def message_error(
+    value: Column | str, parts: Column | str, order: Sequence[str] = STREAM_ORDER
+) -> Column:
+    """The first error class of a message given its split ``parts``, or NULL.
+
+    ``null_message`` for a NULL value, else ``field_count`` for fewer than
+    three separators, else ``bad_amount`` unless the amount text, trimmed of
+    white space, is a decimal number.
+    """
+    order = _check_order(order)
+    parts = as_column(parts)
+    return (
+        F.when(as_column(value).isNull(), F.lit(NULL_MESSAGE))
+        .when(F.size(parts) < len(order), F.lit(FIELD_COUNT))
+        .when(~is_decimal_number(F.get(parts, order.index("amount"))), F.lit(BAD_AMOUNT))
+    )
+
+
+def message_field(
+    parts: Column | str, error: Column | str, name: str, order: Sequence[str] = STREAM_ORDER
+) -> Column:
+    """One decoded field (``amount`` as DOUBLE); NULL when the message has an error."""
+    order = _check_order(order)
+    field = F.get(as_column(parts), order.index(name))
+    if name == "amount":
+        field = field.try_cast("double")
+    return F.when(as_column(error).isNull(), field)
+
+
 def decode_message(
     value: Column | str,
     separator: str = STREAM_SEPARATOR,
@@ -50,30 +86,16 @@ def decode_message(
     fewer than three separators, else ``bad_amount`` unless the amount text,
     trimmed of white space, is a decimal number; otherwise NULL.  Rows with an
     error carry NULL fields.  Other fields are kept exactly, empty text included.
+
+    A single expression for use anywhere; over tables,
+    :func:`aidledger.operators.messages.decode_messages` computes the split
+    and the error class once per row.
     """
-    if not separator:
-        raise ValueError("separator must not be empty")
     order = _check_order(order)
-    value = as_column(value)
-    parts = F.split(value, regex_literal(separator), len(order))
-    fields = {name: F.get(parts, i) for i, name in enumerate(order)}
-    error = (
-        F.when(value.isNull(), F.lit(NULL_MESSAGE))
-        .when(F.size(parts) < len(order), F.lit(FIELD_COUNT))
-        .when(~is_decimal_number(fields["amount"]), F.lit(BAD_AMOUNT))
-    )
-    record = F.struct(
-        fields["key"].alias("key"),
-        fields["commune"].alias("commune"),
-        fields["amount"].try_cast("double").alias("amount"),
-        fields["beneficiary"].alias("beneficiary"),
-    )
-    decoded = F.when(error.isNull(), record)
+    parts = message_parts(value, separator, len(order))
+    error = message_error(value, parts, order)
     return F.struct(
-        decoded.getField("key").alias("key"),
-        decoded.getField("commune").alias("commune"),
-        decoded.getField("amount").alias("amount"),
-        decoded.getField("beneficiary").alias("beneficiary"),
+        *[message_field(parts, error, name, order).alias(name) for name in RECORD_FIELDS],
         error.alias("error"),
     )
 

@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 from aidledger.functions.messages import (
     STREAM_ORDER,
     STREAM_SEPARATOR,
-    decode_message,
     encode_message,
     is_encodable,
+    message_error,
+    message_field,
+    message_parts,
 )
 from aidledger.operators.filters import require_key
 
@@ -31,16 +33,32 @@ def decode_messages(
     order: Sequence[str] = STREAM_ORDER,
     keep: Sequence[str] = POSITION,
 ) -> DataFrame:
-    """Every message with its decoded record fields and ``error`` class (NULL when decoded)."""
-    decoded = messages.select(
-        *[F.col(c) for c in keep], decode_message(value, separator, order).alias("__d")
+    """Every message with its decoded record fields and ``error`` class (NULL when decoded).
+
+    Three projections: the split, then the error class, then the fields.
+    Each step's result is a column the next one reads, so the split and the
+    number test run once per message rather than once per field.
+    """
+    kept = [F.col(c) for c in keep]
+    split = messages.select(
+        *kept,
+        F.col(value).alias("__value"),
+        message_parts(value, separator, len(order)).alias("__parts"),
+    )
+    checked = split.select(
+        *kept, "__parts", message_error("__value", "__parts", order).alias("__error")
+    )
+    return checked.select(
+        *kept,
+        *[message_field("__parts", "__error", name, order).alias(name) for name in RECORD],
+        F.col("__error").alias("error"),
     )
-    return decoded.select(*[F.col(c) for c in keep], *[F.col(f"__d.{c}") for c in (*RECORD, "error")])
 
 
 def message_rejects(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages that cannot be decoded: their position, timestamp, value and first error class."""
-    with_error = messages.withColumn("error", decode_message(value).getField("error"))
+    split = messages.select("*", message_parts(value).alias("__parts"))
+    with_error = split.select("*", message_error(value, "__parts").alias("error"))
     return with_error.where(F.col("error").isNotNull()).select(
         *POSITION, "msg_ts", value, "error"
     )
