@@ -57,10 +57,11 @@ def validate_payments(df: DataFrame, amount: str = "amount", commune: str = "com
     ``missing_commune`` when the commune is NULL or blank, else ``bad_amount``
     when the amount has no whole-euro value.
     """
-    units = whole_units(amount)
     blank = F.col(commune).isNull() | (F.regexp_replace(F.col(commune), r"^\s+|\s+\z", "") == "")
-    reason = F.when(blank, F.lit(MISSING_COMMUNE)).when(units.isNull(), F.lit(BAD_AMOUNT))
-    return df.withColumn("units", units).withColumn("reason", reason)
+    with_units = df.withColumn("units", whole_units(amount))
+    # The reason reads the units column, so the amount is parsed once per row.
+    reason = F.when(blank, F.lit(MISSING_COMMUNE)).when(F.col("units").isNull(), F.lit(BAD_AMOUNT))
+    return with_units.withColumn("reason", reason)
 
 
 def write_validated(validated: DataFrame, path: str) -> tuple[str, str]:
