@@ -164,3 +164,22 @@ def test_keyed_store_compaction_keeps_the_answer(spark, work_dir):
     os.remove(os.path.join(store.base_folder(2), "_SUCCESS"))
     assert store.complete_bases() == [-1]
     assert [tuple(r) for r in store.read_ordered().collect()] == after
+
+
+def test_csv_sink_is_standard_csv(spark, work_dir):
+    import csv
+
+    # Made-up commune names covering every quoting case.
+    rows = [("A, B", 1), ('say "hi"', 2), ("two\nlines", 3), ("", 4), (None, 5), (" pad ", None)]
+    df = spark.createDataFrame(rows, "commune string, total bigint").orderBy("total")
+    target = os.path.join(work_dir, "ranking")
+    files.write_csv(df, target, ordered=True)
+    (part,) = glob.glob(os.path.join(target, "part-*"))
+    with open(part, newline="", encoding="utf-8") as handle:
+        parsed = list(csv.reader(handle))
+    assert parsed == [
+        [" pad ", ""], ["A, B", "1"], ['say "hi"', "2"], ["two\nlines", "3"], ["", "4"], ["", "5"]
+    ]
+    with open(part, encoding="utf-8") as handle:
+        raw = handle.read()
+    assert '\n"",4\n' in raw and "\n,5\n" in raw
