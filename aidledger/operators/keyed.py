@@ -28,7 +28,7 @@ QUALIFIERS = {
 }
 
 
-def message_version(*order: str) -> Column:
+def message_order(*order: str) -> Column:
     """The ordering of a message among those for the same key."""
     order = order or MESSAGE_ORDER
     return F.struct(*[F.col(c) for c in order])

@@ -89,7 +89,7 @@ def keyed_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 def keyed_upsert_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest accepted record of each key in the batch; keys absent from it are dropped."""
     accepted = _accepted_with_order(spark, tables_dir)
-    return keyed.latest_per_key(accepted, keyed.message_version())
+    return keyed.latest_per_key(accepted, keyed.message_order())
 
 
 def keyed_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -60,7 +60,7 @@ def ingest_batch(
             write_batch(msg.decoded_records(decoded).drop("msg_ts"), audit_path, batch_id)
         accepted = msg.accepted_records(decoded)
         fields = (*msg.RECORD[1:], *keyed.MESSAGE_ORDER)
-        latest = keyed.latest_per_key(accepted, keyed.message_version(), "key", fields)
+        latest = keyed.latest_per_key(accepted, keyed.message_order(), "key", fields)
         store.put(latest, batch_id, version=message_version())
         if compact_every and (batch_id + 1) % compact_every == 0:
             store.compact(batch_id)
