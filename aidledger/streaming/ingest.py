@@ -17,13 +17,17 @@ offsets that produced it are created, moved and dropped together.
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from aidledger.operators import keyed
 from aidledger.operators import messages as msg
 from aidledger.sources.keyed_store import KeyedStore, message_version
+from aidledger.sources.topic import LATEST, read_topic
 from aidledger.streaming.batches import write_batch
 
 DEFAULT_TRIGGER = "10 seconds"
@@ -97,3 +101,73 @@ def start_keyed_ingest(
         writer = writer.queryName(query_name)
     return writer.start()
 
+
+
+def start_topic_ingest(
+    spark: SparkSession,
+    topics: Sequence[str],
+    table: str,
+    checkpoint: str | None = None,
+    *,
+    bootstrap_servers: str | None = None,
+    landing_path: str | None = None,
+    starting_offsets: str = LATEST,
+    audit_path: str | None = None,
+    quarantine_path: str | None = None,
+    trigger_interval: str = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """The streaming job's entry point: keep the keyed table at ``table`` current from ``topics``.
+
+    The topics come from Kafka (``bootstrap_servers``) or a landing folder.
+    The checkpoint defaults to the table's own ``_checkpoint`` folder, so the
+    table and the offsets that made it stay together.
+    """
+    messages = read_topic(
+        spark,
+        topics,
+        bootstrap_servers=bootstrap_servers,
+        landing_path=landing_path,
+        starting_offsets=starting_offsets,
+    )
+    store = KeyedStore(spark, table)
+    return start_keyed_ingest(
+        messages,
+        store,
+        audit_path,
+        quarantine_path,
+        checkpoint=checkpoint,
+        trigger_interval=trigger_interval,
+    )
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    parser = argparse.ArgumentParser(description="Keep the keyed payment table current from a topic.")
+    parser.add_argument("--topics", required=True, help="comma-separated topic names")
+    parser.add_argument("--table", required=True, help="folder of the keyed table")
+    parser.add_argument("--checkpoint", help="checkpoint folder (default: <table>/_checkpoint)")
+    parser.add_argument("--bootstrap-servers", help="Kafka brokers")
+    parser.add_argument("--landing-path", help="folder of message files, instead of Kafka")
+    parser.add_argument("--starting-offsets", default=LATEST)
+    parser.add_argument("--audit", help="folder of the audit table")
+    parser.add_argument("--quarantine", help="folder of the quarantine table")
+    parser.add_argument("--trigger", default=DEFAULT_TRIGGER)
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName("keyed-payment-ingest").getOrCreate()
+    query = start_topic_ingest(
+        spark,
+        [t for t in args.topics.split(",") if t],
+        args.table,
+        args.checkpoint,
+        bootstrap_servers=args.bootstrap_servers,
+        landing_path=args.landing_path,
+        starting_offsets=args.starting_offsets,
+        audit_path=args.audit,
+        quarantine_path=args.quarantine,
+        trigger_interval=args.trigger,
+    )
+    query.awaitTermination()
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

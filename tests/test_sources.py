@@ -183,3 +183,10 @@ def test_csv_sink_is_standard_csv(spark, work_dir):
     with open(part, encoding="utf-8") as handle:
         raw = handle.read()
     assert '\n"",4\n' in raw and "\n,5\n" in raw
+
+
+def test_landing_folder_has_no_latest_position(spark, work_dir):
+    with pytest.raises(ValueError):
+        topic.read_topic(spark, landing_path=work_dir, starting_offsets="latest")
+    with pytest.raises(ValueError):
+        topic.read_topic(spark, ["t"])

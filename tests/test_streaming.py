@@ -127,3 +127,18 @@ def test_empty_batches_write_nothing(spark, work_dir):
     stream = read_topic(spark, landing_path=landing, starting_offsets=EARLIEST)
     drain(jobs.start_decode_sink(stream, output, os.path.join(work_dir, "_checkpoint"), FAST))
     assert not os.path.exists(output)
+
+
+def test_topic_ingest_entry_point(spark, small_tables_dir, work_dir):
+    from aidledger.streaming.ingest import start_topic_ingest
+
+    landing = _landing(spark, small_tables_dir, work_dir)
+    table = os.path.join(work_dir, "keyed")
+    KeyedStore(spark, table).put(read_table(spark, small_tables_dir, RECORDS), -1, mode="overwrite")
+    topics = [r.topic for r in read_table(spark, small_tables_dir, MESSAGES).select("topic").distinct().collect()]
+    query = start_topic_ingest(
+        spark, topics, table, landing_path=landing, starting_offsets=EARLIEST, trigger_interval=FAST
+    )
+    drain(query)
+    assert os.path.isdir(os.path.join(table, "_checkpoint"))
+    assert sorted(tuple(r) for r in KeyedStore(spark, table).read().collect()) == _batch_answer(spark, small_tables_dir)
