@@ -23,7 +23,7 @@ RECORD_FIELDS = ("key", "commune", "amount", "beneficiary")
 STREAM_SEPARATOR = ":"
 STREAM_ORDER = ("key", "commune", "amount", "beneficiary")
 
-# The layout the project's test producer writes.
+# The alternative layout some producers write: key_amount_commune_beneficiary.
 PRODUCER_SEPARATOR = "_"
 PRODUCER_ORDER = ("key", "amount", "commune", "beneficiary")
 
