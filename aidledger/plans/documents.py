@@ -1,4 +1,4 @@
-"""The project's tokenizer over a document collection."""
+"""The word tokenizer over a document collection."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reading the project's Parquet tables and finding a shared work folder."""
+"""Reading the payment tables and finding a shared work folder."""
 
 from __future__ import annotations
 
