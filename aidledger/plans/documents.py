@@ -28,3 +28,16 @@ FROM (SELECT doc_id, unnest(string_split_regex(body, '[^A-Za-z0-9_]')) AS token
       WHERE text = '' OR body <> '')
 WHERE token <> '' GROUP BY token
 """
+
+TOKENIZE_DOCUMENTS_SQL = r"""
+WITH t AS (
+  SELECT doc_id,
+         CASE WHEN text IS NULL THEN []
+              WHEN text = '' THEN ['']
+              WHEN regexp_replace(text, '[^A-Za-z0-9_]+$', '') = '' THEN []
+              ELSE string_split_regex(regexp_replace(text, '[^A-Za-z0-9_]+$', ''), '[^A-Za-z0-9_]')
+         END AS toks
+  FROM documents)
+SELECT doc_id, CAST(unnest(generate_series(1, len(toks))) AS INTEGER) AS token_no, unnest(toks) AS token
+FROM t
+"""

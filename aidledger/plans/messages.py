@@ -161,3 +161,102 @@ def payments_folder_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     target = f"{new_work_dir(spark, 'payments-export')}/payments_csv"
     write_csv(read_table(spark, tables_dir, PAYMENTS), target, single_file=True)
     return read_csv(spark, target, PAYMENT_SCHEMA)
+
+
+# Decoded messages as SQL over a view named aid_messages: split at the
+# first three colons, error class in check order, fields NULL on error.
+DECODE_MESSAGES_SQL = r"""
+WITH s AS (
+  SELECT topic, topic_partition, msg_offset, msg_ts, value, string_split(value, ':') AS p
+  FROM aid_messages),
+e AS (
+  SELECT *, CASE WHEN value IS NULL THEN 'null_message'
+                 WHEN len(p) < 4 THEN 'field_count'
+                 WHEN NOT regexp_full_match(p[3],
+                   '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*')
+                   THEN 'bad_amount' END AS error
+  FROM s)
+SELECT topic, topic_partition, msg_offset,
+       CASE WHEN error IS NULL THEN p[1] END AS key,
+       CASE WHEN error IS NULL THEN p[2] END AS commune,
+       CASE WHEN error IS NULL THEN CAST(trim(p[3]) AS DOUBLE) END AS amount,
+       CASE WHEN error IS NULL THEN array_to_string(p[4:], ':') END AS beneficiary,
+       error
+FROM e
+"""
+
+DECODED_WITH_KEY_SQL = f"""
+SELECT topic, topic_partition, msg_offset, key, commune, amount, beneficiary
+FROM ({DECODE_MESSAGES_SQL}) WHERE error IS NULL AND key IS NOT NULL
+"""
+
+ACCEPTED_MESSAGES_SQL = f"""
+SELECT topic, topic_partition, msg_offset, key, commune, amount, beneficiary
+FROM ({DECODE_MESSAGES_SQL}) WHERE error IS NULL AND key <> ''
+"""
+
+_ACCEPTED_WITH_TS_SQL = DECODE_MESSAGES_SQL.replace(
+    "SELECT topic, topic_partition, msg_offset,\n       CASE WHEN error IS NULL THEN p[1] END AS key",
+    "SELECT topic, topic_partition, msg_offset, msg_ts,\n       CASE WHEN error IS NULL THEN p[1] END AS key",
+)
+
+KEYED_UPSERT_OVERWRITE_SQL = f"""
+SELECT key, commune, amount, beneficiary
+FROM ({_ACCEPTED_WITH_TS_SQL}) WHERE error IS NULL AND key <> ''
+QUALIFY row_number() OVER (
+  PARTITION BY key ORDER BY msg_ts DESC, topic DESC, topic_partition DESC, msg_offset DESC) = 1
+"""
+
+KEYED_BATCH_UPSERT_SQL = f"""
+WITH latest AS ({KEYED_UPSERT_OVERWRITE_SQL})
+SELECT * FROM latest
+UNION ALL
+SELECT key, commune, amount, beneficiary FROM aid_records r
+WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.key = r.key)
+"""
+
+KEYED_COMMUNE_TOTALS_SQL = f"""
+SELECT commune, count(*) AS n_records, sum(amount) AS amount_sum
+FROM ({KEYED_BATCH_UPSERT_SQL}) GROUP BY commune
+"""
+
+STREAM_COMMUNE_TOTALS_SQL = f"""
+SELECT commune, count(*) AS n_messages, sum(amount) AS amount_sum
+FROM ({ACCEPTED_MESSAGES_SQL}) GROUP BY commune
+"""
+
+STREAM_INGEST_COUNTS_SQL = f"""
+SELECT topic, count(*) AS n_messages,
+       count(*) FILTER (WHERE error IS NULL AND key <> '') AS n_accepted,
+       count(*) FILTER (WHERE error IS NULL AND key = '') AS n_empty_key,
+       count(*) FILTER (WHERE error = 'null_message') AS n_null_message,
+       count(*) FILTER (WHERE error = 'field_count') AS n_field_count,
+       count(*) FILTER (WHERE error = 'bad_amount') AS n_bad_amount
+FROM ({DECODE_MESSAGES_SQL}) GROUP BY topic
+"""
+
+DECODE_ALTERNATE_LAYOUT_SQL = r"""
+WITH s AS (SELECT topic, topic_partition, msg_offset, value, string_split(value, '_') AS p FROM aid_messages)
+SELECT topic, topic_partition, msg_offset, p[1] AS key, p[3] AS commune,
+       CAST(trim(p[2]) AS DOUBLE) AS amount, array_to_string(p[4:], '_') AS beneficiary
+FROM s
+WHERE value IS NOT NULL AND len(p) >= 4
+  AND regexp_full_match(p[2], '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*')
+"""
+
+KEYED_TABLE_SCAN_SQL = "SELECT key, commune, amount, beneficiary FROM aid_records"
+
+KEYED_STORE_ROUNDTRIP_SQL = "SELECT key, commune, amount, beneficiary FROM aid_records WHERE key <> ''"
+
+CELLS_TO_RECORDS_SQL = """
+SELECT key, commune, amount, beneficiary FROM aid_records
+WHERE commune IS NOT NULL OR amount IS NOT NULL OR beneficiary IS NOT NULL
+"""
+
+MESSAGE_ROUNDTRIP_SQL = """
+SELECT key, commune, amount, beneficiary FROM aid_records
+WHERE key IS NOT NULL AND commune IS NOT NULL AND amount IS NOT NULL AND beneficiary IS NOT NULL
+  AND NOT contains(key, ':') AND NOT contains(commune, ':')
+"""
+
+PAYMENTS_SCAN_SQL = "SELECT * FROM aid_payments"

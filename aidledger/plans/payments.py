@@ -327,3 +327,31 @@ SELECT token, count(*) AS n
 FROM ({_TOKENS_SQL.format(keep='commune', col='commune', table='aid_payments')})
 WHERE token <> '' GROUP BY token
 """
+
+TOKENIZE_BENEFICIARIES_SQL = r"""
+WITH t AS (
+  SELECT beneficiary,
+         CASE WHEN beneficiary IS NULL THEN []
+              WHEN beneficiary = '' THEN ['']
+              WHEN regexp_replace(beneficiary, '[^A-Za-z0-9_]+$', '') = '' THEN []
+              ELSE string_split_regex(regexp_replace(beneficiary, '[^A-Za-z0-9_]+$', ''), '[^A-Za-z0-9_]')
+         END AS toks
+  FROM aid_payments)
+SELECT beneficiary, CAST(unnest(generate_series(1, len(toks))) AS INTEGER) AS token_no, unnest(toks) AS token
+FROM t
+"""
+
+_PROFILE_SQL = r"""
+SELECT '{col}' AS column_name, count({col}) AS n_values, avg(v) AS mean, stddev_samp(v) AS stddev,
+       min({col}) AS min_text, max({col}) AS max_text
+FROM (SELECT {col},
+             CASE WHEN regexp_full_match(trim({col}), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+                  THEN CAST(trim({col}) AS DOUBLE) END AS v
+      FROM aid_payments)
+"""
+
+DESCRIBE_PAYMENT_COLUMNS_SQL = (
+    _PROFILE_SQL.format(col="amount") + " UNION ALL " + _PROFILE_SQL.format(col="commune")
+)
+
+PROJECT_PAYMENT_COLUMNS_SQL = "SELECT postal_code, beneficiary, commune, amount FROM aid_payments"

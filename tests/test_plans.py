@@ -11,16 +11,37 @@ from aidledger.plans import documents, exports, messages, payments, ranking_job,
 from tests import brute_force
 
 SQL_QUERIES = [
-    (payments, "commune_totals"), (payments, "sorted_commune_totals"), (payments, "top_communes"),
-    (payments, "bottom_communes"), (payments, "highest_total_commune"), (payments, "lowest_total_commune"),
-    (payments, "large_payments"), (payments, "large_payments_by_commune"),
-    (payments, "payments_above_threshold"), (payments, "whole_unit_amounts"),
-    (payments, "distinct_payment_rows"), (payments, "repeated_payment_rows"),
-    (payments, "payment_table_counts"), (payments, "commune_totals_exact_cents"),
-    (payments, "postal_code_totals"), (payments, "commune_postal_totals"),
-    (payments, "beneficiary_totals"), (payments, "unreadable_amounts_by_commune"),
-    (payments, "payment_validation"), (payments, "beneficiary_token_counts"),
-    (payments, "commune_token_counts"), (documents, "document_token_counts"),
+    (payments, name, name.upper() + "_SQL")
+    for name in [
+        "commune_totals", "sorted_commune_totals", "top_communes", "bottom_communes",
+        "highest_total_commune", "lowest_total_commune", "large_payments",
+        "large_payments_by_commune", "payments_above_threshold", "whole_unit_amounts",
+        "distinct_payment_rows", "repeated_payment_rows", "payment_table_counts",
+        "commune_totals_exact_cents", "postal_code_totals", "commune_postal_totals",
+        "beneficiary_totals", "unreadable_amounts_by_commune", "payment_validation",
+        "beneficiary_token_counts", "commune_token_counts", "tokenize_beneficiaries",
+        "describe_payment_columns", "project_payment_columns",
+    ]
+] + [
+    (documents, "document_token_counts", "DOCUMENT_TOKEN_COUNTS_SQL"),
+    (documents, "tokenize_documents", "TOKENIZE_DOCUMENTS_SQL"),
+    (messages, "decode_messages", "DECODE_MESSAGES_SQL"),
+    (messages, "decoded_with_key", "DECODED_WITH_KEY_SQL"),
+    (messages, "keyed_upsert_overwrite", "KEYED_UPSERT_OVERWRITE_SQL"),
+    (messages, "keyed_batch_upsert", "KEYED_BATCH_UPSERT_SQL"),
+    (messages, "keyed_commune_totals", "KEYED_COMMUNE_TOTALS_SQL"),
+    (messages, "decode_alternate_layout", "DECODE_ALTERNATE_LAYOUT_SQL"),
+    (messages, "keyed_table_scan", "KEYED_TABLE_SCAN_SQL"),
+    (messages, "keyed_store_roundtrip", "KEYED_STORE_ROUNDTRIP_SQL"),
+    (messages, "cells_to_records", "CELLS_TO_RECORDS_SQL"),
+    (messages, "message_roundtrip", "MESSAGE_ROUNDTRIP_SQL"),
+    (messages, "catalog_table_roundtrip", "KEYED_TABLE_SCAN_SQL"),
+    (messages, "payments_table_scan", "PAYMENTS_SCAN_SQL"),
+    (messages, "payments_folder_export", "PAYMENTS_SCAN_SQL"),
+    (streams, "keyed_stream_ingest", "KEYED_BATCH_UPSERT_SQL"),
+    (streams, "micro_batch_decode_sink", "ACCEPTED_MESSAGES_SQL"),
+    (streams, "stream_commune_totals", "STREAM_COMMUNE_TOTALS_SQL"),
+    (streams, "stream_ingest_counts", "STREAM_INGEST_COUNTS_SQL"),
 ]
 
 
@@ -46,10 +67,11 @@ def duck(tables_dir):
     return con
 
 
-@pytest.mark.parametrize("module,name", SQL_QUERIES, ids=[n for _, n in SQL_QUERIES])
-def test_query_matches_sql(spark, tables_dir, duck, module, name):
+@pytest.mark.parametrize("module,name,sql", SQL_QUERIES, ids=[n for _, n, _ in SQL_QUERIES])
+def test_query_matches_sql(spark, tables_dir, duck, module, name, sql):
     got = getattr(module, name)(spark, tables_dir).collect()
-    expected = duck.execute(getattr(module, name.upper() + "_SQL")).fetchall()
+    statement = getattr(module, sql, None) or getattr(messages, sql)
+    expected = duck.execute(statement).fetchall()
     assert _bag(got) == _bag(expected)
 
 
