@@ -32,6 +32,7 @@ NULL_MESSAGE = "null_message"
 FIELD_COUNT = "field_count"
 BAD_AMOUNT = "bad_amount"
 
+
 def _check_order(order: Sequence[str]) -> tuple[str, ...]:
     order = tuple(order)
     if sorted(order) != sorted(RECORD_FIELDS):

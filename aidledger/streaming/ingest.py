@@ -35,6 +35,13 @@ DEFAULT_COMPACT_EVERY = 100
 ORDER_COLUMNS = ("topic", "topic_partition", "msg_offset", "msg_ts")
 
 
+def with_trigger(writer, trigger_interval: str | None):
+    """A processing-time trigger, or ``availableNow`` when no interval is given."""
+    if trigger_interval is None:
+        return writer.trigger(availableNow=True)
+    return writer.trigger(processingTime=trigger_interval)
+
+
 def checkpoint_for(store: KeyedStore) -> str:
     return f"{store.path}/_checkpoint"
 
@@ -78,7 +85,7 @@ def start_keyed_ingest(
     audit_path: str | None = None,
     quarantine_path: str | None = None,
     checkpoint: str | None = None,
-    trigger_interval: str = DEFAULT_TRIGGER,
+    trigger_interval: str | None = DEFAULT_TRIGGER,
     query_name: str | None = None,
     compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
@@ -86,16 +93,18 @@ def start_keyed_ingest(
 
     ``messages`` has ``topic, topic_partition, msg_offset, msg_ts, value``
     (see :func:`aidledger.sources.topic.read_topic`).  The checkpoint
-    defaults to ``<store>/_checkpoint``.
+    defaults to ``<store>/_checkpoint``.  ``trigger_interval=None`` processes
+    what is available now in bounded batches and stops, for scheduled runs.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, store, audit_path, quarantine_path, compact_every)
 
-    writer = (
-        messages.writeStream.foreachBatch(handle)
-        .option("checkpointLocation", checkpoint or checkpoint_for(store))
-        .trigger(processingTime=trigger_interval)
+    writer = with_trigger(
+        messages.writeStream.foreachBatch(handle).option(
+            "checkpointLocation", checkpoint or checkpoint_for(store)
+        ),
+        trigger_interval,
     )
     if query_name:
         writer = writer.queryName(query_name)

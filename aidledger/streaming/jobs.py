@@ -1,7 +1,8 @@
 """Streaming jobs besides the keyed ingest: sinks, running totals and file ingest.
 
 Every job takes a streaming DataFrame, a checkpoint folder and an output
-folder, and returns the started query.  Outputs are written per micro-batch
+folder, and returns the started query.  The trigger interval defaults to ten
+seconds; ``None`` processes what is available now and stops.  Outputs are written per micro-batch
 (see :mod:`aidledger.streaming.batches`), so re-running a batch after a
 failure leaves them unchanged, and stateful totals keep their state in the
 checkpoint, so they survive a restart.
@@ -20,14 +21,10 @@ from aidledger.operators import exports, ranking
 from aidledger.operators import messages as msg
 from aidledger.sources.topic import topic_values
 from aidledger.streaming.batches import SnapshotWriter, write_batch
-from aidledger.streaming.ingest import DEFAULT_TRIGGER
+from aidledger.streaming.ingest import DEFAULT_TRIGGER, with_trigger
 
-def _start(writer, checkpoint: str, trigger_interval: str) -> StreamingQuery:
-    return (
-        writer.option("checkpointLocation", checkpoint)
-        .trigger(processingTime=trigger_interval)
-        .start()
-    )
+def _start(writer, checkpoint: str, trigger_interval: str | None) -> StreamingQuery:
+    return with_trigger(writer.option("checkpointLocation", checkpoint), trigger_interval).start()
 
 
 def _per_batch(fn):

@@ -142,3 +142,14 @@ def test_topic_ingest_entry_point(spark, small_tables_dir, work_dir):
     drain(query)
     assert os.path.isdir(os.path.join(table, "_checkpoint"))
     assert sorted(tuple(r) for r in KeyedStore(spark, table).read().collect()) == _batch_answer(spark, small_tables_dir)
+
+
+def test_available_now_runs_catch_up_batches(spark, small_tables_dir, work_dir):
+    landing = _landing(spark, small_tables_dir, work_dir)
+    store = KeyedStore(spark, os.path.join(work_dir, "keyed"))
+    store.put(read_table(spark, small_tables_dir, RECORDS), -1, mode="overwrite")
+    stream = read_topic(spark, landing_path=landing, starting_offsets=EARLIEST, max_files_per_trigger=2)
+    query = start_keyed_ingest(stream, store, trigger_interval=None)
+    query.awaitTermination()
+    assert query.lastProgress["batchId"] >= 1
+    assert sorted(tuple(r) for r in store.read().collect()) == _batch_answer(spark, small_tables_dir)
