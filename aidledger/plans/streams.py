@@ -20,10 +20,10 @@ from aidledger.sources.tables import (
     new_work_dir,
     read_table,
 )
-from aidledger.sources.topic import EARLIEST, read_topic
+from aidledger.sources.topic import EARLIEST, LATEST, read_topic
 from aidledger.streaming import jobs
 from aidledger.streaming.batches import drain, latest_snapshot, read_batches
-from aidledger.streaming.ingest import start_keyed_ingest
+from aidledger.streaming.ingest import start_keyed_ingest, start_unchecked_ingest
 
 EXPORT_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -126,6 +126,23 @@ def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_batches(spark, output).drop("batch_id")
 
 
+def topic_ingest_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ingest run as a consumer that subscribes from the latest offset and keeps no position.
+
+    Messages already in the topic when the stream starts are not read, and
+    nothing is kept for a restart, so the keyed table holds only what arrived
+    while the job ran; over the stored topic that is the table as it was.
+    """
+    work_dir = new_work_dir(spark, "ingest-from-latest")
+    store = KeyedStore(spark, f"{work_dir}/keyed")
+    store.put(read_table(spark, tables_dir, RECORDS), -1, mode=OVERWRITE)
+    stream = read_topic(
+        spark, landing_path=tables_dir, file_pattern=f"{MESSAGES}.parquet", starting_offsets=LATEST
+    )
+    drain(start_unchecked_ingest(stream, store))
+    return store.read_ordered()
+
+
 def topic_value_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message of both topics with its position, timestamp and value, from the earliest."""
     work_dir = new_work_dir(spark, "topic-values")

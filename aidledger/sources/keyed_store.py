@@ -157,6 +157,21 @@ class KeyedStore:
         fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
         return jvm, fs, hadoop_path
 
+    def _write_ids(self, root: str) -> list[int]:
+        _, fs, folder = self._hadoop(root)
+        if not fs.exists(folder):
+            return []
+        return [
+            int(status.getPath().getName().split("=", 1)[1])
+            for status in fs.listStatus(folder)
+            if status.isDirectory() and status.getPath().getName().startswith("batch_id=")
+        ]
+
+    def next_write_id(self) -> int:
+        """One more than the highest write id used by any change folder or base."""
+        used = self._write_ids(self.cells_path) + self._write_ids(self.base_path)
+        return max(used) + 1 if used else 0
+
     def complete_bases(self) -> list[int]:
         """Ids of the bases whose write finished (their folder holds the success marker)."""
         jvm, fs, root = self._hadoop(self.base_path)

@@ -18,6 +18,7 @@ offsets that produced it are created, moved and dropped together.
 from __future__ import annotations
 
 import argparse
+import uuid
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
@@ -112,6 +113,30 @@ def start_keyed_ingest(
 
 
 
+def start_unchecked_ingest(
+    messages: DataFrame,
+    store: KeyedStore,
+    trigger_interval: str | None = DEFAULT_TRIGGER,
+) -> StreamingQuery:
+    """The ingest that keeps no position between runs.
+
+    Each start takes a new checkpoint folder inside the table's folder, so a
+    restart begins again from the source's starting position (with ``latest``,
+    messages sent while the job was down are never read).  Micro-batch ids
+    start again at 0 in every run, so this run's writes are numbered after the
+    highest write already in the store and never replace an earlier run's.
+    Prefer :func:`start_keyed_ingest` with a kept checkpoint.
+    """
+    fresh = f"{store.path}/_checkpoint-run-{uuid.uuid4().hex[:12]}"
+    first_write = store.next_write_id()
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        ingest_batch(batch, first_write + batch_id, store, None, None, compact_every=None)
+
+    writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", fresh)
+    return with_trigger(writer, trigger_interval).start()
+
+
 def start_topic_ingest(
     spark: SparkSession,
     topics: Sequence[str],

@@ -185,8 +185,8 @@ def test_csv_sink_is_standard_csv(spark, work_dir):
     assert '\n"",4\n' in raw and "\n,5\n" in raw
 
 
-def test_landing_folder_has_no_latest_position(spark, work_dir):
+def test_topic_source_checks_its_arguments(spark, work_dir):
     with pytest.raises(ValueError):
-        topic.read_topic(spark, landing_path=work_dir, starting_offsets="latest")
+        topic.read_topic(spark, landing_path=work_dir, starting_offsets="yesterday")
     with pytest.raises(ValueError):
         topic.read_topic(spark, ["t"])

@@ -153,3 +153,39 @@ def test_available_now_runs_catch_up_batches(spark, small_tables_dir, work_dir):
     query.awaitTermination()
     assert query.lastProgress["batchId"] >= 1
     assert sorted(tuple(r) for r in store.read().collect()) == _batch_answer(spark, small_tables_dir)
+
+
+def test_latest_skips_messages_already_landed(spark, small_tables_dir, work_dir):
+    import time
+
+    from aidledger.streaming.ingest import start_unchecked_ingest
+
+    messages = read_table(spark, small_tables_dir, MESSAGES)
+    landing = os.path.join(work_dir, "landing")
+    early = F.col("msg_ts") < F.lit("2026-03-16").cast("timestamp")
+    messages.where(early).write.parquet(landing)
+    time.sleep(1.1)
+    store = KeyedStore(spark, os.path.join(work_dir, "keyed"))
+    records = read_table(spark, small_tables_dir, RECORDS)
+    store.put(records, -1, mode="overwrite")
+
+    def run(extra):
+        stream = read_topic(spark, landing_path=landing, starting_offsets="latest")
+        query = start_unchecked_ingest(stream, store, trigger_interval=FAST)
+        query.processAllAvailable()
+        if extra is not None:
+            time.sleep(1.1)
+            extra.write.mode("append").parquet(landing)
+            query.processAllAvailable()
+        drain(query)
+
+    run(messages.where(~early))
+    first = {tuple(r) for r in store.read().collect()}
+    late = messages.where(~early)
+    decoded = msg.accepted_records(msg.decode_messages(late, keep=("topic", "topic_partition", "msg_offset", "msg_ts")))
+    expected = {tuple(r) for r in keyed.merge_latest(records, decoded).collect()}
+    assert first == expected
+    # A second run without a kept position starts from the latest again and
+    # must not replace the first run's writes.
+    run(None)
+    assert {tuple(r) for r in store.read().collect()} == expected
