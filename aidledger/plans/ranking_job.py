@@ -59,7 +59,11 @@ def main(argv: list[str] | None = None) -> int:
     if len(args) != 2:
         print("usage: python -m aidledger.plans.ranking_job INPUT OUTPUT", file=sys.stderr)
         return 2
-    spark = SparkSession.builder.appName("commune-aid-ranking").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("commune-aid-ranking")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     run_commune_ranking(spark, args[0], args[1])
     return 0
 

@@ -186,7 +186,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--quarantine", help="folder of the quarantine table")
     parser.add_argument("--trigger", default=DEFAULT_TRIGGER)
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName("keyed-payment-ingest").getOrCreate()
+    spark = (
+        SparkSession.builder.appName("keyed-payment-ingest")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     query = start_topic_ingest(
         spark,
         [t for t in args.topics.split(",") if t],
