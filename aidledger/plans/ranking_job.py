@@ -5,7 +5,9 @@ without regard to case), totals the whole-euro amounts per commune, ranks the
 communes (total descending, NULL totals last, ties by commune) and replaces
 the output folder with one headerless ``commune,total`` file in ranking order.
 
-Run it with ``python -m aidledger.plans.ranking_job INPUT OUTPUT``.
+Run it with ``python -m aidledger.plans.ranking_job INPUT OUTPUT [WORK_DIR]``;
+the work folder (for the stored ranking) defaults to a new folder below the
+session's ``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations
@@ -56,15 +58,15 @@ def run_commune_ranking(
 
 def main(argv: list[str] | None = None) -> int:
     args = sys.argv[1:] if argv is None else argv
-    if len(args) != 2:
-        print("usage: python -m aidledger.plans.ranking_job INPUT OUTPUT", file=sys.stderr)
+    if len(args) not in (2, 3):
+        print("usage: python -m aidledger.plans.ranking_job INPUT OUTPUT [WORK_DIR]", file=sys.stderr)
         return 2
     spark = (
         SparkSession.builder.appName("commune-aid-ranking")
         .config("spark.ui.enabled", "false")
         .getOrCreate()
     )
-    run_commune_ranking(spark, args[0], args[1])
+    run_commune_ranking(spark, args[0], args[1], work_dir=args[2] if len(args) == 3 else None)
     return 0
 
 
