@@ -107,3 +107,63 @@ def split_line(text, sep=";"):
             fields.append(None)
             break
     return fields
+
+
+EXPORT_NAMES = {
+    "CODE POSTAL DE LA COMMUNE DE RESIDENCE": "postal_code",
+    "NOM PRENOM OU RAISON SOCIALE": "beneficiary",
+    "LIBELLE DE LA COMMUNE DE RESIDENCE": "commune",
+    "MONTANT TOTAL": "amount",
+}
+PAYMENT_COLUMNS = ("postal_code", "beneficiary", "commune", "amount")
+
+
+def parse_exports(lines):
+    """(rows, report, rejects) of export lines given as (file_name, line_no, line)."""
+    files = {}
+    for name, number, line in lines:
+        files.setdefault(name, {})[number] = line
+    rows, report, rejects = [], [], []
+    for name, numbered in files.items():
+        if 1 not in numbered:
+            continue
+
+        def strip_cr(text):
+            return text[:-1] if text.endswith("\r") else text
+
+        header = strip_cr(numbered[1])
+        header = header[1:] if header.startswith("\ufeff") else header
+        names = [(field or "").strip().upper() for field in split_line(header)]
+        positions = {}
+        for i, field in enumerate(names):
+            if field in EXPORT_NAMES and EXPORT_NAMES[field] not in positions:
+                positions[EXPORT_NAMES[field]] = i
+        counts = {"data": 0, "blank": 0, "repeat": 0, "short": 0, "long": 0}
+        for number in sorted(numbered):
+            if number == 1:
+                continue
+            text = strip_cr(numbered[number])
+            if text == "":
+                counts["blank"] += 1
+                continue
+            if (text[1:] if text.startswith("\ufeff") else text) == header:
+                counts["repeat"] += 1
+                continue
+            fields = split_line(text)
+            counts["data"] += 1
+            if len(fields) != len(names):
+                reason = "short" if len(fields) < len(names) else "long"
+                counts[reason] += 1
+                rejects.append((name, number, numbered[number], reason, len(fields)))
+            rows.append(
+                (name, number)
+                + tuple(
+                    fields[positions[c]] if c in positions and positions[c] < len(fields) else None
+                    for c in PAYMENT_COLUMNS
+                )
+            )
+        report.append(
+            (name, len(positions) == 4, counts["data"], counts["blank"], counts["repeat"],
+             counts["short"], counts["long"])
+        )
+    return rows, report, rejects

@@ -3,6 +3,8 @@
 import random
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aidledger.operators import aggregates, exports, filters, keyed, ranking, tokenize
@@ -223,3 +225,49 @@ def test_rename_and_require_key(spark):
     renamed = filters.rename_columns(df, {"key": "record_key"})
     assert renamed.columns == ["record_key", "n"]
     assert [r.n for r in filters.require_key(df, "KEY").collect()] == [1, 3]
+
+_HEADER_NAMES = [
+    "CODE POSTAL DE LA COMMUNE DE RESIDENCE", "NOM PRENOM OU RAISON SOCIALE",
+    "LIBELLE DE LA COMMUNE DE RESIDENCE", "MONTANT TOTAL", "ANNEE",
+]
+_field = st.one_of(
+    st.text(alphabet="ab 1.;", max_size=5),
+    st.text(alphabet='ab;"', max_size=4).map(lambda t: '"' + t.replace('"', '""') + '"'),
+)
+
+
+@st.composite
+def _export_file(draw, name):
+    order = draw(st.permutations(_HEADER_NAMES))
+    width = draw(st.integers(min_value=3, max_value=5))
+    header = ";".join(
+        n.lower() if draw(st.booleans()) else n for n in order[:width]
+    )
+    bom = "\ufeff" if draw(st.booleans()) else ""
+    cr = "\r" if draw(st.booleans()) else ""
+    lines = [bom + header + cr]
+    for _ in range(draw(st.integers(min_value=0, max_value=6))):
+        kind = draw(st.sampled_from(["data", "data", "data", "blank", "header"]))
+        if kind == "blank":
+            lines.append(cr)
+        elif kind == "header":
+            lines.append(header + cr)
+        else:
+            n = draw(st.integers(min_value=1, max_value=width + 2))
+            lines.append(";".join(draw(_field) for _ in range(n)) + cr)
+    return [(name, i + 1, line) for i, line in enumerate(lines)]
+
+
+@given(st.lists(st.integers(min_value=0, max_value=3), min_size=1, max_size=3, unique=True).flatmap(
+    lambda ids: st.tuples(*[_export_file(f"f{i}.csv") for i in ids])
+))
+@settings(max_examples=15, deadline=None)
+def test_export_parsing_matches_rules(spark, files):
+    # Made-up export files with random layouts and dirty lines.
+    lines = [line for file in files for line in file]
+    df = spark.createDataFrame(lines, "file_name string, line_no bigint, line string")
+    classified = exports.classify_lines(df)
+    rows, report, rejects = brute_force.parse_exports(lines)
+    assert sorted(map(tuple, exports.export_rows(classified).collect()), key=repr) == sorted(rows, key=repr)
+    assert sorted(map(tuple, exports.file_report(classified).collect())) == sorted(report)
+    assert sorted(map(tuple, exports.line_rejects(classified).collect())) == sorted(rejects)
