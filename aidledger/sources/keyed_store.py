@@ -1,19 +1,19 @@
 """The keyed record store: a row-key table with one column family.
 
-A store is a folder of cell files:
+The store keeps, per row key, one cell per field, in family ``commune``
+under the export headers as qualifiers.  On disk each write is one row per
+key whose columns are named ``family:qualifier``:
 
-* ``<path>/cells/batch_id=<n>/`` holds the cells one write (one micro-batch)
-  changed;
-* ``<path>/base/batch_id=<n>/`` holds a complete copy of the store as of
-  write ``n``, made by an overwriting write or by compaction.
+* ``<path>/cells/batch_id=<n>/`` holds the rows one write (one micro-batch)
+  changed, with that write's ``version``;
+* ``<path>/base/batch_id=<n>/`` holds the whole store as of write ``n``, made
+  by an overwriting write or by compaction, with a version per cell.
 
-Each cell is ``row_key, family, qualifier, value`` with the ``version`` of the
-write that made it.  A read takes the newest complete base and the change
-folders after it (partition pruning skips the older ones, so reads stay
-bounded however long a stream has written, as long as it compacts), keeps
-the newest cell of every (row key, family, qualifier) — greatest version,
-then greatest write — and pivots the cells back into records: one
-aggregation keyed by row key.
+A read takes the newest complete base and the change folders after it
+(partition pruning skips the older ones, so reads stay bounded however long a
+stream has written, as long as it compacts) and keeps, per key and cell, the
+value with the greatest (version, write): one aggregation keyed by row key,
+over one row per key and write rather than one row per cell.
 
 A write replaces only its own folder, so replaying it leaves the store
 unchanged, and its cost follows the write, not the table.  A NULL field
@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 
 from aidledger.operators.keyed import FAMILY, QUALIFIERS
 
-# Every stored row also has a cell holding its key, as the row-key column
-# of the wide-column mapping.
+# The family and qualifier of the row key itself, as cells report it.
 ROW_KEY_FAMILY = "rowkey"
 ROW_KEY_QUALIFIER = "key"
 
@@ -38,8 +37,17 @@ ROW_KEY_QUALIFIER = "key"
 VERSION_TYPE = (
     "struct<source: int, msg_ts: timestamp, topic: string, topic_partition: int, msg_offset: bigint>"
 )
-CELL_SCHEMA = (
-    f"row_key string, family string, qualifier string, value string, version {VERSION_TYPE}"
+
+# Stored column of each record field: ``family:qualifier``.
+CELL_COLUMNS = {field: f"{FAMILY}:{qualifier}" for field, qualifier in QUALIFIERS.items()}
+
+CHANGE_SCHEMA = ", ".join(
+    ["row_key string"] + [f"`{c}` string" for c in CELL_COLUMNS.values()] + [f"version {VERSION_TYPE}"]
+)
+BASE_SCHEMA = ", ".join(
+    ["row_key string"]
+    + [f"`{c}` string" for c in CELL_COLUMNS.values()]
+    + [f"`{c}@version` {VERSION_TYPE}" for c in CELL_COLUMNS.values()]
 )
 
 UPSERT = "upsert"
@@ -68,24 +76,16 @@ def message_version() -> Column:
     )
 
 
-def _cells(keyed: DataFrame) -> DataFrame:
-    """Cells of records that carry a ``__version`` column."""
-    entries = [f"'{ROW_KEY_FAMILY}', '{ROW_KEY_QUALIFIER}', key"] + [
-        f"'{FAMILY}', '{qualifier}', CAST(`{field}` AS STRING)"
-        for field, qualifier in QUALIFIERS.items()
-    ]
-    cells = keyed.selectExpr(
-        "key AS row_key",
-        "__version AS version",
-        f"stack({len(entries)}, {', '.join(entries)}) AS (family, qualifier, value)",
-    )
-    return cells.where(F.col("value").isNotNull()).select(
-        "row_key", "family", "qualifier", "value", "version"
-    )
+def _quoted(name: str) -> Column:
+    return F.col(f"`{name}`")
+
+
+def _version_column(cell: str) -> str:
+    return f"{cell}@version"
 
 
 class KeyedStore:
-    """A keyed record table kept as versioned cells below ``path``."""
+    """A keyed record table kept as versioned rows below ``path``."""
 
     def __init__(self, spark: SparkSession, path: str):
         if not path:
@@ -125,12 +125,19 @@ class KeyedStore:
         """
         if mode not in (UPSERT, OVERWRITE):
             raise ValueError(f"unknown mode {mode!r}")
-        version = load_version() if version is None else version
-        keyed = records.where(F.col("key").isNotNull() & (F.col("key") != "")).withColumn(
-            "__version", version.cast(VERSION_TYPE)
-        )
-        target = self.base_folder(batch_id) if mode == OVERWRITE else self.batch_path(batch_id)
-        _cells(keyed).write.mode("overwrite").parquet(target)
+        version = (load_version() if version is None else version).cast(VERSION_TYPE)
+        keyed = records.where(F.col("key").isNotNull() & (F.col("key") != ""))
+        values = [F.col(field).cast("string").alias(cell) for field, cell in CELL_COLUMNS.items()]
+        if mode == OVERWRITE:
+            versions = [
+                F.when(F.col(field).isNotNull(), version).alias(_version_column(cell))
+                for field, cell in CELL_COLUMNS.items()
+            ]
+            rows = keyed.select(F.col("key").alias("row_key"), *values, *versions)
+            rows.write.mode("overwrite").parquet(self.base_folder(batch_id))
+        else:
+            rows = keyed.select(F.col("key").alias("row_key"), *values, version.alias("version"))
+            rows.write.mode("overwrite").parquet(self.batch_path(batch_id))
 
     def compact(self, upto: int) -> None:
         """Fold every write up to ``upto`` into a new base at ``upto``.
@@ -138,18 +145,18 @@ class KeyedStore:
         Built from the newest complete base below ``upto`` and the change
         folders after it, so re-running it after a failure gives the same base.
         """
-        newest = self._newest_cells(self._live_cells(upto=upto, base_below=upto))
-        newest.write.mode("overwrite").parquet(self.base_folder(upto))
+        merged = self._merge(self._live_rows(upto=upto, base_below=upto))
+        merged.write.mode("overwrite").parquet(self.base_folder(upto))
 
     def compact_to(self, path: str) -> KeyedStore:
         """Write the current store as the single base of a new store at ``path``."""
         if path.rstrip("/") == self.path:
             raise ValueError("use compact() to compact in place")
         target = KeyedStore(self.spark, path)
-        self.current_cells().write.mode("overwrite").parquet(target.base_folder(0))
+        self._merge(self._live_rows()).write.mode("overwrite").parquet(target.base_folder(0))
         return target
 
-    # Reading
+    # Listing
 
     def _hadoop(self, path: str):
         jvm = self.spark.sparkContext._jvm
@@ -185,61 +192,99 @@ class KeyedStore:
                     ids.append(int(name.split("=", 1)[1]))
         return sorted(ids)
 
-    def _live_cells(self, upto: int | None = None, base_below: int | None = None) -> DataFrame:
-        """The newest complete base and the change folders after it, with ``batch_id``."""
+    # Reading
+
+    def _live_rows(self, upto: int | None = None, base_below: int | None = None) -> DataFrame:
+        """The newest complete base and the change folders after it, in base form.
+
+        Every row carries a version per cell and the ``batch_id`` of its write.
+        """
         bases = [b for b in self.complete_bases() if base_below is None or b < base_below]
         base = bases[-1] if bases else None
+        columns = ["row_key", *CELL_COLUMNS.values(), *map(_version_column, CELL_COLUMNS.values())]
         parts = []
         if base is not None:
-            cells = self.spark.read.schema(CELL_SCHEMA).parquet(self.base_folder(base))
-            parts.append(cells.withColumn("batch_id", F.lit(base).cast("bigint")))
+            rows = self.spark.read.schema(BASE_SCHEMA).parquet(self.base_folder(base))
+            parts.append(rows.withColumn("batch_id", F.lit(base).cast("bigint")))
         _, fs, changes_root = self._hadoop(self.cells_path)
         if fs.exists(changes_root):
-            changes = self.spark.read.schema(f"{CELL_SCHEMA}, batch_id bigint").parquet(
+            changes = self.spark.read.schema(f"{CHANGE_SCHEMA}, batch_id bigint").parquet(
                 self.cells_path
             )
             if base is not None:
                 changes = changes.where(F.col("batch_id") > F.lit(base))
             if upto is not None:
                 changes = changes.where(F.col("batch_id") <= F.lit(upto))
-            parts.append(changes)
+            versions = [
+                F.when(_quoted(cell).isNotNull(), F.col("version")).alias(_version_column(cell))
+                for cell in CELL_COLUMNS.values()
+            ]
+            parts.append(
+                changes.select(
+                    "row_key", *[_quoted(c) for c in CELL_COLUMNS.values()], *versions, "batch_id"
+                )
+            )
         if not parts:
-            return self.spark.createDataFrame([], f"{CELL_SCHEMA}, batch_id bigint")
+            return self.spark.createDataFrame([], f"{BASE_SCHEMA}, batch_id bigint")
         live = parts[0]
         for more in parts[1:]:
             live = live.unionByName(more)
-        return live
+        return live.select(*[_quoted(c) for c in columns], "batch_id")
 
     @staticmethod
-    def _newest_cells(live: DataFrame) -> DataFrame:
-        order = F.struct(F.col("version"), F.col("batch_id"))
-        newest = live.groupBy("row_key", "family", "qualifier").agg(
-            F.max_by(F.struct(F.col("value"), F.col("version")), order).alias("__c")
+    def _merge(live: DataFrame) -> DataFrame:
+        """Per row key, each cell's newest value and its version, in base form.
+
+        One aggregation by row key; partial aggregation keeps one candidate per
+        key and cell in each task, so a key written by many batches stays cheap.
+        """
+        picks = []
+        for cell in CELL_COLUMNS.values():
+            order = F.when(
+                _quoted(cell).isNotNull(),
+                F.struct(_quoted(_version_column(cell)).alias("v"), F.col("batch_id").alias("b")),
+            )
+            picks.append(
+                F.max_by(F.struct(_quoted(cell).alias("value"), _quoted(_version_column(cell)).alias("version")), order)
+                .alias(cell)
+            )
+        merged = live.groupBy("row_key").agg(*picks)
+        return merged.select(
+            "row_key",
+            *[F.col(f"`{cell}`.value").alias(cell) for cell in CELL_COLUMNS.values()],
+            *[
+                F.col(f"`{cell}`.version").alias(_version_column(cell))
+                for cell in CELL_COLUMNS.values()
+            ],
         )
-        return newest.select("row_key", "family", "qualifier", "__c.value", "__c.version")
 
     def current_cells(self) -> DataFrame:
-        """The newest cell of every (row key, family, qualifier), with its version."""
-        return self._newest_cells(self._live_cells())
+        """The store as cells: row key, family, qualifier, value and version.
 
-    def read(self) -> DataFrame:
-        """Current records, ``key, commune, amount, beneficiary``, typed.
-
-        One aggregation by row key: for each qualifier, the value with the
-        greatest (version, write) among that key's live cells.
+        Each stored row has a cell for its key and one per non-NULL field.
         """
-        order = F.struct(F.col("version"), F.col("batch_id"))
-        picks = [
-            F.max_by(F.when(is_field, F.col("value")), F.when(is_field, order)).alias(field)
-            for field, qualifier in QUALIFIERS.items()
-            for is_field in [(F.col("family") == FAMILY) & (F.col("qualifier") == qualifier)]
+        merged = self._merge(self._live_rows())
+        entries = [
+            f"'{ROW_KEY_FAMILY}', '{ROW_KEY_QUALIFIER}', row_key, "
+            "CAST(NULL AS " + VERSION_TYPE + ")"
+        ] + [
+            f"'{FAMILY}', '{QUALIFIERS[field]}', `{cell}`, `{_version_column(cell)}`"
+            for field, cell in CELL_COLUMNS.items()
         ]
-        records = self._live_cells().groupBy(F.col("row_key").alias("key")).agg(*picks)
-        return records.select(
-            "key",
-            "commune",
-            F.col("amount").cast("double").alias("amount"),
-            "beneficiary",
+        cells = merged.selectExpr(
+            "row_key",
+            f"stack({len(entries)}, {', '.join(entries)}) AS (family, qualifier, value, version)",
+        )
+        return cells.where(F.col("value").isNotNull())
+
+    def read(self) -> DataFrame:
+        """Current records, ``key, commune, amount, beneficiary``, typed."""
+        merged = self._merge(self._live_rows())
+        return merged.select(
+            F.col("row_key").alias("key"),
+            _quoted(CELL_COLUMNS["commune"]).alias("commune"),
+            _quoted(CELL_COLUMNS["amount"]).cast("double").alias("amount"),
+            _quoted(CELL_COLUMNS["beneficiary"]).alias("beneficiary"),
         )
 
     def read_ordered(self) -> DataFrame:
