@@ -23,6 +23,10 @@ from aidledger.functions.messages import (
 from aidledger.operators.filters import require_key
 
 POSITION = ("topic", "topic_partition", "msg_offset")
+
+KEEP = "keep"
+DROP = "drop"
+FAIL = "fail"
 RECORD = ("key", "commune", "amount", "beneficiary")
 
 
@@ -32,13 +36,21 @@ def decode_messages(
     separator: str = STREAM_SEPARATOR,
     order: Sequence[str] = STREAM_ORDER,
     keep: Sequence[str] = POSITION,
+    on_error: str = KEEP,
 ) -> DataFrame:
     """Every message with its decoded record fields and ``error`` class (NULL when decoded).
 
+    ``on_error`` says what happens to a message that cannot be decoded:
+    ``keep`` it with its error class (the default), ``drop`` it, or ``fail``
+    the job when the first such message is met (the check is part of the
+    plan, so it costs no extra pass).
+
     Three projections: the split, then the error class, then the fields.
     Each step's result is a column the next one reads, so the split and the
     number test run once per message rather than once per field.
     """
+    if on_error not in (KEEP, DROP, FAIL):
+        raise ValueError(f"unknown on_error {on_error!r}")
     kept = [F.col(c) for c in keep]
     split = messages.select(
         *kept,
@@ -48,6 +60,15 @@ def decode_messages(
     checked = split.select(
         *kept, "__parts", message_error("__value", "__parts", order).alias("__error")
     )
+    if on_error == DROP:
+        checked = checked.where(F.col("__error").isNull())
+    elif on_error == FAIL:
+        failure = F.raise_error(
+            F.concat(F.lit("message cannot be decoded: "), F.col("__error"))
+        )
+        checked = checked.withColumn(
+            "__error", F.when(F.col("__error").isNotNull(), failure.cast("string"))
+        )
     return checked.select(
         *kept,
         *[message_field("__parts", "__error", name, order).alias(name) for name in RECORD],

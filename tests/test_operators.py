@@ -271,3 +271,23 @@ def test_export_parsing_matches_rules(spark, files):
     assert sorted(map(tuple, exports.export_rows(classified).collect()), key=repr) == sorted(rows, key=repr)
     assert sorted(map(tuple, exports.file_report(classified).collect())) == sorted(report)
     assert sorted(map(tuple, exports.line_rejects(classified).collect())) == sorted(rejects)
+
+
+def test_decode_on_error_modes(spark):
+    from aidledger.operators import messages
+
+    # Made-up messages: one decodable, one too short, one with a bad amount.
+    df = spark.createDataFrame(
+        [("t", 0, 1, "k:P:1.5:x"), ("t", 0, 2, "k:P"), ("t", 0, 3, "k:P:abc:x")],
+        "topic string, topic_partition int, msg_offset bigint, value string",
+    )
+    kept = messages.decode_messages(df).collect()
+    assert [r.error for r in kept] == [None, "field_count", "bad_amount"]
+    dropped = messages.decode_messages(df, on_error="drop").collect()
+    assert [(r.key, r.amount, r.error) for r in dropped] == [("k", 1.5, None)]
+    good = messages.decode_messages(df.limit(1), on_error="fail").collect()
+    assert [r.key for r in good] == ["k"]
+    with pytest.raises(Exception, match="cannot be decoded"):
+        messages.decode_messages(df, on_error="fail").collect()
+    with pytest.raises(ValueError):
+        messages.decode_messages(df, on_error="ignore")
