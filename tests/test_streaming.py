@@ -1,6 +1,7 @@
 """Streaming jobs: the keyed ingest equals the batch merge, across restarts and replays."""
 
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
@@ -73,14 +74,19 @@ def test_stream_ingest_restart_and_replay(spark, small_tables_dir, work_dir):
         drain(query)
         return query
 
-    first = run()
-    last = first.lastProgress["batchId"]
+    run()
+    commits = os.path.join(store.path, "_checkpoint", "commits")
+    last = max(int(name) for name in os.listdir(commits) if name.isdigit())
+    assert last >= 1
     # Simulate a crash after the last batch wrote its outputs but before it
     # was committed: the restart must re-run it without double counting.
-    commits = os.path.join(store.path, "_checkpoint", "commits")
     for name in (str(last), f".{last}.crc"):
         if os.path.exists(os.path.join(commits, name)):
             os.remove(os.path.join(commits, name))
+    # ... and as if its writes were cut short: no audit output, no success
+    # marker on its store write.
+    shutil.rmtree(os.path.join(audit, f"batch_id={last}"))
+    os.remove(os.path.join(store.batch_path(last), "_SUCCESS"))
     messages.where(~early).repartitionByRange(2, *order).write.mode("append").parquet(landing)
     run()
     assert sorted(tuple(r) for r in store.read().collect()) == _batch_answer(spark, small_tables_dir)
