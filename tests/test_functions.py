@@ -18,6 +18,7 @@ from aidledger.functions.messages import (
 from aidledger.functions.tokens import word_runs, word_tokens
 from tests import brute_force
 
+# Made-up amount texts in the accepted and rejected forms.
 WHOLE_UNIT_CASES = [
     ("11", 11), ("+3", 3), ("5.", 5), ("12.99", 12), ("-12.99", -12), (".5", 0), (".", 0),
     ("-.", 0), ("1000", 1000), ("1000.5", 1000), ("1001", 1001), ("2147483647", 2147483647),
@@ -67,6 +68,7 @@ def test_decimal_numbers(spark):
         assert (g is None and e is None) or (math.isnan(e) and math.isnan(g)) or g == e
 
 
+# Made-up texts covering separators, accents and empty input.
 TOKEN_CASES = [
     ("a b", ["a", "b"]), ("a, b", ["a", "", "b"]), (" a", ["", "a"]), ("a b!!", ["a", "b"]),
     ("Prémont", ["Pr", "mont"]), ("a_b-1", ["a_b", "1"]), ("", [""]), ("!!!", []), (None, []),
@@ -89,6 +91,7 @@ def test_tokens_match_rule(spark, texts):
     assert [r[1] for r in rows] == [[x for x in brute_force.tokens(t) if x] for t in texts]
 
 
+# Made-up message values, well-formed and malformed.
 DECODE_CASES = [
     ("k:P:1:a:b", ("k", "P", 1.0, "a:b", None)),
     (":P:1:x", ("", "P", 1.0, "x", None)),
@@ -147,6 +150,7 @@ def test_amount_text(spark):
     assert got[:4] == ["56.0", "1234.56", "1.2345678E7", "-0.5"]
 
 
+# Made-up delimited lines with quoting edge cases.
 SPLIT_CASES = [
     "a;;b;", '"x;y";z', '"a""b";c"d;"unterminated', ";;", "x", ";", '"ab"cd;e', '"";x;""',
     '"EARL ""NANOT"" QUINOLS";1378', "  padded ; x ", '"a;b""', 'a"b;c',
