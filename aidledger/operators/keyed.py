@@ -37,9 +37,14 @@ def message_order(*order: str) -> Column:
 def latest_per_key(
     rows: DataFrame, version: Column, key: str = "key", fields: Sequence[str] = RECORD[1:]
 ) -> DataFrame:
-    """One row per key: the fields of the row with the greatest ``version``."""
+    """One row per key: the fields of the row with the greatest ``version``.
+
+    Rows that tie on ``version`` are ordered by their own fields, so the
+    choice never depends on how the rows were partitioned.
+    """
+    record = F.struct(*[F.col(c) for c in fields])
     return rows.groupBy(key).agg(
-        F.max_by(F.struct(*[F.col(c) for c in fields]), version).alias("__latest")
+        F.max_by(record, F.struct(version.alias("v"), record.alias("r"))).alias("__latest")
     ).select(key, *[F.col(f"__latest.{c}").alias(c) for c in fields])
 
 

@@ -240,9 +240,15 @@ class KeyedStore:
         """
         picks = []
         for cell in CELL_COLUMNS.values():
+            # Ties (one write holding a key twice) fall back to the value
+            # itself, so the result never depends on partitioning.
             order = F.when(
                 _quoted(cell).isNotNull(),
-                F.struct(_quoted(_version_column(cell)).alias("v"), F.col("batch_id").alias("b")),
+                F.struct(
+                    _quoted(_version_column(cell)).alias("v"),
+                    F.col("batch_id").alias("b"),
+                    _quoted(cell).alias("x"),
+                ),
             )
             picks.append(
                 F.max_by(F.struct(_quoted(cell).alias("value"), _quoted(_version_column(cell)).alias("version")), order)

@@ -291,3 +291,11 @@ def test_decode_on_error_modes(spark):
         messages.decode_messages(df, on_error="fail").collect()
     with pytest.raises(ValueError):
         messages.decode_messages(df, on_error="ignore")
+
+
+def test_latest_per_key_breaks_ties_by_value(spark):
+    rows = [("k", "A", 1.0, "x", 1), ("k", "B", 1.0, "x", 1), ("k", "C", 0.0, "x", 0)]
+    df = spark.createDataFrame(rows, "key string, commune string, amount double, beneficiary string, v int")
+    for parts in (1, 3):
+        latest = keyed.latest_per_key(df.repartition(parts), F.col("v")).collect()
+        assert [tuple(r) for r in latest] == [("k", "B", 1.0, "x")]
