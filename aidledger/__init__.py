@@ -1 +1,4 @@
-"""Spark jobs for farm-aid payment data: exports, rankings, message ingest and the keyed record table."""
+"""Spark jobs for farm-aid payment data.
+
+Exports, rankings, message ingest and the keyed record table.
+"""

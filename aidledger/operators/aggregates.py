@@ -81,9 +81,9 @@ def table_counts(df: DataFrame, column: str = "amount") -> DataFrame:
     return by_row.agg(
         F.coalesce(F.sum("__copies"), F.lit(0)).cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct_rows"),
-        (
-            F.count_distinct(col) + F.coalesce(F.max(F.when(col.isNull(), 1).otherwise(0)), F.lit(0))
-        ).cast("bigint").alias("n_distinct_values"),
+        (F.count_distinct(col) + F.coalesce(F.max(col.isNull().cast("int")), F.lit(0)))
+        .cast("bigint")
+        .alias("n_distinct_values"),
     )
 
 

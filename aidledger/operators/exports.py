@@ -8,8 +8,8 @@ carriage return; blank lines and copies of the header are not data.
 The headers (one row per file) are parsed once and joined back to the lines
 on ``file_name``; the join broadcasts them only when their count is proven
 small, and otherwise salts the lines of each file by line number, so a file
-holding a large share of all lines still spreads over many tasks.  Line parsing is built-in expressions (see
-:mod:`aidledger.functions.delimited`).
+holding a large share of all lines still spreads over many tasks.  Line
+parsing is built-in expressions (see :mod:`aidledger.functions.delimited`).
 """
 
 from __future__ import annotations

@@ -57,7 +57,10 @@ def decoded_with_key(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def decode_alternate_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Messages decoded in the ``key_amount_commune_beneficiary`` layout; undecodable ones left out."""
+    """Messages decoded in the ``key_amount_commune_beneficiary`` layout.
+
+    Messages that cannot be decoded in that layout are left out.
+    """
     decoded = msg.decode_messages(
         messages(spark, tables_dir), separator=PRODUCER_SEPARATOR, order=PRODUCER_ORDER
     )
@@ -165,7 +168,7 @@ def payments_folder_export(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Decoded messages as SQL over a view named aid_messages: split at the
 # first three colons, error class in check order, fields NULL on error.
-DECODE_MESSAGES_SQL = r"""
+_DECODED_SQL = r"""
 WITH s AS (
   SELECT topic, topic_partition, msg_offset, msg_ts, value, string_split(value, ':') AS p
   FROM aid_messages),
@@ -176,7 +179,7 @@ e AS (
                    '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*')
                    THEN 'bad_amount' END AS error
   FROM s)
-SELECT topic, topic_partition, msg_offset,
+SELECT topic, topic_partition, msg_offset, msg_ts,
        CASE WHEN error IS NULL THEN p[1] END AS key,
        CASE WHEN error IS NULL THEN p[2] END AS commune,
        CASE WHEN error IS NULL THEN CAST(trim(p[3]) AS DOUBLE) END AS amount,
@@ -185,24 +188,24 @@ SELECT topic, topic_partition, msg_offset,
 FROM e
 """
 
+DECODE_MESSAGES_SQL = f"""
+SELECT topic, topic_partition, msg_offset, key, commune, amount, beneficiary, error
+FROM ({_DECODED_SQL})
+"""
+
 DECODED_WITH_KEY_SQL = f"""
 SELECT topic, topic_partition, msg_offset, key, commune, amount, beneficiary
-FROM ({DECODE_MESSAGES_SQL}) WHERE error IS NULL AND key IS NOT NULL
+FROM ({_DECODED_SQL}) WHERE error IS NULL AND key IS NOT NULL
 """
 
 ACCEPTED_MESSAGES_SQL = f"""
 SELECT topic, topic_partition, msg_offset, key, commune, amount, beneficiary
-FROM ({DECODE_MESSAGES_SQL}) WHERE error IS NULL AND key <> ''
+FROM ({_DECODED_SQL}) WHERE error IS NULL AND key <> ''
 """
 
-_ACCEPTED_WITH_TS_SQL = DECODE_MESSAGES_SQL.replace(
-    "SELECT topic, topic_partition, msg_offset,\n       CASE WHEN error IS NULL THEN p[1] END AS key",
-    "SELECT topic, topic_partition, msg_offset, msg_ts,\n       CASE WHEN error IS NULL THEN p[1] END AS key",
-)
-
 KEYED_UPSERT_OVERWRITE_SQL = f"""
 SELECT key, commune, amount, beneficiary
-FROM ({_ACCEPTED_WITH_TS_SQL}) WHERE error IS NULL AND key <> ''
+FROM ({_DECODED_SQL}) WHERE error IS NULL AND key <> ''
 QUALIFY row_number() OVER (
   PARTITION BY key ORDER BY msg_ts DESC, topic DESC, topic_partition DESC, msg_offset DESC) = 1
 """
@@ -236,17 +239,22 @@ FROM ({DECODE_MESSAGES_SQL}) GROUP BY topic
 """
 
 DECODE_ALTERNATE_LAYOUT_SQL = r"""
-WITH s AS (SELECT topic, topic_partition, msg_offset, value, string_split(value, '_') AS p FROM aid_messages)
+WITH s AS (
+  SELECT topic, topic_partition, msg_offset, value, string_split(value, '_') AS p
+  FROM aid_messages)
 SELECT topic, topic_partition, msg_offset, p[1] AS key, p[3] AS commune,
        CAST(trim(p[2]) AS DOUBLE) AS amount, array_to_string(p[4:], '_') AS beneficiary
 FROM s
 WHERE value IS NOT NULL AND len(p) >= 4
-  AND regexp_full_match(p[2], '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*')
+  AND regexp_full_match(p[2],
+        '\s*([+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\s*')
 """
 
 KEYED_TABLE_SCAN_SQL = "SELECT key, commune, amount, beneficiary FROM aid_records"
 
-KEYED_STORE_ROUNDTRIP_SQL = "SELECT key, commune, amount, beneficiary FROM aid_records WHERE key <> ''"
+KEYED_STORE_ROUNDTRIP_SQL = """
+SELECT key, commune, amount, beneficiary FROM aid_records WHERE key <> ''
+"""
 
 CELLS_TO_RECORDS_SQL = """
 SELECT key, commune, amount, beneficiary FROM aid_records

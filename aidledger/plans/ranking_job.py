@@ -22,7 +22,9 @@ from aidledger.sources.tables import new_work_dir
 
 
 def write_ranking(ranked: DataFrame, work_dir: str, output_path: str | None = None) -> DataFrame:
-    """Store ``ranked`` below ``work_dir``, write its CSV to ``output_path``, return the stored rows.
+    """Store ``ranked`` below ``work_dir``, write its CSV to ``output_path``.
+
+    Returns the stored rows.
 
     The ranking is computed once; the CSV file and the returned DataFrame both
     read the stored table.
@@ -59,7 +61,8 @@ def run_commune_ranking(
 def main(argv: list[str] | None = None) -> int:
     args = sys.argv[1:] if argv is None else argv
     if len(args) not in (2, 3):
-        print("usage: python -m aidledger.plans.ranking_job INPUT OUTPUT [WORK_DIR]", file=sys.stderr)
+        usage = "usage: python -m aidledger.plans.ranking_job INPUT OUTPUT [WORK_DIR]"
+        print(usage, file=sys.stderr)
         return 2
     spark = (
         SparkSession.builder.appName("commune-aid-ranking")

@@ -42,7 +42,10 @@ def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 def run_keyed_ingest(
     spark: SparkSession, stream: DataFrame, records: DataFrame, work_dir: str
 ) -> tuple[KeyedStore, str, str]:
-    """Load ``records`` as the keyed table's starting state, then ingest ``stream`` until drained."""
+    """Load ``records`` as the keyed table's starting state, then ingest ``stream``.
+
+    Runs until the stream is drained.
+    """
     store = KeyedStore(spark, f"{work_dir}/keyed")
     store.put(records, -1, mode=OVERWRITE)
     audit, quarantine = f"{work_dir}/audit", f"{work_dir}/quarantine"
@@ -70,7 +73,8 @@ def micro_batch_decode_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Accepted records written to a folder micro-batch by micro-batch."""
     work_dir = new_work_dir(spark, "decode-sink")
     output = f"{work_dir}/records"
-    drain(jobs.start_decode_sink(message_stream(spark, tables_dir), output, f"{work_dir}/_checkpoint"))
+    stream = message_stream(spark, tables_dir)
+    drain(jobs.start_decode_sink(stream, output, f"{work_dir}/_checkpoint"))
     return read_batches(spark, output).drop("batch_id")
 
 
@@ -78,7 +82,8 @@ def stream_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Undecodable messages diverted to a quarantine table as they stream in."""
     work_dir = new_work_dir(spark, "reject-sink")
     output = f"{work_dir}/quarantine"
-    drain(jobs.start_reject_sink(message_stream(spark, tables_dir), output, f"{work_dir}/_checkpoint"))
+    stream = message_stream(spark, tables_dir)
+    drain(jobs.start_reject_sink(stream, output, f"{work_dir}/_checkpoint"))
     return read_batches(spark, output).drop("batch_id")
 
 
@@ -147,5 +152,6 @@ def topic_value_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message of both topics with its position, timestamp and value, from the earliest."""
     work_dir = new_work_dir(spark, "topic-values")
     output = f"{work_dir}/values"
-    drain(jobs.start_value_sink(message_stream(spark, tables_dir), output, f"{work_dir}/_checkpoint"))
+    stream = message_stream(spark, tables_dir)
+    drain(jobs.start_value_sink(stream, output, f"{work_dir}/_checkpoint"))
     return spark.read.parquet(output)

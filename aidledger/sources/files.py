@@ -113,5 +113,6 @@ def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Dat
         "mode": "FAILFAST",
         "emptyValue": _EMPTY_MARKER,
     }
-    return _restore_empty(spark.read.schema(schema).options(**{**read_options, **options}).csv(path))
+    reader = spark.read.schema(schema).options(**{**read_options, **options})
+    return _restore_empty(reader.csv(path))
 

@@ -35,14 +35,17 @@ ROW_KEY_QUALIFIER = "key"
 # Ordering of competing writes: loads (source 0) rank below messages
 # (source 1), which rank by timestamp, topic, partition and offset.
 VERSION_TYPE = (
-    "struct<source: int, msg_ts: timestamp, topic: string, topic_partition: int, msg_offset: bigint>"
+    "struct<source: int, msg_ts: timestamp, topic: string, "
+    "topic_partition: int, msg_offset: bigint>"
 )
 
 # Stored column of each record field: ``family:qualifier``.
 CELL_COLUMNS = {field: f"{FAMILY}:{qualifier}" for field, qualifier in QUALIFIERS.items()}
 
 CHANGE_SCHEMA = ", ".join(
-    ["row_key string"] + [f"`{c}` string" for c in CELL_COLUMNS.values()] + [f"version {VERSION_TYPE}"]
+    ["row_key string"]
+    + [f"`{c}` string" for c in CELL_COLUMNS.values()]
+    + [f"version {VERSION_TYPE}"]
 )
 BASE_SCHEMA = ", ".join(
     ["row_key string"]
@@ -250,10 +253,10 @@ class KeyedStore:
                     _quoted(cell).alias("x"),
                 ),
             )
-            picks.append(
-                F.max_by(F.struct(_quoted(cell).alias("value"), _quoted(_version_column(cell)).alias("version")), order)
-                .alias(cell)
+            newest = F.struct(
+                _quoted(cell).alias("value"), _quoted(_version_column(cell)).alias("version")
             )
+            picks.append(F.max_by(newest, order).alias(cell))
         merged = live.groupBy("row_key").agg(*picks)
         return merged.select(
             "row_key",

@@ -175,7 +175,9 @@ def start_topic_ingest(
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    parser = argparse.ArgumentParser(description="Keep the keyed payment table current from a topic.")
+    parser = argparse.ArgumentParser(
+        description="Keep the keyed payment table current from a topic."
+    )
     parser.add_argument("--topics", required=True, help="comma-separated topic names")
     parser.add_argument("--table", required=True, help="folder of the keyed table")
     parser.add_argument("--checkpoint", help="checkpoint folder (default: <table>/_checkpoint)")

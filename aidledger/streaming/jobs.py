@@ -50,7 +50,8 @@ def start_decode_sink(
         decoded = msg.decode_messages(batch)
         write_batch(msg.accepted_records(decoded), output, batch_id)
 
-    return _start(messages.writeStream.foreachBatch(_per_batch(write)), checkpoint, trigger_interval)
+    writer = messages.writeStream.foreachBatch(_per_batch(write))
+    return _start(writer, checkpoint, trigger_interval)
 
 
 def start_reject_sink(
@@ -61,7 +62,8 @@ def start_reject_sink(
     def write(batch: DataFrame, batch_id: int) -> None:
         write_batch(msg.message_rejects(batch), output, batch_id)
 
-    return _start(messages.writeStream.foreachBatch(_per_batch(write)), checkpoint, trigger_interval)
+    writer = messages.writeStream.foreachBatch(_per_batch(write))
+    return _start(writer, checkpoint, trigger_interval)
 
 
 def commune_message_totals(messages: DataFrame) -> DataFrame:
