@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,11 +36,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` or the context's).
 
     Jobs that cut lineage or keep stream state write below it, so their files
-    survive the loss of any executor.  Raises when the session names none.
+    survive the loss of any executor.  A cluster session must name one.  In
+    local mode every task runs on this machine, so when none is named a new
+    temporary folder is set as the checkpoint folder.
     """
-    found = spark.sparkContext.getCheckpointDir() or spark.conf.get(
-        "spark.checkpoint.dir", None
-    )
+    context = spark.sparkContext
+    found = context.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not found and context.master.startswith("local"):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="aidledger-"))
+        found = context.getCheckpointDir()
     if not found:
         raise RuntimeError(
             "no shared folder: set spark.checkpoint.dir or call SparkContext.setCheckpointDir"
