@@ -23,6 +23,7 @@ from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aidledger.operators import keyed
@@ -34,6 +35,7 @@ from aidledger.streaming.batches import write_batch
 DEFAULT_TRIGGER = "10 seconds"
 DEFAULT_COMPACT_EVERY = 100
 ORDER_COLUMNS = ("topic", "topic_partition", "msg_offset", "msg_ts")
+REJECT_COLUMNS = ("topic", "topic_partition", "msg_offset", "msg_ts", "value", "error")
 
 
 def with_trigger(writer, trigger_interval: str | None):
@@ -61,23 +63,28 @@ def ingest_batch(
     base, so reading the table never has to go through more than that many
     change folders.
     """
-    batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    # Decoded once and kept for the three outputs; the raw value stays for
+    # the quarantine.
+    decoded = msg.decode_messages(batch, keep=(*ORDER_COLUMNS, "value")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     try:
-        if batch.isEmpty():
+        if decoded.isEmpty():
             return
-        decoded = msg.decode_messages(batch, keep=ORDER_COLUMNS)
         if quarantine_path:
-            write_batch(msg.message_rejects(batch), quarantine_path, batch_id)
+            rejects = decoded.where(F.col("error").isNotNull()).select(*REJECT_COLUMNS)
+            write_batch(rejects, quarantine_path, batch_id)
         if audit_path:
-            write_batch(msg.decoded_records(decoded).drop("msg_ts"), audit_path, batch_id)
-        accepted = msg.accepted_records(decoded)
+            audited = msg.decoded_records(decoded).drop("msg_ts", "value")
+            write_batch(audited, audit_path, batch_id)
+        accepted = msg.accepted_records(decoded).drop("value")
         fields = (*msg.RECORD[1:], *keyed.MESSAGE_ORDER)
         latest = keyed.latest_per_key(accepted, keyed.message_order(), "key", fields)
         store.put(latest, batch_id, version=message_version())
         if compact_every and (batch_id + 1) % compact_every == 0:
             store.compact(batch_id)
     finally:
-        batch.unpersist()
+        decoded.unpersist()
 
 
 def start_keyed_ingest(
