@@ -299,3 +299,32 @@ def test_latest_per_key_breaks_ties_by_value(spark):
     for parts in (1, 3):
         latest = keyed.latest_per_key(df.repartition(parts), F.col("v")).collect()
         assert [tuple(r) for r in latest] == [("k", "B", 1.0, "x")]
+
+
+@given(
+    st.lists(
+        st.tuples(st.one_of(st.none(), st.text(alphabet="abcé", max_size=3)),
+                  st.one_of(st.none(), st.integers(min_value=-3, max_value=3))),
+        max_size=60,
+    ),
+    st.integers(min_value=1, max_value=7),
+    st.integers(min_value=1, max_value=5),
+)
+@settings(max_examples=12, deadline=None)
+def test_number_rows_matches_python_sort(spark, rows, input_parts, shuffle_parts):
+    # Made-up totals; keys are made unique, as the ranking's order requires.
+    unique = list({key: (key, total) for key, total in rows}.values())
+    df = spark.createDataFrame(unique, "commune string, total bigint").repartition(input_parts)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(shuffle_parts))
+    try:
+        got = ranking.ranked(df, ranking.descending_totals_order("total", "commune")).collect()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    expected = sorted(
+        unique,
+        key=lambda r: (r[1] is None, -(r[1] or 0), r[0] is None, (r[0] or "").encode("utf-8")),
+    )
+    assert sorted((r.position, r.commune, r.total) for r in got) == [
+        (i + 1, c, t) for i, (c, t) in enumerate(expected)
+    ]
