@@ -194,6 +194,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--audit", help="folder of the audit table")
     parser.add_argument("--quarantine", help="folder of the quarantine table")
     parser.add_argument("--trigger", default=DEFAULT_TRIGGER)
+    parser.add_argument(
+        "--available-now",
+        action="store_true",
+        help="process what is available, then stop (for scheduled runs)",
+    )
     args = parser.parse_args(argv)
     spark = (
         SparkSession.builder.appName("keyed-payment-ingest")
@@ -210,7 +215,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         starting_offsets=args.starting_offsets,
         audit_path=args.audit,
         quarantine_path=args.quarantine,
-        trigger_interval=args.trigger,
+        trigger_interval=None if args.available_now else args.trigger,
     )
     query.awaitTermination()
     return 0
