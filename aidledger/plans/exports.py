@@ -7,10 +7,9 @@ orders, letter case or byte order marks are read correctly.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aidledger.operators import aggregates, exports, ranking
-from aidledger.plans.ranking_job import write_ranking
+from aidledger.operators import exports
+from aidledger.plans.ranking_job import rank_exports
 from aidledger.sources.tables import EXPORT_LINES, new_work_dir, read_table
 
 
@@ -36,31 +35,6 @@ def export_line_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(quarantine)
 
 
-def rank_exports(
-    classified: DataFrame, work_dir: str, output_path: str | None = None
-) -> DataFrame:
-    """Quarantine bad lines, then rank communes by whole-euro total over all data rows.
-
-    The lines are parsed once: the payment rows, with the reject reason of
-    lines whose field count differs from the header's, are written as one
-    table below ``work_dir``.  The quarantine and the ranking both read that
-    table (the ranking reads only its commune and amount columns).  With
-    ``output_path`` the ranking is also written there as one headerless
-    comma-delimited file.
-    """
-    spark = classified.sparkSession
-    parsed_path = f"{work_dir}/payments"
-    exports.export_rows_with_rejects(classified).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    rejects = parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason", "n_fields"
-    )
-    rejects.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    totals = aggregates.group_totals(parsed, ["commune"])
-    ranked = ranking.ranked(totals, ranking.descending_totals_order("total", "commune"))
-    return write_ranking(ranked, work_dir, output_path)
-
-
 def commune_aid_ranking_from_exports(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ranking job run on the raw export lines, with its quarantine and CSV output."""
     work_dir = new_work_dir(spark, "ranking-from-exports")

@@ -1,9 +1,11 @@
 """The batch job: rank communes by total aid and write the ranking as one CSV file.
 
-Reads semicolon-delimited export files with a header (columns resolved
-without regard to case), totals the whole-euro amounts per commune, ranks the
-communes (total descending, NULL totals last, ties by commune) and replaces
-the output folder with one headerless ``commune,total`` file in ranking order.
+Reads semicolon-delimited export files, each by its own header (columns in
+any order, names resolved without regard to case), puts lines whose field
+count differs from their header's in a quarantine, totals the whole-euro
+amounts per commune, ranks the communes (total descending, NULL totals last,
+ties by commune) and replaces the output folder with one headerless
+``commune,total`` file in ranking order.
 
 Run it with ``python -m aidledger.plans.ranking_job INPUT OUTPUT [WORK_DIR]``;
 the work folder (for the stored ranking) defaults to a new folder below the
@@ -15,9 +17,10 @@ from __future__ import annotations
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from aidledger.operators import aggregates, filters, ranking
-from aidledger.sources.files import read_export_csv, write_csv
+from aidledger.operators import aggregates, exports, filters, ranking
+from aidledger.sources.files import read_lines, write_csv
 from aidledger.sources.tables import new_work_dir
 
 
@@ -39,6 +42,31 @@ def write_ranking(ranked: DataFrame, work_dir: str, output_path: str | None = No
     return result
 
 
+def rank_exports(
+    classified: DataFrame, work_dir: str, output_path: str | None = None
+) -> DataFrame:
+    """Quarantine bad lines, then rank communes by whole-euro total over all data rows.
+
+    The lines are parsed once: the payment rows, with the reject reason of
+    lines whose field count differs from the header's, are written as one
+    table below ``work_dir``.  The quarantine and the ranking both read that
+    table (the ranking reads only its commune and amount columns).  With
+    ``output_path`` the ranking is also written there as one headerless
+    comma-delimited file.
+    """
+    spark = classified.sparkSession
+    parsed_path = f"{work_dir}/payments"
+    exports.export_rows_with_rejects(classified).write.mode("overwrite").parquet(parsed_path)
+    parsed = spark.read.parquet(parsed_path)
+    rejects = parsed.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_no", "line", "reason", "n_fields"
+    )
+    rejects.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
+    totals = aggregates.group_totals(parsed, ["commune"])
+    ranked = ranking.ranked(totals, ranking.descending_totals_order("total", "commune"))
+    return write_ranking(ranked, work_dir, output_path)
+
+
 def commune_ranking(payments: DataFrame) -> DataFrame:
     """Commune, whole-euro total and 1-based place, in ranking order."""
     projected = filters.project_columns(payments, ["commune", "amount"])
@@ -49,13 +77,17 @@ def commune_ranking(payments: DataFrame) -> DataFrame:
 def run_commune_ranking(
     spark: SparkSession, input_path: str, output_path: str, work_dir: str | None = None
 ) -> DataFrame:
-    """Read the exports at ``input_path``, rank communes, write the CSV to ``output_path``."""
+    """Read the exports at ``input_path``, rank communes, write the CSV to ``output_path``.
+
+    Each file is parsed by its own header; the quarantine of bad lines and
+    the stored ranking go below ``work_dir``.
+    """
     if not output_path or not str(output_path).strip():
         raise ValueError("an output path is required")
     if not input_path:
         raise ValueError("an input path is required")
-    ranked = commune_ranking(read_export_csv(spark, input_path))
-    return write_ranking(ranked, work_dir or new_work_dir(spark, "commune-ranking"), output_path)
+    classified = exports.classify_lines(read_lines(spark, input_path))
+    return rank_exports(classified, work_dir or new_work_dir(spark, "commune-ranking"), output_path)
 
 
 def main(argv: list[str] | None = None) -> int:

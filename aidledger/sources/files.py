@@ -116,3 +116,44 @@ def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Dat
     reader = spark.read.schema(schema).options(**{**read_options, **options})
     return _restore_empty(reader.csv(path))
 
+
+
+def read_lines(spark: SparkSession, path: str, max_broadcast_rows: int = 100_000) -> DataFrame:
+    """Every line of the text files at ``path`` as ``file_name, line_no, line``.
+
+    Lines keep their text (a final carriage return stays); ``line_no`` is the
+    1-based place of the line in its file.  Files are read in parallel splits:
+    each line's index inside its split comes from the scan order, and each
+    split's first line number from the line counts of the file's earlier
+    splits (one row per split, joined back after a size check).
+    """
+    from pyspark.sql import Window
+
+    from aidledger.operators.joins import lookup_join
+
+    if not path:
+        raise ValueError("an input path is required")
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("__block"),
+        F.monotonically_increasing_id().alias("__id"),
+        F.col("value").alias("line"),
+    )
+    splits = raw.groupBy("file_name", "__block").agg(
+        F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n")
+    )
+    earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    starts = splits.select(
+        "file_name",
+        "__block",
+        "__first",
+        F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"),
+    )
+    numbered = lookup_join(raw, starts, ["file_name", "__block"], "inner", max_broadcast_rows)
+    return numbered.select(
+        "file_name",
+        (F.col("__start") + F.col("__id") - F.col("__first") + 1).cast("bigint").alias("line_no"),
+        "line",
+    )

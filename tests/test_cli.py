@@ -42,3 +42,23 @@ def test_ingest_command_line_available_now(spark, small_tables_dir, work_dir):
     assert code == 0
     assert os.path.isdir(os.path.join(table, "_checkpoint"))
     assert store.read().count() >= read_table(spark, small_tables_dir, RECORDS).count()
+
+
+def test_ranking_job_reads_each_file_by_its_own_header(spark, work_dir):
+    source = os.path.join(work_dir, "in")
+    os.makedirs(source)
+    # Made-up export files with different column orders and a short line.
+    with open(os.path.join(source, "2023.csv"), "w", encoding="utf-8") as out:
+        out.write("MONTANT TOTAL;LIBELLE DE LA COMMUNE DE RESIDENCE;NOM PRENOM OU RAISON SOCIALE;"
+                  "CODE POSTAL DE LA COMMUNE DE RESIDENCE\n")
+        out.write("10.5;LAON;A;02000\n5;PREMONT;B;02000\n")
+    with open(os.path.join(source, "2024.csv"), "w", encoding="utf-8") as out:
+        out.write("Annee;Code postal de la commune de residence;Libelle de la commune de residence;"
+                  "Nom prenom ou raison sociale;Montant total\r\n")
+        out.write("2024;02000;LAON;C;3\r\n2024;02000;PREMONT\r\n")
+    output = os.path.join(work_dir, "out")
+    work = os.path.join(work_dir, "work")
+    result = ranking_job.run_commune_ranking(spark, source, output, work_dir=work)
+    assert sorted(tuple(r) for r in result.collect()) == [("LAON", 13, 1), ("PREMONT", 5, 2)]
+    quarantined = spark.read.parquet(os.path.join(work, "quarantine")).collect()
+    assert [(r.reason, r.n_fields) for r in quarantined] == [("short", 3)]

@@ -190,3 +190,23 @@ def test_topic_source_checks_its_arguments(spark, work_dir):
         topic.read_topic(spark, landing_path=work_dir, starting_offsets="yesterday")
     with pytest.raises(ValueError):
         topic.read_topic(spark, ["t"])
+
+
+def test_read_lines_numbers_lines_across_splits(spark, work_dir):
+    import random
+
+    rng = random.Random(3)
+    expected = []
+    for f in range(4):
+        lines = [f"f{f};" + "x" * rng.randint(0, 30) + f";{i}" for i in range(rng.randint(0, 300))]
+        with open(os.path.join(work_dir, f"file{f}.csv"), "w", encoding="utf-8") as out:
+            out.write("".join(line + "\n" for line in lines))
+        expected += [(f"file{f}.csv", i + 1, line) for i, line in enumerate(lines)]
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        assert spark.read.text(work_dir).rdd.getNumPartitions() > 4
+        got = [(os.path.basename(r.file_name), r.line_no, r.line) for r in files.read_lines(spark, work_dir).collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
+    assert sorted(got) == sorted(expected)
