@@ -63,10 +63,10 @@ def read_export_csv(spark: SparkSession, path: str, **options: str) -> DataFrame
 
     Export headers are resolved without regard to case to ``postal_code``,
     ``beneficiary``, ``commune`` and ``amount``; other columns keep their
-    header.  Files read together must share one header layout (for files
-    with differing layouts, parse their lines with
-    :mod:`aidledger.operators.exports`).  Extra ``options`` (``encoding`` ...)
-    go to the CSV reader.
+    header.  Files read together must share one header layout; for files
+    with differing layouts, read them with :func:`read_lines` and parse them
+    with :mod:`aidledger.operators.exports`, as the ranking job does.  Extra
+    ``options`` (``encoding`` ...) go to the CSV reader.
     """
     if not path:
         raise ValueError("an input path is required")
