@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aidledger.functions.delimited import split_fields, strip_byte_order_mark, strip_line_end
 from aidledger.operators.joins import MAX_BROADCAST_ROWS, lookup_join
+from aidledger.sources.tables import shared_dir
 
 # The export header of each payment column (matched trimmed, ignoring case).
 EXPORT_HEADERS = {
@@ -67,7 +68,10 @@ def classify_lines(lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROW
     clean = lines.select(
         "file_name", "line_no", "line", strip_line_end("line").alias("__text")
     )
-    headers = _file_headers(clean)
+    # One row per file, computed once: its size check and the join both read
+    # the stored rows instead of scanning the lines again.
+    shared_dir(lines.sparkSession)
+    headers = _file_headers(clean).checkpoint()
     joined = lookup_join(
         clean, headers, "file_name", "inner", max_broadcast_rows, salt_by=["line_no"]
     )

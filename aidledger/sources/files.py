@@ -125,11 +125,13 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_rows: int = 100_000
     1-based place of the line in its file.  Files are read in parallel splits:
     each line's index inside its split comes from the scan order, and each
     split's first line number from the line counts of the file's earlier
-    splits (one row per split, joined back after a size check).
+    splits (one row per split, computed once into the shared checkpoint
+    folder and joined back after a size check).
     """
     from pyspark.sql import Window
 
     from aidledger.operators.joins import lookup_join
+    from aidledger.sources.tables import shared_dir
 
     if not path:
         raise ValueError("an input path is required")
@@ -145,12 +147,13 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_rows: int = 100_000
     earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1
     )
+    shared_dir(spark)
     starts = splits.select(
         "file_name",
         "__block",
         "__first",
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"),
-    )
+    ).checkpoint()
     numbered = lookup_join(raw, starts, ["file_name", "__block"], "inner", max_broadcast_rows)
     return numbered.select(
         "file_name",
