@@ -58,20 +58,32 @@ def _file_headers(clean: DataFrame) -> DataFrame:
     )
 
 
-def classify_lines(lines: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def classify_lines(
+    lines: DataFrame,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+    first_lines: DataFrame | None = None,
+) -> DataFrame:
     """Every line with its kind, its parsed fields and its file's header layout.
 
     Columns added: ``kind`` (header, blank, header_repeat or data),
     ``fields`` and ``n_fields`` (data lines only), ``header_fields``,
-    ``header_ok`` and ``pos_<column>``.
+    ``header_ok`` and ``pos_<column>``.  ``first_lines`` (``file_name,
+    line``), when the reader already has each file's line 1, saves the pass
+    that would find them among the lines.
     """
     clean = lines.select(
         "file_name", "line_no", "line", strip_line_end("line").alias("__text")
     )
+    header_source = clean
+    if first_lines is not None:
+        header_source = first_lines.select(
+            "file_name", F.lit(1).cast("bigint").alias("line_no"), "line",
+            strip_line_end("line").alias("__text"),
+        )
     # One row per file, computed once: its size check and the join both read
     # the stored rows instead of scanning the lines again.
     shared_dir(lines.sparkSession)
-    headers = _file_headers(clean).checkpoint()
+    headers = _file_headers(header_source).checkpoint()
     joined = lookup_join(
         clean, headers, "file_name", "inner", max_broadcast_rows, salt_by=["line_no"]
     )

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidledger.operators import aggregates, exports, filters, ranking
-from aidledger.sources.files import read_lines, write_csv
+from aidledger.sources.files import read_lines_with_first, write_csv
 from aidledger.sources.tables import new_work_dir
 
 
@@ -86,7 +86,8 @@ def run_commune_ranking(
         raise ValueError("an output path is required")
     if not input_path:
         raise ValueError("an input path is required")
-    classified = exports.classify_lines(read_lines(spark, input_path))
+    lines, first_lines = read_lines_with_first(spark, input_path)
+    classified = exports.classify_lines(lines, first_lines=first_lines)
     return rank_exports(classified, work_dir or new_work_dir(spark, "commune-ranking"), output_path)
 
 

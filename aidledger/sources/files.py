@@ -121,6 +121,20 @@ def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Dat
 def read_lines(spark: SparkSession, path: str, max_broadcast_rows: int = 100_000) -> DataFrame:
     """Every line of the text files at ``path`` as ``file_name, line_no, line``.
 
+    See :func:`read_lines_with_first` for the first line of each file too.
+    """
+    return read_lines_with_first(spark, path, max_broadcast_rows)[0]
+
+
+def read_lines_with_first(
+    spark: SparkSession, path: str, max_broadcast_rows: int = 100_000
+) -> tuple[DataFrame, DataFrame]:
+    """The lines of the text files at ``path``, and the first line of each file.
+
+    Returns ``(lines, first_lines)``: ``file_name, line_no, line`` for every
+    line, and ``file_name, line`` for line 1 of each file, which comes with
+    the split offsets and so needs no pass over the lines.
+
     Lines keep their text (a final carriage return stays); ``line_no`` is the
     1-based place of the line in its file.  Files are read in parallel splits:
     each line's index inside its split comes from the scan order, and each
@@ -142,7 +156,9 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_rows: int = 100_000
         F.col("value").alias("line"),
     )
     splits = raw.groupBy("file_name", "__block").agg(
-        F.min("__id").alias("__first"), F.count(F.lit(1)).alias("__n")
+        F.min("__id").alias("__first"),
+        F.count(F.lit(1)).alias("__n"),
+        F.min_by("line", "__id").alias("__first_line"),
     )
     earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1
@@ -152,11 +168,17 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_rows: int = 100_000
         "file_name",
         "__block",
         "__first",
+        "__first_line",
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"),
     ).checkpoint()
-    numbered = lookup_join(raw, starts, ["file_name", "__block"], "inner", max_broadcast_rows)
-    return numbered.select(
+    offsets = starts.select("file_name", "__block", "__first", "__start")
+    numbered = lookup_join(raw, offsets, ["file_name", "__block"], "inner", max_broadcast_rows)
+    lines = numbered.select(
         "file_name",
         (F.col("__start") + F.col("__id") - F.col("__first") + 1).cast("bigint").alias("line_no"),
         "line",
     )
+    first_lines = starts.where(F.col("__start") == 0).select(
+        "file_name", F.col("__first_line").alias("line")
+    )
+    return lines, first_lines

@@ -210,3 +210,16 @@ def test_read_lines_numbers_lines_across_splits(spark, work_dir):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert sorted(got) == sorted(expected)
+
+
+def test_read_lines_with_first_gives_line_one(spark, work_dir):
+    with open(os.path.join(work_dir, "a.csv"), "w", encoding="utf-8") as out:
+        out.write("H1;H2\r\nx;y\r\n")
+    with open(os.path.join(work_dir, "b.csv"), "w", encoding="utf-8") as out:
+        out.write("\ufeffB1\n")
+    lines, first = files.read_lines_with_first(spark, work_dir)
+    got = {os.path.basename(r.file_name): r.line for r in first.collect()}
+    # The line reader drops a leading byte order mark itself.
+    assert got == {"a.csv": "H1;H2", "b.csv": "B1"}
+    ones = {os.path.basename(r.file_name): r.line for r in lines.where("line_no = 1").collect()}
+    assert ones == got
