@@ -1,6 +1,7 @@
 """Jobs over the tables: SQL-stated results in DuckDB, the rest against plain Python."""
 
 import collections
+import os
 import math
 
 import duckdb
@@ -167,3 +168,23 @@ def test_document_tokens_match_rule(spark, small_tables_dir):
         for i, token in enumerate(brute_force.tokens(r.text))
     ]
     assert _bag(got) == _bag(expected)
+
+
+_ODD_QUERIES = [q for q in SQL_QUERIES if q[0] is not streams]
+
+
+@pytest.fixture(scope="module")
+def odd_duck():
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    con = duckdb.connect()
+    for table in ["aid_payments", "aid_messages", "aid_records", "aid_export_lines", "documents"]:
+        con.execute(f"CREATE VIEW {table} AS SELECT * FROM '{odd}/{table}.parquet'")
+    return odd, con
+
+
+@pytest.mark.parametrize("module,name,sql", _ODD_QUERIES, ids=[n for _, n, _ in _ODD_QUERIES])
+def test_query_matches_sql_on_odd_rows(spark, odd_duck, module, name, sql):
+    odd, con = odd_duck
+    got = getattr(module, name)(spark, odd).collect()
+    statement = getattr(module, sql, None) or getattr(messages, sql)
+    assert _bag(got) == _bag(con.execute(statement).fetchall())
