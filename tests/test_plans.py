@@ -1,8 +1,8 @@
 """Jobs over the tables: SQL-stated results in DuckDB, the rest against plain Python."""
 
 import collections
-import os
 import math
+import os
 
 import duckdb
 import pandas as pd
