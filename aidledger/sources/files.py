@@ -135,7 +135,8 @@ def read_lines_with_first(
     line, and ``file_name, line`` for line 1 of each file, which comes with
     the split offsets and so needs no pass over the lines.
 
-    Lines keep their text (a final carriage return stays); ``line_no`` is the
+    Lines lose their terminator (``\\n``, ``\\r\\n`` or ``\\r``) and a file's
+    leading byte order mark, as Spark's line reader does; ``line_no`` is the
     1-based place of the line in its file.  Files are read in parallel splits:
     each line's index inside its split comes from the scan order, and each
     split's first line number from the line counts of the file's earlier
