@@ -9,7 +9,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aidledger.llm import exact_duplicates, language, near_duplicates, packing, personal_data
+from aidledger.llm import (
+    chats,
+    exact_duplicates,
+    language,
+    licenses,
+    near_duplicates,
+    packing,
+    page_text,
+    personal_data,
+    pieces,
+    vector_search,
+)
 from aidledger.sources.tables import DOCUMENTS, read_table
 
 #: Documents whose id falls into this remainder are held out when languages are learned.
@@ -53,3 +64,38 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     joined = F.expr(f"array_join(transform(base, s -> {SPAN_TEXT}), ',')")
     every = F.expr(f"array_join(transform(personal_data, s -> {SPAN_TEXT}), ',')")
     return found.select("doc_id", *counts, F.sha2(joined, 256).alias("base_sha256"), every.alias("spans"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others of highest inner product in steps of 1/64."""
+    rows = read_table(spark, tables_dir, "embeddings")
+    vectors = rows.select("vec_id", vector_search.whole_components(F.col("embedding")).alias("vector"))
+    return vector_search.top_k(vectors, F.col("vec_id") % 20 == 0, k=20)
+
+
+def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's piece ids, counted and summed up, and whether they decode to the same text."""
+    docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = pieces.decoded(F.col("ids"))
+    return pieces.encode_texts(docs).select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_ids"),
+        F.xxhash64("ids").alias("ids_hash"),
+        (text == F.col("text")).alias("same_text"),
+    )
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each document's licence phrases and notices."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, DOCUMENTS))
+
+
+def formatted_conversations(conversations: DataFrame) -> DataFrame:
+    """Each conversation formatted for training, as checksums of what is read back from it."""
+    return chats.conversation_digests(chats.format_conversations(conversations))
+
+
+def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each page's main text and its length."""
+    pages = page_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
