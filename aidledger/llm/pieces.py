@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -34,7 +35,7 @@ class PieceCodec:
     exactly.  ``max_words`` bounds the cache of words seen.
     """
 
-    def __init__(self, path: str, max_words: int = 1_000_000):
+    def __init__(self, path: str, max_words: int = 500_000):
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.bytes_of = [b""] * size
@@ -49,6 +50,11 @@ class PieceCodec:
                 self.pieces[piece] = (model.get_score(number), number)
                 self.bytes_of[number] = piece.replace(SPACE, " ").encode()
         self.longest = max(map(len, self.pieces), default=1)
+        # Beginnings of pieces too, without a value, so that a search knows when to stop.
+        self.known: dict[str, tuple[float, int] | None] = dict(self.pieces)
+        for piece in self.pieces:
+            for end in range(1, len(piece)):
+                self.known.setdefault(piece[:end])
         self.byte_score = min((score for score, _ in self.pieces.values()), default=0.0) - 10
         # Without a piece that has a space after another character, words are independent.
         self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
@@ -59,56 +65,69 @@ class PieceCodec:
         raw = SPACE if character == LITERAL_SPACE else " " if character == SPACE else character
         return [self.byte_ids[value] for value in raw.encode("utf-8", "replace")]
 
-    def viterbi(self, text: str) -> Iterator[int]:
+    def viterbi(self, text: str) -> Iterator[list[int]]:
         """The ids of the division with the highest total score, as soon as they are settled."""
-        longest, pieces = self.longest, self.pieces
-        # For each position not yet settled: score, start of its last piece, id (or -1 for bytes).
-        states: dict[int, tuple[float, int, int]] = {0: (0.0, 0, -1)}
+        known, size, byte_score = self.known, len(text), self.byte_score
+        step = 4 * self.longest
+        # What is known of each open position: score, start of its last piece, id (or -1 for bytes).
+        scores, starts, ids = {0: 0.0}, {}, {}
         settled = 0
-        for end in range(1, len(text) + 1):
-            best = (states[end - 1][0] + self.byte_score, end - 1, -1)
-            for start in range(max(settled, end - longest), end):
-                found = pieces.get(text[start:end])
-                if found and (score := states[start][0] + found[0]) > best[0]:
-                    best = (score, start, found[1])
-            states[end] = best
-            if end - settled >= 4 * longest or end == len(text):
-                # Follow the latest open position back until all paths have met.
-                open_ends = set(range(max(settled, end - longest + 1), end + 1)) if end < len(text) else {end}
-                while len(open_ends) > 1:
-                    last = max(open_ends)
-                    open_ends.remove(last)
-                    open_ends.add(states[last][1] if last > settled else settled)
-                boundary = open_ends.pop()
-                yield from self._path(text, states, settled, boundary)
-                for position in range(settled, boundary):
-                    del states[position]
-                settled = boundary
-
-    def _path(self, text: str, states: dict, start: int, end: int) -> list[int]:
-        path: list[list[int]] = []
+        for at in range(size):
+            here = scores[at]
+            end = at + 1
+            if end not in scores or here + byte_score > scores[end]:
+                scores[end], starts[end], ids[end] = here + byte_score, at, -1
+            while end <= size and (part := text[at:end]) in known:
+                found = known[part]
+                if found:
+                    total = here + found[0]
+                    if end not in scores or total > scores[end]:
+                        scores[end], starts[end], ids[end] = total, at, found[1]
+                end += 1
+            if at + 1 - settled >= step:
+                # Follow all open positions back until their paths have met.
+                paths = {end for end in range(at + 1, min(size, at + self.longest) + 1) if end in scores}
+                while len(paths) > 1:
+                    last = max(paths)
+                    paths.remove(last)
+                    paths.add(starts[last])
+                boundary = paths.pop()
+                if boundary > settled:
+                    yield self._path(text, starts, ids, settled, boundary)
+                    for position in range(settled, boundary):
+                        scores.pop(position)
+                        starts.pop(position, None)
+                        ids.pop(position, None)
+                    settled = boundary
+        yield self._path(text, starts, ids, settled, size)
+
+    def _path(self, text: str, starts: dict, ids: dict, start: int, end: int) -> list[int]:
+        path: list[int] = []
         while end > start:
-            _, before, number = states[end]
-            path.append([number] if number >= 0 else self._as_bytes(text[before:end]))
+            before, number = starts[end], ids[end]
+            path += [number] if number >= 0 else reversed(self._as_bytes(text[before:end]))
             end = before
-        return [number for ids in reversed(path) for number in ids]
+        return path[::-1]
+
+    def _ids(self, text: str) -> bytes:
+        return b"".join(array("i", ids).tobytes() for ids in self.viterbi(text))
 
     def encode(self, text: str) -> np.ndarray:
         """The text's ids."""
         text = text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE)
         if not self.by_word:
-            return np.fromiter(self.viterbi(text), dtype="<i4")
+            return np.frombuffer(self._ids(text), dtype=np.int32)
         if len(self.words) > self.max_words:
             self.words.clear()
         parts, words = [], self.words
         for word in CHUNK.findall(text):
             ids = words.get(word)
             if ids is None:
-                ids = np.fromiter(self.viterbi(word), dtype="<i4").tobytes()
+                ids = self._ids(word)
                 if len(word) <= 64:
                     words[word] = ids
             parts.append(ids)
-        return np.frombuffer(b"".join(parts), dtype="<i4")
+        return np.frombuffer(b"".join(parts), dtype=np.int32)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that :meth:`encode` was given."""
