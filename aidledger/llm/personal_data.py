@@ -238,7 +238,7 @@ def _regions(text: str) -> Iterator[tuple[int, int]]:
     """Stretches around candidates; longer ones are cut, overlapping by a span's length."""
     start = end = -1
     for found in CANDIDATE.finditer(text):
-        if found.start() - CONTEXT > end:
+        if end < 0 or found.start() - CONTEXT > end:
             if end >= 0:
                 yield from _cut(start, end)
             start = max(0, found.start() - CONTEXT)

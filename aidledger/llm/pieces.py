@@ -75,7 +75,7 @@ class PieceCodec:
         for at in range(size):
             here = scores[at]
             end = at + 1
-            if end not in scores or here + byte_score > scores[end]:
+            if not known.get(text[at]) and (end not in scores or here + byte_score > scores[end]):
                 scores[end], starts[end], ids[end] = here + byte_score, at, -1
             while end <= size and (part := text[at:end]) in known:
                 found = known[part]
