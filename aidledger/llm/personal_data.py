@@ -111,7 +111,7 @@ def _features(text: str, start: int, end: int) -> list[list[float]]:
         valid = (True, _is_ip(span) if fits and kind == 1 else False, checked, 10 <= len(digits) <= 15)[kind]
         rows.append([
             1.0, fits, fits and valid, not fits, bool(cue.search(text[max(0, start - 12) : start])),
-            cut, joined, len(span) / 20, kind == 3 and "." in span,
+            cut, joined, min(2.0, len(span) / 20), kind == 3 and "." in span,
         ])
     return rows
 
