@@ -111,12 +111,17 @@ def approx_distinct_per_group(
     keys: Sequence[str],
     column: str,
     name: str,
-    rsd: float = 0.01,
+    log2_buckets: int = 14,
 ) -> DataFrame:
-    """Per group: exact row count and an estimate of distinct non-NULL ``column`` values."""
+    """Per group: exact row count and an estimate of distinct non-NULL ``column`` values.
+
+    The sketches stay small for small groups.  They skip empty text, so every
+    value is counted behind a letter.
+    """
+    value = F.concat(F.lit("v"), F.col(column).cast("string"))
     return df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct(column, rsd).alias(name),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(value, log2_buckets)), F.lit(0)).alias(name),
     )
 
 

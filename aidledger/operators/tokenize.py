@@ -44,12 +44,20 @@ def token_counts(df: DataFrame, text: str, name: str = "n") -> DataFrame:
 def token_document_counts(df: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Per non-empty token: occurrences ``n`` and documents containing it ``n_docs``.
 
-    Tokens are first counted per (document, token), which the partial
-    aggregate already shrinks inside each task; the second aggregation then
-    sums those counts and counts the documents.
+    ``doc_id`` must be unique.  Each document gives its tokens, and once more
+    each distinct one under a mark, so a single aggregation by token, already
+    combined inside each task, yields both counts.
     """
-    tokens = df.select(F.col(doc_id), F.explode(word_runs(text)).alias("token"))
-    per_doc = tokens.groupBy(doc_id, "token").agg(F.count(F.lit(1)).alias("__n"))
-    return per_doc.groupBy("token").agg(
-        F.sum("__n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_docs")
+    runs = df.select(word_runs(text).alias("__runs"))
+    marked = runs.select(
+        F.explode(
+            F.concat(
+                F.transform("__runs", lambda token: F.struct(token.alias("token"), F.lit(0).alias("first"))),
+                F.transform(F.array_distinct("__runs"), lambda token: F.struct(token.alias("token"), F.lit(1).alias("first"))),
+            )
+        ).alias("__one")
+    )
+    return marked.groupBy(F.col("__one.token").alias("token")).agg(
+        F.sum(1 - F.col("__one.first")).cast("bigint").alias("n"),
+        F.sum("__one.first").cast("bigint").alias("n_docs"),
     )

@@ -176,7 +176,7 @@ def payment_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     validated = filters.validate_payments(payments(spark, tables_dir))
     target = f"{new_work_dir(spark, 'payment-validation')}/payments"
     filters.write_validated(validated, target)
-    return spark.read.parquet(target).drop("outcome")
+    return spark.read.schema(validated.schema).parquet(target).drop("outcome")
 
 
 def tokenize_beneficiaries(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,6 +104,7 @@ def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Dat
     """Read comma files written by :func:`write_csv` back under the same rules."""
     read_options = {
         "sep": ",",
+        "lineSep": "\n",
         "header": "false",
         "quote": '"',
         "escape": '"',
@@ -136,26 +137,31 @@ def read_lines_with_first(
     the split offsets and so needs no pass over the lines.
 
     Lines lose their terminator (``\\n``, ``\\r\\n`` or ``\\r``) and a file's
-    leading byte order mark, as Spark's line reader does; ``line_no`` is the
-    1-based place of the line in its file.  Files are read in parallel splits:
-    each line's index inside its split comes from the scan order, and each
-    split's first line number from the line counts of the file's earlier
-    splits (one row per split, computed once into the shared checkpoint
-    folder and joined back after a size check).
+    leading byte order mark, as Spark's line reader does; a line feed inside
+    a quoted field ends a line.  ``line_no`` is the 1-based place of the line
+    in its file.  Files are read in parallel splits, once: the lines are
+    stored in the shared checkpoint folder with their split and their place in
+    the scan, and the stored rows are numbered, so a later change of the split
+    size can't lose or renumber any.  Each split's first line number comes
+    from the line counts of the file's earlier splits (one row per split,
+    joined back after a size check).
     """
     from pyspark.sql import Window
 
     from aidledger.operators.joins import lookup_join
-    from aidledger.sources.tables import shared_dir
+    from aidledger.sources.tables import new_work_dir
 
     if not path:
         raise ValueError("an input path is required")
-    raw = spark.read.text(path).select(
+    stored = f"{new_work_dir(spark, 'lines')}/lines"
+    scanned = spark.read.text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__id"),
         F.col("value").alias("line"),
     )
+    scanned.write.parquet(stored)
+    raw = spark.read.schema(scanned.schema).parquet(stored)
     splits = raw.groupBy("file_name", "__block").agg(
         F.min("__id").alias("__first"),
         F.count(F.lit(1)).alias("__n"),
@@ -164,7 +170,6 @@ def read_lines_with_first(
     earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(
         Window.unboundedPreceding, -1
     )
-    shared_dir(spark)
     starts = splits.select(
         "file_name",
         "__block",

@@ -10,8 +10,8 @@ from aidledger.sources.keyed_store import KeyedStore
 RECORD_SCHEMA = "key string, commune string, amount double, beneficiary string"
 # Made-up keyed records in the shape the ingest stores.
 RECORDS = [
-    ("k1", "PREMONT", 56.0, "GAEC PARTIEL DE LA MALADRERIE"),
-    ("k2", "CHAPELLE MONTHODON", 26.0, "SCL ROULOT VEROT"),
+    ("k1", "VALBRUNE", 41.5, "FERME DES TROIS SAULES"),
+    ("k2", "SAINT ORLAC", 73.0, "EARL DU GRAND PRE"),
 ]
 
 
@@ -23,11 +23,11 @@ def _rank(spark, rows):
 
 
 def test_two_communes_rank_by_total(spark):
-    assert _rank(spark, [("comm", "11"), ("comm2", "88")]) == [("comm2", 88, 1), ("comm", 11, 2)]
+    assert _rank(spark, [("eastham", "12"), ("westford", "70")]) == [("westford", 70, 1), ("eastham", 12, 2)]
 
 
 def test_tied_communes_rank_by_name(spark):
-    assert _rank(spark, [("comm", "1"), ("comm2", "1")]) == [("comm", 1, 1), ("comm2", 1, 2)]
+    assert _rank(spark, [("eastham", "1"), ("westford", "1")]) == [("eastham", 1, 1), ("westford", 1, 2)]
 
 
 def test_lookups_on_null_totals(spark):
@@ -58,8 +58,8 @@ def test_producer_layout_is_not_the_stream_layout(spark):
     df = spark.createDataFrame(RECORDS, RECORD_SCHEMA)
     produced = messages.encode_records(df, PRODUCER_SEPARATOR, PRODUCER_ORDER)
     assert sorted(r.value for r in produced.collect()) == [
-        "k1_56.0_PREMONT_GAEC PARTIEL DE LA MALADRERIE",
-        "k2_26.0_CHAPELLE MONTHODON_SCL ROULOT VEROT",
+        "k1_41.5_VALBRUNE_FERME DES TROIS SAULES",
+        "k2_73.0_SAINT ORLAC_EARL DU GRAND PRE",
     ]
     as_stream = messages.decode_messages(produced, keep=())
     assert {r.error for r in as_stream.collect()} == {"field_count"}

@@ -8,6 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from aidledger.operators import aggregates, exports, filters, keyed, ranking, tokenize
+from aidledger.plans import payments
+from aidledger.sources.tables import PAYMENTS, read_table
 from tests import brute_force
 
 PAYMENT_SCHEMA = "postal_code string, beneficiary string, commune string, amount string, aid_scheme string"
@@ -328,3 +330,17 @@ def test_number_rows_matches_python_sort(spark, rows, input_parts, shuffle_parts
     assert sorted((r.position, r.commune, r.total) for r in got) == [
         (i + 1, c, t) for i, (c, t) in enumerate(expected)
     ]
+
+
+def test_validation_of_an_empty_table(spark, work_dir):
+    spark.createDataFrame([], PAYMENT_SCHEMA).write.parquet(f"{work_dir}/aid_payments.parquet")
+    assert payments.payment_validation(spark, work_dir).count() == 0
+
+
+def test_distinct_estimates_stay_near_the_truth(spark, tables_dir):
+    rows = payments.approx_commune_beneficiaries(spark, tables_dir).collect()
+    exact = {}
+    for row in read_table(spark, tables_dir, PAYMENTS).select("commune", "beneficiary").collect():
+        exact.setdefault(row.commune, set()).add(row.beneficiary)
+    name = rows[0].__fields__[-1]
+    assert all(abs(row[name] - len(exact[row.commune] - {None})) <= 0.05 * len(exact[row.commune]) + 1 for row in rows)

@@ -223,3 +223,26 @@ def test_read_lines_with_first_gives_line_one(spark, work_dir):
     assert got == {"a.csv": "H1;H2", "b.csv": "B1"}
     ones = {os.path.basename(r.file_name): r.line for r in lines.where("line_no = 1").collect()}
     assert ones == got
+
+
+def test_lines_survive_a_change_of_the_split_size(spark, work_dir):
+    path = os.path.join(work_dir, "lines.txt")
+    with open(path, "w") as out:
+        out.writelines(f"line {number}\n" for number in range(1, 5001))
+    key, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set(key, "20000")
+        lines = files.read_lines(spark, path)
+        spark.conf.set(key, "50000")
+        rows = lines.collect()
+    finally:
+        spark.conf.set(key, before)
+    assert sorted((r.line_no, r.line) for r in rows) == [(n, f"line {n}") for n in range(1, 5001)]
+
+
+def test_line_ends_inside_fields_round_trip(spark, work_dir):
+    rows = [("a\rb", "c"), ("d\ne", "f"), ("g\r\nh", "i\r")]  # made up to hold every kind of line end
+    frame = spark.createDataFrame(rows, "x string, y string")
+    files.write_csv(frame, os.path.join(work_dir, "out"))
+    back = files.read_csv(spark, os.path.join(work_dir, "out"), "x string, y string")
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
