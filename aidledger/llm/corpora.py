@@ -24,7 +24,7 @@ from aidledger.llm import (
 from aidledger.sources.tables import DOCUMENTS, read_table
 
 #: Documents whose id falls into this remainder are held out when languages are learned.
-HELD_OUT = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4)) == 2
+HELD_OUT = "pmod(crc32(cast(cast(doc_id AS string) AS binary)), 4) = 2"
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,9 +35,9 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's predicted language; a quarter of the documents take no part in learning."""
     docs = read_table(spark, tables_dir, DOCUMENTS)
-    model = language.learn_dictionaries(docs.where(~HELD_OUT))
+    model = language.learn_dictionaries(docs.where(f"NOT ({HELD_OUT})"))
     found = language.identify_languages(docs.select("doc_id", "text"), model)
-    return found.select("doc_id", HELD_OUT.alias("held_out"), "lang_pred", "score", "rejected")
+    return found.select("doc_id", F.expr(HELD_OUT).alias("held_out"), "lang_pred", "score", "rejected")
 
 
 def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
