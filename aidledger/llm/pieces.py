@@ -1,9 +1,12 @@
 """Encoding and decoding with a SentencePiece vocabulary by streaming Viterbi.
 
-The best division of a text into pieces is found while reading it.  Only as
-many positions as the longest piece has characters can still begin a piece, so
-only these are kept; where all their best paths pass through one boundary,
-everything before it is settled and its ids are committed.
+The vocabulary's ids are those that merging neighbours, best score first, ends
+with.  That division is also the only one in which merging would leave every
+two neighbouring pieces apart.  So a search from left to right finds it, with
+one piece leading back from each position.  Only as many positions as the
+longest piece has characters can still begin a piece; where the paths back from
+all of them pass through one boundary, everything before it is settled and its
+ids are committed.
 """
 
 from __future__ import annotations
@@ -25,88 +28,154 @@ from aidledger.llm.storage import limit_batches
 SPACE = "▁"
 #: Stands for a literal ``SPACE`` in a text; no valid text has it.
 LITERAL_SPACE = "\udc81"
-CHUNK = re.compile(f"{SPACE}*[^{SPACE}]*")
+#: In place of a piece's id: a character that becomes bytes, and a position not reached yet.
+BYTES, OPEN = -1, -2
+#: Score of neighbours that don't merge.
+NEVER = float("-inf")
 
 
 class PieceCodec:
-    """Ids of texts under a vocabulary's piece scores, and texts of ids.
+    """Ids of texts, as SentencePiece gives them for a vocabulary of merges, and texts of ids.
 
-    Characters without a piece become bytes.  Decoding gives back every text
-    exactly.  ``max_words`` bounds the cache of words seen.
+    Texts aren't normalised, and characters without a piece become bytes, as
+    does a literal ``SPACE``; so decoding gives back every text exactly.
+    ``max_words`` bounds the words and ``max_pairs`` the pairs of pieces that
+    are remembered.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000):
+    def __init__(self, path: str, max_words: int = 500_000, max_pairs: int = 2_000_000):
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.bytes_of = [b""] * size
         self.byte_ids = [0] * 256
-        self.pieces: dict[str, tuple[float, int]] = {}
+        self.texts = [""] * size
+        self.scores: dict[str, float] = {}
         for number in range(size):
             piece = model.id_to_piece(number)
             if model.is_byte(number):
                 value = int(piece[3:-1], 16)
                 self.byte_ids[value], self.bytes_of[number] = number, bytes([value])
             elif not (model.is_control(number) or model.is_unknown(number) or model.is_unused(number)):
-                self.pieces[piece] = (model.get_score(number), number)
+                self.scores[piece], self.texts[number] = model.get_score(number), piece
                 self.bytes_of[number] = piece.replace(SPACE, " ").encode()
-        self.longest = max(map(len, self.pieces), default=1)
-        # Beginnings of pieces too, without a value, so that a search knows when to stop.
-        self.known: dict[str, tuple[float, int] | None] = dict(self.pieces)
-        for piece in self.pieces:
-            for end in range(1, len(piece)):
-                self.known.setdefault(piece[:end])
-        self.byte_score = min((score for score, _ in self.pieces.values()), default=0.0) - 10
-        # Without a piece that has a space after another character, words are independent.
-        self.by_word = not any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.pieces)
+        # The pieces' characters as a tree: the id of the piece that ends there, and what may follow.
+        self.tree: dict[str, list] = {}
+        for number, piece in enumerate(self.texts):
+            if piece and self._stays(piece):
+                branches = self.tree
+                for character in piece:
+                    node = branches.setdefault(character, [OPEN, {}])
+                    branches = node[1]
+                node[0] = number
+        self.longest = max(map(len, self.scores), default=1)
+        #: Whether the vocabulary puts a space before each text.
+        self.adds_space = model.encode("a", out_type=str)[0].startswith(SPACE)
+        self.words_of = self._independent_words()
         self.words: dict[str, bytes] = {}
         self.max_words = max_words
+        self.followers: list[dict[int, bool]] = [{} for _ in range(size)]
+        self.pairs, self.max_pairs = 0, max_pairs
+
+    def _independent_words(self) -> re.Pattern | None:
+        """Divides a text where no piece can reach across: after letters and before spaces.
+
+        None for a vocabulary with pieces that do.
+        """
+        letter = r"[^\W\d_]"
+        inner = {found[0] for piece in self.scores for found in re.findall(rf"{letter}(?=[\W\d_])", piece)}
+        inner = re.escape("".join(sorted(inner)))
+        letter = rf"[^\W\d_{inner}]"
+        across = re.compile(rf"{letter}(?!{letter}|$)|[^{SPACE}]{SPACE}")
+        if any(across.search(piece) for piece in self.scores):
+            return None
+        return re.compile(rf"{SPACE}*(?:[^\w{SPACE}]+|[\d_{inner}]+)*{letter}*")
+
+    def _stays(self, text: str, border: int = 0) -> bool:
+        """Whether merging neighbours, best score first, ends with the text whole, or cut at ``border`` alone."""
+        parts, score_of, pieces = list(text), self.scores.get, 2 if border else 1
+        near = [score_of(one + other, NEVER) for one, other in zip(parts, parts[1:])]
+        while (best := max(near, default=NEVER)) > NEVER:
+            at = near.index(best)
+            if at + 1 == border:
+                return False
+            border -= at < border
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+            del near[at]
+            if at:
+                near[at - 1] = score_of(parts[at - 1] + parts[at], NEVER)
+            if at < len(near):
+                near[at] = score_of(parts[at] + parts[at + 1], NEVER)
+        return len(parts) == pieces
+
+    def _may_follow(self, before: int, number: int) -> bool:
+        """Whether merging leaves the two pieces as they are, remembered for the next time."""
+        if self.pairs >= self.max_pairs:
+            self.pairs = 0
+            for known in self.followers:
+                known.clear()
+        self.pairs += 1
+        left, right = self.texts[before], self.texts[number]
+        self.followers[before][number] = fits = self._stays(left + right, len(left))
+        return fits
 
     def _as_bytes(self, character: str) -> list[int]:
         raw = SPACE if character == LITERAL_SPACE else " " if character == SPACE else character
         return [self.byte_ids[value] for value in raw.encode("utf-8", "replace")]
 
     def viterbi(self, text: str) -> Iterator[list[int]]:
-        """The ids of the division with the highest total score, as soon as they are settled."""
-        known, size, byte_score = self.known, len(text), self.byte_score
-        step = 4 * self.longest
-        # What is known of each open position: score, start of its last piece, id (or -1 for bytes).
-        scores, starts, ids = {0: 0.0}, {}, {}
+        """The text's ids, as soon as they are settled."""
+        tree, scores, size = self.tree, self.scores, len(text)
+        longest, step = self.longest, 4 * self.longest
+        # The last piece before each position from ``settled`` on.
+        last = [BYTES] + [OPEN] * min(size, step + longest)
         settled = 0
         for at in range(size):
-            here = scores[at]
-            end = at + 1
-            if not known.get(text[at]) and (end not in scores or here + byte_score > scores[end]):
-                scores[end], starts[end], ids[end] = here + byte_score, at, -1
-            while end <= size and (part := text[at:end]) in known:
-                found = known[part]
-                if found:
-                    total = here + found[0]
-                    if end not in scores or total > scores[end]:
-                        scores[end], starts[end], ids[end] = total, at, found[1]
+            place = at - settled
+            if place >= step:
+                boundary = self._meeting_point(last, place)
+                if boundary:
+                    yield self._path(text, settled, last, boundary)
+                    del last[:boundary]
+                    settled += boundary
+                    place -= boundary
+                last += [OPEN] * (max(place, step) + longest + 1 - len(last))
+            before, branches, end = last[place], tree, place
+            followers = self.followers[before] if before >= 0 else None
+            for character in text[at : at + longest]:
+                node = branches.get(character)
+                if node is None:
+                    break
                 end += 1
-            if at + 1 - settled >= step:
-                # Follow all open positions back until their paths have met.
-                paths = {end for end in range(at + 1, min(size, at + self.longest) + 1) if end in scores}
-                while len(paths) > 1:
-                    last = max(paths)
-                    paths.remove(last)
-                    paths.add(starts[last])
-                boundary = paths.pop()
-                if boundary > settled:
-                    yield self._path(text, starts, ids, settled, boundary)
-                    for position in range(settled, boundary):
-                        scores.pop(position)
-                        starts.pop(position, None)
-                        ids.pop(position, None)
-                    settled = boundary
-        yield self._path(text, starts, ids, settled, size)
-
-    def _path(self, text: str, starts: dict, ids: dict, start: int, end: int) -> list[int]:
+                number, branches = node
+                if number >= 0 and last[end] == OPEN:
+                    if followers is not None:
+                        fits = followers.get(number)
+                        if not (self._may_follow(before, number) if fits is None else fits):
+                            continue
+                    last[end] = number
+            if last[place + 1] == OPEN and text[at] not in scores:
+                last[place + 1] = BYTES
+        yield self._path(text, settled, last, size - settled)
+
+    def _meeting_point(self, last: list[int], place: int) -> int:
+        """Where the paths back from all positions that can still go on have met."""
+        paths = {end for end in range(place, len(last)) if last[end] != OPEN}
+        while len(paths) > 1:
+            end = max(paths)
+            paths.remove(end)
+            paths.add(end - (len(self.texts[last[end]]) if last[end] >= 0 else 1))
+        return paths.pop()
+
+    def _path(self, text: str, settled: int, last: list[int], end: int) -> list[int]:
         path: list[int] = []
-        while end > start:
-            before, number = starts[end], ids[end]
-            path += [number] if number >= 0 else reversed(self._as_bytes(text[before:end]))
-            end = before
+        while end:
+            number = last[end]
+            if number >= 0:
+                path.append(number)
+                end -= len(self.texts[number])
+            else:
+                end -= 1
+                path += reversed(self._as_bytes(text[settled + end]))
         return path[::-1]
 
     def _ids(self, text: str) -> bytes:
@@ -115,12 +184,14 @@ class PieceCodec:
     def encode(self, text: str) -> np.ndarray:
         """The text's ids."""
         text = text.replace(SPACE, LITERAL_SPACE).replace(" ", SPACE)
-        if not self.by_word:
+        if text and self.adds_space:
+            text = SPACE + text
+        if not self.words_of:
             return np.frombuffer(self._ids(text), dtype=np.int32)
         if len(self.words) > self.max_words:
             self.words.clear()
         parts, words = [], self.words
-        for word in CHUNK.findall(text):
+        for word in self.words_of.findall(text):
             ids = words.get(word)
             if ids is None:
                 ids = self._ids(word)
@@ -131,7 +202,8 @@ class PieceCodec:
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that :meth:`encode` was given."""
-        return b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        text = b"".join(map(self.bytes_of.__getitem__, ids.tolist())).decode("utf-8", "replace")
+        return text[1:] if self.adds_space else text
 
 
 @lru_cache(maxsize=2)

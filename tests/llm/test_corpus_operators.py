@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from aidledger.llm import (
@@ -155,20 +156,31 @@ def test_exact_duplicates(spark, docs, texts):
     assert exact_duplicates.find_copies(empty(docs)).count() == 0
 
 
-def test_piece_ids_round_trip_with_the_best_score(spark, docs, texts):
+def test_piece_ids_are_those_of_sentencepiece_and_decode_to_the_text(spark, docs, texts):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     rows = pieces.encode_texts(docs)
-    back = {r.doc_id: r.back for r in rows.select("doc_id", pieces.decoded(rows.ids).alias("back")).collect()}
-    assert back == {number: text or "" for number, text in texts.items()}
-    codec = pieces.piece_codec(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
-    scores = {number: score for score, number in codec.pieces.values()}
-    text = "▁".join(words(6, 60))
-    best = [0.0]
-    for end in range(1, len(text) + 1):
-        found = [(best[start], codec.pieces.get(text[start:end])) for start in range(max(0, end - codec.longest), end)]
-        best.append(max(score + piece[0] for score, piece in found if piece))
-    settled = list(codec.viterbi(text))
-    assert len(settled) > 1  # committed while reading
-    assert sum(scores[number] for ids in settled for number in ids) == pytest.approx(best[-1])
+    found = {r.doc_id: r for r in rows.select("doc_id", "ids", pieces.decoded(rows.ids).alias("back")).collect()}
+    assert {number: row.back for number, row in found.items()} == {number: text or "" for number, text in texts.items()}
+    model = SentencePieceProcessor(model_file=path)
+    for number, text in texts.items():
+        if pieces.SPACE not in (text or ""):
+            assert found[number].ids == model.encode(text or "")
+
+
+def test_streamed_piece_ids_of_texts_without_independent_words():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    model, codec = SentencePieceProcessor(model_file=path), pieces.PieceCodec(path, max_pairs=50)
+    codec.words_of = None
+    rng = np.random.default_rng(2)
+    for size in (0, 1, 5, 80, 300, 3000):
+        text = "".join(rng.choice(["a", "ab", "aba", " ", "  ", "\n", "é", "\U0001f600", "the", "ing", "0", "=="], size))
+        ids = codec.encode(text)
+        assert ids.tolist() == model.encode(text)
+        assert codec.decode(ids) == text
+    settled = list(codec.viterbi("the" * 2000))
+    assert len(settled) > 10 and max(map(len, settled)) < 200
+    literal = f"a {pieces.SPACE}b"
+    assert codec.decode(codec.encode(literal)) == literal
 
 
 def test_license_phrases_and_notices(spark):
