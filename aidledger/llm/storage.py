@@ -23,7 +23,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 UNLIMITED = str(2**31 - 1)
 
 
-def limit_batches(df: DataFrame, megabytes: int = 32) -> DataFrame:
+def limit_batches(df: DataFrame, megabytes: int = 4) -> DataFrame:
     """``df``, after limiting the session's Arrow batches to about ``megabytes``.
 
     Batches are cut by row count alone otherwise, and rows of very long texts
