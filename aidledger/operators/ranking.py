@@ -6,7 +6,8 @@ range-partitioned into a fixed number of partitions and sorted inside each;
 each row's id from ``monotonically_increasing_id`` encodes its partition and
 its index inside the partition.  A per-partition row count, one row per partition and so
 bounded by the shuffle width, is turned into start offsets and broadcast back.
-Both uses of the sorted rows share one range exchange.
+Both uses of the sorted rows share one range exchange, which needs both to
+read the same columns.
 """
 
 from __future__ import annotations
@@ -51,7 +52,11 @@ def number_rows(df: DataFrame, order: Sequence[Column], name: str = "position")
         .withColumn(row_id, F.monotonically_increasing_id())
     )
     with_part = ordered.withColumn(part, F.shiftright(F.col(row_id), _PARTITION_SHIFT))
-    counts = with_part.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
+    # The counts read every column too: with fewer, Spark would plan a second
+    # range exchange for them, whose sampled boundaries could differ.
+    every = F.max(F.xxhash64(*[F.col(f"`{column}`") for column in df.columns]))
+    counts = with_part.groupBy(part).agg(F.count(F.lit(1)).alias("__n"), every.alias("__every"))
+    counts = counts.where(F.col("__every").isNotNull())
     # One row per sort partition: the window below is over a bounded table.
     offsets = counts.select(
         part,

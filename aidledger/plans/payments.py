@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from aidledger.functions.amounts import whole_units
 from aidledger.operators import aggregates, filters, ranking, tokenize
+from aidledger.operators.exports import EXPORT_HEADERS
 from aidledger.sources.tables import PAYMENTS, new_work_dir, read_table
 
 TOP_K = 10
@@ -41,6 +42,14 @@ def sorted_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.ranked(totals, ranking.descending_totals_order("total", "commune"))
 
 
+def aid_scheme_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whole-euro total and number of payments per exact aid scheme text, ranked, with places."""
+    totals = payments(spark, tables_dir).groupBy("aid_scheme").agg(
+        F.sum(whole_units("amount")).alias("total"), F.count(F.lit(1)).alias("n_payments")
+    )
+    return ranking.ranked(totals, ranking.descending_totals_order("total", "aid_scheme"))
+
+
 def top_communes(spark: SparkSession, tables_dir: str, k: int = TOP_K) -> DataFrame:
     """The ``k`` communes with the largest totals, places 1..k."""
     totals = _commune_totals(payments(spark, tables_dir))
@@ -98,6 +107,11 @@ def project_payment_columns(
     return projected.toDF(*[n.lower() for n in names])
 
 
+def payments_under_export_headers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every payment row, its columns named as in the export files, for tools that expect those."""
+    return filters.rename_columns(payments(spark, tables_dir), EXPORT_HEADERS)
+
+
 def distinct_payment_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment rows with exact copies removed."""
     return aggregates.distinct_rows(payments(spark, tables_dir))
@@ -217,6 +231,14 @@ SELECT commune, total,
 FROM ({COMMUNE_TOTALS_SQL})
 """
 
+AID_SCHEME_TOTALS_SQL = f"""
+SELECT aid_scheme, total, n_payments,
+       CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, aid_scheme ASC NULLS LAST) AS INTEGER)
+         AS position
+FROM (SELECT aid_scheme, CAST(sum(units) AS BIGINT) AS total, count(*) AS n_payments
+      FROM ({UNITS_SQL}) GROUP BY aid_scheme)
+"""
+
 TOP_COMMUNES_SQL = f"SELECT * FROM ({SORTED_COMMUNE_TOTALS_SQL}) WHERE position <= 10"
 
 BOTTOM_COMMUNES_SQL = f"""

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aidledger.operators import exports, messages
 from aidledger.sources.keyed_store import OVERWRITE, KeyedStore
 from aidledger.sources.tables import (
     EXPORT_LINES,
@@ -20,10 +21,10 @@ from aidledger.sources.tables import (
     new_work_dir,
     read_table,
 )
-from aidledger.sources.topic import EARLIEST, LATEST, read_topic
+from aidledger.sources.topic import EARLIEST, LATEST, read_topic, topic_values
 from aidledger.streaming import jobs
 from aidledger.streaming.batches import drain, latest_snapshot, read_batches
-from aidledger.streaming.ingest import start_keyed_ingest, start_unchecked_ingest
+from aidledger.streaming.ingest import INGEST_COLUMNS, audited_records, start_keyed_ingest, start_unchecked_ingest
 
 EXPORT_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
@@ -65,8 +66,9 @@ def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every record the ingest accepted (non-NULL key), with the micro-batch that carried it."""
     work_dir = new_work_dir(spark, "ingest-audit")
     records = read_table(spark, tables_dir, RECORDS)
-    _, audit, _ = run_keyed_ingest(spark, message_stream(spark, tables_dir), records, work_dir)
-    return read_batches(spark, audit)
+    stream = message_stream(spark, tables_dir)
+    _, audit, _ = run_keyed_ingest(spark, stream, records, work_dir)
+    return read_batches(spark, audit, audited_records(messages.decode_messages(stream, keep=INGEST_COLUMNS)).schema)
 
 
 def micro_batch_decode_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +77,7 @@ def micro_batch_decode_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = f"{work_dir}/records"
     stream = message_stream(spark, tables_dir)
     drain(jobs.start_decode_sink(stream, output, f"{work_dir}/_checkpoint"))
-    return read_batches(spark, output).drop("batch_id")
+    return read_batches(spark, output, messages.accepted_records(messages.decode_messages(stream)).schema).drop("batch_id")
 
 
 def stream_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -84,7 +86,7 @@ def stream_message_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = f"{work_dir}/quarantine"
     stream = message_stream(spark, tables_dir)
     drain(jobs.start_reject_sink(stream, output, f"{work_dir}/_checkpoint"))
-    return read_batches(spark, output).drop("batch_id")
+    return read_batches(spark, output, messages.message_rejects(stream).schema).drop("batch_id")
 
 
 def stream_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +95,7 @@ def stream_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = f"{work_dir}/totals"
     totals = jobs.commune_message_totals(message_stream(spark, tables_dir))
     drain(jobs.start_snapshot_sink(totals, output, f"{work_dir}/_checkpoint"))
-    return latest_snapshot(spark, output)
+    return latest_snapshot(spark, output, totals.schema)
 
 
 def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -102,7 +104,7 @@ def stream_ingest_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = f"{work_dir}/counts"
     counts = jobs.ingest_counts(message_stream(spark, tables_dir))
     drain(jobs.start_snapshot_sink(counts, output, f"{work_dir}/_checkpoint"))
-    return latest_snapshot(spark, output)
+    return latest_snapshot(spark, output, counts.schema)
 
 
 def stream_commune_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,7 +117,7 @@ def stream_commune_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
         .parquet(tables_dir)
     )
     drain(jobs.start_commune_ranking(stream, output, f"{work_dir}/_checkpoint"))
-    return latest_snapshot(spark, output)
+    return latest_snapshot(spark, output, jobs.commune_totals_stream(stream).schema.add("position", "integer"))
 
 
 def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,7 +130,8 @@ def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         .parquet(tables_dir)
     )
     drain(jobs.start_export_ingest(stream, output, f"{work_dir}/_checkpoint"))
-    return read_batches(spark, output).drop("batch_id")
+    no_lines = spark.createDataFrame([], EXPORT_LINES_SCHEMA)
+    return read_batches(spark, output, exports.export_rows(exports.classify_lines(no_lines)).schema).drop("batch_id")
 
 
 def topic_ingest_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -154,4 +157,4 @@ def topic_value_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     output = f"{work_dir}/values"
     stream = message_stream(spark, tables_dir)
     drain(jobs.start_value_sink(stream, output, f"{work_dir}/_checkpoint"))
-    return spark.read.parquet(output)
+    return spark.read.schema(topic_values(stream).schema).parquet(output)

@@ -7,9 +7,12 @@ folder and nothing else, so outputs hold every record exactly once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -23,17 +26,38 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(batch_folder(path, batch_id))
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All batch folders below ``path``, with ``batch_id`` as BIGINT."""
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
+def remembered(spark: SparkSession, path: str, first: Callable[[], int]) -> int:
+    """The number kept at ``path``; the first call takes it from ``first`` and keeps it there.
+
+    Kept beside a checkpoint, it is the same for every restart of a stream.
+    """
+    if folder_exists(spark, f"{path}/_SUCCESS"):
+        return spark.read.parquet(path).first()[0]
+    number = first()
+    spark.range(1).select(F.lit(number).cast("bigint").alias("number")).write.mode("overwrite").parquet(path)
+    return number
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """All batch folders below ``path``, with ``batch_id`` as BIGINT.
+
+    A stream that has had no message yet has written no folder; with
+    ``schema``, the columns its batches would have, that gives zero rows.
+    """
+    if schema is not None and not folder_exists(spark, path):
+        return spark.createDataFrame([], schema).withColumn(BATCH_COLUMN, F.lit(None).cast("bigint"))
     reader = spark.read
-    if schema:
-        reader = reader.schema(f"{schema}, {BATCH_COLUMN} bigint")
     return reader.parquet(path).withColumn(BATCH_COLUMN, F.col(BATCH_COLUMN).cast("bigint"))
 
 
-def latest_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of the newest batch folder (for complete-mode results)."""
-    rows = read_batches(spark, path)
+def latest_snapshot(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The rows of the newest batch folder (for complete-mode results); see :func:`read_batches`."""
+    rows = read_batches(spark, path, schema)
     newest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
     return rows.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
 

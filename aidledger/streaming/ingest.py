@@ -18,6 +18,8 @@ offsets that produced it are created, moved and dropped together.
 from __future__ import annotations
 
 import argparse
+import datetime
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -30,11 +32,12 @@ from aidledger.operators import keyed
 from aidledger.operators import messages as msg
 from aidledger.sources.keyed_store import KeyedStore, message_version
 from aidledger.sources.topic import LATEST, read_topic
-from aidledger.streaming.batches import write_batch
+from aidledger.streaming.batches import remembered, write_batch
 
 DEFAULT_TRIGGER = "10 seconds"
 DEFAULT_COMPACT_EVERY = 100
 ORDER_COLUMNS = ("topic", "topic_partition", "msg_offset", "msg_ts")
+INGEST_COLUMNS = (*ORDER_COLUMNS, "value")
 REJECT_COLUMNS = ("topic", "topic_partition", "msg_offset", "msg_ts", "value", "error")
 
 
@@ -49,6 +52,11 @@ def checkpoint_for(store: KeyedStore) -> str:
     return f"{store.path}/_checkpoint"
 
 
+def audited_records(decoded: DataFrame) -> DataFrame:
+    """What the audit table keeps of decoded messages."""
+    return msg.decoded_records(decoded).drop("msg_ts", "value")
+
+
 def ingest_batch(
     batch: DataFrame,
     batch_id: int,
@@ -65,7 +73,7 @@ def ingest_batch(
     """
     # Decoded once and kept for the three outputs; the raw value stays for
     # the quarantine.
-    decoded = msg.decode_messages(batch, keep=(*ORDER_COLUMNS, "value")).persist(
+    decoded = msg.decode_messages(batch, keep=INGEST_COLUMNS).persist(
         StorageLevel.MEMORY_AND_DISK
     )
     try:
@@ -75,8 +83,7 @@ def ingest_batch(
             rejects = decoded.where(F.col("error").isNotNull()).select(*REJECT_COLUMNS)
             write_batch(rejects, quarantine_path, batch_id)
         if audit_path:
-            audited = msg.decoded_records(decoded).drop("msg_ts", "value")
-            write_batch(audited, audit_path, batch_id)
+            write_batch(audited_records(decoded), audit_path, batch_id)
         accepted = msg.accepted_records(decoded).drop("value")
         fields = (*msg.RECORD[1:], *keyed.MESSAGE_ORDER)
         latest = keyed.latest_per_key(accepted, keyed.message_order(), "key", fields)
@@ -103,14 +110,20 @@ def start_keyed_ingest(
     (see :func:`aidledger.sources.topic.read_topic`).  The checkpoint
     defaults to ``<store>/_checkpoint``.  ``trigger_interval=None`` processes
     what is available now in bounded batches and stops, for scheduled runs.
+
+    Micro-batches count from 0 under every new checkpoint.  Their writes are
+    numbered after the highest write that the store held when the checkpoint
+    was new, so they never replace or hide behind those of an earlier one.
     """
+    checkpoint = checkpoint or checkpoint_for(store)
+    first_write = remembered(store.spark, f"{checkpoint}/first_write", store.next_write_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, store, audit_path, quarantine_path, compact_every)
+        ingest_batch(batch, first_write + batch_id, store, audit_path, quarantine_path, compact_every)
 
     writer = with_trigger(
         messages.writeStream.foreachBatch(handle).option(
-            "checkpointLocation", checkpoint or checkpoint_for(store)
+            "checkpointLocation", checkpoint
         ),
         trigger_interval,
     )
@@ -119,7 +132,6 @@ def start_keyed_ingest(
     return writer.start()
 
 
-
 def start_unchecked_ingest(
     messages: DataFrame,
     store: KeyedStore,
@@ -161,16 +173,20 @@ def start_topic_ingest(
 
     The topics come from Kafka (``bootstrap_servers``) or a landing folder.
     The checkpoint defaults to the table's own ``_checkpoint`` folder, so the
-    table and the offsets that made it stay together.
+    table and the offsets that made it stay together.  The moment of the first
+    start is kept with it: ``latest`` means later than that, also after a restart.
     """
+    store = KeyedStore(spark, table)
+    checkpoint = checkpoint or checkpoint_for(store)
+    microseconds = remembered(spark, f"{checkpoint}/subscribed", lambda: time.time_ns() // 1000)
     messages = read_topic(
         spark,
         topics,
         bootstrap_servers=bootstrap_servers,
         landing_path=landing_path,
         starting_offsets=starting_offsets,
+        subscribed=datetime.datetime.fromtimestamp(microseconds / 1e6, datetime.timezone.utc),
     )
-    store = KeyedStore(spark, table)
     return start_keyed_ingest(
         messages,
         store,

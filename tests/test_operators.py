@@ -344,3 +344,13 @@ def test_distinct_estimates_stay_near_the_truth(spark, tables_dir):
         exact.setdefault(row.commune, set()).add(row.beneficiary)
     name = rows[0].__fields__[-1]
     assert all(abs(row[name] - len(exact[row.commune] - {None})) <= 0.05 * len(exact[row.commune]) + 1 for row in rows)
+
+
+def test_payments_under_export_headers(spark, small_tables_dir):
+    from aidledger.operators.exports import EXPORT_HEADERS
+    from aidledger.plans import payments
+
+    renamed = payments.payments_under_export_headers(spark, small_tables_dir)
+    before = payments.payments(spark, small_tables_dir)
+    assert renamed.columns == [EXPORT_HEADERS.get(column, column) for column in before.columns]
+    assert sorted(map(str, map(tuple, renamed.collect()))) == sorted(map(str, map(tuple, before.collect())))

@@ -72,3 +72,11 @@ def test_header_lines_are_filtered_at_the_scan(spark, tables_dir):
 def test_no_python_in_the_plan(spark, tables_dir, job):
     plan = _plan(job(spark, tables_dir))
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_ranking_of_wide_rows_shares_one_range_shuffle(spark, tables_dir):
+    df = payments.aid_scheme_totals(spark, tables_dir)
+    df.collect()
+    plan = _plan(df)
+    shuffles = [line for line in plan.split("Initial Plan")[0].splitlines() if "Exchange rangepartitioning" in line]
+    assert sorted("ReusedExchange" in line for line in shuffles) == [False, True], shuffles

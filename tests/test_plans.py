@@ -14,7 +14,7 @@ from tests import brute_force
 SQL_QUERIES = [
     (payments, name, name.upper() + "_SQL")
     for name in [
-        "commune_totals", "sorted_commune_totals", "top_communes", "bottom_communes",
+        "commune_totals", "sorted_commune_totals", "aid_scheme_totals", "top_communes", "bottom_communes",
         "highest_total_commune", "lowest_total_commune", "large_payments",
         "large_payments_by_commune", "payments_above_threshold", "whole_unit_amounts",
         "distinct_payment_rows", "repeated_payment_rows", "payment_table_counts",

@@ -1,7 +1,9 @@
 """Streaming jobs: the keyed ingest equals the batch merge, across restarts and replays."""
 
+import datetime
 import os
 import shutil
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,11 +11,12 @@ from pyspark.sql import functions as F
 from aidledger.operators import keyed
 from aidledger.operators import messages as msg
 from aidledger.sources.keyed_store import KeyedStore
-from aidledger.sources.tables import MESSAGE_SCHEMA, MESSAGES, PAYMENTS, RECORDS, read_table
+from aidledger.plans import streams
+from aidledger.sources.tables import EXPORT_LINES, MESSAGE_SCHEMA, MESSAGES, PAYMENTS, RECORD_SCHEMA, RECORDS, read_table
 from aidledger.sources.topic import EARLIEST, read_topic
 from aidledger.streaming import jobs
 from aidledger.streaming.batches import drain, latest_snapshot, read_batches
-from aidledger.streaming.ingest import start_keyed_ingest
+from aidledger.streaming.ingest import start_keyed_ingest, start_topic_ingest
 from aidledger.operators import aggregates, ranking
 
 FAST = "0 seconds"
@@ -136,8 +139,6 @@ def test_empty_batches_write_nothing(spark, work_dir):
 
 
 def test_topic_ingest_entry_point(spark, small_tables_dir, work_dir):
-    from aidledger.streaming.ingest import start_topic_ingest
-
     landing = _landing(spark, small_tables_dir, work_dir)
     table = os.path.join(work_dir, "keyed")
     KeyedStore(spark, table).put(read_table(spark, small_tables_dir, RECORDS), -1, mode="overwrite")
@@ -195,3 +196,54 @@ def test_latest_skips_messages_already_landed(spark, small_tables_dir, work_dir)
     # must not replace the first run's writes.
     run(None)
     assert {tuple(r) for r in store.read().collect()} == expected
+
+
+def _message(spark, path, offset, key):
+    """Lands one message, made up for the test."""
+    value = _value_of(spark, key)
+    row = [("t", 0, offset, datetime.datetime(2026, 1, 1, 0, offset), None, value)]
+    spark.createDataFrame(row, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(path)
+
+
+def _value_of(spark, key):
+    record = spark.createDataFrame([(key, "Vauclair", 10.0, "Ferme Test")], RECORD_SCHEMA)
+    return msg.encode_records(record).first()["value"]
+
+
+def test_messages_landed_while_the_job_was_down_are_applied(spark, work_dir):
+    landing, table = os.path.join(work_dir, "landing"), os.path.join(work_dir, "keyed")
+    _message(spark, landing, 1, "old")
+    time.sleep(0.05)
+    start = lambda **more: drain(start_topic_ingest(spark, ["t"], table, landing_path=landing, trigger_interval=FAST, **more))
+    start()
+    time.sleep(0.05)
+    _message(spark, landing, 2, "while-down")
+    start()
+    assert [r.key for r in KeyedStore(spark, table).read().collect()] == ["while-down"]
+
+
+def test_a_new_checkpoint_on_a_compacted_table_loses_nothing(spark, work_dir):
+    landing, table, audit = (os.path.join(work_dir, name) for name in ("landing", "keyed", "audit"))
+    start = lambda checkpoint: drain(start_topic_ingest(
+        spark, ["t"], table, os.path.join(work_dir, checkpoint), landing_path=landing,
+        starting_offsets=EARLIEST, audit_path=audit, trigger_interval=FAST,
+    ))
+    _message(spark, landing, 1, "first")
+    start("one")
+    KeyedStore(spark, table).compact(0)
+    _message(spark, landing, 2, "second")
+    start("two")
+    assert sorted(r.key for r in KeyedStore(spark, table).read().collect()) == ["first", "second"]
+    assert sorted(r.key for r in read_batches(spark, audit).collect()) == ["first", "first", "second"]
+
+
+@pytest.mark.parametrize("job", [
+    streams.stream_audit_log, streams.micro_batch_decode_sink, streams.stream_message_rejects, streams.topic_value_scan,
+    streams.stream_commune_totals, streams.stream_ingest_counts, streams.stream_commune_ranking, streams.stream_export_ingest,
+], ids=lambda job: job.__name__)
+def test_streams_over_empty_tables_give_no_rows(spark, small_tables_dir, work_dir, job):
+    for name in (MESSAGES, RECORDS, PAYMENTS, EXPORT_LINES):
+        read_table(spark, small_tables_dir, name).limit(0).write.parquet(f"{work_dir}/{name}.parquet")
+    empty = job(spark, work_dir)
+    assert empty.count() == 0
+    assert empty.columns
