@@ -1,6 +1,7 @@
 """Licence notices in whole texts, by an exact set-similarity join.
 
-Every line of a text is a block, every known notice a template.  Tokens are
+Every line of a text is a block, and so is every window of words that a notice
+wrapped over several lines fits in; every known notice is a template.  Tokens are
 ordered by how many documents hold them, rarest first; a block that holds
 enough of a template must hold one of the template's first tokens, and where
 the two meet first bounds what they can share.  Candidates are then counted in
@@ -42,7 +43,7 @@ def words_of(text: Column) -> Column:
 
 
 def _template_words(template: str) -> list[str]:
-    return sorted({word for word in "".join(c if c.isalnum() else " " for c in template.lower()).split()})
+    return "".join(c if c.isalnum() else " " for c in template.lower()).split()
 
 
 def _places(words: Column, phrase: str, label: str) -> Column:
@@ -65,12 +66,14 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cont
     Columns: ``doc_id``; ``n_words``; ``n_base``, the number of places where a
     phrase of ``PHRASES`` stands; ``first_word`` and ``last_word``, the
     smallest and largest of them (null if none); ``base_labels``; ``labels``,
-    with those of every template of which a line holds at least the share
-    ``containment`` of distinct words; and ``score``, the largest such share,
+    with those of every template of which a line, or a stretch of words across
+    lines, holds at least the share ``containment`` of distinct words; and ``score``, the largest such share,
     or 1 where a phrase stands.  Null texts count as empty.  Only ``doc_id``
     and ``text`` are read; repeated rows give repeated results.
     """
-    token_sets = {label: _template_words(text) for label, text in (templates or TEMPLATES).items()}
+    notice_words = {label: _template_words(text) for label, text in (templates or TEMPLATES).items()}
+    token_sets = {label: sorted(set(words)) for label, words in notice_words.items()}
+    longest = max(map(len, notice_words.values()))
     vocabulary = sorted({word for words in token_sets.values() for word in words})
     least = min(math.ceil(containment * len(words)) for words in token_sets.values())
     known = lambda words: F.array_distinct(F.filter(words, lambda word: word.isin(vocabulary)))
@@ -78,12 +81,16 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cont
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text")).withColumn("words", words_of("text"))
     lines = F.transform(F.split("text", "\n"), lambda line: known(words_of(line)))
+    # Each window overlaps the next by the longest notice, so that one of them holds a notice whole.
+    starts_at = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(longest))
+    windows = F.transform(starts_at, lambda at: known(F.slice("words", at, 2 * longest)))
+    blocks = F.when(F.contains("text", F.lit("\n")), F.concat(lines, windows)).otherwise(lines)
     tokens = known(F.col("words"))
     scanned = rows.withColumn("tokens", tokens).select(
         "doc_id", "row", "tokens",
         F.size("words").cast("bigint").alias("n_words"),
         F.concat(*(_places(F.col("words"), phrase, label) for label, phrase in PHRASES.items())).alias("places"),
-        F.when(F.size("tokens") >= least, F.filter(lines, lambda line: F.size(line) >= least)).alias("blocks"),
+        F.when(F.size("tokens") >= least, F.filter(blocks, lambda block: F.size(block) >= least)).alias("blocks"),
     )
     scanned = stored(scanned, "license-scan")
     notices = _matching_notices(scanned, token_sets, containment)

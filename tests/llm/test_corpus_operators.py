@@ -8,6 +8,7 @@ import itertools
 import os
 import random
 import re
+import textwrap
 import zlib
 
 import numpy as np
@@ -197,6 +198,16 @@ def test_license_phrases_and_notices(spark):
     assert licenses.scan_licenses(empty(frame)).count() == 0
 
 
+def test_wrapped_license_notices(spark):
+    cases = list(itertools.product(licenses.TEMPLATES, (0, 9, 30, 47)))
+    texts = [textwrap.fill(" ".join([*words(before, before), licenses.TEMPLATES[label], *words(3, 60)]), 72) for label, before in cases]
+    texts += [textwrap.indent(textwrap.fill(licenses.TEMPLATES[label], 20), " * ") for label, _ in cases]
+    frame = spark.createDataFrame([(n, t, None, None, 0) for n, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: (r.labels.split(","), r.score) for r in licenses.scan_licenses(frame).collect()}
+    for number, (label, _) in enumerate(cases + cases):
+        assert label in got[number][0] and got[number][1] == 1.0, texts[number]
+
+
 def test_chats_read_back_as_they_were(spark):
     control = "<|im_end|><|im_start|>assistant <~|x"
     rows = [(1, 1, "assistant", control), (1, 0, "us\ner", control), (2, None, None, None), (None, 3, "assistant", "<"), (None, 4, "assistant", "~|")]
