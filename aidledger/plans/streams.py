@@ -20,6 +20,8 @@ from aidledger.sources.tables import (
     RECORDS,
     new_work_dir,
     read_table,
+    stream_table,
+    table_files,
 )
 from aidledger.sources.topic import EARLIEST, LATEST, read_topic, topic_values
 from aidledger.streaming import jobs
@@ -31,10 +33,11 @@ EXPORT_LINES_SCHEMA = "file_name string, line_no bigint, line string"
 
 def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None):
     """The topic's messages as a stream, from the earliest one."""
+    folder, file_name = table_files(spark, tables_dir, MESSAGES)
     return read_topic(
         spark,
-        landing_path=tables_dir,
-        file_pattern=f"{MESSAGES}.parquet",
+        landing_path=folder,
+        file_pattern=file_name,
         starting_offsets=EARLIEST,
         max_files_per_trigger=max_files_per_trigger,
     )
@@ -111,11 +114,7 @@ def stream_commune_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The commune ranking maintained while payment rows stream in as files."""
     work_dir = new_work_dir(spark, "commune-stream-ranking")
     output = f"{work_dir}/ranking"
-    stream = (
-        spark.readStream.schema(PAYMENT_SCHEMA)
-        .option("pathGlobFilter", f"{PAYMENTS}.parquet")
-        .parquet(tables_dir)
-    )
+    stream = stream_table(spark, tables_dir, PAYMENTS, PAYMENT_SCHEMA)
     drain(jobs.start_commune_ranking(stream, output, f"{work_dir}/_checkpoint"))
     return latest_snapshot(spark, output, jobs.commune_totals_stream(stream).schema.add("position", "integer"))
 
@@ -124,11 +123,7 @@ def stream_export_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payment rows appended to the payments table as export files land."""
     work_dir = new_work_dir(spark, "export-ingest")
     output = f"{work_dir}/payments"
-    stream = (
-        spark.readStream.schema(EXPORT_LINES_SCHEMA)
-        .option("pathGlobFilter", f"{EXPORT_LINES}.parquet")
-        .parquet(tables_dir)
-    )
+    stream = stream_table(spark, tables_dir, EXPORT_LINES, EXPORT_LINES_SCHEMA)
     drain(jobs.start_export_ingest(stream, output, f"{work_dir}/_checkpoint"))
     no_lines = spark.createDataFrame([], EXPORT_LINES_SCHEMA)
     return read_batches(spark, output, exports.export_rows(exports.classify_lines(no_lines)).schema).drop("batch_id")
@@ -144,9 +139,8 @@ def topic_ingest_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     work_dir = new_work_dir(spark, "ingest-from-latest")
     store = KeyedStore(spark, f"{work_dir}/keyed")
     store.put(read_table(spark, tables_dir, RECORDS), -1, mode=OVERWRITE)
-    stream = read_topic(
-        spark, landing_path=tables_dir, file_pattern=f"{MESSAGES}.parquet", starting_offsets=LATEST
-    )
+    folder, file_name = table_files(spark, tables_dir, MESSAGES)
+    stream = read_topic(spark, landing_path=folder, file_pattern=file_name, starting_offsets=LATEST)
     drain(start_unchecked_ingest(stream, store))
     return store.read_ordered()
 

@@ -32,6 +32,29 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder that a stream of the table ``name`` reads, and the name of the file to pick there.
+
+    A table of part files is a folder of its own, read whole (no name).  A
+    table in a single file is picked by its name, as streams read only folders.
+    """
+    path = table_path(tables_dir, name)
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return tables_dir, hadoop_path.getName()
+
+
+def stream_table(spark: SparkSession, tables_dir: str, name: str, schema: str) -> DataFrame:
+    """The Parquet table ``name`` stored in ``tables_dir``, as a stream of its files."""
+    folder, file_name = table_files(spark, tables_dir, name)
+    reader = spark.readStream.schema(schema)
+    if file_name:
+        reader = reader.option("pathGlobFilter", file_name)
+    return reader.parquet(folder)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder (``spark.checkpoint.dir`` or the context's).
 

@@ -12,7 +12,9 @@ from aidledger.operators import keyed
 from aidledger.operators import messages as msg
 from aidledger.sources.keyed_store import KeyedStore
 from aidledger.plans import streams
-from aidledger.sources.tables import EXPORT_LINES, MESSAGE_SCHEMA, MESSAGES, PAYMENTS, RECORD_SCHEMA, RECORDS, read_table
+from aidledger.sources.tables import (
+    EXPORT_LINES, MESSAGE_SCHEMA, MESSAGES, PAYMENT_SCHEMA, PAYMENTS, RECORD_SCHEMA, RECORDS, read_table, stream_table,
+)
 from aidledger.sources.topic import EARLIEST, read_topic
 from aidledger.streaming import jobs
 from aidledger.streaming.batches import drain, latest_snapshot, read_batches
@@ -247,3 +249,22 @@ def test_streams_over_empty_tables_give_no_rows(spark, small_tables_dir, work_di
     empty = job(spark, work_dir)
     assert empty.count() == 0
     assert empty.columns
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_streams_read_every_part_file_of_a_table(spark, small_tables_dir, work_dir, parts):
+    tables = small_tables_dir
+    if parts > 1:
+        tables = f"{work_dir}/tables"
+        for name in (MESSAGES, PAYMENTS, EXPORT_LINES):
+            read_table(spark, small_tables_dir, name).repartition(parts).write.parquet(f"{tables}/{name}.parquet")
+    found = {
+        MESSAGES: streams.message_stream(spark, tables),
+        PAYMENTS: stream_table(spark, tables, PAYMENTS, PAYMENT_SCHEMA),
+        EXPORT_LINES: stream_table(spark, tables, EXPORT_LINES, streams.EXPORT_LINES_SCHEMA),
+    }
+    for name, stream in found.items():
+        output = f"{work_dir}/{name}"
+        writer = stream.writeStream.format("parquet").option("path", output).option("checkpointLocation", f"{output}-checkpoint")
+        drain(writer.start())
+        assert spark.read.parquet(output).count() == read_table(spark, small_tables_dir, name).count() > 0
