@@ -26,6 +26,8 @@ NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 #: Elements whose contents are never text to read.
 UNREAD = frozenset("script style template noscript iframe svg textarea select button title head object".split())
 RAW = frozenset("script style textarea title iframe noscript".split())
+#: What a head can hold; any other start tag, and text, ends a head left open.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn em font i kbd mark q s samp small span strong sub sup time u var wbr ins del tt big label".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Open elements that a start tag ends.
@@ -83,6 +85,8 @@ def parse_page(html: str) -> Page:
         texts.append((-1, ""))
 
     while found := MARKUP.search(html, place):
+        if stack[-1][0] == "head" and html[place : found.start()].strip():
+            close(1)
         add(html[place : found.start()])
         place = found.end()
         tag = (found[2] or "").lower()
@@ -96,6 +100,8 @@ def parse_page(html: str) -> Page:
             elif depth:
                 close(depth)
             continue
+        if stack[-1][0] == "head" and tag not in IN_HEAD:
+            close(1)
         if tag in VOID:
             if tag != "wbr":
                 texts.append((-1, ""))
@@ -119,6 +125,8 @@ def parse_page(html: str) -> Page:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, place)
             place = end.end() if end else len(html)
             close(1)
+    if stack[-1][0] == "head":
+        close(1)
     add(html[place:])
     return Page(elements, texts)
 

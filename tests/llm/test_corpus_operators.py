@@ -261,6 +261,11 @@ def test_page_text(spark):
     frame = spark.createDataFrame([(1, page, "clash"), (2, None, ""), (3, "", ""), (4, page[: page.index("two")], "")], "page_id bigint, html string, text string")
     got = {r.page_id: r.text for r in page_text.extract_main_text(frame).collect()}
     assert got == {1: "Big day Café & bread one two", 2: "", 3: "", 4: "Big day Café & bread one"}
+    for start in ("<head>", "<!doctype html><html><head><meta charset=utf-8>"):
+        for inside in ("<body>", "<body><img src=a>", "<div>", ""):
+            unclosed = f"{start}<title>No</title><script>1</script> {inside}<article><h1>Big day</h1><p>Some bread</article>"
+            assert page_text.main_text(unclosed, page_text.trained_model()) == "Big day Some bread"
+    assert [text for _, text in page_text.parse_page("<head><title>No</title>Plain <b>words</b>").texts if text] == ["Plain ", "words"]
     model = page_text.trained_model()
     for labelled in page_text.LABELLED_PAGES:
         parsed = page_text.parse_page(labelled)
