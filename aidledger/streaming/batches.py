@@ -12,7 +12,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 BATCH_COLUMN = "batch_id"
 
@@ -62,6 +62,20 @@ def latest_snapshot(spark: SparkSession, path: str, schema: StructType | None =
     return rows.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
 
 
+def snapshot_before(spark: SparkSession, path: str, schema: StructType, batch_id: int) -> DataFrame:
+    """The newest snapshot older than micro-batch ``batch_id``; zero rows if there is none.
+
+    A re-run of the batch starts from the same snapshot as its first run, and
+    never reads what an interrupted run of it left.
+    """
+    if not folder_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    numbered = StructType([*schema.fields, StructField(BATCH_COLUMN, LongType())])
+    rows = spark.read.schema(numbered).parquet(path).where(F.col(BATCH_COLUMN) < batch_id)
+    newest = rows.agg(F.max(BATCH_COLUMN)).first()[0]
+    return rows.where(F.col(BATCH_COLUMN) == F.lit(newest)).drop(BATCH_COLUMN)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete ``path`` and everything below it through the cluster's file system."""
     jvm = spark.sparkContext._jvm

@@ -19,8 +19,9 @@ from aidledger.functions.amounts import whole_units
 from aidledger.functions.messages import BAD_AMOUNT, FIELD_COUNT, NULL_MESSAGE
 from aidledger.operators import exports, ranking
 from aidledger.operators import messages as msg
+from aidledger.operators.joins import lookup_join
 from aidledger.sources.topic import topic_values
-from aidledger.streaming.batches import SnapshotWriter, write_batch
+from aidledger.streaming.batches import SnapshotWriter, snapshot_before, write_batch
 from aidledger.streaming.ingest import DEFAULT_TRIGGER, with_trigger
 
 def _start(writer, checkpoint: str, trigger_interval: str | None) -> StreamingQuery:
@@ -143,13 +144,29 @@ def start_export_ingest(
 ) -> StreamingQuery:
     """Parse newly landed export files and append their payment rows to the payments table.
 
-    ``lines`` is a stream of ``file_name, line_no, line`` in which every file
-    arrives whole (its header with its lines).  Each file is parsed by its
-    own header; the file source's checkpoint ingests each file once.
+    ``lines`` is a stream of ``file_name, line_no, line``; the lines of a file
+    may arrive over several batches and in any order.  Each file is parsed by
+    its own header; the file source's checkpoint ingests each file once.
+
+    With the checkpoint, a snapshot per batch keeps every file's header for
+    its later lines, and the lines whose header hasn't come yet.  Those are
+    parsed in the batch that brings it.
     """
+    kept = f"{checkpoint}/kept_lines"
+    snapshots = SnapshotWriter(kept)
+    is_header = F.col("line_no").eqNullSafe(F.lit(1))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch(exports.export_rows(exports.classify_lines(batch)), output, batch_id)
+        batch = batch.select("file_name", "line_no", "line")
+        earlier = snapshot_before(batch.sparkSession, kept, batch.schema, batch_id)
+        newest = F.min(F.struct("age", "line"))["line"].alias("line")
+        aged = batch.withColumn("age", F.lit(0)).unionByName(earlier.withColumn("age", F.lit(1)))
+        headers = aged.where(is_header).groupBy("file_name").agg(newest)
+        arrived = batch.unionByName(earlier.where(~is_header))
+        waiting = lookup_join(arrived, headers.select("file_name"), "file_name", "left_anti", salt_by=["line_no"])
+        numbered = headers.select("file_name", F.lit(1).cast(batch.schema["line_no"].dataType).alias("line_no"), "line")
+        snapshots.write(numbered.unionByName(waiting), batch_id)
+        write_batch(exports.export_rows(exports.classify_lines(arrived, first_lines=headers)), output, batch_id)
 
     return _start(lines.writeStream.foreachBatch(_per_batch(write)), checkpoint, trigger_interval)
 

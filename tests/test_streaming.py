@@ -268,3 +268,32 @@ def test_streams_read_every_part_file_of_a_table(spark, small_tables_dir, work_d
         writer = stream.writeStream.format("parquet").option("path", output).option("checkpointLocation", f"{output}-checkpoint")
         drain(writer.start())
         assert spark.read.parquet(output).count() == read_table(spark, small_tables_dir, name).count() > 0
+
+
+def test_export_lines_wait_for_their_header_and_keep_it(spark, work_dir):
+    names = "CODE POSTAL DE LA COMMUNE DE RESIDENCE;NOM PRENOM OU RAISON SOCIALE;LIBELLE DE LA COMMUNE DE RESIDENCE;MONTANT TOTAL"
+    turned = ";".join(reversed(names.split(";")))
+    waves = [  # made-up export lines
+        [("a", 1, names), ("a", 2, "1;Ann;Ay;10"), ("b", 3, "30;By;Bob;3")],
+        [("a", 3, "1;Abe;Ay;20"), ("b", 2, "20;By;Bea;2"), ("c", 2, "5;Cy;Cal;7")],
+        [("b", 1, turned), ("b", 4, "40;By;Ben;4")],
+        [("a", 4, "1;Al;Ay;30"), ("b", 5, "50;By;Bo;5")],
+    ]
+    landing, output, checkpoint = (os.path.join(work_dir, name) for name in ("landing", "payments", "checkpoint"))
+
+    def ingest():
+        lines = spark.readStream.schema(streams.EXPORT_LINES_SCHEMA).parquet(landing)
+        drain(jobs.start_export_ingest(lines, output, checkpoint, FAST))
+        return sorted((r.file_name, r.line_no, r.beneficiary, r.amount) for r in read_batches(spark, output).collect())
+
+    for wave in waves:
+        spark.createDataFrame(wave, streams.EXPORT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        rows = ingest()
+    expected = [
+        ("a", 2, "Ann", "10"), ("a", 3, "Abe", "20"), ("a", 4, "Al", "30"),
+        ("b", 2, "Bea", "20"), ("b", 3, "Bob", "30"), ("b", 4, "Ben", "40"), ("b", 5, "Bo", "50"),
+    ]
+    assert rows == expected
+    for name in ("3", ".3.crc"):  # as if the job had stopped before the last batch was committed
+        os.remove(os.path.join(checkpoint, "commits", name))
+    assert ingest() == expected
