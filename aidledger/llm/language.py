@@ -81,12 +81,13 @@ def learn_dictionaries(labelled: DataFrame, documents_per_language: int = 250, s
 
     A language's sample is the first ``sample_chars`` characters of the
     ``documents_per_language`` texts that come first by a hash of the text, so
-    it is bounded and the same on every run.
+    it is bounded and the same on every run.  Texts that begin alike count once.
     """
     usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
     order = Window.partitionBy("lang").orderBy("key", "text")
     rows = (
         usable.select("lang", F.xxhash64("text").alias("key"), F.substring("text", 1, sample_chars).alias("text"))
+        .groupBy("lang", "text").agg(F.min("key").alias("key"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= documents_per_language)
         .collect()

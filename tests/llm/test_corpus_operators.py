@@ -110,6 +110,13 @@ def test_language_of_held_out_documents(spark, tables_dir):
     assert language.keep_identified(odd, language.learn_dictionaries(docs.where("false"))).count() == 0
 
 
+def test_copies_take_one_place_in_a_language_sample(spark):
+    different = {" ".join(words(seed, 5)) for seed in range(6)}
+    labelled = spark.createDataFrame([(text, "aa") for text in different for _ in range(9)], "text string, lang string")
+    sample = language.learn_dictionaries(labelled, documents_per_language=6).samples["aa"].decode()
+    assert all(text in sample for text in different)
+
+
 def brute_groups(texts):
     sets = {}
     for number, text in texts.items():
