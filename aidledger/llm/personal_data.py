@@ -235,32 +235,36 @@ def trained_weights(rounds: int = 60) -> np.ndarray:
 
 
 def _regions(text: str) -> Iterator[tuple[int, int]]:
-    """Stretches around candidates; longer ones are cut, overlapping by a span's length."""
+    """Stretches around candidates."""
     start = end = -1
     for found in CANDIDATE.finditer(text):
         if end < 0 or found.start() - CONTEXT > end:
             if end >= 0:
-                yield from _cut(start, end)
+                yield start, end
             start = max(0, found.start() - CONTEXT)
         end = min(len(text), found.end() + CONTEXT)
     if end >= 0:
-        yield from _cut(start, end)
-
-
-def _cut(start: int, end: int) -> Iterator[tuple[int, int]]:
-    while end - start > LONGEST_REGION:
-        yield start, start + LONGEST_REGION
-        start += LONGEST_REGION - 3 * CONTEXT
-    yield start, end
+        yield start, end
 
 
 def model_spans(text: str, weights: np.ndarray) -> list[Span]:
-    """What the model finds, in order; spans don't overlap."""
+    """What the model finds, in order; spans don't overlap.
+
+    Long regions are read in overlapping parts.  A span near the end of a part
+    may go on behind it, so it is left to the next part, which holds it whole.
+    """
     spans: list[Span] = []
     for start, end in _regions(text):
-        for first, kind, last in Lattice(text[start:end]).best(weights):
-            if not spans or start + first >= spans[-1][2]:
-                spans.append((start + first, kind, start + last))
+        while start < end:
+            stop = end if end - start <= LONGEST_REGION else start + LONGEST_REGION
+            following = end if stop == end else stop - 3 * CONTEXT
+            for first, kind, last in Lattice(text[start:stop]).best(weights):
+                if stop < end and start + last > stop - CONTEXT and first > CONTEXT:
+                    following = min(following, start + first - CONTEXT)
+                    break
+                if not spans or start + first >= spans[-1][2]:
+                    spans.append((start + first, kind, start + last))
+            start = following
     return spans
 
 

@@ -252,6 +252,15 @@ def test_personal_data_patterns_and_model(spark):
     assert personal_data.find_personal_data(empty(frame)).count() == 0
 
 
+def test_long_contact_lists_are_masked_whole():
+    weights = personal_data.trained_weights()
+    for before in range(0, 60, 3):  # made-up addresses, at every distance from where a list is cut
+        text = "x" * before + " " + "mail ann (at) mail.example.org, " * 40
+        found = {text[start:end] for start, _, end in personal_data.find_spans(text, weights)[1]}
+        assert found == {"ann (at) mail.example.org"}
+        assert len(personal_data.find_spans(text, weights)[1]) == 40
+
+
 def test_emails_equal_the_plain_pattern():
     rng = random.Random(8)
     for _ in range(500):
