@@ -11,17 +11,21 @@ from pyspark.sql import functions as F
 
 from aidledger.llm import (
     chats,
+    conversation_repair,
     exact_duplicates,
     language,
     licenses,
     near_duplicates,
     packing,
     page_text,
+    periodic_runs,
     personal_data,
     pieces,
+    token_files,
     vector_search,
 )
-from aidledger.sources.tables import DOCUMENTS, read_table
+from aidledger.llm.storage import stored
+from aidledger.sources.tables import DOCUMENTS, new_work_dir, read_table
 
 #: Documents whose id falls into this remainder are held out when languages are learned.
 HELD_OUT = "pmod(crc32(cast(cast(doc_id AS string) AS binary)), 4) = 2"
@@ -99,3 +103,45 @@ def page_main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each page's main text and its length."""
     pages = page_text.extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return pages.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
+def conversation_repairs(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Each conversation's faults, the cost and edits of its cheapest repair, and a checksum of the repaired turns.
+
+    ``conversations`` has the ``conv_id`` of all that are to be reported on.
+    Those without any turn left have nothing to repair.
+    """
+    audits = stored(conversation_repair.audit_conversations(turns), "conversation-audits")
+    digests = conversation_repair.turn_digests(conversation_repair.repair_conversations(turns, audits))
+    nothing = {name: 0 for name in audits.columns[1:-1]} | {"audit": ""}
+    found = conversations.join(audits, "conv_id", "left").fillna(nothing).join(digests, "conv_id", "left")
+    return found.withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit("").cast("binary"), 256)))
+
+
+#: The run of the greatest length for its period; of equal ones the first.
+LONGEST_RUN = """reduce(runs, cast(null AS struct<start: bigint, length: bigint, period: bigint>),
+    (best, r) -> if(best IS NULL OR r.length * best.period > best.length * r.period, r, best))"""
+
+
+def periodic_passages(docs: DataFrame) -> DataFrame:
+    """Each document's periodic runs of words: their number, the most repetitive one, and checksums of
+    all runs and of the text without the repetitions."""
+    lines = "array_join(transform(runs, r -> concat_ws(',', r.start, r.length, r.period) || '\n'), '')"
+    found = periodic_runs.collapse_runs(docs).withColumn("longest", F.expr(LONGEST_RUN))
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "longest.start",
+        "longest.length",
+        "longest.period",
+        F.expr("longest.length * 1000 div longest.period").alias("exponent_milli"),
+        F.sha2(F.expr(lines), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_file_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents' token ids written as flat files, and each document's place and checksum there."""
+    folder = new_work_dir(spark, "token-files")
+    token_files.write_token_files(read_table(spark, tables_dir, DOCUMENTS), folder)
+    return token_files.document_digests(spark, folder)
