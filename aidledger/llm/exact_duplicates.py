@@ -96,6 +96,7 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, the one with the smallest id, and all its columns.
 
     ``doc_id`` must name one text; rows that repeat an id and its text become one.
+    Rows without an id can't be told apart by it, so all of them stay.
     """
     copies = stored(find_copies(docs).where(~F.col("kept")).select("doc_id", "keep_id"), "text-copies")
     same_id = F.col("doc_id").eqNullSafe(F.col("keep_id"))

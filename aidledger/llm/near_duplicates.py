@@ -20,7 +20,7 @@ from xxhash import xxh3_128_digest
 
 from aidledger.llm.components import connected_components
 from aidledger.llm.shingles import shingle_set
-from aidledger.llm.storage import limit_batches, only_ids, stored, without_ids
+from aidledger.llm.storage import limit_batches, only_ids, release_memory, stored, without_ids
 
 MINIMA, BAND = 128, 4
 #: Chance that the two kept bits of different minima are equal.
@@ -102,6 +102,7 @@ def _shingles_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
     @F.pandas_udf("binary")
     def packed(texts: pd.Series) -> pd.Series:
+        release_memory()
         return texts.map(lambda text: shingle_set(text).tobytes())
 
     texts = only_ids(docs.select("doc_id", "text"), ids).dropDuplicates(["doc_id"])
@@ -118,6 +119,7 @@ def _confirmed(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
             one, other = np.frombuffer(one, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
             both = len(np.intersect1d(one, other, assume_unique=True))
             found.append(100 * both >= SIMILAR_PERCENT * (len(one) + len(other) - both))
+        release_memory()
         return pd.Series(found, dtype=bool)
 
     sides = [shingles.select(F.col("doc_id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in "ba"]
@@ -136,8 +138,8 @@ def _cell_links(rows: pd.DataFrame) -> list[tuple[int, int]]:
     sets = [np.frombuffer(packed, dtype=np.uint64) for packed in rows["shingles"]]
     sizes = np.array([len(one) for one in sets])
     starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
-    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1]
-    present = np.zeros(len(numbers), dtype=np.int64)
+    numbers = np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32)
+    present = np.zeros(len(numbers), dtype=np.uint8)
     names, counts = np.unique(components, return_counts=True)
     links = []
     for row in np.flatnonzero(components != names[counts.argmax()]):
@@ -147,7 +149,7 @@ def _cell_links(rows: pd.DataFrame) -> list[tuple[int, int]]:
             continue
         own = numbers[starts[row] : starts[row] + sizes[row]]
         present[own] = 1
-        both = np.add.reduceat(present[numbers], starts)
+        both = np.add.reduceat(present[numbers], starts, dtype=np.int64)
         present[own] = 0
         similar = 100 * both >= SIMILAR_PERCENT * (sizes + sizes[row] - both)
         for other in np.flatnonzero(similar):
@@ -182,15 +184,17 @@ def _links_across(members: DataFrame, sets: DataFrame, components: DataFrame, sh
         .select("doc_id", "component", "n_shingles", F.xxhash64("bucket", F.least("block", "other"), F.greatest("block", "other")).alias("cell"))
     )
     rows = stored(rows, "mixed-buckets")
-    tasks = max(1, -(-(rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES))
+    # Enough groups that two large cells seldom meet in one.
+    groups = max(1, -(-4 * (rows.agg(F.sum("n_shingles")).first()[0] or 0) // BLOCK_SHINGLES))
 
     def cells(group: pd.DataFrame) -> pd.DataFrame:
         links = [link for _, rows in group.groupby("cell", sort=False) for link in _cell_links(rows)]
+        release_memory()
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
     found = (
         rows.drop("n_shingles").join(sets.select("doc_id", *SIGNATURE), "doc_id").join(shingles, "doc_id")
-        .groupBy(F.pmod("cell", F.lit(tasks)))
+        .groupBy(F.pmod("cell", F.lit(groups)))
         .applyInPandas(cells, "a bigint, b bigint")
     )
     return stored(found, "similar-pairs")
@@ -248,7 +252,8 @@ def find_near_duplicates(docs: DataFrame) -> DataFrame:
         .select("set_key", F.coalesce("component", "node").alias("component_id"))
     )
     component_id = F.coalesce("component_id", "doc_id")
-    return sketches.join(groups, "set_key", "left").select(
+    named = F.when(F.col("doc_id").isNotNull(), F.col("set_key")).alias("set_key")
+    return sketches.select("doc_id", "n_shingles", named).join(groups, "set_key", "left").select(
         "doc_id", "n_shingles", component_id.alias("component_id"), F.col("doc_id").eqNullSafe(component_id).alias("kept")
     )
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,3 +56,15 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 def only_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose ``doc_id`` is in ``ids``, a stored table of ``doc_id``."""
     return docs.join(_sized(ids), "doc_id", "left_semi")
+
+
+def release_memory() -> None:
+    """Gives the memory that this Python process has freed back to the system.
+
+    Python workers live on after a task.  Those that worked on large arrays
+    would otherwise keep what they took while the next stage needs it.
+    """
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only the GNU C library has it
+    if trim:
+        trim(0)
