@@ -24,7 +24,7 @@ from aidledger.llm import (
     token_files,
     vector_search,
 )
-from aidledger.llm.storage import stored
+from aidledger.llm.storage import limit_batches, stored
 from aidledger.sources.tables import DOCUMENTS, new_work_dir, read_table
 
 #: Documents whose id falls into this remainder are held out when languages are learned.
@@ -79,13 +79,12 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each document's piece ids, counted and summed up, and whether they decode to the same text."""
-    docs = read_table(spark, tables_dir, DOCUMENTS).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    text = pieces.decoded(F.col("ids"))
-    return pieces.encode_texts(docs).select(
+    docs = limit_batches(read_table(spark, tables_dir, DOCUMENTS)).select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return docs.withColumn("coded", pieces.round_trip(F.col("text"))).select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_ids"),
-        F.xxhash64("ids").alias("ids_hash"),
-        (text == F.col("text")).alias("same_text"),
+        F.size("coded.ids").cast("bigint").alias("n_ids"),
+        F.xxhash64("coded.ids").alias("ids_hash"),
+        (F.col("coded.decoded") == F.col("text")).alias("same_text"),
     )
 
 

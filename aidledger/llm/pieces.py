@@ -16,6 +16,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from sys import getsizeof
 
 import numpy as np
 import pandas as pd
@@ -30,6 +31,8 @@ SPACE = "▁"
 LITERAL_SPACE = "\udc81"
 #: In place of a piece's id: a character that becomes bytes, and a position not reached yet.
 BYTES, OPEN = -1, -2
+#: What a dictionary takes for an entry, besides its key and value.
+ENTRY_BYTES = 100
 #: Score of neighbours that don't merge.
 NEVER = float("-inf")
 
@@ -39,11 +42,11 @@ class PieceCodec:
 
     Texts aren't normalised, and characters without a piece become bytes, as
     does a literal ``SPACE``; so decoding gives back every text exactly.
-    ``max_words`` bounds the words and ``max_pairs`` the pairs of pieces that
-    are remembered.
+    ``max_word_bytes`` bounds the memory of the words that are remembered, and
+    ``max_pairs`` (of about 100 bytes) the pairs of pieces.
     """
 
-    def __init__(self, path: str, max_words: int = 500_000, max_pairs: int = 2_000_000):
+    def __init__(self, path: str, max_word_bytes: int = 32 << 20, max_pairs: int = 300_000):
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.bytes_of = [b""] * size
@@ -72,7 +75,7 @@ class PieceCodec:
         self.adds_space = model.encode("a", out_type=str)[0].startswith(SPACE)
         self.words_of = self._independent_words()
         self.words: dict[str, bytes] = {}
-        self.max_words = max_words
+        self.word_bytes, self.max_word_bytes = 0, max_word_bytes
         self.followers: list[dict[int, bool]] = [{} for _ in range(size)]
         self.pairs, self.max_pairs = 0, max_pairs
 
@@ -188,8 +191,9 @@ class PieceCodec:
             text = SPACE + text
         if not self.words_of:
             return np.frombuffer(self._ids(text), dtype=np.int32)
-        if len(self.words) > self.max_words:
+        if self.word_bytes > self.max_word_bytes:
             self.words.clear()
+            self.word_bytes = 0
         parts, words = [], self.words
         for word in self.words_of.findall(text):
             ids = words.get(word)
@@ -197,6 +201,7 @@ class PieceCodec:
                 ids = self._ids(word)
                 if len(word) <= 64:
                     words[word] = ids
+                    self.word_bytes += getsizeof(word) + getsizeof(ids) + ENTRY_BYTES
             parts.append(ids)
         return np.frombuffer(b"".join(parts), dtype=np.int32)
 
@@ -244,3 +249,21 @@ def decoded(ids: Column, model_path: str | None = None) -> Column:
             yield pd.Series([codec.decode(np.asarray(row if row is not None else [], dtype=np.int64)) for row in rows], dtype=object)
 
     return decode(ids)
+
+
+def round_trip(text: Column, model_path: str | None = None) -> Column:
+    """A struct of ``ids``, the piece ids of a text column, and ``decoded``, the text that they give back.
+
+    Both come from one codec in one step, which takes half the memory of
+    :func:`encode_texts` followed by :func:`decoded`.  Null texts have no ids.
+    """
+    path = _default(model_path)
+
+    @F.pandas_udf("ids array<int>, decoded string")
+    def coded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = piece_codec(path)
+        for texts in batches:
+            ids = [codec.encode(text or "") for text in texts]
+            yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [codec.decode(some) for some in ids]})
+
+    return coded(text)
