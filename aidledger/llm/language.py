@@ -31,12 +31,17 @@ def letters(text: str) -> str:
 
 @dataclass
 class LanguageDictionaries:
-    """One zstandard dictionary per language, the most frequent language first."""
+    """One zstandard dictionary per language, the most frequent language first.
+
+    A prediction is rejected unless its dictionary saves more than the share
+    ``min_margin`` of what the runner-up leaves.  Nearly all texts in a learned
+    language save over 0.1, and nearly all in another language less than 0.05.
+    """
 
     samples: dict[str, bytes]
     level: int = 9
     block: int = 4096
-    min_margin: float = 0.0005
+    min_margin: float = 0.05
 
     def __post_init__(self):
         self._compressors: dict[str, zstandard.ZstdCompressor] = {}
@@ -61,9 +66,10 @@ class LanguageDictionaries:
         The whole text counts, in blocks that each start from the dictionary
         alone, so a long text doesn't become its own model.
         """
-        body = letters(text or "").encode("utf-8", "replace")
-        if not body.strip() or not self.samples:
+        words = letters(text or "")
+        if not any(map(str.isalpha, words)) or not self.samples:
             return UNDETERMINED, 0.0, True
+        body = words.encode("utf-8", "replace")
         blocks = [body[at : at + self.block] for at in range(0, len(body), self.block)]
         sizes = {}
         for language in self.samples:
@@ -72,10 +78,15 @@ class LanguageDictionaries:
         best = min(sizes, key=sizes.get)
         share = 1 / sum(math.exp(max(-50.0, (sizes[best] - size) / 4)) for size in sizes.values())
         others = [size for language, size in sizes.items() if language != best]
-        narrow = bool(others) and min(others) - sizes[best] <= self.min_margin * len(body)
+        narrow = bool(others) and min(others) - sizes[best] <= self.min_margin * min(others)
         return best, share, narrow
 
 
+def _key_limit(share: float) -> int:
+    """The 64-bit number below which this share of all hashes lie."""
+    return min(2**63 - 1, int((2 * share - 1) * 2**63))
+
+
 def learn_dictionaries(labelled: DataFrame, documents_per_language: int = 250, sample_chars: int = 1000) -> LanguageDictionaries:
     """Dictionaries from rows with ``text`` and a non-null ``lang``.
 
@@ -83,16 +94,24 @@ def learn_dictionaries(labelled: DataFrame, documents_per_language: int = 250, s
     ``documents_per_language`` texts that come first by a hash of the text, so
     it is bounded and the same on every run.  Texts that begin alike count once.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select("lang", "text")
+    usable = labelled.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+        "lang", F.xxhash64("text").alias("key"), F.substring("text", 1, sample_chars).alias("text")
+    )
+    counts = usable.groupBy("lang").agg(F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("key").alias("texts")).collect()
+    frequency = {row["lang"]: row["rows"] for row in counts}
+    # Texts with larger keys can't come first, so they needn't be sorted.
+    limits = {row["lang"]: _key_limit(4 * documents_per_language / max(row["texts"], 1)) for row in counts}
+    early = F.lit(False)
+    for lang, limit in limits.items():
+        early = early | ((F.col("lang") == lang) & (F.col("key") <= limit))
     order = Window.partitionBy("lang").orderBy("key", "text")
     rows = (
-        usable.select("lang", F.xxhash64("text").alias("key"), F.substring("text", 1, sample_chars).alias("text"))
+        usable.where(early)
         .groupBy("lang", "text").agg(F.min("key").alias("key"))
         .withColumn("place", F.row_number().over(order))
         .where(F.col("place") <= documents_per_language)
         .collect()
     )
-    frequency = {row["lang"]: row["count"] for row in usable.groupBy("lang").count().collect()}
     samples: dict[str, list[str]] = {}
     for row in sorted(rows, key=lambda row: (-frequency[row["lang"]], row["lang"], row["place"])):
         samples.setdefault(row["lang"], []).append(letters(row["text"]))
