@@ -1,11 +1,12 @@
 """Licence notices in whole texts, by an exact set-similarity join.
 
-Every line of a text is a block, and so is every window of words that a notice
-wrapped over several lines fits in; every known notice is a template.  Tokens are
+A text is cut into overlapping windows of words, the blocks, one of which holds
+any notice whole; every known notice is a template.  Tokens are
 ordered by how many documents hold them, rarest first; a block that holds
 enough of a template must hold one of the template's first tokens, and where
 the two meet first bounds what they can share.  Candidates are then counted in
-full.  Every step is a built-in Spark operation.
+full, within a stretch of words hardly longer than the template.  Every step is
+a built-in Spark operation.
 """
 
 from __future__ import annotations
@@ -66,9 +67,10 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cont
     Columns: ``doc_id``; ``n_words``; ``n_base``, the number of places where a
     phrase of ``PHRASES`` stands; ``first_word`` and ``last_word``, the
     smallest and largest of them (null if none); ``base_labels``; ``labels``,
-    with those of every template of which a line, or a stretch of words across
-    lines, holds at least the share ``containment`` of distinct words; and ``score``, the largest such share,
-    or 1 where a phrase stands.  Null texts count as empty.  Only ``doc_id``
+    with those of every template of which a stretch of words, a quarter longer
+    at most, holds at least the share ``containment`` of distinct words; and
+    ``score``, the largest such share, or 1 where a phrase stands.  Line breaks
+    and signs don't matter.  Null texts count as empty.  Only ``doc_id``
     and ``text`` are read; repeated rows give repeated results.
     """
     notice_words = {label: _template_words(text) for label, text in (templates or TEMPLATES).items()}
@@ -80,20 +82,21 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cont
 
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), text.alias("text")).withColumn("words", words_of("text"))
-    lines = F.transform(F.split("text", "\n"), lambda line: known(words_of(line)))
-    # Each window overlaps the next by the longest notice, so that one of them holds a notice whole.
-    starts_at = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(longest))
-    windows = F.transform(starts_at, lambda at: known(F.slice("words", at, 2 * longest)))
-    blocks = F.when(F.contains("text", F.lit("\n")), F.concat(lines, windows)).otherwise(lines)
+    # Each window overlaps the next by more than the longest notice may take, so that one of them holds a notice whole.
+    step = stretch_of(longest)
+    starts_at = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(step))
+    windows = F.transform(starts_at, lambda at: F.struct(known(F.slice("words", at, 2 * step)).alias("tokens"), at.alias("at")))
+    full = F.filter(windows, lambda window: F.size(window["tokens"]) >= least)
+    blocks = F.transform(full, lambda window: window.withField("words", F.slice("words", window["at"], 2 * step)))
     tokens = known(F.col("words"))
     scanned = rows.withColumn("tokens", tokens).select(
         "doc_id", "row", "tokens",
         F.size("words").cast("bigint").alias("n_words"),
         F.concat(*(_places(F.col("words"), phrase, label) for label, phrase in PHRASES.items())).alias("places"),
-        F.when(F.size("tokens") >= least, F.filter(blocks, lambda block: F.size(block) >= least)).alias("blocks"),
+        F.when(F.size("tokens") >= least, blocks).alias("blocks"),
     )
     scanned = stored(scanned, "license-scan")
-    notices = _matching_notices(scanned, token_sets, containment)
+    notices = _matching_notices(scanned, notice_words, containment)
 
     labels = F.transform("places", lambda place: place["label"])
     joined = lambda array: F.array_join(F.array_sort(F.array_distinct(array)), ",")
@@ -109,9 +112,15 @@ def scan_licenses(docs: DataFrame, templates: dict[str, str] | None = None, cont
     )
 
 
-def _matching_notices(scanned: DataFrame, token_sets: dict[str, list[str]], containment: float) -> DataFrame:
+def stretch_of(length: int) -> int:
+    """How many words a notice of ``length`` words may stand in."""
+    return math.ceil(1.25 * length)
+
+
+def _matching_notices(scanned: DataFrame, notice_words: dict[str, list[str]], containment: float) -> DataFrame:
     """Per ``row``, the labels of the templates that one of its ``blocks`` holds, and the largest share."""
     spark = scanned.sparkSession
+    token_sets = {label: sorted(set(words)) for label, words in notice_words.items()}
     counts = scanned.select(F.explode("tokens").alias("token")).groupBy("token").count().collect()  # at most the templates' words
     frequency = {row["token"]: row["count"] for row in counts}
     order = sorted({word for words in token_sets.values() for word in words}, key=lambda word: (frequency.get(word, 0), word))
@@ -120,19 +129,27 @@ def _matching_notices(scanned: DataFrame, token_sets: dict[str, list[str]], cont
     for label, words in token_sets.items():
         needed = math.ceil(containment * len(words))
         ranks = sorted(rank[word] for word in words)
-        prefixes += [(ranks[at], label, at, ranks, needed) for at in range(len(ranks) - needed + 1)]
-    index = spark.createDataFrame(prefixes, "token int, label string, template_at int, template array<int>, needed int")
+        stretch = stretch_of(len(notice_words[label]))
+        prefixes += [(ranks[at], label, at, ranks, needed, words, stretch) for at in range(len(ranks) - needed + 1)]
+    index = spark.createDataFrame(
+        prefixes, "token int, label string, template_at int, template array<int>, needed int, notice array<string>, stretch int"
+    )
 
     ranks = F.create_map(*(F.lit(part) for pair in rank.items() for part in pair))
-    blocks = scanned.select("row", F.explode("blocks").alias("block")).select(
-        "row", F.array_sort(F.transform("block", lambda word: ranks[word])).alias("block")
+    blocks = scanned.select("row", F.explode("blocks").alias("window")).select(
+        "row", "window.words", F.array_sort(F.transform("window.tokens", lambda word: ranks[word])).alias("block")
     )
-    met = blocks.select("row", "block", F.posexplode("block").alias("block_at", "token")).join(F.broadcast(index), "token")
+    met = blocks.select("row", "words", "block", F.posexplode("block").alias("block_at", "token")).join(F.broadcast(index), "token")
     can_reach = F.least(F.size("template") - F.col("template_at"), F.size("block") - F.col("block_at")) + F.least("template_at", "block_at")
-    shared = F.size(F.array_intersect("block", "template"))
+    close = F.transform(
+        F.sequence(F.lit(1), F.size("words")),
+        lambda at: F.size(F.array_intersect(F.slice("words", at, F.col("stretch")), F.col("notice"))),
+    )
     return (
         met.where((F.size("block") >= F.col("needed")) & (can_reach >= F.col("needed")))
-        .where(shared >= F.col("needed"))
+        .where(F.size(F.array_intersect("block", "template")) >= F.col("needed"))
+        .withColumn("shared", F.array_max(close))
+        .where("shared >= needed")
         .groupBy("row")
-        .agg(F.collect_set("label").alias("notices"), F.max(shared / F.size("template")).alias("share"))
+        .agg(F.collect_set("label").alias("notices"), F.max(F.col("shared") / F.size("template")).alias("share"))
     )

@@ -108,6 +108,17 @@ def test_language_of_held_out_documents(spark, tables_dir):
     assert [r.lang_pred for r in language.identify_languages(odd, model).orderBy("doc_id").collect()] == ["und", "und", "en"]
     assert language.keep_identified(odd, model).columns == odd.columns
     assert language.keep_identified(odd, language.learn_dictionaries(docs.where("false"))).count() == 0
+    for signs in ("½ ²", "②", "12 _"):
+        assert model.classify(signs) == ("und", 0.0, True)
+
+
+def test_texts_in_languages_not_learned_are_rejected(spark, tables_dir):
+    docs = spark.read.parquet(f"{tables_dir}/documents.parquet").where("length(text) > 200").select("text", "lang").dropna()
+    other = docs.groupBy("lang").count().orderBy("count").first().lang
+    model = language.learn_dictionaries(docs.where(docs.lang != other))
+    rejected = {one: [model.classify(r.text)[2] for r in docs.where(docs.lang == one).limit(100).collect()] for one in ("en", other)}
+    assert sum(rejected["en"]) < 0.03 * len(rejected["en"])
+    assert sum(rejected[other]) > 0.9 * len(rejected[other])
 
 
 def test_copies_take_one_place_in_a_language_sample(spark):
@@ -140,6 +151,12 @@ def test_near_duplicates_equal_brute_force(docs, texts):
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in rows if r.kept}
 
 
+def test_rows_without_an_id_are_linked_with_nothing(spark, docs):
+    frame = docs.unionByName(docs.where("doc_id = 1").selectExpr("cast(null AS bigint) AS doc_id", "text", "lang", "kept", "n_chars"))
+    row, = near_duplicates.find_near_duplicates(frame).where("doc_id IS NULL").collect()
+    assert (row.component_id, row.kept) == (None, True)
+
+
 def test_near_duplicates_in_a_chain_share_a_group(spark):
     # Neighbours in the chain are alike, its ends aren't.
     chain, text = {}, words(5, 200)
@@ -205,6 +222,33 @@ def test_license_phrases_and_notices(spark):
     assert licenses.scan_licenses(empty(frame)).count() == 0
 
 
+def test_scattered_words_are_no_notice(spark):
+    apart = [" ".join(f"{word} {' '.join(words(n, 3))}" for n, word in enumerate(text.split())) for text in licenses.TEMPLATES.values()]
+    apart += ["The album was released under a new name;\nMIT gave the band its license.", "license the mit x y z under released", *(t.replace(" ", "\n") for t in apart)]
+    frame = spark.createDataFrame([(n, t, None, None, 0) for n, t in enumerate(apart)], SCHEMA)
+    assert {r.labels for r in licenses.scan_licenses(frame).collect()} == {""}
+
+
+def test_notices_equal_a_plain_count(spark):
+    rng, notices = random.Random(6), {label: licenses._template_words(text) for label, text in licenses.TEMPLATES.items()}
+    texts = []
+    for _ in range(150):
+        body = [*words(rng.random(), rng.randint(0, 50)), *rng.choice(list(notices.values())), *words(rng.random(), rng.randint(0, 30))]
+        for _ in range(rng.randint(0, 4)):
+            body.insert(rng.randrange(len(body)), "and")
+            body.pop(rng.randrange(len(body)))
+        texts.append(" ".join(body))
+    frame = spark.createDataFrame([(n, t, None, None, 0) for n, t in enumerate(texts)], SCHEMA)
+    for row in licenses.scan_licenses(frame).collect():
+        body, found = texts[row.doc_id].split(), set(filter(None, row.base_labels.split(",")))
+        for label, notice in notices.items():
+            size = -(-5 * len(notice) // 4)
+            most = max(len(set(notice) & set(body[at : at + size])) for at in range(len(body)))
+            if most >= 0.9 * len(set(notice)):
+                found.add(label)
+        assert row.labels == ",".join(sorted(found))
+
+
 def test_wrapped_license_notices(spark):
     cases = list(itertools.product(licenses.TEMPLATES, (0, 9, 30, 47)))
     texts = [textwrap.fill(" ".join([*words(before, before), licenses.TEMPLATES[label], *words(3, 60)]), 72) for label, before in cases]
