@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidledger.functions.messages import PRODUCER_ORDER, PRODUCER_SEPARATOR
-from aidledger.operators import keyed
+from aidledger.operators import history, keyed
 from aidledger.operators import messages as msg
 from aidledger.sources.catalog import read_table as read_catalog_table
 from aidledger.sources.catalog import register_table, write_table
@@ -95,6 +95,16 @@ def keyed_upsert_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return keyed.latest_per_key(accepted, keyed.message_order())
 
 
+def keyed_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every keyed record, with the time span in which it held."""
+    return history.record_history(records(spark, tables_dir), _accepted_with_order(spark, tables_dir))
+
+
+def topic_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per topic partition: messages, missing offsets, re-sent payloads and messages stamped late."""
+    return history.delivery_report(messages(spark, tables_dir))
+
+
 def keyed_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commune of the keyed table after ingest: records and sum of non-NULL amounts."""
     merged = keyed.merge_latest(records(spark, tables_dir), _accepted_with_order(spark, tables_dir))
@@ -218,6 +228,39 @@ SELECT key, commune, amount, beneficiary FROM aid_records r
 WHERE NOT EXISTS (SELECT 1 FROM latest l WHERE l.key = r.key)
 """
 
+KEYED_RECORD_HISTORY_SQL = f"""
+WITH states AS (
+  SELECT key, commune, amount, beneficiary, 0 AS source,
+         NULL::TIMESTAMPTZ AS msg_ts, NULL AS topic, NULL AS topic_partition, NULL AS msg_offset
+  FROM aid_records
+  UNION ALL
+  SELECT key, commune, amount, beneficiary, 1, msg_ts, topic, topic_partition, msg_offset
+  FROM ({_DECODED_SQL}) WHERE error IS NULL AND key <> ''),
+numbered AS (
+  SELECT *, row_number() OVER w AS place, lag(commune) OVER w AS c, lag(amount) OVER w AS a, lag(beneficiary) OVER w AS b
+  FROM states WINDOW w AS (PARTITION BY key ORDER BY source, msg_ts, topic, topic_partition, msg_offset)),
+started AS (
+  SELECT * FROM numbered
+  WHERE place = 1 OR commune IS DISTINCT FROM c OR amount IS DISTINCT FROM a OR beneficiary IS DISTINCT FROM b)
+SELECT key, CAST(row_number() OVER w AS INTEGER) AS version, commune, amount, beneficiary,
+       msg_ts AS valid_from, lead(msg_ts) OVER w AS valid_to
+FROM started WINDOW w AS (PARTITION BY key ORDER BY place)
+"""
+
+TOPIC_DELIVERY_REPORT_SQL = """
+WITH checked AS (
+  SELECT topic, topic_partition, msg_offset,
+         value IS NOT NULL AND row_number() OVER (
+           PARTITION BY value ORDER BY msg_ts, topic, topic_partition, msg_offset) > 1 AS resent,
+         msg_ts < max(msg_ts) OVER (PARTITION BY topic, topic_partition ORDER BY msg_offset
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS late
+  FROM aid_messages)
+SELECT topic, topic_partition, count(*) AS n_messages, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
+       max(msg_offset) - min(msg_offset) + 1 - count(DISTINCT msg_offset) AS n_missing,
+       count(*) FILTER (WHERE resent) AS n_resent, count(*) FILTER (WHERE late) AS n_late
+FROM checked GROUP BY topic, topic_partition
+"""
+
 KEYED_COMMUNE_TOTALS_SQL = f"""
 SELECT commune, count(*) AS n_records, sum(amount) AS amount_sum
 FROM ({KEYED_BATCH_UPSERT_SQL}) GROUP BY commune

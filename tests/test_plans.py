@@ -31,6 +31,8 @@ SQL_QUERIES = [
     (messages, "keyed_upsert_overwrite", "KEYED_UPSERT_OVERWRITE_SQL"),
     (messages, "keyed_batch_upsert", "KEYED_BATCH_UPSERT_SQL"),
     (messages, "keyed_commune_totals", "KEYED_COMMUNE_TOTALS_SQL"),
+    (messages, "keyed_record_history", "KEYED_RECORD_HISTORY_SQL"),
+    (messages, "topic_delivery_report", "TOPIC_DELIVERY_REPORT_SQL"),
     (messages, "decode_alternate_layout", "DECODE_ALTERNATE_LAYOUT_SQL"),
     (messages, "keyed_table_scan", "KEYED_TABLE_SCAN_SQL"),
     (messages, "keyed_store_roundtrip", "KEYED_STORE_ROUNDTRIP_SQL"),
