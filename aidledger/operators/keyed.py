@@ -10,6 +10,7 @@ receives a large share of the messages costs one row per task, not one task.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,14 +19,34 @@ RECORD = ("key", "commune", "amount", "beneficiary")
 MESSAGE_ORDER = ("msg_ts", "topic", "topic_partition", "msg_offset")
 RECORD_SCHEMA = "key string, commune string, amount double, beneficiary string"
 
-# The wide-column mapping of a keyed record: the row key, then one cell per
-# field, all in the family "commune", each under the original export header.
-FAMILY = "commune"
-QUALIFIERS = {
-    "commune": "LIBELLE_DE_LA_COMMUNE_DE_RESIDENCE",
-    "amount": "MONTANT_TOTAL",
-    "beneficiary": "NOM_PRENOM_OU_RAISON_SOCIALE",
-}
+
+@dataclass(frozen=True)
+class Cell:
+    """Where a field stands in a wide-column table, and its type."""
+
+    family: str
+    qualifier: str
+    type: str = "string"
+
+    @property
+    def name(self) -> str:
+        return f"{self.family}:{self.qualifier}"
+
+
+@dataclass(frozen=True)
+class ColumnMapping:
+    """The field that is the row key, and the cell of each other field."""
+
+    row_key: str
+    cells: dict[str, Cell]
+
+
+#: The mapping of a keyed record: one family, the export headers as qualifiers.
+RECORD_MAPPING = ColumnMapping("key", {
+    "commune": Cell("commune", "LIBELLE_DE_LA_COMMUNE_DE_RESIDENCE"),
+    "amount": Cell("commune", "MONTANT_TOTAL", "double"),
+    "beneficiary": Cell("commune", "NOM_PRENOM_OU_RAISON_SOCIALE"),
+})
 
 
 def message_order(*order: str) -> Column:
@@ -77,40 +98,27 @@ def merge_latest(
     return latest_per_key(both, F.col("__v"), key, fields)
 
 
-def records_to_cells(records: DataFrame, key: str = "key") -> DataFrame:
+def records_to_cells(records: DataFrame, mapping: ColumnMapping = RECORD_MAPPING) -> DataFrame:
     """One cell per record and non-NULL field: row key, family, qualifier, value text.
 
-    The amount is written as the shortest decimal that reads back to the same
-    double.  A narrow ``stack``: no shuffle.
+    A double is written as the shortest decimal that reads back to it.  No shuffle.
     """
-    pairs = ", ".join(
-        f"'{qualifier}', CAST(`{field}` AS STRING)" for field, qualifier in QUALIFIERS.items()
-    )
-    cells = records.selectExpr(
-        f"`{key}` AS row_key",
-        f"stack({len(QUALIFIERS)}, {pairs}) AS (qualifier, value)",
-    )
-    return cells.where(F.col("value").isNotNull()).select(
-        "row_key", F.lit(FAMILY).alias("family"), "qualifier", "value"
-    )
+    cells = [
+        F.struct(
+            F.lit(cell.family).alias("family"), F.lit(cell.qualifier).alias("qualifier"), F.col(field).cast("string").alias("value")
+        )
+        for field, cell in mapping.cells.items()
+    ]
+    every = records.select(F.col(mapping.row_key).alias("row_key"), F.inline(F.array(*cells)))
+    return every.where(F.col("value").isNotNull())
 
 
-def cells_to_records(cells: DataFrame) -> DataFrame:
-    """One record per row key; a missing cell gives NULL.
+def cells_to_records(cells: DataFrame, mapping: ColumnMapping = RECORD_MAPPING) -> DataFrame:
+    """One record per row key; a missing cell gives NULL.  One aggregation."""
 
-    A grouped pivot over the three known qualifiers: one aggregation, no
-    distinct-value discovery pass.
-    """
-    by_field = {qualifier: field for field, qualifier in QUALIFIERS.items()}
-    wide = (
-        cells.where(F.col("family") == FAMILY)
-        .groupBy("row_key")
-        .pivot("qualifier", list(by_field))
-        .agg(F.first("value"))
-    )
-    return wide.select(
-        F.col("row_key").alias("key"),
-        F.col(QUALIFIERS["commune"]).alias("commune"),
-        F.col(QUALIFIERS["amount"]).cast("double").alias("amount"),
-        F.col(QUALIFIERS["beneficiary"]).alias("beneficiary"),
-    )
+    def value_of(cell: Cell) -> Column:
+        here = (F.col("family") == cell.family) & (F.col("qualifier") == cell.qualifier)
+        return F.max(F.when(here, F.col("value"))).cast(cell.type)
+
+    fields = [value_of(cell).alias(field) for field, cell in mapping.cells.items()]
+    return cells.groupBy(F.col("row_key").alias(mapping.row_key)).agg(*fields)

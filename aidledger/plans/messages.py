@@ -16,7 +16,6 @@ from aidledger.operators import messages as msg
 from aidledger.sources.catalog import read_table as read_catalog_table
 from aidledger.sources.catalog import register_table, write_table
 from aidledger.sources.files import read_csv, write_csv
-from aidledger.sources.keyed_store import KeyedStore
 from aidledger.sources.tables import (
     MESSAGES,
     PAYMENT_SCHEMA,
@@ -27,6 +26,7 @@ from aidledger.sources.tables import (
     table_path,
 )
 from aidledger.sources.topic import publish
+from aidledger.sources.wide_columns import read_cells, read_records, write_records
 
 POSITION_AND_RECORD = ("topic", "topic_partition", "msg_offset", *msg.RECORD)
 
@@ -147,10 +147,31 @@ def keyed_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def keyed_store_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Records written into the keyed store and read back in key order."""
-    store = KeyedStore(spark, f"{new_work_dir(spark, 'keyed-store')}/store")
-    store.put(records(spark, tables_dir), 0)
-    return store.read_ordered()
+    """Records written into a wide-column table by row key and read back in key order."""
+    path = f"{new_work_dir(spark, 'keyed-store')}/records"
+    write_records(records(spark, tables_dir), path)
+    return read_records(spark, path).orderBy("key")
+
+
+#: Keyed records in two families: who was paid where, and what.
+PAYMENT_MAPPING = keyed.ColumnMapping("key", {
+    "commune": keyed.Cell("place", "LIBELLE_DE_LA_COMMUNE_DE_RESIDENCE"),
+    "amount": keyed.Cell("payment", "MONTANT_TOTAL", "double"),
+    "beneficiary": keyed.Cell("payment", "NOM_PRENOM_OU_RAISON_SOCIALE"),
+})
+
+
+def keyed_write_by_mapping(
+    spark: SparkSession,
+    tables_dir: str,
+    mapping: keyed.ColumnMapping = PAYMENT_MAPPING,
+    format: str = "parquet",
+    options: dict[str, str] | None = None,
+) -> DataFrame:
+    """Records written to a wide-column table under ``mapping``, and the cells that are stored there."""
+    path = f"{new_work_dir(spark, 'keyed-cells')}/records"
+    write_records(records(spark, tables_dir), path, mapping, format, options)
+    return read_cells(spark, path, mapping, format, options)
 
 
 def catalog_table_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -299,6 +320,18 @@ KEYED_STORE_ROUNDTRIP_SQL = """
 SELECT key, commune, amount, beneficiary FROM aid_records WHERE key <> ''
 """
 
+KEYED_WRITE_BY_MAPPING_SQL = """
+SELECT key AS row_key, 'place' AS family, 'LIBELLE_DE_LA_COMMUNE_DE_RESIDENCE' AS qualifier, commune AS value
+FROM aid_records WHERE key <> '' AND commune IS NOT NULL
+UNION ALL
+SELECT key, 'payment', 'NOM_PRENOM_OU_RAISON_SOCIALE', beneficiary
+FROM aid_records WHERE key <> '' AND beneficiary IS NOT NULL
+UNION ALL
+SELECT key, 'payment', 'MONTANT_TOTAL',
+       CAST(amount AS VARCHAR)  -- for amounts below ten million
+FROM aid_records WHERE key <> '' AND amount IS NOT NULL
+"""
+
 CELLS_TO_RECORDS_SQL = """
 SELECT key, commune, amount, beneficiary FROM aid_records
 WHERE commune IS NOT NULL OR amount IS NOT NULL OR beneficiary IS NOT NULL

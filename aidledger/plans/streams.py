@@ -8,10 +8,12 @@ returns what the job left in its output table.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from aidledger.operators import exports, messages
-from aidledger.sources.keyed_store import OVERWRITE, KeyedStore
+from aidledger.sources.keyed_table import KeyedTable
 from aidledger.sources.tables import (
     EXPORT_LINES,
     MESSAGES,
@@ -29,13 +31,18 @@ from aidledger.streaming.batches import drain, latest_snapshot, read_batches
 from aidledger.streaming.ingest import INGEST_COLUMNS, audited_records, start_keyed_ingest, start_unchecked_ingest
 
 EXPORT_LINES_SCHEMA = "file_name string, line_no bigint, line string"
+#: The main topic and the one for corrections.
+PAYMENT_TOPICS = ("aid.payments.v1", "aid.payments.corrections")
 
 
-def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None):
-    """The topic's messages as a stream, from the earliest one."""
+def message_stream(
+    spark: SparkSession, tables_dir: str, max_files_per_trigger: int | None = None, topics: Sequence[str] | None = None
+) -> DataFrame:
+    """The messages of ``topics`` (all by default) as a stream, from the earliest one."""
     folder, file_name = table_files(spark, tables_dir, MESSAGES)
     return read_topic(
         spark,
+        topics,
         landing_path=folder,
         file_pattern=file_name,
         starting_offsets=EARLIEST,
@@ -45,24 +52,24 @@ def message_stream(spark: SparkSession, tables_dir: str, max_files_per_trigger:
 
 def run_keyed_ingest(
     spark: SparkSession, stream: DataFrame, records: DataFrame, work_dir: str
-) -> tuple[KeyedStore, str, str]:
+) -> tuple[KeyedTable, str, str]:
     """Load ``records`` as the keyed table's starting state, then ingest ``stream``.
 
     Runs until the stream is drained.
     """
-    store = KeyedStore(spark, f"{work_dir}/keyed")
-    store.put(records, -1, mode=OVERWRITE)
+    table = KeyedTable(spark, f"{work_dir}/keyed")
+    table.replace(records)
     audit, quarantine = f"{work_dir}/audit", f"{work_dir}/quarantine"
-    drain(start_keyed_ingest(stream, store, audit, quarantine))
-    return store, audit, quarantine
+    drain(start_keyed_ingest(stream, table, audit, quarantine))
+    return table, audit, quarantine
 
 
 def keyed_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed record table after the topic is applied: one row per key, latest message wins."""
     work_dir = new_work_dir(spark, "keyed-ingest")
     records = read_table(spark, tables_dir, RECORDS)
-    store, _, _ = run_keyed_ingest(spark, message_stream(spark, tables_dir), records, work_dir)
-    return store.read_ordered()
+    table, _, _ = run_keyed_ingest(spark, message_stream(spark, tables_dir), records, work_dir)
+    return table.read_ordered()
 
 
 def stream_audit_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -137,18 +144,18 @@ def topic_ingest_from_latest(spark: SparkSession, tables_dir: str) -> DataFrame:
     while the job ran; over the stored topic that is the table as it was.
     """
     work_dir = new_work_dir(spark, "ingest-from-latest")
-    store = KeyedStore(spark, f"{work_dir}/keyed")
-    store.put(read_table(spark, tables_dir, RECORDS), -1, mode=OVERWRITE)
+    table = KeyedTable(spark, f"{work_dir}/keyed")
+    table.replace(read_table(spark, tables_dir, RECORDS))
     folder, file_name = table_files(spark, tables_dir, MESSAGES)
     stream = read_topic(spark, landing_path=folder, file_pattern=file_name, starting_offsets=LATEST)
-    drain(start_unchecked_ingest(stream, store))
-    return store.read_ordered()
+    drain(start_unchecked_ingest(stream, table))
+    return table.read_ordered()
 
 
 def topic_value_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message of both topics with its position, timestamp and value, from the earliest."""
     work_dir = new_work_dir(spark, "topic-values")
     output = f"{work_dir}/values"
-    stream = message_stream(spark, tables_dir)
+    stream = message_stream(spark, tables_dir, topics=PAYMENT_TOPICS)
     drain(jobs.start_value_sink(stream, output, f"{work_dir}/_checkpoint"))
     return spark.read.schema(topic_values(stream).schema).parquet(output)

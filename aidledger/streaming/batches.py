@@ -31,6 +31,19 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
     return hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hadoop_path)
 
 
+def complete_batches(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the batch folders below ``path`` whose write has finished."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    files = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    folders = [status.getPath() for status in files.listStatus(root)] if files.exists(root) else []
+    return sorted(
+        int(folder.getName().split("=")[1])
+        for folder in folders
+        if folder.getName().startswith(f"{BATCH_COLUMN}=") and files.exists(jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS"))
+    )
+
+
 def remembered(spark: SparkSession, path: str, first: Callable[[], int]) -> int:
     """The number kept at ``path``; the first call takes it from ``first`` and keeps it there.
 

@@ -6,8 +6,8 @@ micro-batch, handled in ``foreachBatch``:
 1. an empty batch writes nothing;
 2. messages that cannot be decoded go to the quarantine, with their error class;
 3. every decoded record with a non-NULL key goes to the audit table;
-4. the latest record of each non-empty key (greatest msg_ts, topic,
-   topic_partition, msg_offset) is written into the keyed store.
+4. the records with a non-empty key are merged into the keyed table, where the
+   latest of each key (greatest msg_ts, topic, topic_partition, msg_offset) wins.
 
 Each output lives in the batch's own ``batch_id=<n>`` folder and is replaced
 when a batch is re-run, so a replay after a failure changes nothing.  The
@@ -28,14 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aidledger.operators import keyed
 from aidledger.operators import messages as msg
-from aidledger.sources.keyed_store import KeyedStore, message_version
+from aidledger.sources.keyed_table import KeyedTable
 from aidledger.sources.topic import LATEST, read_topic
 from aidledger.streaming.batches import remembered, write_batch
 
 DEFAULT_TRIGGER = "10 seconds"
-DEFAULT_COMPACT_EVERY = 100
 ORDER_COLUMNS = ("topic", "topic_partition", "msg_offset", "msg_ts")
 INGEST_COLUMNS = (*ORDER_COLUMNS, "value")
 REJECT_COLUMNS = ("topic", "topic_partition", "msg_offset", "msg_ts", "value", "error")
@@ -48,8 +46,8 @@ def with_trigger(writer, trigger_interval: str | None):
     return writer.trigger(processingTime=trigger_interval)
 
 
-def checkpoint_for(store: KeyedStore) -> str:
-    return f"{store.path}/_checkpoint"
+def checkpoint_for(table: KeyedTable) -> str:
+    return f"{table.path}/_checkpoint"
 
 
 def audited_records(decoded: DataFrame) -> DataFrame:
@@ -60,17 +58,11 @@ def audited_records(decoded: DataFrame) -> DataFrame:
 def ingest_batch(
     batch: DataFrame,
     batch_id: int,
-    store: KeyedStore,
+    table: KeyedTable,
     audit_path: str | None,
     quarantine_path: str | None,
-    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> None:
-    """Apply one micro-batch of messages: quarantine, audit and keyed-store write.
-
-    Every ``compact_every`` batches the store's changes are folded into a new
-    base, so reading the table never has to go through more than that many
-    change folders.
-    """
+    """Apply one micro-batch of messages: quarantine, audit and merge into the keyed table."""
     # Decoded once and kept for the three outputs; the raw value stays for
     # the quarantine.
     decoded = msg.decode_messages(batch, keep=INGEST_COLUMNS).persist(
@@ -84,42 +76,36 @@ def ingest_batch(
             write_batch(rejects, quarantine_path, batch_id)
         if audit_path:
             write_batch(audited_records(decoded), audit_path, batch_id)
-        accepted = msg.accepted_records(decoded).drop("value")
-        fields = (*msg.RECORD[1:], *keyed.MESSAGE_ORDER)
-        latest = keyed.latest_per_key(accepted, keyed.message_order(), "key", fields)
-        store.put(latest, batch_id, version=message_version())
-        if compact_every and (batch_id + 1) % compact_every == 0:
-            store.compact(batch_id)
+        table.merge(msg.accepted_records(decoded), batch_id)
     finally:
         decoded.unpersist()
 
 
 def start_keyed_ingest(
     messages: DataFrame,
-    store: KeyedStore,
+    table: KeyedTable,
     audit_path: str | None = None,
     quarantine_path: str | None = None,
     checkpoint: str | None = None,
     trigger_interval: str | None = DEFAULT_TRIGGER,
     query_name: str | None = None,
-    compact_every: int | None = DEFAULT_COMPACT_EVERY,
 ) -> StreamingQuery:
-    """Start the ingest of the streaming ``messages`` into ``store``.
+    """Start the ingest of the streaming ``messages`` into ``table``.
 
     ``messages`` has ``topic, topic_partition, msg_offset, msg_ts, value``
     (see :func:`aidledger.sources.topic.read_topic`).  The checkpoint
-    defaults to ``<store>/_checkpoint``.  ``trigger_interval=None`` processes
+    defaults to ``<table>/_checkpoint``.  ``trigger_interval=None`` processes
     what is available now in bounded batches and stops, for scheduled runs.
 
     Micro-batches count from 0 under every new checkpoint.  Their writes are
-    numbered after the highest write that the store held when the checkpoint
+    numbered after the highest write that the table held when the checkpoint
     was new, so they never replace or hide behind those of an earlier one.
     """
-    checkpoint = checkpoint or checkpoint_for(store)
-    first_write = remembered(store.spark, f"{checkpoint}/first_write", store.next_write_id)
+    checkpoint = checkpoint or checkpoint_for(table)
+    first_write = remembered(table.spark, f"{checkpoint}/first_write", table.next_write)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, first_write + batch_id, store, audit_path, quarantine_path, compact_every)
+        ingest_batch(batch, first_write + batch_id, table, audit_path, quarantine_path)
 
     writer = with_trigger(
         messages.writeStream.foreachBatch(handle).option(
@@ -134,7 +120,7 @@ def start_keyed_ingest(
 
 def start_unchecked_ingest(
     messages: DataFrame,
-    store: KeyedStore,
+    table: KeyedTable,
     trigger_interval: str | None = DEFAULT_TRIGGER,
 ) -> StreamingQuery:
     """The ingest that keeps no position between runs.
@@ -143,14 +129,14 @@ def start_unchecked_ingest(
     restart begins again from the source's starting position (with ``latest``,
     messages sent while the job was down are never read).  Micro-batch ids
     start again at 0 in every run, so this run's writes are numbered after the
-    highest write already in the store and never replace an earlier run's.
+    highest write already in the table and never replace an earlier run's.
     Prefer :func:`start_keyed_ingest` with a kept checkpoint.
     """
-    fresh = f"{store.path}/_checkpoint-run-{uuid.uuid4().hex[:12]}"
-    first_write = store.next_write_id()
+    fresh = f"{table.path}/_checkpoint-run-{uuid.uuid4().hex[:12]}"
+    first_write = table.next_write()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, first_write + batch_id, store, None, None, compact_every=None)
+        ingest_batch(batch, first_write + batch_id, table, None, None)
 
     writer = messages.writeStream.foreachBatch(handle).option("checkpointLocation", fresh)
     return with_trigger(writer, trigger_interval).start()
@@ -176,8 +162,8 @@ def start_topic_ingest(
     table and the offsets that made it stay together.  The moment of the first
     start is kept with it: ``latest`` means later than that, also after a restart.
     """
-    store = KeyedStore(spark, table)
-    checkpoint = checkpoint or checkpoint_for(store)
+    keyed_table = KeyedTable(spark, table)
+    checkpoint = checkpoint or checkpoint_for(keyed_table)
     microseconds = remembered(spark, f"{checkpoint}/subscribed", lambda: time.time_ns() // 1000)
     messages = read_topic(
         spark,
@@ -189,7 +175,7 @@ def start_topic_ingest(
     )
     return start_keyed_ingest(
         messages,
-        store,
+        keyed_table,
         audit_path,
         quarantine_path,
         checkpoint=checkpoint,

@@ -49,7 +49,7 @@ def decode(value, sep=":", order=("key", "commune", "amount", "beneficiary")):
 
 
 def java_double_text(x: float) -> str:
-    """The JVM's shortest text for a double: 56.0, 1234.56, 1.2345678E7."""
+    """The JVM's shortest text for a double: 41.5, 1234.56, 1.2345678E7."""
     if math.isnan(x):
         return "NaN"
     if math.isinf(x):

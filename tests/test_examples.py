@@ -5,7 +5,7 @@ import os
 from aidledger.functions.messages import PRODUCER_ORDER, PRODUCER_SEPARATOR
 from aidledger.operators import aggregates, messages, ranking
 from aidledger.sources import catalog
-from aidledger.sources.keyed_store import KeyedStore
+from aidledger.sources.keyed_table import KeyedTable
 
 RECORD_SCHEMA = "key string, commune string, amount double, beneficiary string"
 # Made-up keyed records in the shape the ingest stores.
@@ -48,10 +48,10 @@ def test_records_round_trip_through_the_catalog(spark, work_dir):
     assert sorted(tuple(r) for r in catalog.read_table(spark, "aid_examples", "records").collect()) == RECORDS
 
 
-def test_records_round_trip_through_the_keyed_store_in_key_order(spark, work_dir):
-    store = KeyedStore(spark, os.path.join(work_dir, "store"))
-    store.put(spark.createDataFrame(RECORDS, RECORD_SCHEMA), 0)
-    assert [tuple(r) for r in store.read_ordered().collect()] == RECORDS
+def test_records_round_trip_through_the_keyed_table_in_key_order(spark, work_dir):
+    table = KeyedTable(spark, os.path.join(work_dir, "table"))
+    table.replace(spark.createDataFrame(RECORDS, RECORD_SCHEMA))
+    assert [tuple(r) for r in table.read_ordered().collect()] == RECORDS
 
 
 def test_producer_layout_is_not_the_stream_layout(spark):

@@ -59,10 +59,10 @@ def test_exact_amount(spark):
 
 
 def test_decimal_numbers(spark):
-    cases = ["56.0", " 7 ", "1e3", "1.2345e+03", "NaN", "-Infinity", "+Infinity", "12,5", "n/a",
+    cases = ["41.5", " 7 ", "1e3", "1.2345e+03", "NaN", "-Infinity", "+Infinity", "12,5", "n/a",
              "", "1.0d", "inf", "+NaN", ".5", "5."]
     got = [r[0] for r in _one_column(spark, cases).select(parse_decimal_number("v")).collect()]
-    expected = [56.0, 7.0, 1000.0, 1234.5, math.nan, -math.inf, math.inf, None, None, None, None,
+    expected = [41.5, 7.0, 1000.0, 1234.5, math.nan, -math.inf, math.inf, None, None, None, None,
                 None, None, 0.5, 5.0]
     for g, e in zip(got, expected):
         assert (g is None and e is None) or (math.isnan(e) and math.isnan(g)) or g == e
@@ -99,7 +99,7 @@ DECODE_CASES = [
     ("k:P:1e3:x", ("k", "P", 1000.0, "x", None)),
     ("k:P: 7 :x", ("k", "P", 7.0, "x", None)),
     ("k:P:1", (None, None, None, None, "field_count")),
-    ("k1_56.0_P_G", (None, None, None, None, "field_count")),
+    ("k1_41.5_P_G", (None, None, None, None, "field_count")),
     ("k:P:12,5:x", (None, None, None, None, "bad_amount")),
     ("k:P::x", (None, None, None, None, "bad_amount")),
     ("k:P:n/a:x", (None, None, None, None, "bad_amount")),
@@ -115,9 +115,9 @@ def test_decode_message(spark):
 
 
 def test_decode_producer_layout(spark):
-    df = _one_column(spark, ["k1_56.0_PREMONT_GAEC_X", "k1:PREMONT:56.0:G"])
+    df = _one_column(spark, ["k1_41.5_VALBRUNE_EARL_X", "k1:VALBRUNE:41.5:G"])
     got = [tuple(r[0]) for r in df.select(decode_message("v", PRODUCER_SEPARATOR, PRODUCER_ORDER)).collect()]
-    assert got == [("k1", "PREMONT", 56.0, "GAEC_X", None), (None, None, None, None, "field_count")]
+    assert got == [("k1", "VALBRUNE", 41.5, "EARL_X", None), (None, None, None, None, "field_count")]
 
 
 record_strategy = st.tuples(
@@ -144,10 +144,10 @@ def test_encode_then_decode_gives_records_back(spark, records):
 
 
 def test_amount_text(spark):
-    values = [56.0, 1234.56, 12345678.0, -0.5, 0.001, 0.0001, 100.0, 9999999.99]
+    values = [41.5, 1234.56, 12345678.0, -0.5, 0.001, 0.0001, 100.0, 9999999.99]
     got = [r[0] for r in _one_column(spark, values, "double").select(amount_text("v")).collect()]
     assert got == [brute_force.java_double_text(v) for v in values]
-    assert got[:4] == ["56.0", "1234.56", "1.2345678E7", "-0.5"]
+    assert got[:4] == ["41.5", "1234.56", "1.2345678E7", "-0.5"]
 
 
 # Made-up delimited lines with quoting edge cases.

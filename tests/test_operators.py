@@ -110,12 +110,12 @@ def test_amount_above_and_validation(spark):
 
 
 def test_tokenize_positions_and_counts(spark):
-    df = spark.createDataFrame([("Prémont GAEC",), ("GAEC, X",), ("",), ("!!",), (None,)], "t string")
+    df = spark.createDataFrame([("Prémont EARL",), ("EARL, X",), ("",), ("!!",), (None,)], "t string")
     rows = [tuple(r) for r in tokenize.tokenize(df, "t", keep=["t"]).collect()]
     expected = [(t, i + 1, tok) for (t,) in df.collect() for i, tok in enumerate(brute_force.tokens(t))]
     assert sorted(rows, key=repr) == sorted(expected, key=repr)
     counts = {r.token: r.n for r in tokenize.token_counts(df, "t").collect()}
-    assert counts == {"Pr": 1, "mont": 1, "GAEC": 2, "X": 1}
+    assert counts == {"Pr": 1, "mont": 1, "EARL": 2, "X": 1}
 
 
 # Made-up export files: a BOM and CRs, a blank line, a header copy, a quoted
@@ -123,7 +123,7 @@ def test_tokenize_positions_and_counts(spark):
 EXPORT_LINES = [
     ("f1.csv", 1, "\ufeffCode Postal De La Commune De Residence;Nom prenom ou raison sociale;"
                   "LIBELLE DE LA COMMUNE DE RESIDENCE;Montant Total\r"),
-    ("f1.csv", 2, '01000;"EARL ""A""; B";PREMONT;12.5\r'),
+    ("f1.csv", 2, '01000;"EARL ""A""; B";VALBRUNE;12.5\r'),
     ("f1.csv", 3, "\r"),
     ("f1.csv", 4, "Code Postal De La Commune De Residence;Nom prenom ou raison sociale;"
                   "LIBELLE DE LA COMMUNE DE RESIDENCE;Montant Total\r"),
@@ -143,7 +143,7 @@ def test_export_parsing(spark):
     classified = exports.classify_lines(lines)
     rows = {(r.file_name, r.line_no): tuple(r)[2:] for r in exports.export_rows(classified).collect()}
     assert rows == {
-        ("f1.csv", 2): ("01000", 'EARL "A"; B', "PREMONT", "12.5"),
+        ("f1.csv", 2): ("01000", 'EARL "A"; B', "VALBRUNE", "12.5"),
         ("f1.csv", 5): ("01000", "X", None, None),
         ("f1.csv", 6): ("02000", "Y", None, None),
         ("f2.csv", 2): ("02000", "Z", "LAON", "7"),
@@ -189,19 +189,19 @@ def test_merge_latest(spark):
 
 def test_cells_round_trip(spark):
     records = spark.createDataFrame(
-        [("k1", "PREMONT", 56.0, "GAEC"), ("k2", "", 1.2345678e7, None), ("k3", None, None, None)],
+        [("k1", "VALBRUNE", 41.5, "EARL"), ("k2", "", 1.2345678e7, None), ("k3", None, None, None)],
         "key string, commune string, amount double, beneficiary string",
     )
     cells = keyed.records_to_cells(records)
     assert sorted(tuple(r) for r in cells.collect()) == [
-        ("k1", "commune", "LIBELLE_DE_LA_COMMUNE_DE_RESIDENCE", "PREMONT"),
-        ("k1", "commune", "MONTANT_TOTAL", "56.0"),
-        ("k1", "commune", "NOM_PRENOM_OU_RAISON_SOCIALE", "GAEC"),
+        ("k1", "commune", "LIBELLE_DE_LA_COMMUNE_DE_RESIDENCE", "VALBRUNE"),
+        ("k1", "commune", "MONTANT_TOTAL", "41.5"),
+        ("k1", "commune", "NOM_PRENOM_OU_RAISON_SOCIALE", "EARL"),
         ("k2", "commune", "LIBELLE_DE_LA_COMMUNE_DE_RESIDENCE", ""),
         ("k2", "commune", "MONTANT_TOTAL", "1.2345678E7"),
     ]
     back = sorted(tuple(r) for r in keyed.cells_to_records(cells).collect())
-    assert back == [("k1", "PREMONT", 56.0, "GAEC"), ("k2", "", 1.2345678e7, None)]
+    assert back == [("k1", "VALBRUNE", 41.5, "EARL"), ("k2", "", 1.2345678e7, None)]
 
 
 def test_export_rows_with_rejects_is_rows_plus_quarantine(spark):

@@ -37,6 +37,7 @@ SQL_QUERIES = [
     (messages, "keyed_table_scan", "KEYED_TABLE_SCAN_SQL"),
     (messages, "keyed_store_roundtrip", "KEYED_STORE_ROUNDTRIP_SQL"),
     (messages, "cells_to_records", "CELLS_TO_RECORDS_SQL"),
+    (messages, "keyed_write_by_mapping", "KEYED_WRITE_BY_MAPPING_SQL"),
     (messages, "message_roundtrip", "MESSAGE_ROUNDTRIP_SQL"),
     (messages, "catalog_table_roundtrip", "KEYED_TABLE_SCAN_SQL"),
     (messages, "payments_table_scan", "PAYMENTS_SCAN_SQL"),

@@ -1,4 +1,4 @@
-"""Sources and sinks: delimited files, catalog tables, the keyed store and the topic."""
+"""Sources and sinks: delimited files, catalog tables, the keyed table, wide columns and the topic."""
 
 import glob
 import os
@@ -6,8 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from aidledger.sources import catalog, files, topic
-from aidledger.sources.keyed_store import KeyedStore, message_version
+from aidledger.operators import keyed
+from aidledger.sources import catalog, files, topic, wide_columns
+from aidledger.sources.keyed_table import KeyedTable
 from aidledger.sources.tables import PAYMENT_SCHEMA
 
 RECORD_SCHEMA = "key string, commune string, amount double, beneficiary string"
@@ -16,7 +17,7 @@ RECORD_SCHEMA = "key string, commune string, amount double, beneficiary string"
 def test_csv_sink_round_trip_keeps_empty_text_and_nulls(spark, work_dir):
     # Made-up payment rows with separators, quotes, padding and empty text.
     rows = [
-        ("01000", 'EARL "A", B', "PREMONT", " 12.5 ", None),
+        ("01000", 'EARL "A", B', "VALBRUNE", " 12.5 ", None),
         ("", "x;y", "", None, "AIDE"),
         (None, "line\nbreak", "ÉPINAL", "1,5", ""),
     ] * 2
@@ -48,57 +49,76 @@ def test_export_csv_reader_resolves_headers(spark, work_dir):
     path = os.path.join(work_dir, "export.csv")
     with open(path, "w", encoding="utf-8") as out:
         out.write("Libelle de la commune de residence;MONTANT total;Nom Prenom ou Raison Sociale\n")
-        out.write('PREMONT;12.5;"GAEC ""X""; Y"\n')
+        out.write('VALBRUNE;12.5;"EARL ""X""; Y"\n')
         out.write('"";;\n')
     df = files.read_export_csv(spark, path)
     assert df.columns == ["commune", "amount", "beneficiary"]
     assert sorted(map(tuple, df.collect()), key=repr) == sorted(
-        [("PREMONT", "12.5", 'GAEC "X"; Y'), ("", None, None)], key=repr
+        [("VALBRUNE", "12.5", 'EARL "X"; Y'), ("", None, None)], key=repr
     )
 
 
 def test_catalog_round_trip_leaves_siblings(spark, work_dir):
     database = "aid_catalog_test"
-    a = spark.createDataFrame([("k1", "P", 56.0, "G")], RECORD_SCHEMA)
+    a = spark.createDataFrame([("k1", "P", 41.5, "G")], RECORD_SCHEMA)
     b = spark.createDataFrame([("k2", None, None, "H")], RECORD_SCHEMA)
     location = os.path.join(work_dir, "it's here.db")
     catalog.write_table(a, database, "a", location)
     catalog.write_table(b, database, "b", location)
     catalog.write_table(b, database, "b", location)
-    assert [tuple(r) for r in catalog.read_table(spark, database, "a").collect()] == [("k1", "P", 56.0, "G")]
+    assert [tuple(r) for r in catalog.read_table(spark, database, "a").collect()] == [("k1", "P", 41.5, "G")]
     assert [tuple(r) for r in catalog.read_table(spark, database, "b").collect()] == [("k2", None, None, "H")]
 
 
 def test_catalog_names_are_never_spliced_into_sql(spark, work_dir):
-    df = spark.createDataFrame([("k1", "P", 56.0, "G")], RECORD_SCHEMA)
+    df = spark.createDataFrame([("k1", "P", 41.5, "G")], RECORD_SCHEMA)
     with pytest.raises(Exception):
         catalog.write_table(df, "x; DROP DATABASE default", "t", os.path.join(work_dir, "x.db"))
     assert spark.catalog.databaseExists("default")
 
 
-def test_keyed_store_put_read_replay(spark, work_dir):
-    store = KeyedStore(spark, os.path.join(work_dir, "store"))
-    base = spark.createDataFrame(
-        [("k1", "A", 1.0, "x"), ("k2", None, None, None), ("", "E", 0.0, "e")], RECORD_SCHEMA
-    )
-    store.put(base, -1)
-    assert [tuple(r) for r in store.read_ordered().collect()] == [("k1", "A", 1.0, "x"), ("k2", None, None, None)]
+def test_keyed_table_merges_and_repeats_writes(spark, work_dir):
+    table = KeyedTable(spark, os.path.join(work_dir, "table"))
+    assert table.read().count() == 0 and table.next_write() == 0
+    base = [("k1", "A", 1.0, "x"), ("k2", None, None, None), ("", "E", 0.0, "e"), (None, "E", 0.0, "e")]
+    table.replace(spark.createDataFrame(base, RECORD_SCHEMA))
+    assert [tuple(r) for r in table.read_ordered().collect()] == base[:2]
     newer = spark.createDataFrame(
-        [("k2", "B", 2.0, "y", "2026-03-02 10:00:00", "t", 0, 5), ("k3", "C", 3.0, "z", "2026-03-01 10:00:00", "t", 0, 1)],
+        [("k2", "B", 2.0, "y", "2026-03-02 10:00:00", "t", 0, 5), ("k3", "C", 3.0, None, "2026-03-01 10:00:00", "t", 0, 1)],
         RECORD_SCHEMA + ", msg_ts string, topic string, topic_partition int, msg_offset bigint",
     ).withColumn("msg_ts", F.col("msg_ts").cast("timestamp"))
-    store.put(newer, 0, version=message_version())
-    expected = [("k1", "A", 1.0, "x"), ("k2", "B", 2.0, "y"), ("k3", "C", 3.0, "z")]
-    assert [tuple(r) for r in store.read_ordered().collect()] == expected
-    store.put(newer, 0, version=message_version())
-    assert [tuple(r) for r in store.read_ordered().collect()] == expected
+    expected = [("k1", "A", 1.0, "x"), ("k2", "B", 2.0, "y"), ("k3", "C", 3.0, None)]
     older = newer.withColumn("commune", F.lit("OLD")).withColumn("msg_ts", F.col("msg_ts") - F.expr("INTERVAL 1 DAY"))
-    store.put(older, 1, version=message_version())
-    assert [tuple(r) for r in store.read_ordered().collect()] == expected
-    compacted = store.compact_to(os.path.join(work_dir, "compacted"))
-    assert [tuple(r) for r in compacted.read_ordered().collect()] == expected
-    with pytest.raises(ValueError):
-        store.compact_to(store.path)
+    for messages, write in ((newer, 1), (newer, 1), (older, 2)):
+        table.merge(messages, write)
+        assert [tuple(r) for r in table.read_ordered().collect()] == expected
+    # A write that didn't finish (no success marker) is ignored and made again.
+    table.merge(newer.withColumn("commune", F.lit("HALF")).withColumn("msg_offset", F.lit(99).cast("bigint")), 3)
+    os.remove(os.path.join(table.path, "batch_id=3", "_SUCCESS"))
+    assert [tuple(r) for r in table.read_ordered().collect()] == expected and table.next_write() == 3
+
+
+TWO_FAMILIES = keyed.ColumnMapping(
+    "key", {"commune": keyed.Cell("a", "C"), "amount": keyed.Cell("b", "C", "double"), "beneficiary": keyed.Cell("b", "N")}
+)
+
+
+@pytest.mark.parametrize("mapping", [keyed.RECORD_MAPPING, TWO_FAMILIES], ids=["one family", "two families"])
+@pytest.mark.parametrize("format,options", [
+    ("parquet", None), ("json", {"compression": "gzip"}), ("csv", {"header": "true", "nullValue": "NULL", "emptyValue": "EMPTY", "sep": "|"}),
+])
+def test_wide_columns_round_trip_in_any_format(spark, work_dir, mapping, format, options):
+    rows = [("k1", "A|;", 1.5, 'x "y"'), ("k2", None, None, None), ("k3", "Å", -2.0, None), ("", "E", 0.0, "e")]
+    path = os.path.join(work_dir, "wide")
+    for _ in range(2):  # writing the same records again changes nothing
+        wide_columns.write_records(spark.createDataFrame(rows, RECORD_SCHEMA), path, mapping, format, options)
+        back = wide_columns.read_records(spark, path, mapping, format, options)
+        assert sorted(tuple(r) for r in back.collect()) == rows[:3]
+        cells = {tuple(r) for r in wide_columns.read_cells(spark, path, mapping, format, options).collect()}
+        assert cells == {
+            (row[0], cell.family, cell.qualifier, str(value))
+            for row in rows[:3] for value, cell in zip(row[1:], mapping.cells.values()) if value is not None
+        }
 
 
 def test_topic_publish_offline(spark, work_dir):
@@ -110,62 +130,6 @@ def test_topic_publish_offline(spark, work_dir):
         topic.publish(df, "aid.payments")
 
 
-def test_keyed_store_current_cells(spark, work_dir):
-    store = KeyedStore(spark, os.path.join(work_dir, "store"))
-    store.put(spark.createDataFrame([("k1", "A", 1.0, None)], RECORD_SCHEMA), 0)
-    store.put(spark.createDataFrame([("k1", "B", None, "x")], RECORD_SCHEMA), 1)
-    cells = {(r.family, r.qualifier): r.value for r in store.current_cells().collect()}
-    assert cells == {
-        ("rowkey", "key"): "k1",
-        ("commune", "LIBELLE_DE_LA_COMMUNE_DE_RESIDENCE"): "B",
-        ("commune", "MONTANT_TOTAL"): "1.0",
-        ("commune", "NOM_PRENOM_OU_RAISON_SOCIALE"): "x",
-    }
-    assert [tuple(r) for r in store.read().collect()] == [("k1", "B", 1.0, "x")]
-
-
-def _records(spark, rows):
-    return spark.createDataFrame(rows, RECORD_SCHEMA)
-
-
-def test_keyed_store_upsert_versus_overwrite(spark, work_dir):
-    first = [("k1", "A", 1.0, "x"), ("k2", "B", 2.0, "y")]
-    newer = [("k2", "B2", 2.5, "y2"), ("k3", "C", 3.0, "z")]
-    upserted = KeyedStore(spark, os.path.join(work_dir, "upsert"))
-    upserted.put(_records(spark, first), 0)
-    upserted.put(_records(spark, newer), 1)
-    assert [tuple(r) for r in upserted.read_ordered().collect()] == [
-        ("k1", "A", 1.0, "x"), ("k2", "B2", 2.5, "y2"), ("k3", "C", 3.0, "z")
-    ]
-    replaced = KeyedStore(spark, os.path.join(work_dir, "overwrite"))
-    replaced.put(_records(spark, first), 0)
-    replaced.put(_records(spark, newer), 1, mode="overwrite")
-    assert [tuple(r) for r in replaced.read_ordered().collect()] == [
-        ("k2", "B2", 2.5, "y2"), ("k3", "C", 3.0, "z")
-    ]
-    with pytest.raises(ValueError):
-        replaced.put(_records(spark, newer), 2, mode="replace")
-
-
-def test_keyed_store_compaction_keeps_the_answer(spark, work_dir):
-    store = KeyedStore(spark, os.path.join(work_dir, "store"))
-    store.put(_records(spark, [("k1", "A", 1.0, None), ("k2", "B", 2.0, "y")]), -1, mode="overwrite")
-    for batch_id in range(4):
-        store.put(_records(spark, [(f"k{batch_id % 3}", f"C{batch_id}", float(batch_id), None)]), batch_id)
-    before = [tuple(r) for r in store.read_ordered().collect()]
-    store.compact(2)
-    store.compact(2)
-    assert store.complete_bases() == [-1, 2]
-    assert [tuple(r) for r in store.read_ordered().collect()] == before
-    store.put(_records(spark, [("k9", "N", 9.0, "n")]), 4)
-    after = [tuple(r) for r in store.read_ordered().collect()]
-    assert after == sorted(before + [("k9", "N", 9.0, "n")])
-    # A base whose write did not finish (no success marker) is ignored.
-    os.remove(os.path.join(store.base_folder(2), "_SUCCESS"))
-    assert store.complete_bases() == [-1]
-    assert [tuple(r) for r in store.read_ordered().collect()] == after
-
-
 def test_csv_sink_is_standard_csv(spark, work_dir):
     import csv
 

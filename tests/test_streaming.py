@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from aidledger.operators import keyed
 from aidledger.operators import messages as msg
-from aidledger.sources.keyed_store import KeyedStore
+from aidledger.sources.keyed_table import KeyedTable
 from aidledger.plans import streams
 from aidledger.sources.tables import (
     EXPORT_LINES, MESSAGE_SCHEMA, MESSAGES, PAYMENT_SCHEMA, PAYMENTS, RECORD_SCHEMA, RECORDS, read_table, stream_table,
 )
 from aidledger.sources.topic import EARLIEST, read_topic
 from aidledger.streaming import jobs
-from aidledger.streaming.batches import drain, latest_snapshot, read_batches
+from aidledger.streaming.batches import batch_folder, drain, latest_snapshot, read_batches
 from aidledger.streaming.ingest import start_keyed_ingest, start_topic_ingest
 from aidledger.operators import aggregates, ranking
 
@@ -40,20 +40,16 @@ def _batch_answer(spark, tables_dir):
     return sorted(tuple(r) for r in merged.collect())
 
 
-@pytest.mark.parametrize("compact_every", [None, 2])
-def test_stream_ingest_equals_batch_merge(spark, small_tables_dir, work_dir, compact_every):
+def test_stream_ingest_equals_batch_merge(spark, small_tables_dir, work_dir):
     landing = _landing(spark, small_tables_dir, work_dir)
-    store = KeyedStore(spark, os.path.join(work_dir, "keyed"))
-    store.put(read_table(spark, small_tables_dir, RECORDS), -1, mode="overwrite")
+    store = KeyedTable(spark, os.path.join(work_dir, "keyed"))
+    store.replace(read_table(spark, small_tables_dir, RECORDS))
     stream = read_topic(spark, landing_path=landing, starting_offsets=EARLIEST, max_files_per_trigger=1)
     audit, quarantine = os.path.join(work_dir, "audit"), os.path.join(work_dir, "quarantine")
-    query = start_keyed_ingest(
-        stream, store, audit, quarantine, trigger_interval=FAST, compact_every=compact_every
-    )
+    query = start_keyed_ingest(stream, store, audit, quarantine, trigger_interval=FAST)
     drain(query)
     assert query.lastProgress["batchId"] >= 3
-    if compact_every:
-        assert store.complete_bases()[-1] >= 1
+    assert len([name for name in os.listdir(store.path) if name.startswith("batch_id=")]) <= 3
     assert sorted(tuple(r) for r in store.read().collect()) == _batch_answer(spark, small_tables_dir)
     messages = read_table(spark, small_tables_dir, MESSAGES)
     decoded = msg.decode_messages(messages)
@@ -69,8 +65,8 @@ def test_stream_ingest_restart_and_replay(spark, small_tables_dir, work_dir):
     order = ["msg_ts", "topic", "topic_partition", "msg_offset"]
     early = F.col("msg_ts") < F.lit("2026-03-16").cast("timestamp")
     messages.where(early).repartitionByRange(2, *order).write.mode("append").parquet(landing)
-    store = KeyedStore(spark, os.path.join(work_dir, "keyed"))
-    store.put(read_table(spark, small_tables_dir, RECORDS), -1)
+    store = KeyedTable(spark, os.path.join(work_dir, "keyed"))
+    store.replace(read_table(spark, small_tables_dir, RECORDS))
     audit = os.path.join(work_dir, "audit")
 
     def run():
@@ -90,8 +86,9 @@ def test_stream_ingest_restart_and_replay(spark, small_tables_dir, work_dir):
             os.remove(os.path.join(commits, name))
     # ... and as if its writes were cut short: no audit output, no success
     # marker on its store write.
-    shutil.rmtree(os.path.join(audit, f"batch_id={last}"))
-    os.remove(os.path.join(store.batch_path(last), "_SUCCESS"))
+    written = store.next_write() - 1
+    shutil.rmtree(batch_folder(audit, written))
+    os.remove(os.path.join(batch_folder(store.path, written), "_SUCCESS"))
     messages.where(~early).repartitionByRange(2, *order).write.mode("append").parquet(landing)
     run()
     assert sorted(tuple(r) for r in store.read().collect()) == _batch_answer(spark, small_tables_dir)
@@ -143,20 +140,20 @@ def test_empty_batches_write_nothing(spark, work_dir):
 def test_topic_ingest_entry_point(spark, small_tables_dir, work_dir):
     landing = _landing(spark, small_tables_dir, work_dir)
     table = os.path.join(work_dir, "keyed")
-    KeyedStore(spark, table).put(read_table(spark, small_tables_dir, RECORDS), -1, mode="overwrite")
+    KeyedTable(spark, table).replace(read_table(spark, small_tables_dir, RECORDS))
     topics = [r.topic for r in read_table(spark, small_tables_dir, MESSAGES).select("topic").distinct().collect()]
     query = start_topic_ingest(
         spark, topics, table, landing_path=landing, starting_offsets=EARLIEST, trigger_interval=FAST
     )
     drain(query)
     assert os.path.isdir(os.path.join(table, "_checkpoint"))
-    assert sorted(tuple(r) for r in KeyedStore(spark, table).read().collect()) == _batch_answer(spark, small_tables_dir)
+    assert sorted(tuple(r) for r in KeyedTable(spark, table).read().collect()) == _batch_answer(spark, small_tables_dir)
 
 
 def test_available_now_runs_catch_up_batches(spark, small_tables_dir, work_dir):
     landing = _landing(spark, small_tables_dir, work_dir)
-    store = KeyedStore(spark, os.path.join(work_dir, "keyed"))
-    store.put(read_table(spark, small_tables_dir, RECORDS), -1, mode="overwrite")
+    store = KeyedTable(spark, os.path.join(work_dir, "keyed"))
+    store.replace(read_table(spark, small_tables_dir, RECORDS))
     stream = read_topic(spark, landing_path=landing, starting_offsets=EARLIEST, max_files_per_trigger=2)
     query = start_keyed_ingest(stream, store, trigger_interval=None)
     query.awaitTermination()
@@ -174,9 +171,9 @@ def test_latest_skips_messages_already_landed(spark, small_tables_dir, work_dir)
     early = F.col("msg_ts") < F.lit("2026-03-16").cast("timestamp")
     messages.where(early).write.parquet(landing)
     time.sleep(1.1)
-    store = KeyedStore(spark, os.path.join(work_dir, "keyed"))
+    store = KeyedTable(spark, os.path.join(work_dir, "keyed"))
     records = read_table(spark, small_tables_dir, RECORDS)
-    store.put(records, -1, mode="overwrite")
+    store.replace(records)
 
     def run(extra):
         stream = read_topic(spark, landing_path=landing, starting_offsets="latest")
@@ -221,10 +218,10 @@ def test_messages_landed_while_the_job_was_down_are_applied(spark, work_dir):
     time.sleep(0.05)
     _message(spark, landing, 2, "while-down")
     start()
-    assert [r.key for r in KeyedStore(spark, table).read().collect()] == ["while-down"]
+    assert [r.key for r in KeyedTable(spark, table).read().collect()] == ["while-down"]
 
 
-def test_a_new_checkpoint_on_a_compacted_table_loses_nothing(spark, work_dir):
+def test_a_new_checkpoint_on_the_same_table_loses_nothing(spark, work_dir):
     landing, table, audit = (os.path.join(work_dir, name) for name in ("landing", "keyed", "audit"))
     start = lambda checkpoint: drain(start_topic_ingest(
         spark, ["t"], table, os.path.join(work_dir, checkpoint), landing_path=landing,
@@ -232,10 +229,9 @@ def test_a_new_checkpoint_on_a_compacted_table_loses_nothing(spark, work_dir):
     ))
     _message(spark, landing, 1, "first")
     start("one")
-    KeyedStore(spark, table).compact(0)
     _message(spark, landing, 2, "second")
     start("two")
-    assert sorted(r.key for r in KeyedStore(spark, table).read().collect()) == ["first", "second"]
+    assert sorted(r.key for r in KeyedTable(spark, table).read().collect()) == ["first", "second"]
     assert sorted(r.key for r in read_batches(spark, audit).collect()) == ["first", "first", "second"]
 
 
