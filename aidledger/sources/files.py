@@ -128,7 +128,11 @@ def read_lines(spark: SparkSession, path: str, max_broadcast_rows: int = 100_000
 
 
 def read_lines_with_first(
-    spark: SparkSession, path: str, max_broadcast_rows: int = 100_000
+    spark: SparkSession,
+    path: str | list[str],
+    max_broadcast_rows: int = 100_000,
+    work_dir: str | None = None,
+    **options: str,
 ) -> tuple[DataFrame, DataFrame]:
     """The lines of the text files at ``path``, and the first line of each file.
 
@@ -145,6 +149,9 @@ def read_lines_with_first(
     size can't lose or renumber any.  Each split's first line number comes
     from the line counts of the file's earlier splits (one row per split,
     joined back after a size check).
+
+    The stored rows go below ``work_dir``, by default a new folder in the shared
+    checkpoint folder.  ``options`` go to Spark's text reader.
     """
     from pyspark.sql import Window
 
@@ -153,8 +160,9 @@ def read_lines_with_first(
 
     if not path:
         raise ValueError("an input path is required")
-    stored = f"{new_work_dir(spark, 'lines')}/lines"
-    scanned = spark.read.text(path).select(
+    work_dir = work_dir or new_work_dir(spark, "lines")
+    stored = f"{work_dir}/lines"
+    scanned = spark.read.options(**options).text(path).select(
         F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__id"),
@@ -176,7 +184,9 @@ def read_lines_with_first(
         "__first",
         "__first_line",
         F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__start"),
-    ).checkpoint()
+    )
+    starts.write.parquet(f"{work_dir}/splits")
+    starts = spark.read.schema(starts.schema).parquet(f"{work_dir}/splits")
     offsets = starts.select("file_name", "__block", "__first", "__start")
     numbered = lookup_join(raw, offsets, ["file_name", "__block"], "inner", max_broadcast_rows)
     lines = numbered.select(

@@ -11,7 +11,7 @@ checkpoint, so they survive a restart.
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,8 +20,10 @@ from aidledger.functions.messages import BAD_AMOUNT, FIELD_COUNT, NULL_MESSAGE
 from aidledger.operators import exports, ranking
 from aidledger.operators import messages as msg
 from aidledger.operators.joins import lookup_join
+from aidledger.sources.files import read_lines_with_first
+from aidledger.sources.tables import new_work_dir
 from aidledger.sources.topic import topic_values
-from aidledger.streaming.batches import SnapshotWriter, snapshot_before, write_batch
+from aidledger.streaming.batches import SnapshotWriter, delete_folder, snapshot_before, write_batch
 from aidledger.streaming.ingest import DEFAULT_TRIGGER, with_trigger
 
 def _start(writer, checkpoint: str, trigger_interval: str | None) -> StreamingQuery:
@@ -171,6 +173,45 @@ def start_export_ingest(
     return _start(lines.writeStream.foreachBatch(_per_batch(write)), checkpoint, trigger_interval)
 
 
+def start_export_file_ingest(
+    spark: SparkSession,
+    folder: str,
+    output: str,
+    checkpoint: str,
+    trigger_interval: str | None = DEFAULT_TRIGGER,
+    files_per_batch: int = 1000,
+) -> StreamingQuery:
+    """Parse export files as they land below ``folder`` and append their rows to the payments table.
+
+    A file must appear whole, as by a rename.  The stream itself carries only
+    the names of new files, and its checkpoint takes each of them once.  A
+    batch then reads its files in parallel splits, numbers their lines and
+    parses every file by its own header.  ``file_name`` is the path below
+    ``folder``.
+    """
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        paths = [row["path"] for row in batch.select("path").collect()]  # files_per_batch at most
+        work_dir = new_work_dir(session, "landed-lines")
+        lines, headers = read_lines_with_first(session, paths, work_dir=work_dir, lineSep="\n")
+        rows = exports.export_rows(exports.classify_lines(lines, first_lines=headers))
+        below = F.substring_index("file_name", f"/{name}/", -1)
+        write_batch(rows.withColumn("file_name", F.url_decode(F.replace(below, F.lit("+"), F.lit("%2B")))), output, batch_id)
+        delete_folder(session, work_dir)
+
+    name = folder.rstrip("/").rsplit("/", 1)[-1]
+    # Without their content, files are only listed.
+    landed = (
+        spark.readStream.format("binaryFile").schema("path string, modificationTime timestamp, length bigint, content binary")
+        .option("recursiveFileLookup", "true")
+        .option("maxFilesPerTrigger", str(files_per_batch))
+        .load(folder)
+        .select("path")
+    )
+    return _start(landed.writeStream.foreachBatch(_per_batch(write)), checkpoint, trigger_interval)
+
+
 def start_value_sink(
     messages: DataFrame, output: str, checkpoint: str, trigger_interval: str = DEFAULT_TRIGGER
 ) -> StreamingQuery:

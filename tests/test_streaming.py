@@ -293,3 +293,25 @@ def test_export_lines_wait_for_their_header_and_keep_it(spark, work_dir):
     for name in ("3", ".3.crc"):  # as if the job had stopped before the last batch was committed
         os.remove(os.path.join(checkpoint, "commits", name))
     assert ingest() == expected
+
+
+def test_export_files_are_ingested_once_as_they_land(spark, work_dir):
+    names = "CODE POSTAL DE LA COMMUNE DE RESIDENCE;NOM PRENOM OU RAISON SOCIALE;LIBELLE DE LA COMMUNE DE RESIDENCE;MONTANT TOTAL"
+    turned = ";".join(reversed(names.split(";")))
+    waves = [  # made-up export files
+        {"2023/a b.csv": f"\ufeff{names}\r\n1;Ann;Ay;10\r\n\r\n2;Be;Ay;20\r\n", "2023/none.csv": ""},
+        {"2024/a+b%20.csv": f"{turned}\n30;By;Bob;3\n{turned}\n40;By;Ben", "2024/c.csv": f"{names}\n4;C\rd;Cy;"},
+    ]
+    landing, output, checkpoint = (os.path.join(work_dir, name) for name in ("landing", "payments", "checkpoint"))
+    found = []
+    for wave in waves:
+        for name, text in wave.items():
+            os.makedirs(os.path.dirname(os.path.join(landing, name)), exist_ok=True)
+            with open(os.path.join(landing, name), "w", encoding="utf-8", newline="") as out:
+                out.write(text)
+        drain(jobs.start_export_file_ingest(spark, landing, output, checkpoint, FAST, files_per_batch=1))
+        found.append(sorted(tuple(r)[:6] for r in read_batches(spark, output).collect()))
+    first = [("2023/a b.csv", 2, "1", "Ann", "Ay", "10"), ("2023/a b.csv", 4, "2", "Be", "Ay", "20")]
+    assert found == [first, first + [
+        ("2024/a+b%20.csv", 2, "3", "Bob", "By", "30"), ("2024/a+b%20.csv", 4, None, "Ben", "By", "40"), ("2024/c.csv", 2, "4", "C\rd", "Cy", None),
+    ]]
