@@ -14,6 +14,8 @@ parsing is built-in expressions (see :mod:`aidledger.functions.delimited`).
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,6 +31,9 @@ EXPORT_HEADERS = {
     "amount": "MONTANT TOTAL",
 }
 
+#: Columns that only some export files have, besides the ones above.
+YEARLY_HEADERS = {**EXPORT_HEADERS, "aid_scheme": "LIBELLE DE LA MESURE", "year_text": "ANNEE"}
+
 SEPARATOR = ";"
 
 HEADER = "header"
@@ -37,7 +42,7 @@ HEADER_REPEAT = "header_repeat"
 DATA = "data"
 
 
-def _file_headers(clean: DataFrame) -> DataFrame:
+def _file_headers(clean: DataFrame, columns: dict[str, str] = EXPORT_HEADERS) -> DataFrame:
     """One row per file: header text, field count and 1-based column positions (0 = absent)."""
     names = F.transform(
         split_fields("__header", SEPARATOR),
@@ -48,7 +53,7 @@ def _file_headers(clean: DataFrame) -> DataFrame:
     )
     positions = [
         F.array_position(F.col("__names"), F.lit(header)).cast("int").alias(f"__pos_{column}")
-        for column, header in EXPORT_HEADERS.items()
+        for column, header in columns.items()
     ]
     return headers.withColumn("__names", names).select(
         "file_name",
@@ -62,6 +67,7 @@ def classify_lines(
     lines: DataFrame,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
     first_lines: DataFrame | None = None,
+    columns: dict[str, str] = EXPORT_HEADERS,
 ) -> DataFrame:
     """Every line with its kind, its parsed fields and its file's header layout.
 
@@ -69,7 +75,7 @@ def classify_lines(
     ``fields`` and ``n_fields`` (data lines only), ``header_fields``,
     ``header_ok`` and ``pos_<column>``.  ``first_lines`` (``file_name,
     line``), when the reader already has each file's line 1, saves the pass
-    that would find them among the lines.
+    that would find them among the lines.  ``columns`` gives the headers to look for.
     """
     clean = lines.select(
         "file_name", "line_no", "line", strip_line_end("line").alias("__text")
@@ -83,7 +89,7 @@ def classify_lines(
     # One row per file, computed once: its size check and the join both read
     # the stored rows instead of scanning the lines again.
     shared_dir(lines.sparkSession)
-    headers = _file_headers(header_source).checkpoint()
+    headers = _file_headers(header_source, columns).checkpoint()
     joined = lookup_join(
         clean, headers, "file_name", "inner", max_broadcast_rows, salt_by=["line_no"]
     )
@@ -106,28 +112,40 @@ def classify_lines(
         F.size(fields).alias("n_fields"),
         F.col("__header_fields").alias("header_fields"),
         header_ok.alias("header_ok"),
-        *[F.col(f"__pos_{c}").alias(f"pos_{c}") for c in EXPORT_HEADERS],
+        *[F.col(f"__pos_{c}").alias(f"pos_{c}") for c in columns],
     )
 
 
-def _payment_values() -> list:
+def _payment_values(columns: Iterable[str] = EXPORT_HEADERS) -> list:
     """Each payment column: the field at its header's position, NULL past the line's end."""
     return [
         F.when(F.col(f"pos_{c}") > 0, F.get(F.col("fields"), F.col(f"pos_{c}") - 1))
         .cast("string")
         .alias(c)
-        for c in EXPORT_HEADERS
+        for c in columns
     ]
 
 
-def export_rows(classified: DataFrame) -> DataFrame:
-    """One row per data line: file_name, line_no and the four payment columns as text.
+def export_rows(classified: DataFrame, columns: Iterable[str] = EXPORT_HEADERS) -> DataFrame:
+    """One row per data line: file_name, line_no and the payment ``columns`` as text.
 
     Each value is the field at its header's position; a field past the
     line's end, or a column the header lacks, is NULL; surplus fields are ignored.
     """
     data = classified.where(F.col("kind") == DATA)
-    return data.select("file_name", F.col("line_no").cast("bigint"), *_payment_values())
+    return data.select("file_name", F.col("line_no").cast("bigint"), *_payment_values(columns))
+
+
+def yearly_rows(lines: DataFrame) -> DataFrame:
+    """:func:`export_rows` of ``lines`` with ``aid_scheme`` and ``year``.
+
+    The year is the row's own if its field is exactly four digits, else the
+    first folder in the file's name that is, else NULL.
+    """
+    rows = export_rows(classify_lines(lines, columns=YEARLY_HEADERS), YEARLY_HEADERS)
+    folder = F.nullif(F.regexp_extract("file_name", r"(?:^|/)([0-9]{4})/", 1), F.lit(""))
+    own = F.when(F.col("year_text").rlike(r"^[0-9]{4}\z"), F.col("year_text"))
+    return rows.withColumn("year", F.coalesce(own, folder).cast("int")).drop("year_text")
 
 
 def export_rows_with_rejects(classified: DataFrame) -> DataFrame:

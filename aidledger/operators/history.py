@@ -78,6 +78,29 @@ def record_history(records: DataFrame, accepted: DataFrame, slice_seconds: int =
     )
 
 
+def reverted_records(accepted: DataFrame) -> DataFrame:
+    """Records whose last message is a copy that brought back an older state.
+
+    ``accepted`` messages carry their ``value``.  The state due is that of the
+    last message that wasn't re-sent.  Messages of one value share their
+    record, so each value's first and last places are all that is needed.
+    """
+    fields = RECORD[1:]
+    order = F.struct(*MESSAGE_ORDER)
+    values = accepted.groupBy("value").agg(
+        F.first("key").alias("key"), F.first(F.struct(*fields)).alias("state"), F.min(order).alias("first"), F.max(order).alias("last")
+    )
+    states = values.groupBy("key").agg(
+        F.max_by("state", "last").alias("now"), F.max_by("state", "first").alias("due"), F.max("last").alias("last")
+    )
+    return states.where(~F.col("now").eqNullSafe(F.col("due"))).select(
+        "key",
+        *(F.col(f"now.{name}").alias(name) for name in fields),
+        *(F.col(f"due.{name}").alias(f"due_{name}") for name in fields),
+        F.col("last.msg_ts").alias("resent_at"),
+    )
+
+
 def delivery_report(messages: DataFrame, slice_offsets: int = 1_000_000) -> DataFrame:
     """Per topic and partition: messages, first and last offset, missing offsets, re-sent and late messages.
 

@@ -74,16 +74,17 @@ def encode_alternate_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def _accepted_with_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+def accepted_with_order(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """Accepted messages with their place in the order of messages, and ``more`` of their columns."""
     decoded = msg.decode_messages(
-        messages(spark, tables_dir), keep=("topic", "topic_partition", "msg_offset", "msg_ts")
+        messages(spark, tables_dir), keep=("topic", "topic_partition", "msg_offset", "msg_ts", *more)
     )
     return msg.accepted_records(decoded)
 
 
 def keyed_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table merged with all accepted messages (latest wins), written to a new path."""
-    merged = keyed.merge_latest(records(spark, tables_dir), _accepted_with_order(spark, tables_dir))
+    merged = keyed.merge_latest(records(spark, tables_dir), accepted_with_order(spark, tables_dir))
     target = f"{new_work_dir(spark, 'keyed-upsert')}/records"
     merged.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
@@ -91,13 +92,13 @@ def keyed_batch_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_upsert_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest accepted record of each key in the batch; keys absent from it are dropped."""
-    accepted = _accepted_with_order(spark, tables_dir)
+    accepted = accepted_with_order(spark, tables_dir)
     return keyed.latest_per_key(accepted, keyed.message_order())
 
 
 def keyed_record_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every version of every keyed record, with the time span in which it held."""
-    return history.record_history(records(spark, tables_dir), _accepted_with_order(spark, tables_dir))
+    return history.record_history(records(spark, tables_dir), accepted_with_order(spark, tables_dir))
 
 
 def topic_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,7 +108,7 @@ def topic_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def keyed_commune_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per commune of the keyed table after ingest: records and sum of non-NULL amounts."""
-    merged = keyed.merge_latest(records(spark, tables_dir), _accepted_with_order(spark, tables_dir))
+    merged = keyed.merge_latest(records(spark, tables_dir), accepted_with_order(spark, tables_dir))
     return merged.groupBy("commune").agg(
         F.count(F.lit(1)).alias("n_records"), F.sum("amount").alias("amount_sum")
     )

@@ -42,6 +42,22 @@ def write_table(
     df.write.mode("overwrite").format(fmt).saveAsTable(table_name(database, table))
 
 
+def replace_partitions(df: DataFrame, database: str, table: str, column: str, location: str | None = None) -> None:
+    """Load ``df`` into ``database.table``, which is divided by ``column``.
+
+    Each value of ``column`` that ``df`` holds (NULL is one) has its rows
+    replaced; the others stay as they are.  Database and table are created if absent.
+    """
+    spark, name = df.sparkSession, table_name(database, table)
+    create_database(spark, database, location)
+    if not spark.catalog.tableExists(name):
+        # As an option of the table it holds for every later load.
+        empty = df.limit(0).write.partitionBy(column).format("parquet")
+        empty.option("partitionOverwriteMode", "dynamic").saveAsTable(name)
+    rows = df.select(*[other for other in df.columns if other != column], column)
+    rows.write.insertInto(name, overwrite=True)
+
+
 def register_table(
     spark: SparkSession, database: str, table: str, path: str, fmt: str = "parquet"
 ) -> None:

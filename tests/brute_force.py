@@ -118,8 +118,12 @@ EXPORT_NAMES = {
 PAYMENT_COLUMNS = ("postal_code", "beneficiary", "commune", "amount")
 
 
-def parse_exports(lines):
-    """(rows, report, rejects) of export lines given as (file_name, line_no, line)."""
+def parse_exports(lines, more=()):
+    """(rows, report, rejects) of export lines given as (file_name, line_no, line).
+
+    ``more`` names further columns by (header, column), added to the rows in that order.
+    """
+    headers, columns = EXPORT_NAMES | dict(more), (*PAYMENT_COLUMNS, *dict(more).values())
     files = {}
     for name, number, line in lines:
         files.setdefault(name, {})[number] = line
@@ -136,8 +140,8 @@ def parse_exports(lines):
         names = [(field or "").strip().upper() for field in split_line(header)]
         positions = {}
         for i, field in enumerate(names):
-            if field in EXPORT_NAMES and EXPORT_NAMES[field] not in positions:
-                positions[EXPORT_NAMES[field]] = i
+            if field in headers and headers[field] not in positions:
+                positions[headers[field]] = i
         counts = {"data": 0, "blank": 0, "repeat": 0, "short": 0, "long": 0}
         for number in sorted(numbered):
             if number == 1:
@@ -159,11 +163,11 @@ def parse_exports(lines):
                 (name, number)
                 + tuple(
                     fields[positions[c]] if c in positions and positions[c] < len(fields) else None
-                    for c in PAYMENT_COLUMNS
+                    for c in columns
                 )
             )
         report.append(
-            (name, len(positions) == 4, counts["data"], counts["blank"], counts["repeat"],
+            (name, positions.keys() >= set(PAYMENT_COLUMNS), counts["data"], counts["blank"], counts["repeat"],
              counts["short"], counts["long"])
         )
     return rows, report, rejects

@@ -8,7 +8,7 @@ import duckdb
 import pandas as pd
 import pytest
 
-from aidledger.plans import documents, exports, messages, payments, ranking_job, streams
+from aidledger.plans import comparisons, documents, exports, messages, payments, ranking_job, streams
 from tests import brute_force
 
 SQL_QUERIES = [
@@ -23,6 +23,12 @@ SQL_QUERIES = [
         "beneficiary_token_counts", "commune_token_counts", "tokenize_beneficiaries",
         "describe_payment_columns", "project_payment_columns",
     ]
+] + [
+    (comparisons, name, name.upper() + "_SQL")
+    for name in [
+        "beneficiary_aid_concentration", "commune_total_reconciliation", "commune_name_variants", "unusual_payments",
+        "records_reverted_by_resends",
+    ]
 ] + [
     (documents, "document_token_counts", "DOCUMENT_TOKEN_COUNTS_SQL"),
     (documents, "tokenize_documents", "TOKENIZE_DOCUMENTS_SQL"),
