@@ -1,6 +1,6 @@
 """The main text of web pages, by a graphical model on the tree of their elements.
 
-Every block element is content or not.  What it is and is called speaks for
+Every block element, and every inline one named like an advert or the like, is content or not.  What it is and is called speaks for
 one or the other, and so does its parent's state; sum-product messages from the
 leaves to the root and back give each element's probability of being content.
 """
@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -38,16 +39,22 @@ TAGS = [
     {"article", "main"}, {"p", "blockquote", "pre"}, {"h1", "h2", "h3", "h4", "h5", "h6"}, {"nav", "menu"}, {"header"},
     {"footer"}, {"aside"}, {"form", "fieldset", "dialog"}, {"ul", "ol", "li", "dl", "dt", "dd"}, {"table", "tbody", "tr", "td", "th"}, {"html", "body"},
 ]
+#: Names of what isn't content, wherever they stand in a class or id.
+BOILERPLATE_WORDS = (
+    r"nav\w*|menu|breadcrumbs?|header|masthead|footer|side(?:bar)?|ads?|advert\w*|sponsor\w*|promo\w*|cookies?|consent|popup|modal|related|"
+    r"subscribe|newsletter|comments?|login|widget|toolbar|pagination")
+#: Names that may also begin those of content, as in ``notice-board``: they count alone, last, or before a word for a part of the page.
+LAST_WORDS = r"banner|notice|alert|share|social|reply|replies|discussion|search|copyright|legal"
+PART_WORDS = r"area|bar|block|bottom|box|buttons?|container|form|icons?|inner|left|links?|list|media|message|right|section|text|top|wrap\w*"
 BOILERPLATE = re.compile(
-    r"(?:^|[\W_])(?:nav\w*|menu|breadcrumbs?|header|masthead|footer|side(?:bar)?|ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|"
-    r"alert|popup|modal|share|social|related|subscribe|newsletter|comments?|reply|replies|discussion|login|search|widget|copyright|legal|toolbar|pagination)(?:$|[\W_])", re.I)
+    rf"(?:^|[\W_])(?:(?:{BOILERPLATE_WORDS})(?:$|[\W_])|(?:{LAST_WORDS})(?:$|\s|[-_](?:{PART_WORDS})(?:$|[\W_])))", re.I)
 CONTENT = re.compile(r"(?:^|[\W_])(?:article|content|entry|post|story|main|body|text)(?:$|[\W_])", re.I)
 FEATURES = len(TAGS) + 5
 
 
 @dataclass
 class Element:
-    """A block element; its texts and those of inline elements stand in ``texts`` by page order."""
+    """A block element, or an inline one that is named like boilerplate."""
 
     tag: str
     names: str
@@ -63,11 +70,26 @@ class Page:
     texts: list[tuple[int, str]]  # element and text, null elements end a run
 
 
+def names_of(attributes: str) -> str:
+    """The classes, ids and roles among a tag's attributes."""
+    return " ".join(filter(None, (part for match in NAMES.findall(attributes) for part in match)))
+
+
+def is_element(tag: str, attributes: str) -> bool:
+    """Whether a start tag makes an element of its own; other inline ones belong to their block."""
+    return tag not in VOID and (tag not in INLINE or bool(BOILERPLATE.search(names_of(attributes))))
+
+
 def parse_page(html: str) -> Page:
     """Elements and texts of a page; unclosed and stray tags are borne as browsers bear them."""
     elements, texts = [Element("html", "", -1)], []
     stack: list[tuple[str, int]] = [("html", 0)]  # open elements and the block each belongs to
     place, unread = 0, 0
+    opened: Counter[str] = Counter()
+
+    def open_tag(tag: str, block: int) -> None:
+        stack.append((tag, block))
+        opened[tag] += 1
 
     def add(source: str) -> None:
         if source and not unread:
@@ -81,6 +103,7 @@ def parse_page(html: str) -> Page:
         nonlocal unread
         for _ in range(count):
             tag, _ = stack.pop()
+            opened[tag] -= 1
             unread -= tag in UNREAD
         texts.append((-1, ""))
 
@@ -93,33 +116,38 @@ def parse_page(html: str) -> Page:
         if not tag or (place == len(html) and not html.endswith(">")):
             continue
         if found[1]:
-            depth = next((k for k, (name, _) in enumerate(reversed(stack[1:]), 1) if name == tag), 0)
-            if depth and tag in INLINE:
-                if all(name in INLINE for name, _ in stack[-depth:]):
-                    stack.pop(-depth)
-            elif depth:
+            if not opened[tag]:
+                continue
+            depth = 1
+            while stack[-depth][0] != tag:
+                depth += 1
+            if tag not in INLINE:
                 close(depth)
+            elif all(name in INLINE for name, _ in stack[-depth:]):
+                stack.pop(-depth)
+                opened[tag] -= 1
             continue
         if stack[-1][0] == "head" and tag not in IN_HEAD:
             close(1)
         if tag in VOID:
-            if tag != "wbr":
+            if tag in ("br", "hr"):
                 texts.append((-1, ""))
             continue
         if tag in INLINE:
-            stack.append((tag, stack[-1][1]))
+            if is_element(tag, found[3]):
+                elements.append(Element(tag, names_of(found[3]), stack[-1][1]))
+                open_tag(tag, len(elements) - 1)
+            else:
+                open_tag(tag, stack[-1][1])
             continue
-        ended = {"p"} if tag in CLOSES_P else ENDS.get(tag, set())
-        for depth, (name, _) in enumerate(reversed(stack[1:]), 1):
-            if name in ended:
-                close(depth)
-                break
-            if name not in INLINE:
-                break
+        ended, depth = {"p"} if tag in CLOSES_P else ENDS.get(tag, set()), 1
+        while depth < len(stack) and stack[-depth][0] in INLINE and stack[-depth][0] not in ended:
+            depth += 1
+        if depth < len(stack) and stack[-depth][0] in ended:
+            close(depth)
         texts.append((-1, ""))
-        names = " ".join(filter(None, (part for match in NAMES.findall(found[3]) for part in match)))
-        elements.append(Element(tag, names, stack[-1][1]))
-        stack.append((tag, len(elements) - 1))
+        elements.append(Element(tag, names_of(found[3]), stack[-1][1]))
+        open_tag(tag, len(elements) - 1)
         unread += tag in UNREAD
         if tag in RAW:
             end = re.compile(rf"</{tag}\s*>", re.I).search(html, place)
@@ -186,12 +214,14 @@ LABELLED_PAGES = (
     "<body><div class='cookie-notice'><p>We use cookies</p></div><article data-main><header data-not><p>Log in</p></header><h1>Bread</h1><p>Mix and wait.</p><aside data-not><p>Related recipes</p></aside><p>Bake it.</p><form data-not><p>Your mail</p></form></article><section class=comments><h3>Comments</h3><p>Tasty</p></section></body>",
     "<body><nav><a href=/a>A</a></nav><div class=sidebar><h4>Popular</h4><ul><li>One</li></ul></div><article data-main>Plain words <div>and a box</div><figure><p>A view</p></figure><div class='share' data-not><p>Tell friends</p></div></article><footer><div><p>2020</p></div></footer></body>",
     "<body><article data-main><h1>Sea</h1><p>Waves.</p><div class=ad data-not><p>Cheap boats</p></div><section><h2>Wind</h2><p><a href=/w>All about wind</a></p><ol><li>North</li></ol></section><nav data-not><ul><li><a href=/2>Next</a></ul></nav></article><div class=newsletter><p>Subscribe</p></div></body>",
+    "<body><div class='top-bar'><a href=/>Site</a></div><main data-main><h1>Hills</h1><p>They are <span class=advert data-not>Buy boots</span> steep.</p><p>And <b>green</b> too. <a class=sponsored href=/x data-not>Boots</a></p></main><footer><p>Imprint</p></footer></body>",
+    "<body><header><nav><a href=/>Home</a></nav></header><div class=entry data-main><h2>Mill</h2><div class='notice-board'><p>It still turns.</p></div><p>Come in. <small class='share-links' data-not>Tell others</small></p><dl><dt>Flour</dt><dd>White</dd></dl></div><section id=comments><p>Lovely</p></section></body>",
 )
 
 
 def labels_of(html: str) -> list[int]:
     """Whether each element of a labelled page is content."""
-    marks = [""] + [found[3] for found in MARKUP.finditer(html) if found[2] and not found[1] and found[2].lower() not in INLINE | VOID]
+    marks = [""] + [found[3] for found in MARKUP.finditer(html) if found[2] and not found[1] and is_element(found[2].lower(), found[3])]
     labels: list[int] = []
     for element, mark in zip(parse_page(html).elements, marks):
         before = labels[element.parent] if labels else 0

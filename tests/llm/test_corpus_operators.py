@@ -330,3 +330,20 @@ def test_page_text(spark):
     for labelled in page_text.LABELLED_PAGES:
         parsed = page_text.parse_page(labelled)
         assert ((model.marginals(parsed, page_text.features_of(parsed))[0] > 0.5) == np.array(page_text.labels_of(labelled))).all()
+
+
+@pytest.mark.parametrize("inside,expected", [
+    ("<p>Boats <span class='advert'>Buy boats</span> sail.</p>", "Boats sail."),
+    ("<p>Boats <span class=term>and <a class=external href=/x>ships</a></span> sail.</p>", "Boats and ships sail."),
+    ("<div class=notice-board><p>On the board.</p></div><section class='social-history'><p>Of towns.</p></section>", "On the board. Of towns."),
+    ("<div class=notice><p>We moved.</p></div><p>One.</p><div class='social-links'><p>Follow us</p></div>", "One."),
+    ("<p>wo<img src=a>rd<br>two<wbr>fold</p>", "word twofold"),
+])
+def test_what_belongs_to_an_article(inside, expected):
+    page = f"<body><nav><a href=/>Home</a></nav><article><h1>Big day</h1><p>It began.</p>{inside}</article><footer>End</footer></body>"
+    assert page_text.main_text(page, page_text.trained_model()) == f"Big day It began. {expected}"
+
+
+def test_deeply_nested_pages_take_linear_time():
+    deep = "<div>" * 30_000 + "<p>Down here" + "</b></div>" * 30_000
+    assert len(page_text.parse_page(deep).elements) == 30_002
