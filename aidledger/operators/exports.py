@@ -19,6 +19,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aidledger.functions.amounts import whole_units
 from aidledger.functions.delimited import split_fields, strip_byte_order_mark, strip_line_end
 from aidledger.operators.joins import MAX_BROADCAST_ROWS, lookup_join
 from aidledger.sources.tables import shared_dir
@@ -75,8 +76,12 @@ def classify_lines(
     ``fields`` and ``n_fields`` (data lines only), ``header_fields``,
     ``header_ok`` and ``pos_<column>``.  ``first_lines`` (``file_name,
     line``), when the reader already has each file's line 1, saves the pass
-    that would find them among the lines.  ``columns`` gives the headers to look for.
+    that would find them among the lines; ``lines`` then need no ``line_no``
+    (it is NULL, and headers count as repeated).  ``columns`` gives the headers to look for.
     """
+    spread_by = "line_no"
+    if "line_no" not in lines.columns:
+        lines, spread_by = lines.withColumn("line_no", F.lit(None).cast("bigint")), "line"
     clean = lines.select(
         "file_name", "line_no", "line", strip_line_end("line").alias("__text")
     )
@@ -91,7 +96,7 @@ def classify_lines(
     shared_dir(lines.sparkSession)
     headers = _file_headers(header_source, columns).checkpoint()
     joined = lookup_join(
-        clean, headers, "file_name", "inner", max_broadcast_rows, salt_by=["line_no"]
+        clean, headers, "file_name", "inner", max_broadcast_rows, salt_by=[spread_by]
     )
     kind = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
@@ -148,25 +153,20 @@ def yearly_rows(lines: DataFrame) -> DataFrame:
     return rows.withColumn("year", F.coalesce(own, folder).cast("int")).drop("year_text")
 
 
-def export_rows_with_rejects(classified: DataFrame) -> DataFrame:
-    """:func:`export_rows` plus, for lines whose field count differs from the
-    header's, the raw ``line``, ``reason`` and ``n_fields`` (NULL otherwise).
+def totals_with_rejects(classified: DataFrame) -> DataFrame:
+    """Whole-euro totals per commune of all data lines, and the lines to quarantine, from one pass.
 
-    One pass over the parsed lines yields both the payment rows and the
-    quarantine, so a job can write them as one table.
+    Rows with a NULL ``reject`` hold the ``total`` of a commune's other lines.
+    A line whose field count differs from its header's has a row of its own
+    (equal ones share it, ``n_lines`` of them): ``reject`` is its file, number,
+    text, reason (short or long) and field count, and ``total`` its units.
     """
     data = classified.where(F.col("kind") == DATA)
     bad = F.col("n_fields") != F.col("header_fields")
-    shorter = F.col("n_fields") < F.col("header_fields")
-    reason = F.when(bad, F.when(shorter, F.lit("short")).otherwise(F.lit("long")))
-    return data.select(
-        "file_name",
-        F.col("line_no").cast("bigint"),
-        *_payment_values(),
-        F.when(bad, F.col("line")).alias("line"),
-        reason.alias("reason"),
-        F.when(bad, F.col("n_fields")).cast("int").alias("n_fields"),
-    )
+    reason = F.when(F.col("n_fields") < F.col("header_fields"), F.lit("short")).otherwise(F.lit("long"))
+    reject = F.struct("file_name", "line_no", "line", reason.alias("reason"), F.col("n_fields").cast("int").alias("n_fields"))
+    rows = data.select(*_payment_values(("commune", "amount")), F.when(bad, reject).alias("reject"))
+    return rows.groupBy("commune", "reject").agg(F.sum(whole_units("amount")).alias("total"), F.count(F.lit(1)).alias("n_lines"))
 
 
 def file_report(classified: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aidledger.operators import aggregates, exports, filters, ranking
-from aidledger.sources.files import read_lines_with_first, write_csv
+from aidledger.sources.files import read_unnumbered_lines, write_csv
 from aidledger.sources.tables import new_work_dir
 
 
@@ -47,22 +47,19 @@ def rank_exports(
 ) -> DataFrame:
     """Quarantine bad lines, then rank communes by whole-euro total over all data rows.
 
-    The lines are parsed once: the payment rows, with the reject reason of
-    lines whose field count differs from the header's, are written as one
-    table below ``work_dir``.  The quarantine and the ranking both read that
-    table (the ranking reads only its commune and amount columns).  With
+    The lines are parsed once, into a table below ``work_dir`` that holds the
+    totals and the lines whose field count differs from their header's.  The
+    quarantine and the ranking both read that small table.  With
     ``output_path`` the ranking is also written there as one headerless
     comma-delimited file.
     """
-    spark = classified.sparkSession
-    parsed_path = f"{work_dir}/payments"
-    exports.export_rows_with_rejects(classified).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    rejects = parsed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_no", "line", "reason", "n_fields"
-    )
+    parts_path = f"{work_dir}/totals"
+    parts = exports.totals_with_rejects(classified)
+    parts.write.mode("overwrite").parquet(parts_path)
+    parts = classified.sparkSession.read.schema(parts.schema).parquet(parts_path)
+    rejects = parts.where(F.col("reject").isNotNull()).select("reject.*", F.explode(F.sequence(F.lit(1), "n_lines"))).drop("col")
     rejects.write.mode("overwrite").parquet(f"{work_dir}/quarantine")
-    totals = aggregates.group_totals(parsed, ["commune"])
+    totals = parts.groupBy("commune").agg(F.sum("total").alias("total"))
     ranked = ranking.ranked(totals, ranking.descending_totals_order("total", "commune"))
     return write_ranking(ranked, work_dir, output_path)
 
@@ -86,7 +83,7 @@ def run_commune_ranking(
         raise ValueError("an output path is required")
     if not input_path:
         raise ValueError("an input path is required")
-    lines, first_lines = read_lines_with_first(spark, input_path)
+    lines, first_lines = read_unnumbered_lines(spark, input_path)
     classified = exports.classify_lines(lines, first_lines=first_lines)
     return rank_exports(classified, work_dir or new_work_dir(spark, "commune-ranking"), output_path)
 

@@ -119,6 +119,21 @@ def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Dat
 
 
 
+def read_unnumbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The lines of the text files at ``path`` without their numbers, and the first line of each file.
+
+    Returns ``file_name, line`` for both.  Nothing is stored or shuffled but
+    one row per file; the first lines take a scan of their own.
+    """
+    if not path:
+        raise ValueError("an input path is required")
+    lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"))
+    starts = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"), F.monotonically_increasing_id().alias("id")
+    )
+    return lines, starts.groupBy("file_name").agg(F.min_by("line", "id").alias("line"))
+
+
 def read_lines(spark: SparkSession, path: str, max_broadcast_rows: int = 100_000) -> DataFrame:
     """Every line of the text files at ``path`` as ``file_name, line_no, line``.
 

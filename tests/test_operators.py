@@ -204,15 +204,18 @@ def test_cells_round_trip(spark):
     assert back == [("k1", "VALBRUNE", 41.5, "EARL"), ("k2", "", 1.2345678e7, None)]
 
 
-def test_export_rows_with_rejects_is_rows_plus_quarantine(spark):
+def test_one_pass_gives_totals_and_quarantine(spark):
     lines = spark.createDataFrame(EXPORT_LINES, "file_name string, line_no bigint, line string")
     classified = exports.classify_lines(lines)
-    both = exports.export_rows_with_rejects(classified)
-    rows = {tuple(r)[:6] for r in both.collect()}
-    assert rows == {tuple(r) for r in exports.export_rows(classified).collect()}
-    quarantined = {tuple(r) for r in both.where("reason IS NOT NULL").select(
-        "file_name", "line_no", "line", "reason", "n_fields").collect()}
+    totals = lambda parts: sorted(map(tuple, parts.groupBy("commune").agg(F.sum("total")).collect()), key=repr)
+    parts = exports.totals_with_rejects(classified)
+    rows = exports.export_rows(classified)
+    assert totals(parts) == sorted(map(tuple, aggregates.group_totals(rows, ["commune"]).collect()), key=repr)
+    quarantined = {tuple(r) for r in parts.where("reject IS NOT NULL").select("reject.*").collect()}
     assert quarantined == {tuple(r) for r in exports.line_rejects(classified).collect()}
+    # Without line numbers the first lines tell headers from data.
+    unnumbered = exports.classify_lines(lines.drop("line_no"), first_lines=lines.where("line_no = 1").drop("line_no"))
+    assert totals(exports.totals_with_rejects(unnumbered)) == totals(parts)
 
 
 def test_write_validated_splits_clean_and_quarantine(spark, work_dir):
