@@ -92,3 +92,21 @@ def amount_text(amount: Column | str) -> Column:
     The form is the JVM's: ``56.0``, ``1234.56``, ``1.2345678E7``, ``-0.5``.
     """
     return as_column(amount).cast("double").cast("string")
+
+
+def written_units(amount: Column | str) -> Column:
+    """Whole euros of an amount text in any usual notation, as DECIMAL(38,0).
+
+    Spaces part thousands, as does whichever of ``.`` and ``,`` comes first
+    where there are both; a comma left is the decimal point.  Exponents are
+    read.  ``1 234,56``, ``1,234.56`` and ``1.234,56E0`` give 1234.  What isn't
+    a number then, or isn't below 10^18 in size, gives NULL.
+    """
+    text = F.translate(as_column(amount), " \u00a0\u202f", "")
+    point_last = F.length(F.substring_index(text, ".", -1)) < F.length(F.substring_index(text, ",", -1))
+    both = text.contains(".") & text.contains(",")
+    one_kind = F.when(both & point_last, F.translate(text, ",", "")).when(both, F.translate(text, ".", "")).otherwise(text)
+    number = F.translate(one_kind, ",", ".")
+    value = F.when(number.rlike(PLAIN_NUMBER_PATTERN), number.try_cast("decimal(38,19)"))
+    whole = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value)).cast("decimal(38,0)")
+    return F.when(F.abs(whole) < F.lit(10**18), whole)

@@ -8,10 +8,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from aidledger.functions.amounts import trim_space
+from aidledger.functions.columns import regex_literal
 from aidledger.functions.messages import (
+    PRODUCER_ORDER,
+    PRODUCER_SEPARATOR,
     STREAM_ORDER,
     STREAM_SEPARATOR,
     encode_message,
@@ -115,3 +119,30 @@ def encoding_rejects(
     """The records that cannot be written as messages in the given layout."""
     args = [F.col(c) for c in RECORD]
     return records.where(~is_encodable(*args, separator=separator, order=order))
+
+
+#: An amount as people write it: like a decimal number, but a comma may stand for the point.
+WRITTEN_AMOUNT = r"^([+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)([eE][+-]?[0-9]+)?|NaN|[+-]?Infinity)\z"
+
+
+def repaired_messages(messages: DataFrame) -> DataFrame:
+    """``messages`` with a ``record`` read by whichever layout fits, and whether it is ``repaired``.
+
+    The stream's own layout goes first, then the producer's.  A message that
+    needs the latter, or has a comma in its amount, is repaired.  ``record`` is
+    NULL where neither fits: a field is missing, the key is empty or the amount
+    isn't a number.
+    """
+
+    def read(separator: str, order: Sequence[str], other_layout: bool) -> Column:
+        parts = F.split("value", regex_literal(separator), 4)
+        fields = {name: F.get(parts, place) for place, name in enumerate(order)}
+        amount = trim_space(fields["amount"])
+        fits = (F.size(parts) == 4) & (fields["key"] != "") & amount.rlike(WRITTEN_AMOUNT)
+        number = F.translate(amount, ",", ".").try_cast("double").alias("amount")
+        others = {name: fields[name].alias(name) for name in ("key", "commune", "beneficiary")}
+        repaired = (F.lit(other_layout) | amount.contains(",")).alias("repaired")
+        return F.when(fits, F.struct(others["key"], others["commune"], number, others["beneficiary"], repaired))
+
+    record = F.coalesce(read(STREAM_SEPARATOR, STREAM_ORDER, False), read(PRODUCER_SEPARATOR, PRODUCER_ORDER, True))
+    return messages.withColumn("record", record)

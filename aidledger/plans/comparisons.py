@@ -9,12 +9,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aidledger.functions.amounts import whole_units
+from aidledger.functions.amounts import whole_units, written_units
 from aidledger.functions.names import common_form
 from aidledger.operators import aggregates, history, ranking
 from aidledger.operators.exports import yearly_rows
+from aidledger.operators.keyed import MESSAGE_ORDER, RECORD, merge_latest
+from aidledger.operators.messages import repaired_messages
 from aidledger.plans.exports import export_lines
-from aidledger.plans.messages import _DECODED_SQL, accepted_with_order, records
+from aidledger.plans.messages import _DECODED_SQL, accepted_with_order, messages, records
 from aidledger.plans.payments import UNITS_SQL, payments
 from aidledger.sources.catalog import read_table as read_catalog_table
 from aidledger.sources.catalog import replace_partitions
@@ -131,6 +133,63 @@ def records_reverted_by_resends(spark: SparkSession, tables_dir: str) -> DataFra
     return history.reverted_records(accepted_with_order(spark, tables_dir, "value"))
 
 
+def unread_amount_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commune ranking beside the one that also counts amounts in other notations."""
+    totals = payments(spark, tables_dir).select(
+        "commune", whole_units("amount").alias("units"), written_units("amount").alias("written")
+    ).groupBy("commune").agg(
+        F.sum("units").alias("total"), F.sum(F.coalesce(F.col("units").cast("decimal(38,0)"), "written")).cast("decimal(38,0)").alias("full_total")
+    )
+    totals = _kept(totals, "commune-totals")
+    placed = ranking.ranked(totals, ranking.descending_totals_order("total", "commune"))
+    both = ranking.ranked(placed, ranking.descending_totals_order("full_total", "commune"), "full_position")
+    return both.select("commune", "total", "position", "full_total", "full_position")
+
+
+def record_payment_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyed record with the number of its recipient's payments in the exports, and the nearest amount.
+
+    Names and communes are compared without regard to case, outer spaces and
+    Unicode form.  Records take their place among the different amounts of
+    their recipient, so the payments are never joined to them one by one.
+    """
+    recipient = ["recipient", "place"]
+    amount = F.col("amount")
+    record_units = F.when((amount > -(2.0**31) - 1) & (amount < 2.0**31), amount).cast("int")
+    paid = payments(spark, tables_dir).select("beneficiary", "commune", whole_units("amount").alias("units")).dropna(subset=["beneficiary", "commune"])
+    paid = paid.groupBy("beneficiary", "commune", "units").agg(F.count(F.lit(1)).alias("n"))
+    recorded = records(spark, tables_dir).select("key", "beneficiary", "commune", record_units.alias("units"), F.lit(0).cast("bigint").alias("n"))
+    both = paid.withColumn("key", F.lit(None).cast("string")).unionByName(recorded)
+    both = both.withColumns({"recipient": common_form("beneficiary"), "place": common_form("commune")})
+    # Without a name or place a record matches nothing, so it stands alone.
+    alone = F.when(F.col("recipient").isNull() | F.col("place").isNull(), F.col("key"))
+    everyone = Window.partitionBy(*recipient, alone)
+    in_order = everyone.orderBy("units")
+    known = F.when(F.col("key").isNull(), F.col("units"))
+    placed = both.withColumns({
+        "n_payments": F.sum("n").over(everyone),
+        "below": F.last(known, ignorenulls=True).over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
+        "above": F.first(known, ignorenulls=True).over(in_order.rangeBetween(Window.currentRow, Window.unboundedFollowing)),
+    })
+    wide = lambda name: F.col(name).cast("bigint")
+    nearest = F.when(wide("above") - wide("units") < wide("units") - wide("below"), F.col("above")).otherwise(F.coalesce("below", "above"))
+    found = placed.where(F.col("key").isNotNull()).withColumn("nearest_units", F.when(F.col("units").isNotNull(), nearest))
+    return found.select("key", "units", "n_payments", "nearest_units", (wide("units") - wide("nearest_units")).alias("difference"))
+
+
+def rejected_message_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed table with repaired messages applied too, each in its place in time.
+
+    Messages that no layout fits go to a quarantine table.  Replaying them
+    again gives the same table.
+    """
+    read = repaired_messages(messages(spark, tables_dir))
+    read.where("record IS NULL").drop("record").write.parquet(f"{new_work_dir(spark, 'replay-quarantine')}/messages")
+    fitting = read.where("record IS NOT NULL").select("record.*", *MESSAGE_ORDER)
+    before = records(spark, tables_dir).withColumn("repaired", F.lit(False))
+    return merge_latest(before, fitting, fields=(*RECORD[1:], "repaired"))
+
+
 COMMUNE_TOTAL_RECONCILIATION_SQL = f"""
 WITH both_sides AS (
   SELECT commune, units AS paid, NULL AS recorded FROM ({UNITS_SQL})
@@ -185,3 +244,37 @@ FROM last JOIN due ON last.key = due.key
 WHERE last.commune IS DISTINCT FROM due.commune OR last.amount IS DISTINCT FROM due.amount
    OR last.beneficiary IS DISTINCT FROM due.beneficiary
 """
+
+UNREAD_AMOUNT_IMPACT_SQL = f"""
+WITH cleaned AS (
+  SELECT commune, units, regexp_replace(amount, '[ \u00a0\u202f]', '', 'g') AS t FROM ({UNITS_SQL})),
+one_kind AS (
+  SELECT commune, units, CASE WHEN contains(t, '.') AND contains(t, ',')
+    THEN CASE WHEN regexp_matches(t, '[.][^,]*$') THEN replace(t, ',', '') ELSE replace(t, '.', '') END ELSE t END AS t
+  FROM cleaned),
+valued AS (
+  SELECT commune, units, CASE WHEN regexp_full_match(replace(t, ',', '.'), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+    AND abs(CAST(replace(t, ',', '.') AS DOUBLE)) < 1e18 THEN CAST(trunc(CAST(replace(t, ',', '.') AS DOUBLE)) AS HUGEINT) END AS written
+  FROM one_kind),
+totals AS (
+  SELECT commune, CAST(sum(units) AS BIGINT) AS total, sum(coalesce(units, written)) AS full_total FROM valued GROUP BY commune)
+SELECT commune, total, CAST(row_number() OVER (ORDER BY total DESC NULLS LAST, commune NULLS LAST) AS INTEGER) AS position,
+       CAST(full_total AS DECIMAL(38,0)) AS full_total,
+       CAST(row_number() OVER (ORDER BY full_total DESC NULLS LAST, commune NULLS LAST) AS INTEGER) AS full_position
+FROM totals
+"""
+
+RECORD_PAYMENT_MATCHES_SQL = f"""
+WITH paid AS (
+  SELECT nfc_normalize(lower(trim(beneficiary, ' '))) AS b, nfc_normalize(lower(trim(commune, ' '))) AS c, units FROM ({UNITS_SQL})),
+recorded AS (
+  SELECT key, nfc_normalize(lower(trim(beneficiary, ' '))) AS b, nfc_normalize(lower(trim(commune, ' '))) AS c,
+         CASE WHEN isfinite(amount) AND abs(amount) < 2147483648 THEN CAST(trunc(amount) AS INTEGER) END AS units
+  FROM aid_records),
+matched AS (
+  SELECT key, recorded.units, count(paid.b) AS n_payments,
+         arg_min(paid.units, struct_pack(d := abs(CAST(paid.units AS BIGINT) - recorded.units), u := paid.units))
+           FILTER (WHERE paid.units IS NOT NULL AND recorded.units IS NOT NULL) AS nearest_units
+  FROM recorded LEFT JOIN paid ON recorded.b = paid.b AND recorded.c = paid.c GROUP BY key, recorded.units)
+SELECT *, CAST(units AS BIGINT) - nearest_units AS difference FROM matched
+"""

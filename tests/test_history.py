@@ -7,6 +7,8 @@ import random
 import pytest
 
 from aidledger.operators import history, keyed
+from aidledger.operators import messages as msg
+from aidledger.plans import comparisons, messages
 from aidledger.sources.tables import MESSAGE_SCHEMA, RECORD_SCHEMA
 
 ACCEPTED = RECORD_SCHEMA + ", msg_ts timestamp, topic string, topic_partition int, msg_offset bigint"
@@ -82,3 +84,22 @@ def test_no_key_or_partition_fills_one_task(spark, states):
     # Only the one row per slice is gathered by key alone.
     by_key = [line for line in plan.splitlines() if "hashpartitioning(key#" in line and "slice#" not in line.split("ENSURE")[0]]
     assert len(by_key) <= 1 and "hashpartitioning(key#" in plan
+
+
+def test_repaired_messages(spark):
+    cases = {  # made-up messages
+        "k:Ay:1,5:B:c": ("k", "Ay", 1.5, "B:c", True), "k: Ay: .5 :B": ("k", " Ay", 0.5, "B", False), "k_2_Ay_B_c": ("k", "Ay", 2.0, "B_c", True),
+        "k:2_3_Ay:4:B_c": ("k", "2_3_Ay", 4.0, "B_c", False), "k_x_Ay_B": None, ":Ay:1:B": None, "k:Ay:1": None, "k:Ay:1.2,3:B": None, None: None,
+    }
+    frame = spark.createDataFrame([(value,) for value in cases], "value string")
+    found = {r.value: r.record and tuple(r.record) for r in msg.repaired_messages(frame).collect()}
+    assert found == cases
+
+
+def test_replay_without_repaired_messages_is_the_merge(spark, tables_dir):
+    replayed = comparisons.rejected_message_replay(spark, tables_dir).collect()
+    merged = {r.key: repr(tuple(r)) for r in messages.keyed_batch_upsert(spark, tables_dir).collect()}
+    repaired = [r for r in replayed if r.repaired]
+    assert repaired and len(repaired) < len(replayed)
+    assert all(merged[r.key] == repr(tuple(r)[:4]) for r in replayed if not r.repaired)
+    assert merged.keys() <= {r.key for r in replayed}

@@ -27,7 +27,7 @@ SQL_QUERIES = [
     (comparisons, name, name.upper() + "_SQL")
     for name in [
         "beneficiary_aid_concentration", "commune_total_reconciliation", "commune_name_variants", "unusual_payments",
-        "records_reverted_by_resends",
+        "records_reverted_by_resends", "unread_amount_impact", "record_payment_matches",
     ]
 ] + [
     (documents, "document_token_counts", "DOCUMENT_TOKEN_COUNTS_SQL"),
