@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from aidledger.llm.storage import limit_batches
+from aidledger.llm.storage import limit_batches, release_memory
 
 SPACE = "▁"
 #: Stands for a literal ``SPACE`` in a text; no valid text has it.
@@ -32,7 +32,7 @@ LITERAL_SPACE = "\udc81"
 #: In place of a piece's id: a character that becomes bytes, and a position not reached yet.
 BYTES, OPEN = -1, -2
 #: What a dictionary takes for an entry, besides its key and value.
-ENTRY_BYTES = 100
+ENTRY_BYTES = 60
 #: Score of neighbours that don't merge.
 NEVER = float("-inf")
 
@@ -46,7 +46,7 @@ class PieceCodec:
     ``max_pairs`` (of about 100 bytes) the pairs of pieces.
     """
 
-    def __init__(self, path: str, max_word_bytes: int = 32 << 20, max_pairs: int = 300_000):
+    def __init__(self, path: str, max_word_bytes: int = 48 << 20, max_pairs: int = 300_000):
         model = SentencePieceProcessor(model_file=path)
         size = model.get_piece_size()
         self.bytes_of = [b""] * size
@@ -74,7 +74,9 @@ class PieceCodec:
         #: Whether the vocabulary puts a space before each text.
         self.adds_space = model.encode("a", out_type=str)[0].startswith(SPACE)
         self.words_of = self._independent_words()
+        # Words met lately, and those met before them; the older half goes when the newer is full.
         self.words: dict[str, bytes] = {}
+        self.older_words: dict[str, bytes] = {}
         self.word_bytes, self.max_word_bytes = 0, max_word_bytes
         self.followers: list[dict[int, bool]] = [{} for _ in range(size)]
         self.pairs, self.max_pairs = 0, max_pairs
@@ -191,14 +193,13 @@ class PieceCodec:
             text = SPACE + text
         if not self.words_of:
             return np.frombuffer(self._ids(text), dtype=np.int32)
-        if self.word_bytes > self.max_word_bytes:
-            self.words.clear()
-            self.word_bytes = 0
+        if self.word_bytes > self.max_word_bytes // 2:
+            self.words, self.older_words, self.word_bytes = {}, self.words, 0
         parts, words = [], self.words
         for word in self.words_of.findall(text):
             ids = words.get(word)
             if ids is None:
-                ids = self._ids(word)
+                ids = self.older_words.get(word) or self._ids(word)
                 if len(word) <= 64:
                     words[word] = ids
                     self.word_bytes += getsizeof(word) + getsizeof(ids) + ENTRY_BYTES
@@ -265,5 +266,6 @@ def round_trip(text: Column, model_path: str | None = None) -> Column:
         for texts in batches:
             ids = [codec.encode(text or "") for text in texts]
             yield pd.DataFrame({"ids": pd.Series(ids, dtype=object), "decoded": [codec.decode(some) for some in ids]})
+            release_memory()
 
     return coded(text)
