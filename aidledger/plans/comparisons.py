@@ -12,22 +12,17 @@ from pyspark.sql import functions as F
 from aidledger.functions.amounts import whole_units, written_units
 from aidledger.functions.names import common_form
 from aidledger.operators import aggregates, history, ranking
+from aidledger.operators.components import connected_components
 from aidledger.operators.exports import yearly_rows
 from aidledger.operators.keyed import MESSAGE_ORDER, RECORD, merge_latest
 from aidledger.operators.messages import repaired_messages
+from aidledger.operators.spellings import one_edit_links
 from aidledger.plans.exports import export_lines
 from aidledger.plans.messages import _DECODED_SQL, accepted_with_order, messages, records
 from aidledger.plans.payments import UNITS_SQL, payments
 from aidledger.sources.catalog import read_table as read_catalog_table
 from aidledger.sources.catalog import replace_partitions
-from aidledger.sources.tables import new_work_dir
-
-
-def _kept(df: DataFrame, name: str) -> DataFrame:
-    """``df`` computed once and read back from the shared work folder."""
-    path = f"{new_work_dir(df.sparkSession, name)}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from aidledger.sources.tables import new_work_dir, stored
 
 
 def export_year_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -44,7 +39,7 @@ def commune_yearly_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     to the next, so one aggregation sets neighbouring years side by side.
     """
     rows = yearly_rows(export_lines(spark, tables_dir)).where(F.col("year").isNotNull())
-    totals = _kept(aggregates.group_totals(rows, ["year", "commune"]), "commune-years")
+    totals = stored(aggregates.group_totals(rows, ["year", "commune"]), "commune-years")
     years = {row["year"] for row in totals.select("year").distinct().collect()}  # of four digits: 10,000 at most
     nothing = F.lit(None).cast("bigint")
     sides = F.inline(F.array(
@@ -63,7 +58,7 @@ def yearly_export_load(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     A load replaces the years that it brings, so loading a year again changes nothing.
     """
-    rows = _kept(yearly_rows(export_lines(spark, tables_dir)), "yearly-rows")
+    rows = stored(yearly_rows(export_lines(spark, tables_dir)), "yearly-rows")
     work_dir = new_work_dir(spark, "yearly-payments")
     database = "aid_" + work_dir.rsplit("-", 1)[-1]
     latest = rows.agg(F.max("year")).first()[0]
@@ -79,7 +74,7 @@ def beneficiary_aid_concentration(spark: SparkSession, tables_dir: str) -> DataF
     Only beneficiaries with a total above 0 count.
     """
     named = payments(spark, tables_dir).where(F.col("beneficiary").isNotNull())
-    totals = _kept(aggregates.group_totals(named, ["beneficiary"]).where("total > 0"), "beneficiary-totals")
+    totals = stored(aggregates.group_totals(named, ["beneficiary"]).where("total > 0"), "beneficiary-totals")
     count, whole = totals.agg(F.count(F.lit(1)), F.sum("total")).first()
     ranked = ranking.ranked(totals, ranking.descending_totals_order("total", "beneficiary"))
     count = F.lit(max(count, 1)).cast("bigint")
@@ -140,7 +135,7 @@ def unread_amount_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).groupBy("commune").agg(
         F.sum("units").alias("total"), F.sum(F.coalesce(F.col("units").cast("decimal(38,0)"), "written")).cast("decimal(38,0)").alias("full_total")
     )
-    totals = _kept(totals, "commune-totals")
+    totals = stored(totals, "commune-totals")
     placed = ranking.ranked(totals, ranking.descending_totals_order("total", "commune"))
     both = ranking.ranked(placed, ranking.descending_totals_order("full_total", "commune"), "full_position")
     return both.select("commune", "total", "position", "full_total", "full_position")
@@ -177,6 +172,25 @@ def record_payment_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("key", "units", "n_payments", "nearest_units", (wide("units") - wide("nearest_units")).alias("difference"))
 
 
+def recipient_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each beneficiary text with the total of its recipient over all the recipient's spellings.
+
+    Texts are one recipient's if they occur in one commune and differ by a
+    single character at most, besides case, outer spaces and Unicode form, or
+    if other such texts connect them.  A recipient goes by its first text.
+    """
+    named = payments(spark, tables_dir).where("trim(beneficiary) <> ''")
+    paid = named.groupBy("beneficiary", "commune").agg(F.sum(whole_units("amount")).alias("total"))
+    paid = stored(paid, "paid-names")
+    spellings = paid.select(F.col("beneficiary").alias("text"), common_form("beneficiary").alias("name"), common_form("commune").alias("place"))
+    links = one_edit_links(spellings.where("place <> ''").distinct())
+    recipients = connected_components(links).select(F.col("node").alias("beneficiary"), "component")
+    texts = paid.groupBy("beneficiary").agg(F.sum("total").alias("total")).join(recipients, "beneficiary", "left")
+    texts = stored(texts.select("beneficiary", F.coalesce("component", "beneficiary").alias("recipient"), "total"), "recipients")
+    totals = texts.groupBy("recipient").agg(F.count(F.lit(1)).alias("n_spellings"), F.sum("total").alias("recipient_total"))
+    return texts.join(totals, "recipient").select("beneficiary", "recipient", "n_spellings", "recipient_total")
+
+
 def rejected_message_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed table with repaired messages applied too, each in its place in time.
 
