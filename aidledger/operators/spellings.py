@@ -20,13 +20,11 @@ def one_edit_links(spellings: DataFrame) -> DataFrame:
     place has.  The work grows with the square of a name's length.
     """
     cut = spellings.select("*", F.explode(F.sequence(F.lit(0), F.length("name"))).alias("at"))  # 0: nothing is cut
-    before = F.substring("name", F.lit(1), F.col("at") - 1)
-    after = F.substring("name", F.col("at") + 1, F.length("name"))
-    # Under its position, what is left meets names cut at the same one; under 0 it meets whole names.
-    keys = cut.select("text", "place", "at", F.concat(before, after).alias("rest"), F.explode(F.array_distinct(F.array(F.lit(0), "at"))).alias("under"))
-    hashes = [F.xxhash64(F.lit(seed), "place", "rest", "under").alias(f"key_{seed}") for seed in (1, 2)]
-    # A name that was cut may be tied to a whole one, but not to another that was cut elsewhere.
-    centre = F.when(F.col("under") == F.col("at"), F.col("text"))
-    met = keys.select("text", centre.alias("centre"), *hashes)
-    tied = met.withColumn("root", F.min("centre").over(Window.partitionBy("key_1", "key_2")))
-    return tied.where("root <> text").select(F.col("text").alias("a"), F.col("root").alias("b")).distinct()
+    rest = F.concat(F.substring("name", F.lit(1), F.col("at") - 1), F.substring("name", F.col("at") + 1, F.length("name")))
+    key = ["key_1", "key_2"]
+    met = cut.select("text", "at", *(F.xxhash64(F.lit(seed), "place", rest).alias(name) for seed, name in enumerate(key))).repartition(*key)
+    # Names that were cut are tied to a whole one, and to each other only if cut at the same position.
+    whole, is_cut = F.when(F.col("at") == 0, F.col("text")), F.when(F.col("at") > 0, F.col("text"))
+    roots = F.array(F.min(whole).over(Window.partitionBy(*key)), F.min(is_cut).over(Window.partitionBy(*key, "at")))
+    links = met.select("text", roots.alias("roots")).select(F.col("text").alias("a"), F.explode("roots").alias("b"))
+    return links.where("a <> b").distinct()
