@@ -44,20 +44,15 @@ def token_counts(df: DataFrame, text: str, name: str = "n") -> DataFrame:
 def token_document_counts(df: DataFrame, doc_id: str, text: str) -> DataFrame:
     """Per non-empty token: occurrences ``n`` and documents containing it ``n_docs``.
 
-    ``doc_id`` must be unique.  Each document gives its tokens, and once more
-    each distinct one under a mark, so a single aggregation by token, already
-    combined inside each task, yields both counts.
+    ``doc_id`` must be unique.  Each document gives all its tokens, then each
+    distinct one again, so a single aggregation by token, already combined
+    inside each task, yields both counts.
     """
     runs = df.select(word_runs(text).alias("__runs"))
-    marked = runs.select(
-        F.explode(
-            F.concat(
-                F.transform("__runs", lambda token: F.struct(token.alias("token"), F.lit(0).alias("first"))),
-                F.transform(F.array_distinct("__runs"), lambda token: F.struct(token.alias("token"), F.lit(1).alias("first"))),
-            )
-        ).alias("__one")
-    )
-    return marked.groupBy(F.col("__one.token").alias("token")).agg(
-        F.sum(1 - F.col("__one.first")).cast("bigint").alias("n"),
-        F.sum("__one.first").cast("bigint").alias("n_docs"),
-    )
+    lists = runs.select(F.inline(F.array(
+        F.struct(F.lit(False).alias("__distinct"), F.col("__runs").alias("__tokens")),
+        F.struct(F.lit(True).alias("__distinct"), F.array_distinct("__runs").alias("__tokens")),
+    )))
+    # Bare tokens are cheaper to unfold than pairs of a token and its mark.
+    tokens = lists.select("__distinct", F.explode("__tokens").alias("token"))
+    return tokens.groupBy("token").agg(F.count_if(~F.col("__distinct")).alias("n"), F.count_if("__distinct").alias("n_docs"))
