@@ -21,8 +21,11 @@ from aidledger.llm.storage import stored
 PIVOTS, SAMPLE_ROWS = 32, 4096
 #: Vectors in a packed chunk, in a ring within it, and queries in a block.
 CHUNK_ROWS, RING_ROWS, BLOCK_ROWS = 16_384, 512, 1024
+#: Parts of the index whose rings every block of queries is compared with; larger indexes have several chunks in a part.
+MOST_SECTIONS = 4096
 #: Sums of whole numbers below this are exact in floating point.
 EXACT = float(2**53)
+RING = "struct<pivot: int, low: double, high: double>"
 
 
 def whole_components(vector: Column, scale: int = 64) -> Column:
@@ -58,6 +61,19 @@ class Pivots:
         squares = (points**2).sum(axis=1)[:, None] + (self.points**2).sum(axis=1) - 2 * points @ self.points.T
         return np.sqrt(np.maximum(0.0, squares))
 
+    def best_scores(self, queries: np.ndarray, pivot: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """For each query and ring, a score that no vector of the ring exceeds.
+
+        A ring holds the vectors whose nearest pivot is ``pivot`` and whose
+        distance to it lies between ``low`` and ``high``.
+        """
+        points = np.column_stack([queries.astype(float), np.zeros(len(queries))])
+        away = self.distances(points)[:, pivot]
+        gap = np.maximum(0.0, np.maximum(away - high, low - away))
+        reach = (points**2).sum(axis=1)[:, None] + self.longest
+        # Rounded outwards, so that no bound is too small.
+        return (reach - gap**2) / 2 + 1e-6 * reach + 1
+
 
 def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Exact inner products; 64-bit whole numbers where floating point wouldn't be exact."""
@@ -67,21 +83,22 @@ def _scores(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return queries @ vectors.T
 
 
+def _rings(pivot: np.ndarray, distance: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, ...]:
+    """First place, pivot, least and greatest distance of each ring of a sorted chunk.
+
+    A ring ends where the pivot changes and at each of ``starts``.
+    """
+    first = np.union1d(starts, np.flatnonzero(np.diff(pivot)) + 1)
+    last = np.append(first[1:], len(pivot)) - 1
+    return first, pivot[first], distance[first], distance[last]
+
+
 def _search(queries, query_ids, floors, vectors, vector_ids, pivot, distance, pivots: Pivots, k: int):
     """The ``k`` best vectors of a chunk for each query, as arrays of query, vector and score."""
     count = len(queries)
     starts = np.arange(0, len(vectors), RING_ROWS)
-    points = np.column_stack([queries.astype(float), np.zeros(count)])
-    to_pivots, squares = pivots.distances(points), (points**2).sum(axis=1)
-    nearest = np.full((count, len(starts)), np.inf)
-    for ring, start in enumerate(starts):
-        some = slice(start, start + RING_ROWS)
-        for key in np.unique(pivot[some]):
-            inside = distance[some][pivot[some] == key]
-            gap = np.maximum(to_pivots[:, key] - inside.max(), inside.min() - to_pivots[:, key])
-            nearest[:, ring] = np.minimum(nearest[:, ring], np.maximum(0.0, gap))
-    # Rounded outwards, so that no bound is too small.
-    bounds = (squares[:, None] + pivots.longest - nearest**2) / 2 + 1e-6 * (squares[:, None] + pivots.longest) + 1
+    first, *rings = _rings(pivot, distance, starts)
+    bounds = np.maximum.reduceat(pivots.best_scores(queries, *rings), np.searchsorted(first, starts), axis=1)
     best = np.full((count, k), np.iinfo(np.int64).min)
     names = np.full((count, k), np.iinfo(np.int64).max)
     least = floors.copy()
@@ -143,22 +160,36 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                         enough = scores.shape[1] > k
                         limits = np.partition(scores, -k, axis=1)[:, -k] if enough else np.full(len(ids), np.iinfo(np.int64).min)
                         found["floors"] = [limits.astype(np.int64).tobytes()]
+                        useful = (pivots.best_scores(matrix, *bounds) >= limits[:, None]).any(axis=0)
+                        found["sections"] = [np.unique(section[useful]).tolist()]
                     else:
-                        found |= {"part": [int(part["part"].iloc[0]) % chunks], "pivot": [part["pivot"].to_numpy(np.int32).tobytes()], "distance": [part["distance"].to_numpy(float).tobytes()]}
+                        pivot, distance = part["pivot"].to_numpy(np.int32), part["distance"].to_numpy(float)
+                        rings = _rings(pivot, distance, np.array([0]))[1:]
+                        found |= {"part": [int(part["part"].iloc[0]) % chunks], "pivot": [pivot.tobytes()], "distance": [distance.tobytes()]}
+                        found["rings"] = [[dict(zip(("pivot", "low", "high"), ring)) for ring in zip(*(side.tolist() for side in rings))]]
                     yield pd.DataFrame(found)
 
         return pack
 
-    keyed = vectors.withColumn("key", nearest_pivot("vector")).select("vec_id", "vector", "key.*")
+    keyed = vectors.withColumn("key", nearest_pivot("vector")).select("vec_id", "vector", "is_query", "key.*")
     order = ["pivot", "distance", "vec_id"]
     index = (
         keyed.repartitionByRange(chunks, *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-        .mapInPandas(packed(CHUNK_ROWS, False), "ids binary, matrix binary, part int, pivot binary, distance binary")
+        .mapInPandas(packed(CHUNK_ROWS, False), f"ids binary, matrix binary, part int, pivot binary, distance binary, rings array<{RING}>")
     )
+    index = stored(index, "vector-index")
+    # At most one row for each section, and one more wherever the pivot changes between two.
+    parts_each = -(-chunks // MOST_SECTIONS)
+    rings = index.select(F.floor(F.col("part") / parts_each).alias("section"), F.inline("rings"))
+    rings = rings.groupBy("section", "pivot").agg(F.min("low").alias("low"), F.max("high").alias("high")).toPandas()
+    section, *bounds = rings["section"].to_numpy(np.int64), rings["pivot"].to_numpy(np.int64), rings["low"].to_numpy(float), rings["high"].to_numpy(float)
+    # Queries near each other need the same sections, and only those are sent to them.
+    first_part = F.col("section") * parts_each
     blocks = (
-        vectors.where("is_query").select("vec_id", "vector").repartition(max(1, chunks // 4))
-        .mapInPandas(packed(BLOCK_ROWS, True), "ids binary, matrix binary, floors binary")
-        .select(F.struct("*").alias("queries"), F.explode(F.sequence(F.lit(0), F.lit(chunks - 1))).alias("part"))
+        keyed.where("is_query").repartitionByRange(max(1, chunks // 4), *order).sortWithinPartitions(*order)
+        .mapInPandas(packed(BLOCK_ROWS, True), "ids binary, matrix binary, floors binary, sections array<bigint>")
+        .select(F.struct("ids", "matrix", "floors").alias("queries"), F.explode("sections").alias("section"))
+        .select("queries", F.explode(F.sequence(first_part, first_part + (parts_each - 1))).alias("part"))
     )
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -172,7 +203,7 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
                 )
                 yield pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), found)))
 
-    pairs = stored(index, "vector-index").join(blocks, "part").select(
+    pairs = index.join(blocks, "part").select(
         "ids", "matrix", "pivot", "distance", *(F.col(f"queries.{name}").alias(f"q_{name}") for name in ("ids", "matrix", "floors"))
     )
     found = pairs.mapInPandas(search, "query_id bigint, vec_id bigint, score bigint")

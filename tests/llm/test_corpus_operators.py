@@ -81,9 +81,13 @@ def test_best_fit_takes_the_tightest_open_sequence():
     assert len(rooms) == used
 
 
-def test_vector_search_equals_brute_force(spark):
+@pytest.mark.parametrize("sizes", [{}, {"CHUNK_ROWS": 32, "BLOCK_ROWS": 4}, {"CHUNK_ROWS": 32, "BLOCK_ROWS": 4, "MOST_SECTIONS": 3}])
+def test_vector_search_equals_brute_force(spark, monkeypatch, sizes):
+    for name, size in sizes.items():
+        monkeypatch.setattr(vector_search, name, size)
     rng = np.random.default_rng(4)
-    rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(300)]
+    middles = rng.normal(size=(5, 8)) * 4
+    rows = [(i, [float(x) for x in middles[i % 7] + rng.normal(size=8) / 4] if i % 7 < 5 else rng.normal(size=8).tolist()) for i in range(300)]
     rows += [(i, rows[0][1]) for i in range(300, 420)]  # ties
     rows += [(420, None), (440, [None] * 8), (460, [float("nan")] * 8), (480, [float("inf")] + [0.0] * 7), (500, [1.0])]
     frame = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
