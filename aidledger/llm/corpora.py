@@ -24,8 +24,8 @@ from aidledger.llm import (
     token_files,
     vector_search,
 )
-from aidledger.llm.storage import limit_batches, stored
-from aidledger.sources.tables import DOCUMENTS, new_work_dir, read_table
+from aidledger.llm.storage import limit_batches
+from aidledger.sources.tables import DOCUMENTS, new_work_dir, read_table, stored
 
 #: Documents whose id falls into this remainder are held out when languages are learned.
 HELD_OUT = "pmod(crc32(cast(cast(doc_id AS string) AS binary)), 4) = 2"

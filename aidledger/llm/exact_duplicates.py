@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidledger.llm.storage import stored, without_ids
+from aidledger.llm.storage import without_ids
+from aidledger.sources.tables import stored
 
 #: A text is frequent when more than one row in this many holds it, so there
 #: are fewer frequent texts than this.

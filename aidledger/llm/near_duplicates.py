@@ -18,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from aidledger.llm.components import connected_components
 from aidledger.llm.shingles import shingle_set
-from aidledger.llm.storage import limit_batches, only_ids, release_memory, stored, without_ids
+from aidledger.llm.storage import limit_batches, only_ids, release_memory, without_ids
+from aidledger.operators.components import connected_components
+from aidledger.sources.tables import stored
 
 MINIMA, BAND = 128, 4
 #: Chance that the two kept bits of different minima are equal.

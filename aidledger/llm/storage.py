@@ -8,20 +8,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidledger.sources.tables import new_work_dir
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written once as Parquet in the shared checkpoint folder and read back.
-
-    Later steps read the files instead of repeating the work, and the files
-    outlive any executor.
-    """
-    path = f"{new_work_dir(df.sparkSession, name)}/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 #: Spark's default for the size of an Arrow batch.
 UNLIMITED = str(2**31 - 1)
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aidledger.llm import exact_duplicates, language, near_duplicates, packing, personal_data
-from aidledger.llm.storage import stored
-from aidledger.sources.tables import DOCUMENTS, read_table
+from aidledger.sources.tables import DOCUMENTS, read_table, stored
 
 
 def identified(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
