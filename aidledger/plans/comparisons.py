@@ -159,12 +159,14 @@ def record_payment_matches(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Without a name or place a record matches nothing, so it stands alone.
     alone = F.when(F.col("recipient").isNull() | F.col("place").isNull(), F.col("key"))
     everyone = Window.partitionBy(*recipient, alone)
-    in_order = everyone.orderBy("units")
+    # The nearest amount above is the last one of the falling order: a frame that starts at
+    # the first row grows with the rows, one that ends at the last is read anew for each.
+    upto = lambda order: everyone.orderBy(order).rangeBetween(Window.unboundedPreceding, Window.currentRow)
     known = F.when(F.col("key").isNull(), F.col("units"))
     placed = both.withColumns({
         "n_payments": F.sum("n").over(everyone),
-        "below": F.last(known, ignorenulls=True).over(in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)),
-        "above": F.first(known, ignorenulls=True).over(in_order.rangeBetween(Window.currentRow, Window.unboundedFollowing)),
+        "below": F.last(known, ignorenulls=True).over(upto(F.asc("units"))),
+        "above": F.last(known, ignorenulls=True).over(upto(F.desc("units"))),
     })
     wide = lambda name: F.col(name).cast("bigint")
     nearest = F.when(wide("above") - wide("units") < wide("units") - wide("below"), F.col("above")).otherwise(F.coalesce("below", "above"))

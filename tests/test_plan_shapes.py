@@ -3,7 +3,7 @@
 import pytest
 
 from aidledger.operators import exports
-from aidledger.plans import documents, messages, payments
+from aidledger.plans import comparisons, documents, messages, payments
 
 
 def _plan(df) -> str:
@@ -80,3 +80,9 @@ def test_ranking_of_wide_rows_shares_one_range_shuffle(spark, tables_dir):
     plan = _plan(df)
     shuffles = [line for line in plan.split("Initial Plan")[0].splitlines() if "Exchange rangepartitioning" in line]
     assert sorted("ReusedExchange" in line for line in shuffles) == [False, True], shuffles
+
+
+def test_nearest_payments_are_found_by_growing_frames(spark, tables_dir):
+    plan = _plan(comparisons.record_payment_matches(spark, tables_dir))
+    assert "RangeFrame, unboundedpreceding$(), currentrow$()" in plan
+    assert "currentrow$(), unboundedfollowing$()" not in plan
