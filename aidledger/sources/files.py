@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import shutil
+from itertools import accumulate
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aidledger.operators.exports import EXPORT_HEADERS
@@ -76,6 +79,52 @@ def read_export_csv(spark: SparkSession, path: str, **options: str) -> DataFrame
     return df.withColumnsRenamed(renamed) if renamed else df
 
 
+def _joins_files(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`_join_parts` can work in the file system of ``path``."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.getUri().getScheme() == "file" or files.hasPathCapability(folder, "fs.capability.paths.concat")
+
+
+def _join_parts(spark: SparkSession, path: str) -> None:
+    """Makes one file of the part files that were just written to the folder ``path``, in their order.
+
+    In a mounted file system each task copies one part to its place in the new
+    file.  Others that can join files do so without reading them.
+    """
+    context = spark.sparkContext
+    new_path = context._jvm.org.apache.hadoop.fs.Path
+    folder = new_path(path)
+    files = folder.getFileSystem(context._jsc.hadoopConfiguration())
+    parts = [status for status in files.listStatus(folder) if status.getPath().getName().startswith("part-")]
+    parts.sort(key=lambda status: int(status.getPath().getName().split("-")[1]))
+    if len(parts) < 2:
+        return
+    first, *others = [status.getPath() for status in parts]
+    if files.getUri().getScheme() != "file":
+        sources = context._gateway.new_array(new_path, len(others))
+        for place, other in enumerate(others):
+            sources[place] = other
+        files.concat(first, sources)
+        return
+    joined = new_path(folder, "_joined")
+    target = joined.toUri().getPath()
+
+    def copy(part: tuple[str, int]) -> None:
+        with open(part[0], "rb") as source, open(target, "r+b") as file:
+            file.seek(part[1])
+            shutil.copyfileobj(source, file, 1 << 20)
+
+    with open(target, "xb"):
+        pass
+    starts = accumulate((status.getLen() for status in parts), initial=0)
+    places = [(part.toUri().getPath(), start) for part, start in zip([first, *others], starts)]
+    context.parallelize(places, len(places)).foreach(copy)
+    for part in (first, *others):
+        files.delete(part, False)
+    files.rename(joined, first)
+
+
 def write_csv(
     df: DataFrame,
     path: str,
@@ -86,22 +135,56 @@ def write_csv(
 ) -> None:
     """Replace the folder ``path`` with comma-delimited, headerless text of ``df``.
 
-    ``single_file`` writes one part file.  For an ``ordered`` frame (one that
-    ends in ``orderBy``) the range-sorted partitions are concatenated in order
-    by ``coalesce(1)``; otherwise ``repartition(1)`` keeps the upstream work
-    parallel and only the final write is one task.  ``single_file=False``
-    writes one part per partition, which is what very large outputs need.
+    ``single_file`` leaves one part file.  Its parts are written in parallel
+    and then joined, in order for an ``ordered`` frame (one that ends in
+    ``orderBy``).  Where the file system can't join files, or with ``options``
+    (which may add headers or compression), one task writes the file.
+    ``single_file=False`` leaves one part per partition.
     An empty path raises ``ValueError``.
     """
     if not path or not str(path).strip():
         raise ValueError("an output path is required")
-    if single_file:
+    join = single_file and not options and _joins_files(df.sparkSession, path)
+    if single_file and not join:
         df = df.coalesce(1) if ordered else df.repartition(1)
     df.write.mode("overwrite").options(**{**CSV_WRITE_OPTIONS, **options}).csv(path)
+    if join:
+        _join_parts(df.sparkSession, path)
+
+
+def _quoted_records(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
+    """The records of comma files as ``record``, from their numbered ``lines``.
+
+    A line feed inside quotes doesn't end a record.  It does so if the number
+    of quotes before it in the file is odd, so lines with an odd number of
+    quotes open and close the records of several lines.  They are counted by
+    chunks of ``chunk_lines`` lines, and chunks without any need no sorting.
+    """
+    from aidledger.operators.joins import lookup_join
+
+    odd = F.pmod(F.length("line") - F.length(F.replace("line", F.lit('"'), F.lit(""))), F.lit(2))
+    lines = lines.select("*", odd.alias("odd"), F.floor(F.col("line_no") / chunk_lines).alias("chunk"))
+    earlier = Window.partitionBy("file_name").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = lines.groupBy("file_name", "chunk").agg(F.sum("odd").alias("n_odd"))
+    chunks = chunks.withColumn("before", F.coalesce(F.sum("n_odd").over(earlier), F.lit(0)))
+    lines = lookup_join(lines, chunks, ["file_name", "chunk"])
+    plain = (F.col("n_odd") == 0) & (F.col("before") % 2 == 0)
+    in_chunk = Window.partitionBy("file_name", "chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, -1)
+    mixed = lines.where(~plain).withColumn("before", F.col("before") + F.coalesce(F.sum("odd").over(in_chunk), F.lit(0)))
+    alone = (F.col("odd") == 0) & (F.col("before") % 2 == 0)
+    pieces = mixed.where(~alone).groupBy("file_name", F.floor(F.col("before") / 2).alias("number")).agg(
+        F.array_sort(F.collect_list(F.struct("line_no", "line"))).alias("pieces")
+    )
+    whole = lines.where(plain).select(F.col("line").alias("record")).unionByName(mixed.where(alone).select(F.col("line").alias("record")))
+    return whole.where("record <> ''").unionByName(pieces.select(F.array_join("pieces.line", "\n").alias("record")))
 
 
 def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
-    """Read comma files written by :func:`write_csv` back under the same rules."""
+    """Read comma files written by :func:`write_csv` back under the same rules.
+
+    Large files are read in parallel, also where fields hold line breaks.
+    With ``options``, which go to Spark's CSV reader, one task reads each file.
+    """
     read_options = {
         "sep": ",",
         "lineSep": "\n",
@@ -114,9 +197,10 @@ def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> Dat
         "mode": "FAILFAST",
         "emptyValue": _EMPTY_MARKER,
     }
-    reader = spark.read.schema(schema).options(**{**read_options, **options})
-    return _restore_empty(reader.csv(path))
-
+    if options:
+        return _restore_empty(spark.read.schema(schema).options(**{**read_options, **options}).csv(path))
+    records = _quoted_records(read_lines_with_first(spark, path, lineSep="\n")[0])
+    return _restore_empty(records.select(F.from_csv("record", schema, read_options).alias("row")).select("row.*"))
 
 
 def read_unnumbered_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
@@ -168,8 +252,6 @@ def read_lines_with_first(
     The stored rows go below ``work_dir``, by default a new folder in the shared
     checkpoint folder.  ``options`` go to Spark's text reader.
     """
-    from pyspark.sql import Window
-
     from aidledger.operators.joins import lookup_join
     from aidledger.sources.tables import new_work_dir
 

@@ -210,3 +210,23 @@ def test_line_ends_inside_fields_round_trip(spark, work_dir):
     files.write_csv(frame, os.path.join(work_dir, "out"))
     back = files.read_csv(spark, os.path.join(work_dir, "out"), "x string, y string")
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_one_large_csv_file_is_read_by_many_tasks(spark, work_dir):
+    # Made-up names, of which some hold quotes and several lines.
+    names = ["plain", 'two\nlines', '"quoted"', '\n"\n\n', "a, b", "", None]
+    rows = [(str(number), names[number % 7]) for number in range(20_000)]
+    target = os.path.join(work_dir, "out")
+    files.write_csv(spark.createDataFrame(rows, "x string, y string").repartition(5), target)
+    assert len(glob.glob(os.path.join(target, "part-*"))) == 1
+    key, before = "spark.sql.files.maxPartitionBytes", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set(key, "20000")
+        back = files.read_csv(spark, target, "x string, y string")
+        assert back.rdd.getNumPartitions() > 1
+        assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+    finally:
+        spark.conf.set(key, before)
+    lines = files.read_lines_with_first(spark, target, lineSep="\n")[0]
+    records = files._quoted_records(lines, chunk_lines=3)
+    assert records.count() == len(rows)
