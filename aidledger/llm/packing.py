@@ -42,8 +42,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, max_tokens:
         encode = word_tokenizer(path).encode
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = encode(text.as_py() or "") + END_OF_DOCUMENT
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
+                ids += END_OF_DOCUMENT
                 for piece, at in enumerate(range(0, len(ids), width)):
                     part = ids[at : at + width]
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -73,7 +73,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str | None =
                         for kind in ("tokens", "offsets", "documents")
                     )
                     offsets.write(np.zeros(1, dtype="<i8").tobytes())
-                ids = [tokenizer.encode(text.as_py() or "") + end for text in batch["text"]]
+                ids = [some + end for some in tokenizer.encode(batch["text"].to_pylist())]
                 ends = n_tokens + np.cumsum([len(some) // 4 for some in ids], dtype="<i8")
                 tokens.write(np.frombuffer(b"".join(ids), dtype="<u4").astype(f"<u{width}").tobytes())
                 offsets.write(ends.tobytes())

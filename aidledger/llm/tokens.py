@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from functools import lru_cache
-from itertools import accumulate
+from itertools import islice
 
 import numpy as np
-from tokenizers import Tokenizer
+import pyarrow as pa
+import pyarrow.compute as pc
+from tokenizers import Tokenizer, normalizers
 
 WORD_END = "</w>"
 #: Latin-1 characters for which lower-casing, composing and splitting a text
@@ -29,8 +32,9 @@ class WordTokenizer:
     In such a vocabulary a word's ids don't depend on its neighbours, so each
     distinct word is encoded once and texts are put together from the cache.
     Texts with characters outside ``PLAIN``, or with the vocabulary's control
-    strings, go to the tokenizer as a whole.  The cache is emptied once it
-    holds more than ``max_words`` words.
+    strings, go to the tokenizer as a whole.  Once the cache holds more than
+    ``max_words`` words, the newer ones go: words that come early are mostly
+    those that come often.
     """
 
     def __init__(self, path: str, max_words: int = 200_000):
@@ -39,6 +43,11 @@ class WordTokenizer:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         for piece, number in vocabulary.items():
             self.ends_word[number] = piece.endswith(WORD_END)
+        self.for_parts = Tokenizer.from_file(path)
+        plain = " ".join(PLAIN.decode("latin-1").lower().split())
+        if self.for_parts.normalizer and self.for_parts.normalizer.normalize_str(plain) == plain:
+            # Nothing is left to normalize in lower-cased parts of plain texts.
+            self.for_parts.normalizer = normalizers.Sequence([])
         self.words: dict[str, bytes] = {}
         self.max_words = max_words
 
@@ -47,26 +56,40 @@ class WordTokenizer:
         return np.array(ids, dtype="<u4").tobytes()
 
     def _learn(self, words: list[str]) -> None:
-        for at in range(0, len(words), 1000):
-            some = words[at : at + 1000]
-            raw = self._whole(" ".join(some))
-            parts = accumulate(1 if word.isalpha() else len(PARTS.findall(word)) for word in some)
-            ends = np.flatnonzero(self.ends_word[np.frombuffer(raw, dtype="<u4")])
-            start = 0
-            for word, last in zip(some, ends[np.fromiter(parts, dtype=np.int64) - 1].tolist()):
-                self.words[word] = raw[start : 4 * last + 4]
-                start = 4 * last + 4
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian unsigned 32-bit numbers."""
-        if not self.ends_word.any() or not _plain(text):
-            return self._whole(text)
+        """Encodes the runs of letters or signs in ``words`` that aren't known, and joins the words from all of them."""
+        parts_of = {word: [word] if word.isalpha() else PARTS.findall(word) for word in words}
+        parts = list({part for some in parts_of.values() for part in some}.difference(self.words))
+        for at in range(0, len(parts), 1000):
+            some = parts[at : at + 1000]
+            # The fast form leaves out where in the text each id stands.
+            (encoded,) = self.for_parts.encode_batch_fast([" ".join(some)], add_special_tokens=False)
+            ids = np.array(encoded.ids, dtype="<u4")
+            ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
+            raw = ids.tobytes()
+            self.words.update(zip(some, (raw[start:end] for start, end in zip([0, *ends], ends)), strict=True))
+        for word, some in parts_of.items():
+            if word not in self.words:
+                self.words[word] = b"".join([self.words[part] for part in some])
+
+    def _from_words(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of plain texts.  Arrow finds their distinct words and puts the ids together."""
+        split = pc.ascii_split_whitespace(pa.array([text.lower() for text in texts], pa.large_string()))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_pylist()
+        self._learn([word for word in words if word not in self.words])
+        joined = pa.array([self.words[word] for word in words], pa.large_binary()).take(coded.indices)
         if len(self.words) > self.max_words:
-            self.words.clear()
-        words = text.lower().split()
-        if new := list(set(words).difference(self.words)):
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
+            self.words = dict(islice(self.words.items(), self.max_words // 2))
+        _, word_ends, ids = joined.buffers()
+        ends = np.frombuffer(word_ends, dtype="<i8")[split.offsets.to_numpy()].tolist()
+        return (ids[start:end].to_pybytes() for start, end in zip(ends, ends[1:]))
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Each text's ids as little-endian unsigned 32-bit numbers; null counts as empty."""
+        texts = [text or "" for text in texts]
+        plain = [bool(text) and self.ends_word.any() and _plain(text) for text in texts]
+        from_words = self._from_words([text for text, is_plain in zip(texts, plain) if is_plain]) if any(plain) else iter(())
+        return [next(from_words) if is_plain else self._whole(text) for text, is_plain in zip(texts, plain)]
 
 
 @lru_cache(maxsize=2)

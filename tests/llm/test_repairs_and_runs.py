@@ -11,6 +11,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from aidledger.llm import conversation_repair, corpora, periodic_runs, token_files
+from aidledger.llm.tokens import WordTokenizer
 
 TURNS = "conv_id bigint, turn bigint, role string, text string, audit string"
 DOCS = "doc_id bigint, text string, runs string, start bigint"
@@ -103,3 +104,22 @@ def test_token_files_hold_every_document_in_order(spark, work_dir):
     assert [zlib.crc32(files[place].astype("<u4").tobytes()) for place in range(len(files))] == [r.ids_crc32 for r in rows]
     assert token_files.write_token_files(frame.where("false"), f"{folder}-empty").count() == 0
     assert token_files.document_digests(spark, f"{folder}-empty").count() == 0
+
+
+def test_a_batch_of_texts_has_each_part_encoded_once():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["One two,", None, "two one. It's TWO!", " \n", "日本 two", "one, <|x|>", "'s ''s don't_x 25"] * 3
+    words = WordTokenizer(path, max_words=1)
+    encoded, tokenizer = [], words.for_parts
+
+    class Counted:
+        def encode_batch_fast(self, parts, **options):
+            encoded.extend(" ".join(parts).split())
+            return tokenizer.encode_batch_fast(parts, **options)
+
+    words.for_parts = Counted()
+    found = words.encode(texts)
+    whole = [words.tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
+    assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == whole
+    assert len(encoded) == len(set(encoded)) and {"one", "two", ",", "'s"} <= set(encoded)
+    assert words.encode(texts) == found
