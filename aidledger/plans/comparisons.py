@@ -255,7 +255,7 @@ due AS (
   SELECT * FROM ordered WHERE fresh QUALIFY row_number() OVER (
     PARTITION BY key ORDER BY msg_ts DESC, topic DESC, topic_partition DESC, msg_offset DESC) = 1)
 SELECT last.key, last.commune, last.amount, last.beneficiary, due.commune AS due_commune, due.amount AS due_amount,
-       due.beneficiary AS due_beneficiary, last.msg_ts AS resent_at
+       due.beneficiary AS due_beneficiary, last.msg_ts AT TIME ZONE 'UTC' AS resent_at
 FROM last JOIN due ON last.key = due.key
 WHERE last.commune IS DISTINCT FROM due.commune OR last.amount IS DISTINCT FROM due.amount
    OR last.beneficiary IS DISTINCT FROM due.beneficiary
