@@ -17,7 +17,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aidledger.llm.storage import limit_batches
+from aidledger.llm.storage import limit_batches, release_memory
 
 UNDETERMINED = "und"
 NOT_LETTERS = re.compile(r"[\W\d_]+")
@@ -126,6 +126,7 @@ def language_of(text: Column, model: LanguageDictionaries) -> Column:
         for texts in batches:
             rows = [model.classify(text) for text in texts]
             yield pd.DataFrame(rows, columns=["lang_pred", "score", "rejected"])
+        release_memory()
 
     return predict(text)
 

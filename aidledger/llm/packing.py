@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aidledger.llm.storage import limit_batches
+from aidledger.llm.storage import limit_batches, release_memory
 from aidledger.llm.tokens import word_tokenizer
 from aidledger.sources.tables import stored
 
@@ -51,6 +51,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str | None = None, max_tokens:
             types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64())
             names = ["doc_id", "piece", "start", "length", "ids_crc32"]
             yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        release_memory()
 
     return limit_batches(docs).select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, PIECES)
 

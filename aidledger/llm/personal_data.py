@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aidledger.llm.storage import limit_batches
+from aidledger.llm.storage import limit_batches, release_memory
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, place of the kind in KINDS, end
@@ -294,6 +294,7 @@ def personal_data_in(text: Column) -> Column:
                 known = set(base)
                 rows.append([{"kind": KINDS[s[1]], "start": s[0], "end": s[2], "added": s not in known} for s in every])
             yield pd.Series(rows, dtype=object)
+        release_memory()
 
     return spans(text)
 
@@ -325,6 +326,7 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
     def mask(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in batches:
             yield pd.Series([text and masked(text, find_spans(text, weights)[1]) for text in texts], dtype=object)
+        release_memory()
 
     result = limit_batches(docs).withColumn("text", mask("text"))
     if "n_chars" in docs.columns:

@@ -16,6 +16,8 @@ WORD_END = "</w>"
 #: Latin-1 characters for which lower-casing, composing and splitting a text
 #: word by word gives what the tokenizer gives for the whole text.
 PLAIN = bytes([9, 10, 13, *range(0x20, 0x7F), *sorted({*range(0xA1, 0x100)} - {*b"\xb2\xb3\xb9\xbc\xbd\xbe"})])
+#: Texts are split into words so many characters at a time: the words' places take far more memory than the texts.
+PORTION_CHARS = 400_000
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
 
@@ -26,6 +28,16 @@ def _plain(text: str) -> bool:
         return False
 
 
+def portions(texts: list[str], most_chars: int) -> Iterator[list[str]]:
+    """``texts`` in order, in lists that end with the text that brings them to ``most_chars`` characters."""
+    start = chars = 0
+    for end, text in enumerate(texts, 1):
+        chars += len(text)
+        if chars >= most_chars or end == len(texts):
+            yield texts[start:end]
+            start, chars = end, 0
+
+
 class WordTokenizer:
     """Encodes texts with a vocabulary that drops white space and marks word ends.
 
@@ -37,7 +49,7 @@ class WordTokenizer:
     those that come often.
     """
 
-    def __init__(self, path: str, max_words: int = 200_000):
+    def __init__(self, path: str, max_words: int = 100_000):
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -86,10 +98,12 @@ class WordTokenizer:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit numbers; null counts as empty."""
-        texts = [text or "" for text in texts]
+        return [ids for some in portions([text or "" for text in texts], PORTION_CHARS) for ids in self._encode(some)]
+
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
         plain = [bool(text) and self.ends_word.any() and _plain(text) for text in texts]
         from_words = self._from_words([text for text, is_plain in zip(texts, plain) if is_plain]) if any(plain) else iter(())
-        return [next(from_words) if is_plain else self._whole(text) for text, is_plain in zip(texts, plain)]
+        return (next(from_words) if is_plain else self._whole(text) for text, is_plain in zip(texts, plain))
 
 
 @lru_cache(maxsize=2)

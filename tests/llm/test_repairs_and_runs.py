@@ -8,6 +8,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from aidledger.llm import conversation_repair, corpora, periodic_runs, token_files
@@ -123,3 +124,19 @@ def test_a_batch_of_texts_has_each_part_encoded_once():
     assert [np.frombuffer(ids, dtype="<u4").tolist() for ids in found] == whole
     assert len(encoded) == len(set(encoded)) and {"one", "two", ",", "'s"} <= set(encoded)
     assert words.encode(texts) == found
+
+
+def test_encoding_takes_no_more_memory_for_more_texts():
+    """The working memory is that of some texts at a time, however many come at once."""
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text, usual, peaks = "ab cd " * 5_000, pa.default_memory_pool(), []
+    for count in (20, 200):
+        pool = pa.proxy_memory_pool(usual)
+        pa.set_memory_pool(pool)
+        try:
+            encoded = words.encode([text] * count)
+        finally:
+            pa.set_memory_pool(usual)
+        assert encoded == words.encode([text]) * count
+        peaks.append(pool.max_memory())
+    assert 0 < peaks[1] < 2 * peaks[0]
