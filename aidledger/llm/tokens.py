@@ -17,7 +17,7 @@ WORD_END = "</w>"
 #: word by word gives what the tokenizer gives for the whole text.
 PLAIN = bytes([9, 10, 13, *range(0x20, 0x7F), *sorted({*range(0xA1, 0x100)} - {*b"\xb2\xb3\xb9\xbc\xbd\xbe"})])
 #: Texts are split into words so many characters at a time: the words' places take far more memory than the texts.
-PORTION_CHARS = 400_000
+PORTION_CHARS = 800_000
 PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\w\s]|_)+")
 
 
@@ -43,13 +43,15 @@ class WordTokenizer:
 
     In such a vocabulary a word's ids don't depend on its neighbours, so each
     distinct word is encoded once and texts are put together from the cache.
+    Words with signs or digits are put together from their parts, and only the
+    parts are kept.
     Texts with characters outside ``PLAIN``, or with the vocabulary's control
     strings, go to the tokenizer as a whole.  Once the cache holds more than
     ``max_words`` words, the newer ones go: words that come early are mostly
     those that come often.
     """
 
-    def __init__(self, path: str, max_words: int = 100_000):
+    def __init__(self, path: str, max_words: int = 150_000):
         self.tokenizer = Tokenizer.from_file(path)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -67,10 +69,8 @@ class WordTokenizer:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
         return np.array(ids, dtype="<u4").tobytes()
 
-    def _learn(self, words: list[str]) -> None:
-        """Encodes the runs of letters or signs in ``words`` that aren't known, and joins the words from all of them."""
-        parts_of = {word: [word] if word.isalpha() else PARTS.findall(word) for word in words}
-        parts = list({part for some in parts_of.values() for part in some}.difference(self.words))
+    def _learn(self, parts: list[str]) -> None:
+        """Encodes runs of letters or signs that aren't known yet."""
         for at in range(0, len(parts), 1000):
             some = parts[at : at + 1000]
             # The fast form leaves out where in the text each id stands.
@@ -79,17 +79,20 @@ class WordTokenizer:
             ends = (4 * np.flatnonzero(self.ends_word[ids]) + 4).tolist()
             raw = ids.tobytes()
             self.words.update(zip(some, (raw[start:end] for start, end in zip([0, *ends], ends)), strict=True))
-        for word, some in parts_of.items():
-            if word not in self.words:
-                self.words[word] = b"".join([self.words[part] for part in some])
 
     def _from_words(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of plain texts.  Arrow finds their distinct words and puts the ids together."""
         split = pc.ascii_split_whitespace(pa.array([text.lower() for text in texts], pa.large_string()))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_pylist()
-        self._learn([word for word in words if word not in self.words])
-        joined = pa.array([self.words[word] for word in words], pa.large_binary()).take(coded.indices)
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        unknown = set(words).difference(self.words)
+        whole = set(filter(str.isalpha, unknown))
+        parts_of = {word: PARTS.findall(word) for word in unknown.difference(whole)}
+        self._learn(list(whole.union(*parts_of.values()).difference(self.words)))
+        known = self.words
+        from_parts = {word: b"".join([known[part] for part in parts]) for word, parts in parts_of.items()}
+        ids_of = [known.get(word) or from_parts[word] for word in words]
+        joined = pa.array(ids_of, pa.large_binary()).take(coded.indices)
         if len(self.words) > self.max_words:
             self.words = dict(islice(self.words.items(), self.max_words // 2))
         _, word_ends, ids = joined.buffers()

@@ -126,6 +126,14 @@ def test_a_batch_of_texts_has_each_part_encoded_once():
     assert words.encode(texts) == found
 
 
+def test_words_with_signs_take_no_room_beside_their_parts():
+    words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    text = "One, two. (one) two's ONE two 2two"
+    (found,) = words.encode([text])
+    assert np.frombuffer(found, dtype="<u4").tolist() == words.tokenizer.encode(text, add_special_tokens=False).ids
+    assert set(words.words) == {"one", "two", ",", ".", "(", ")", "'s", "2"}
+
+
 def test_encoding_takes_no_more_memory_for_more_texts():
     """The working memory is that of some texts at a time, however many come at once."""
     words = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
